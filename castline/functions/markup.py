@@ -20,20 +20,25 @@ TABLE_TITLE = ("a", "data-testid", "podcastTitle")
 EMBEDDED_LIST = ("div", "role", "list")
 EMBEDDED_SCRIPT = ("script", "id", "__NEXT_DATA__")
 
+_RAW_TEXT_TAGS = "script|style|textarea|title|noscript"
 _INSIDE_TAG = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
-_COMMENT = r"<!--.*?(?:-->|\Z)"
+_COMMENT_OR_TAG = rf"<!--.*?(?:-->|\Z)|</?[a-zA-Z]{_INSIDE_TAG}>"
 _RAW_TEXT = (
-    rf"<(?P<raw>script|style|textarea|title|noscript)(?=[\s>])(?P<raw_attributes>{_INSIDE_TAG})>"
-    r"(?P<content>.*?)(?:</(?P=raw)\s*>|\Z)"
+    rf"<(?P<raw>{_RAW_TEXT_TAGS})(?=[\s>])(?P<raw_attributes>{_INSIDE_TAG})>(?P<content>.*?)(?:</(?P=raw)\s*>|\Z)"
 )
-_ANY_TAG = re.compile(rf"{_COMMENT}|</?[a-zA-Z]{_INSIDE_TAG}>", re.DOTALL)
+_ANY_TAG = re.compile(_COMMENT_OR_TAG, re.DOTALL)
 _ATTRIBUTE = re.compile(r"""\s([^\s"'=]++)\s*=\s*(?:"([^"]*)"|'([^']*)')""")
 
 
 def _tags(page: str, names: str) -> Iterator[re.Match]:
-    """Tags with one of these names and whole raw-text elements, in order. Comments hide markup."""
-    tag = rf"<(?P<closing>/?)(?P<name>{names})(?=[\s>])(?P<attributes>{_INSIDE_TAG})>"
-    return (match for match in re.finditer(f"{_COMMENT}|{_RAW_TEXT}|{tag}", page, re.DOTALL) if match.lastgroup)
+    """Tags with one of these names and whole raw-text elements, in order.
+
+    Everything else is stepped over whole, so markup inside comments and attribute values doesn't count.
+    """
+    skipped = rf"(?:[^<]++|(?!</?(?:{names}|{_RAW_TEXT_TAGS})[\s>])(?:{_COMMENT_OR_TAG}))*+"
+    wanted = rf"<(?P<closing>/?)(?P<name>{names})(?=[\s>])(?P<attributes>{_INSIDE_TAG})>"
+    matches = re.finditer(rf"{skipped}(?:{_RAW_TEXT}|{wanted}|<|\Z)", page, re.DOTALL)
+    return (match for match in matches if match.lastgroup)
 
 
 def _opens(tag: re.Match, marker: tuple[str, str, str]) -> bool:

@@ -15,6 +15,9 @@ from castline.scratch import materialize
 TOPICS = 8
 TOP_TERMS = 10
 
+# The columns that ``assign`` adds.
+ASSIGNMENT = "topic int, weights array<double>, top_terms array<string>"
+
 
 def train(
     paragraphs: DataFrame, model_path: str, topics: int = TOPICS, steps: int = 12, passes: float = 3, seed: int = 7

@@ -50,6 +50,11 @@ def title_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.read()
 
 
+def show_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles linked into shows through the ids they ever shared, across renames and id changes."""
+    return clusters.identity_groups(read_table(spark, data_dir, "chart_entries"))
+
+
 def adaptive_top_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries left when all lists of a day and country are cut to a common depth."""
     scored = ranking.scored_entries(read_table(spark, data_dir, "chart_entries"))
