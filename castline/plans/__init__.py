@@ -1,5 +1,28 @@
 """Ready-made queries over a folder of input tables, each a function of ``(spark, data_dir)``.
 
 Queries that run a job or a stream write to a fresh folder below ``spark.checkpoint.dir`` and
-return what they wrote, read back. The ``*_sql`` modules state the same results in DuckDB SQL.
+return what they wrote, read back.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+AREAS = ("ingest", "ranking", "chart_history", "catalog", "enrichment", "transcription", "text", "streams")
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by its name, area by area."""
+    modules = [import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,23 +1,8 @@
 """Comparing results and changing session settings in tests."""
 
-import inspect
 import math
 from contextlib import contextmanager
 from datetime import datetime
-from importlib import import_module
-
-PLAN_MODULES = ("ranking", "ingest", "chart_history", "catalog", "enrichment", "transcription", "text", "streams")
-
-
-def all_queries():
-    """Each query function by name, with the name of its module."""
-    found = {}
-    for area in PLAN_MODULES:
-        module = import_module(f"castline.plans.{area}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = area, function
-    return found
 
 
 def rows_of(frame):
