@@ -1,18 +1,28 @@
-"""Similarity of two texts from 0 to 100, by their longest common subsequence."""
+"""Similarity of two texts from 0 to 100, by their longest common subsequence (bit-parallel, after Hyyrö 2004)."""
 
+import functools
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from castline.functions.titles import sort_words
 
+_WORD_BITS = 64
+
 
-def common_subsequence_length(first: str, second: str) -> int:
-    """Bit-parallel longest common subsequence (Hyyrö 2004), for texts of any length."""
+def _places(text: str) -> dict[str, int]:
     places: dict[str, int] = {}
-    for index, character in enumerate(first):
+    for index, character in enumerate(text):
         places[character] = places.get(character, 0) | 1 << index
+    return places
+
+
+def _common_length(first: str, places: dict[str, int], second: str) -> int:
+    """The length of the longest common subsequence of two texts of any length, given the first one's places."""
     unmatched = everything = (1 << len(first)) - 1
     for character in second:
         matches = unmatched & places.get(character, 0)
@@ -20,16 +30,34 @@ def common_subsequence_length(first: str, second: str) -> int:
     return len(first) - (unmatched & everything).bit_count()
 
 
-def _score(first: str | None, second: str | None) -> float | None:
-    if first is None or second is None:
-        return None
-    if first == second:
-        return 100.0
-    return 200 * common_subsequence_length(first, second) / (len(first) + len(second))
+def _code_points(texts: pa.Array, padding: int) -> np.ndarray:
+    codes = np.array(texts.to_pylist(), f"U{_WORD_BITS}").view(np.int32).reshape(-1, _WORD_BITS)
+    return np.where(np.arange(_WORD_BITS) < pc.utf8_length(texts).to_numpy()[:, None], codes, padding)
+
+
+def _common_lengths(first: pa.Array, second: pa.Array) -> np.ndarray:
+    """The same for many pairs at once, whose texts have no more characters than a machine word has bits."""
+    letters = _code_points(first, padding=-1)
+    unmatched = ~np.zeros(len(first), np.uint64)
+    for characters in _code_points(second, padding=-2).T:
+        places = np.packbits(letters == characters[:, None], bitorder="little").view("<u8")
+        matches = unmatched & places
+        unmatched = (unmatched + matches) | (unmatched - matches)
+    return np.bitwise_count(~unmatched)
 
 
 def _scores(first: pa.Array, second: pa.Array) -> pa.Array:
-    return pa.array(map(_score, first.to_pylist(), second.to_pylist()), pa.float64())
+    equal = pc.equal(first, second)
+    differ = ~equal.fill_null(True).to_numpy(zero_copy_only=False)
+    lengths = np.array([pc.utf8_length(texts).fill_null(0).to_numpy() for texts in (first, second)], np.int64)
+    short = differ & (lengths.max(axis=0) <= _WORD_BITS)
+    long = differ & ~short
+    common = np.zeros(len(first))
+    common[short] = _common_lengths(first.filter(short), second.filter(short))
+    ours, theirs = first.filter(long).to_pylist(), second.filter(long).to_pylist()
+    common[long] = list(map(_common_length, ours, map(functools.cache(_places), ours), theirs))
+    scores = np.divide(200 * common, lengths.sum(axis=0), out=np.full(len(first), 100.0), where=differ)
+    return pc.if_else(equal, 100.0, scores)
 
 
 def similarity(first: Column, second: Column) -> Column:

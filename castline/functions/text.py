@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 ASCII_SPACE = " \t\n\x0b\f\r"
 _UNICODE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
+# What is deleted from words: everything but ASCII letters, digits and underscores.
+NOT_PLAIN = r"[^\w\s]"
+
 # The stop words of the cleaner that works without a lexicon.
 NAIVE_STOPWORDS = ("the", "is", "and", "to", "a")
 
@@ -41,14 +44,9 @@ def count_words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"\S+"))
 
 
-def plain_text(text: Column) -> Column:
-    """The text in lower case with only a-z, 0-9, underscores and ASCII white space left."""
-    return F.regexp_replace(F.lower(text), r"[^a-z0-9_\s]+", "")
-
-
 def plain_words(text: Column) -> Column:
-    """The words of ``plain_text``, in order."""
-    return F.regexp_extract_all(plain_text(text), F.lit(r"\S+"), 0)
+    """The text's words in lower case and in order, with only a-z, 0-9 and underscores left."""
+    return F.regexp_extract_all(F.regexp_replace(F.lower(text), NOT_PLAIN, ""), F.lit(r"\S+"), 0)
 
 
 def naive_words(text: Column) -> Column:

@@ -66,7 +66,8 @@ class TitleRegistry:
 
     def merge(self, entries: DataFrame) -> None:
         """Register the new titles of these chart entries and extend the dates of known ones."""
-        self._table.upsert(register_titles(entries, self._table.read(), self._threshold))
+        stored = self._table.read() if self._table.exists() else None
+        self._table.upsert(register_titles(entries, stored, self._threshold))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("seen")

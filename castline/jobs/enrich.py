@@ -10,6 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castline.concurrency import concurrently
 from castline.functions.dates import epoch_to_text
 from castline.jobs.ingest import ChartStore
 from castline.operators.catalog import EPISODES_PER_SHOW, MAX_EPISODE_LIMIT
@@ -135,7 +136,7 @@ class EnrichmentStore:
 
 def resolved_rankings(entries: DataFrame, responses: DataFrame, settings: EnrichSettings) -> DataFrame:
     """The rankings as they are stored, computed once for all outputs that depend on them."""
-    ranking = rank_shows(entries, settings.ranking)
+    ranking = rank_shows(entries, settings.ranking, with_charts=False)
     resolved = resolve_ids(ranking, responses, settings.required_ids, settings.match_threshold, settings.candidate_limit)
     return materialize(resolved.withColumn("title_limit", F.lit(settings.ranking.limit)))
 
@@ -173,14 +174,20 @@ def run_enrich(
     responses = read_parquet(spark, responses_path, API_RESPONSES)
     rankings = resolved_rankings(charts.entries.read(report.days), responses, settings)
     since = int(settings.since.timestamp()) if settings.since else None
-    episodes = materialize(attach_episodes(rankings, responses, settings.episode_limit, settings.lookback_days, since))
-
     countries = as_names(settings.ranking.countries)
-    for name, table, rows in (("rankings", store.rankings, rankings), ("episodes", store.episodes, episodes)):
+
+    def write(name: str, table: DatedTable, rows: DataFrame) -> DataFrame:
         earlier = {(d, c) for d, c in table.finished() if d in report.days and (not countries or c in countries)}
         report.written[name], report.kept[name] = table.write(rows, overwrite)
         if overwrite:
             table.write_empty(earlier - report.written[name])
+        return rows
+
+    def write_episodes() -> DataFrame:
+        attached = attach_episodes(rankings, responses, settings.episode_limit, settings.lookback_days, since)
+        return write("episodes", store.episodes, materialize(attached))
+
+    _, episodes = concurrently(spark, lambda: write("rankings", store.rankings, rankings), write_episodes)
 
     listed = set() if overwrite else store.job_list_days().intersection(report.days)
     unlisted = set(report.days) - listed

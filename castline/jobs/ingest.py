@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castline.concurrency import concurrently
 from castline.operators.charts import allow_lists, with_chart_date
 from castline.operators.pages import extract_charts, page_entries, page_status
 from castline.schemas import CHART_ENTRIES, CHART_PAGES, SCRAPE_JOBS
@@ -37,9 +39,8 @@ class ChartStore:
 
     def load(self, entries: DataFrame, jobs: DataFrame | None = None) -> None:
         """Store charts that are already tables, such as history from before this store."""
-        self.entries.write(with_chart_date(entries).distinct())
-        if jobs is not None:
-            self.status.write(with_chart_date(jobs).distinct())
+        given = [(table, rows) for table, rows in ((self.entries, entries), (self.status, jobs)) if rows is not None]
+        concurrently(self.spark, *(partial(table.write, with_chart_date(rows.distinct())) for table, rows in given))
 
     def job_summary(self) -> DataFrame:
         """Every stored status row with the number of entries stored for it."""

@@ -11,11 +11,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castline.operators.lemmas import lemma_rows, with_lemmas, word_table
+from castline.concurrency import concurrently
+from castline.functions.paragraphs import MAX_PARAGRAPH_CHARS, MAX_PAUSE_SECONDS
+from castline.operators.lemmas import with_lemmas, word_table
 from castline.operators.paragraph_files import as_paragraph_files, clean_naively, stored_paragraphs, unreadable_files
 from castline.operators.sizing import Measured
-from castline.operators.transcripts import MAX_PARAGRAPH_CHARS, MAX_PAUSE_SECONDS, malformed_lines, paragraphs
-from castline.operators.vocabulary import postings
+from castline.operators.transcripts import malformed_lines, paragraphs
+from castline.operators.vocabulary import index_files, index_rows
 from castline.schemas import LEXICON
 from castline.scratch import materialize
 from castline.sources.files import load_files, save_files
@@ -42,9 +44,16 @@ def run_text(
 ) -> DataFrame:
     """Write every transcript paragraph's lemma list to ``tokens``, and broken lines to ``malformed_lines``."""
     files = _transcripts(spark, input_path, file_format)
-    folded = paragraphs(files, max_pause, max_chars).select("path", "segment_id", "podcast_id", "start_s", "end_s", "text")
-    replace_table(malformed_lines(files), f"{output_dir}/malformed_lines")
-    return replace_table(with_lemmas(folded, _words(spark, lexicon_path)), f"{output_dir}/tokens")
+
+    def write_tokens() -> DataFrame:
+        folded = paragraphs(files, max_pause, max_chars)
+        texts = folded.select("path", "segment_id", "podcast_id", "start_s", "end_s", "text")
+        return replace_table(with_lemmas(texts, _words(spark, lexicon_path)), f"{output_dir}/tokens")
+
+    def set_aside() -> None:
+        replace_table(malformed_lines(files), f"{output_dir}/malformed_lines")
+
+    return concurrently(spark, write_tokens, set_aside)[0]
 
 
 def run_segmentation(
@@ -69,9 +78,15 @@ def run_tokenization(
 ) -> DataFrame:
     """Write the lemma list of every stored paragraph to ``tokens``, and broken files to ``unreadable_files``."""
     files = load_files(spark, input_path, file_format, "*.json")
-    texts = stored_paragraphs(files).select("path", "position", "text")
-    replace_table(unreadable_files(files), f"{output_dir}/unreadable_files")
-    return replace_table(with_lemmas(texts, _words(spark, lexicon_path)), f"{output_dir}/tokens")
+
+    def write_tokens() -> DataFrame:
+        texts = stored_paragraphs(files).select("path", "position", "text")
+        return replace_table(with_lemmas(texts, _words(spark, lexicon_path)), f"{output_dir}/tokens")
+
+    def set_aside() -> None:
+        replace_table(unreadable_files(files), f"{output_dir}/unreadable_files")
+
+    return concurrently(spark, write_tokens, set_aside)[0]
 
 
 def run_cleaning(
@@ -91,12 +106,13 @@ def run_cleaning(
 def run_indexing(
     spark: SparkSession, input_path: str, lexicon_path: str, index_path: str, file_format: str = "files"
 ) -> DataFrame:
-    """Write the index from lemmas to transcripts, sorted by lemma so that a lookup skips almost all of it.
+    """Write the index from lemmas to transcripts, laid out so that a lookup skips almost all of it.
 
-    The sort includes the path, which lets the rows of a very common lemma span several files.
+    A lemma's rows go to one file, or to several if it is very common. Files are sorted by lemma, so their
+    page statistics lead a lookup to at most a page of each.
     """
-    tokens = lemma_rows(paragraphs(_transcripts(spark, input_path, file_format)), _words(spark, lexicon_path))
-    return replace_table(postings(tokens).orderBy("lemma", "path"), index_path)
+    indexed = index_files(_transcripts(spark, input_path, file_format).select("path", "body"), _words(spark, lexicon_path))
+    return replace_table(index_rows(indexed).hint("rebalance", "lemma").sortWithinPartitions("lemma"), index_path)
 
 
 def search_index(spark: SparkSession, index_path: str, lemmas: Iterable[str]) -> DataFrame:

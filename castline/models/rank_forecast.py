@@ -56,10 +56,14 @@ def train(history: DataFrame, model_path: str) -> None:
 
 
 def predict(history: DataFrame, model_path: str) -> DataFrame:
-    """Each series with its previous_rank and the predicted_rank for the day after, from the saved model."""
+    """Each series with its previous_rank, and for the day after the actual_rank, if known, and the predicted_rank."""
     moved = LinearRegressionModel.load(model_path).transform(_vectors(history))
-    predicted = F.greatest(F.col("rank") + F.col("prediction"), F.lit(1.0))
-    return moved.select(*SERIES_KEY, F.col("rank").alias("previous_rank"), predicted.alias("predicted_rank"))
+    return moved.selectExpr(
+        *SERIES_KEY,
+        "rank AS previous_rank",
+        "int(rank + move) AS actual_rank",
+        "greatest(rank + prediction, 1) AS predicted_rank",
+    )
 
 
 def evaluate(forecast: DataFrame) -> DataFrame:

@@ -10,27 +10,35 @@ from pyspark.sql import functions as F
 
 from castline.functions.arrays import computed_once
 from castline.models.features import lemma_counter
-from castline.scratch import materialize
+from castline.operators.sizing import measure
 
 TOPICS = 8
 TOP_TERMS = 10
+# Every training step sends a weight per topic and word to each task and back.
+TOPIC_VOCABULARY = 1 << 13
+
+_PARAGRAPHS_PER_STEP = 1000
 
 # The columns that ``assign`` adds.
 ASSIGNMENT = "topic int, weights array<double>, top_terms array<string>"
 
 
 def train(
-    paragraphs: DataFrame, model_path: str, topics: int = TOPICS, steps: int = 12, passes: float = 3, seed: int = 7
+    paragraphs: DataFrame,
+    model_path: str,
+    topics: int = TOPICS,
+    steps: int = 10,
+    vocabulary_size: int = TOPIC_VOCABULARY,
+    seed: int = 7,
 ) -> None:
     """Learn topics from non-empty ``finished`` lists and save the model with its vocabulary.
 
-    Training is online: each of the ``steps`` looks at a share of the paragraphs, about ``passes`` times
-    all of them in total.
+    Training is online. Together its ``steps`` look at the paragraphs once, or more often if there are few.
     """
-    counter = lemma_counter(paragraphs)
-    allocation = LDA(
-        k=topics, maxIter=steps, subsamplingRate=min(1.0, passes / steps), learningOffset=1.0, seed=seed
-    ).fit(materialize(counter.transform(paragraphs).select("features")))
+    counter = lemma_counter(paragraphs, vocabulary_size)
+    vectors = measure(counter.transform(paragraphs).select("features"))
+    share = min(1.0, max(1 / steps, _PARAGRAPHS_PER_STEP / vectors.rows))
+    allocation = LDA(k=topics, maxIter=steps, subsamplingRate=share, learningOffset=1.0, seed=seed).fit(vectors.frame)
     PipelineModel([counter, allocation]).write().overwrite().save(model_path)
 
 

@@ -1,9 +1,9 @@
-"""Nearly all pairs of similar texts, at a fraction of the exact search's cost.
+"""Nearly all pairs of similar texts, with a fraction of the exact search's comparisons.
 
-Almost all of that cost comes from common grams, while almost all similar pairs also share a rare one.
-So here each text is posted under its rarest grams only. How many that must be depends on the data, and
-is measured: a fixed number of probe texts is matched exactly against all texts, and the depth is set to
-catch the wanted share of their pairs.
+Almost all comparisons come from common grams, while almost all similar pairs also share a rare one.
+So here each text is posted under its rare grams only, and under as many of its rarest ones as the data
+calls for. That is measured: a fixed number of probe texts is matched exactly against all texts, and the
+depth is set to catch the wanted share of their pairs.
 """
 
 from __future__ import annotations
@@ -11,46 +11,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from castline.operators.similarity_join import (
-    gram_postings,
-    gram_width,
-    meet_on_grams,
-    pairs_from_postings,
-    profile_texts,
-    score_candidates,
-)
+from castline.operators.similarity_join import gram_postings, matches_between, pairs_from_postings, profile_texts
 from castline.operators.sizing import Measured, measure
 from castline.scratch import materialize
 from castline.validation import require_between
 
-MIN_DEPTH = 10
-PROBE_TEXTS = 2000
+# A gram that no more texts than this hold costs next to nothing, and is always kept.
+RARE_USES = 512
+MIN_DEPTH = 8
+PROBE_TEXTS = 4000
 
 
-def _by_rarity(postings: DataFrame) -> DataFrame:
-    """Add each gram's ``depth`` in its text, rarest first. Grams that occur only once can't pair anything."""
-    uses = measure(postings.groupBy("gram").agg(F.count("*").alias("uses")).where(F.col("uses") > 1))
-    rarest_first = Window.partitionBy("id").orderBy("uses", "gram")
-    return postings.join(uses.for_join(), "gram").withColumn("depth", F.dense_rank().over(rarest_first)).drop("uses")
+def _with_depth(postings: DataFrame, common: Measured) -> DataFrame:
+    """Add ``depth``: 0 for a rare gram, otherwise its place among its text's grams, rarest first."""
+    rarest_first = Window.partitionBy("id").orderBy(F.asc_nulls_first("uses"), "gram")
+    depth = F.when(F.col("uses").isNull(), 0).otherwise(F.row_number().over(rarest_first))
+    return postings.join(common.for_join(), "gram", "left").withColumn("depth", depth).drop("uses")
 
 
 def _needed_depth(profiles: Measured, postings: DataFrame, threshold: float, recall: float) -> int:
-    probes = F.broadcast(profiles.frame.select("id").orderBy("id").limit(PROBE_TEXTS))
-    meetings = meet_on_grams(postings.join(probes, "id"), postings, profiles.rows, threshold, ascending=False)
+    probes = measure(profiles.frame.orderBy("id").limit(PROBE_TEXTS))
+    pairs = measure(matches_between(probes, profiles, threshold).where("id_a != id_b").select("id_a", "id_b"))
     shallowest = (
-        meetings.where(F.col("id_a") != F.col("id_b"))
+        postings.selectExpr("id AS id_a", "gram", "depth AS depth_a")
+        .join(pairs.for_join(), "id_a")
+        .join(postings.selectExpr("id AS id_b", "gram", "depth AS depth_b"), ["id_b", "gram"])
         .groupBy("id_a", "id_b")
         .agg(F.min(F.greatest("depth_a", "depth_b")).alias("depth"))
     )
-    pairs = score_candidates(shallowest, profiles, profiles, threshold)
-    return max(MIN_DEPTH, pairs.agg(F.percentile_approx("depth", recall)).first()[0] or 0)
+    return max(MIN_DEPTH, shallowest.agg(F.percentile_approx("depth", recall)).first()[0] or 0)
 
 
-def most_similar_pairs(texts: DataFrame, threshold: float, recall: float = 0.99) -> DataFrame:
+def most_similar_pairs(
+    texts: DataFrame, threshold: float, recall: float = 0.99, rare_uses: int = RARE_USES
+) -> DataFrame:
     """About ``recall`` of the pairs of ``similar_pairs``, and no others. Similarities are exact."""
     require_between("threshold", threshold, 0, 100)
     require_between("recall", recall, 0, 1)
     profiles = profile_texts(texts)
-    postings = materialize(_by_rarity(gram_postings(profiles.frame, gram_width(threshold))))
-    depth = _needed_depth(profiles, postings, threshold, recall)
-    return pairs_from_postings(profiles, postings.where(F.col("depth") <= depth), threshold)
+    postings = gram_postings(profiles.frame, threshold)
+    common = measure(postings.groupBy("gram").agg(F.count("*").alias("uses")).where(F.col("uses") > rare_uses))
+    if common.rows:
+        ranked = materialize(_with_depth(postings, common))
+        postings = ranked.where(F.col("depth") <= _needed_depth(profiles, ranked, threshold, recall))
+    return pairs_from_postings(profiles, postings, threshold)

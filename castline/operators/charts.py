@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castline.functions.arrays import computed_once
+from castline.functions.arrays import bit_at, computed_once
 from castline.functions.dates import utc_date
 from castline.functions.text import is_blank
 from castline.functions.titles import known_id, normalize_title
@@ -85,22 +85,32 @@ def check_jobs(entries: DataFrame, jobs: DataFrame) -> DataFrame:
     A job is consistent if it succeeded and has entries, or failed and has none.
     """
     require_columns(entries, ENTRY_COLUMNS)
-    title = F.when(~is_blank(F.col("podcast_title")), F.col("podcast_title")).alias("title")
-    lacks_id = known_id(F.col("itunes_id")).isNull().alias("lacks_id")
-    entry_count = F.count("*")
+    title, rank = F.col("podcast_title"), F.col("rank")
+
+    def ranks_where(condition: Column) -> Column:
+        return F.bit_count(F.bit_or(F.when(condition, bit_at(rank % 64)).otherwise(0)))
+
+    # Ranks are gathered as bits, 64 to a word, which removes copies without shuffling them.
+    blocks = entries.groupBy("job_id", F.shiftright(rank, 6)).agg(
+        F.count("*").alias("rows"),
+        F.max(rank).alias("last_rank"),
+        ranks_where(F.lit(True)).alias("entries"),
+        ranks_where(is_blank(title)).alias("blanks"),
+        ranks_where(known_id(F.col("itunes_id")).isNull()).alias("without_id"),
+    )
+    titles = entries.where(~is_blank(title)).select("job_id", title).distinct().selectExpr("job_id", "1 AS titles")
     counts = {
-        "entry_count": entry_count,
-        "repeated_rows": F.sum("copies") - entry_count,
-        "blank_titles": entry_count - F.count("title"),
-        "repeated_titles": F.count("title") - F.count_distinct("title"),
-        "missing_ranks": F.max("rank") - entry_count,
-        "missing_ids": F.count_if("lacks_id"),
+        "entry_count": "sum(entries)",
+        "repeated_rows": "sum(rows - entries)",
+        "blank_titles": "sum(blanks)",
+        "repeated_titles": "sum(entries - blanks) - count(titles)",
+        "missing_ranks": "max(last_rank) - sum(entries)",
+        "missing_ids": "sum(without_id)",
     }
     per_job = (
-        entries.groupBy("job_id", "rank", title, lacks_id)
-        .agg(F.count("*").alias("copies"))
+        blocks.unionByName(titles, allowMissingColumns=True)
         .groupBy("job_id")
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        .agg(*(F.expr(count).alias(name) for name, count in counts.items()))
     )
     expected_status = F.when(F.col("entry_count") > 0, "success").otherwise("failed")
     return (

@@ -15,89 +15,62 @@ from pyspark.sql import functions as F
 from castline.functions.titles import known_id, sort_words
 from castline.operators.charts import title_forms, with_chart_date, with_normalized_title
 from castline.operators.components import connected_components
-from castline.operators.leaders import follow_leaders
-from castline.operators.similarity_join import similar_matches, similar_pairs
+from castline.operators.form_clusters import NODE_KEY, claims_by_threshold, claims_of, find_claims, first_of_form
+from castline.operators.similarity_join import similar_pairs
 from castline.operators.sizing import Measured, measure
 from castline.schemas import ENTRY_KEY
 from castline.scratch import materialize
-from castline.validation import require_between
 
 CLUSTER_THRESHOLD = 80
 
+# Turns a normalized title into the text by which it is compared.
+TitleForm = Callable[[Column], Column]
 # Takes a frame of texts and a threshold, and gives text_a, text_b and similarity, each pair once.
 PairSearch = Callable[[DataFrame, float], DataFrame]
 
 
-def daily_spellings(entries: DataFrame, *extra_keys: Column) -> Measured:
-    """Each day's distinct titles with their form, their row_count and where they were first ``seen``."""
-    spellings = (
+def daily_spellings(entries: DataFrame, *extra_keys: str, form: TitleForm = sort_words) -> Measured:
+    """Each day's distinct titles with their form, their row_count and where they were first ``seen``.
+
+    A title's days are gathered in one row for a moment, so that it is normalized only once.
+    """
+    return measure(
         with_chart_date(entries.where("podcast_title IS NOT NULL"))
-        .groupBy("chart_date", "podcast_title", *extra_keys)
+        .groupBy("podcast_title", *extra_keys, "chart_date")
         .agg(F.min(F.struct(*ENTRY_KEY)).alias("seen"), F.count("*").alias("row_count"))
+        .groupBy("podcast_title", *extra_keys)
+        .agg(F.collect_list(F.struct("chart_date", "seen", "row_count")).alias("days"))
+        .transform(with_normalized_title)
+        .withColumn("form", form(F.col("normalized_title")))
+        .select("*", F.inline("days"))
+        .drop("days")
     )
-    return measure(with_normalized_title(spellings).withColumn("form", sort_words(F.col("normalized_title"))))
-
-
-def _first_of_form(spellings: DataFrame, *scope: str) -> DataFrame:
-    """One row per form; ``seen`` says where it first occurred, and as which normalized_title."""
-    return spellings.groupBy(*scope, "form").agg(F.min(F.struct("seen.*", "normalized_title")).alias("seen"))
-
-
-def _ordered_edges(nodes: DataFrame, pairs: DataFrame, *scope: str) -> DataFrame:
-    """The similar pairs whose forms both occur in a scope, pointing from the earlier title to the later."""
-    seen_a = nodes.select(*scope, F.col("form").alias("text_a"), F.col("seen").alias("seen_a"))
-    seen_b = nodes.select(*scope, F.col("form").alias("text_b"), F.col("seen").alias("seen_b"))
-    earlier, later = F.least("seen_a", "seen_b"), F.greatest("seen_a", "seen_b")
-    return (
-        pairs.join(seen_a, "text_a")
-        .join(seen_b, [*scope, "text_b"])
-        .select(
-            *scope,
-            "similarity",
-            earlier.alias("seen"),
-            earlier["normalized_title"].alias("earlier"),
-            later["normalized_title"].alias("later"),
-        )
-    )
-
-
-def _daily_edges(spellings: Measured, threshold: float, search: PairSearch = similar_pairs) -> DataFrame:
-    """Forms recur from day to day, so similar pairs are searched once for all days."""
-    pairs = search(spellings.frame.select("form"), threshold)
-    return _ordered_edges(_first_of_form(spellings.frame, "chart_date"), pairs, "chart_date")
 
 
-def _leaders_by_form(edges: DataFrame) -> DataFrame:
-    return follow_leaders(edges).select("scope", sort_words(F.col("member")).alias("form"), "leader")
+def _with_leader(titles: DataFrame, nodes: Measured, claims: DataFrame, name: str) -> DataFrame:
+    """Add the title of each form's leader, which for a leader is the first title of its own form."""
+    leader = F.coalesce("leader", "seen.normalized_title").alias(name)
+    labels = nodes.frame.join(nodes.for_join(claims), NODE_KEY, "left").select(*NODE_KEY, leader)
+    return titles.join(nodes.for_join(labels), NODE_KEY)
 
 
-def _label(spellings: DataFrame, leaders: DataFrame, *scope: str) -> DataFrame:
-    """Add clustered_title: the form's leader if it has one, otherwise the form's own first title."""
-    own = _first_of_form(spellings, *scope).select(*scope, "form", F.col("seen.normalized_title").alias("own_title"))
-    return (
-        spellings.join(own, [*scope, "form"])
-        .join(leaders, [*scope, "form"], "left")
-        .withColumn("clustered_title", F.coalesce("leader", "own_title"))
-        .drop("leader", "own_title")
-    )
-
-
-def label_spellings(
-    spellings: Measured, threshold: float = CLUSTER_THRESHOLD, search: PairSearch = similar_pairs
-) -> DataFrame:
+def label_spellings(spellings: Measured, threshold: float = CLUSTER_THRESHOLD) -> DataFrame:
     """Add to ``daily_spellings`` the clustered_title of each, which is its leader's normalized title.
 
     A day's titles are taken in order of first occurrence. One that no leader has claimed becomes a
-    leader and claims all later ones that are similar to it. Another ``search`` can change what similar means.
+    leader and claims all later ones that are similar to it.
     """
-    require_between("threshold", threshold, 0, 100)
-    edges = _daily_edges(spellings, threshold, search).withColumnRenamed("chart_date", "scope")
-    return _label(spellings.frame, _leaders_by_form(edges).withColumnRenamed("scope", "chart_date"), "chart_date")
+    titles = spellings.frame.withColumn("scope", F.col("chart_date"))
+    nodes = first_of_form(titles)
+    return _with_leader(titles, nodes, find_claims(nodes, threshold), "clustered_title").drop("scope")
 
 
-def cluster_titles(entries: DataFrame, threshold: float = CLUSTER_THRESHOLD) -> DataFrame:
-    """Each day's normalized titles with their clustered_title and number of distinct entries."""
-    spellings = daily_spellings(entries.select(*ENTRY_KEY, "scraped_at", "podcast_title").distinct())
+def cluster_titles(entries: DataFrame, threshold: float = CLUSTER_THRESHOLD, form: TitleForm = sort_words) -> DataFrame:
+    """Each day's normalized titles with their clustered_title and number of distinct entries.
+
+    Another ``form`` changes what similar means: with the title itself, for one, word order counts.
+    """
+    spellings = daily_spellings(entries.select(*ENTRY_KEY, "scraped_at", "podcast_title").distinct(), form=form)
     return (
         label_spellings(spellings, threshold)
         .groupBy("chart_date", "normalized_title", "clustered_title")
@@ -108,45 +81,49 @@ def cluster_titles(entries: DataFrame, threshold: float = CLUSTER_THRESHOLD) ->
 def sweep_thresholds(entries: DataFrame, thresholds: Sequence[int] = (80, 85, 90, 95, 100)) -> DataFrame:
     """Per threshold and day: how many clusters there are, and how often they disagree with the ids.
 
-    A mixed cluster holds several ids and a split id lies in several clusters. Pairs are searched
-    once, at the lowest threshold, and all thresholds are clustered side by side.
+    A mixed cluster holds several ids and a split id lies in several clusters.
     """
-    for threshold in thresholds:
-        require_between("threshold", threshold, 0, 100)
-    scope = ["threshold", "chart_date"]
-    each_threshold = F.explode(F.lit(sorted(set(thresholds))))
-    spellings = daily_spellings(entries, known_id(F.col("itunes_id")).alias("itunes_id"))
-    edges = (
-        _daily_edges(spellings, min(thresholds))
-        .withColumn("threshold", each_threshold)
-        .where(F.col("similarity") >= F.col("threshold"))
-        .withColumn("scope", F.struct(*scope))
-    )
-    leaders = _leaders_by_form(edges).select("scope.*", "form", sort_words(F.col("leader")).alias("leader_form"))
-    labelled = materialize(
-        spellings.frame.withColumn("threshold", each_threshold)
-        .join(leaders, [*scope, "form"], "left")
-        .select(*scope, F.coalesce("leader_form", "form").alias("cluster"), "normalized_title", "itunes_id")
-    )
+    thresholds = sorted(set(thresholds))
+    with_ids = entries.withColumn("itunes_id", known_id(F.col("itunes_id")))
+    titles = daily_spellings(with_ids, "itunes_id").frame.withColumnRenamed("chart_date", "scope")
+    nodes = first_of_form(titles)
+    claims = measure(claims_by_threshold(nodes, thresholds).withColumn("leader", sort_words(F.col("leader"))))
+    run = ["threshold", "scope"]
+
+    def with_cluster(forms: DataFrame) -> DataFrame:
+        per_threshold = forms.withColumn("threshold", F.explode(F.lit(thresholds)))
+        claimed = per_threshold.join(claims.for_join(), [*run, "form"], "left")
+        return claimed.withColumn("cluster", F.coalesce("leader", "form"))
+
     clusters = (
-        labelled.groupBy(*scope, "cluster")
-        .agg(F.count_distinct("normalized_title").alias("titles"), F.count_distinct("itunes_id").alias("ids"))
-        .groupBy(*scope)
+        titles.groupBy("form", "scope")
+        .agg(
+            F.count_distinct("normalized_title").alias("titles"),
+            F.min("itunes_id").alias("lowest_id"),
+            F.max("itunes_id").alias("highest_id"),
+        )
+        .transform(with_cluster)
+        .groupBy("cluster", *run)
+        .agg(F.sum("titles").alias("titles"), (F.min("lowest_id") < F.max("highest_id")).alias("is_mixed"))
+        .groupBy(run)
         .agg(
             F.sum("titles").alias("title_count"),
             F.count("*").alias("cluster_count"),
             F.max("titles").alias("largest_cluster"),
-            F.count_if(F.col("ids") > 1).alias("mixed_clusters"),
+            F.count_if("is_mixed").alias("mixed_clusters"),
         )
     )
+    # Only an id that has several forms on a day can be split, and few have.
+    id_forms = titles.select("itunes_id", *NODE_KEY).dropna().distinct()
+    varied = id_forms.groupBy("itunes_id", "scope").count().where("count > 1")
     ids = (
-        labelled.dropna(subset="itunes_id")
-        .groupBy(*scope, "itunes_id")
-        .agg(F.count_distinct("cluster").alias("clusters"))
-        .groupBy(*scope)
-        .agg(F.count_if(F.col("clusters") > 1).alias("split_ids"))
+        with_cluster(id_forms.join(varied, ["itunes_id", "scope"], "left_semi"))
+        .groupBy("itunes_id", *run)
+        .agg((F.min("cluster") < F.max("cluster")).alias("is_split"))
+        .groupBy(run)
+        .agg(F.count_if("is_split").alias("split_ids"))
     )
-    return clusters.join(ids, scope, "left").fillna(0, ["split_ids"])
+    return clusters.join(ids, run, "left").fillna(0, ["split_ids"]).withColumnRenamed("scope", "chart_date")
 
 
 def similar_titles(
@@ -169,51 +146,50 @@ def similar_titles(
     )
 
 
-def register_titles(entries: DataFrame, registry: DataFrame, threshold: float = CLUSTER_THRESHOLD) -> DataFrame:
-    """The registry rows for the titles of ``entries``.
+def _title_spans(entries: DataFrame) -> DataFrame:
+    """Each normalized title with its form, where it was first ``seen`` and its last day, all in one scope."""
+    return (
+        with_chart_date(entries.where("podcast_title IS NOT NULL"))
+        .groupBy("podcast_title")
+        .agg(F.min(F.struct("chart_date", *ENTRY_KEY)).alias("seen"), F.max("chart_date").alias("last_seen"))
+        .transform(with_normalized_title)
+        .groupBy("normalized_title")
+        .agg(F.min("seen").alias("seen"), F.max("last_seen").alias("last_seen"))
+        .select("*", F.col("seen.chart_date").alias("first_seen"))
+        .transform(_in_registry_scope)
+    )
+
+
+def _in_registry_scope(titles: DataFrame) -> DataFrame:
+    return titles.withColumns({"scope": F.lit("registry"), "form": sort_words(F.col("normalized_title"))})
+
+
+def register_titles(
+    entries: DataFrame, registry: DataFrame | None = None, threshold: float = CLUSTER_THRESHOLD
+) -> DataFrame:
+    """The registry rows for the titles of ``entries``, given the ``registry`` so far, if there is one.
 
     Known titles keep their show_title. A new one joins the earliest similar leader of the registry;
     those that find none are clustered among themselves. Known titles are never compared again.
     """
-    require_between("threshold", threshold, 0, 100)
-    known = registry.select("normalized_title", "show_title", F.col("seen").alias("registered"))
-    titles = materialize(
-        daily_spellings(entries)
-        .frame.groupBy("normalized_title", "form")
-        .agg(
-            F.min("chart_date").alias("first_seen"),
-            F.max("chart_date").alias("last_seen"),
-            F.min(F.struct("chart_date", "seen.*")).alias("seen"),
-        )
-        .join(known, "normalized_title", "left")
-        .withColumn("seen", F.coalesce("registered", "seen"))
-    )
-    is_open = F.col("show_title").isNull()
-
-    leaders = measure(
-        registry.where(F.col("normalized_title") == F.col("show_title")).select(
-            sort_words(F.col("show_title")).alias("text_b"), "show_title", "seen"
-        )
-    )
-    if leaders.rows:
-        claims = (
-            similar_matches(titles.where(is_open).select("form"), leaders.frame.select("text_b"), threshold)
-            .join(leaders.for_join(), "text_b")
-            .groupBy(F.col("text_a").alias("form"))
-            .agg(F.min_by("show_title", "seen").alias("claimed_by"))
-        )
-        claimed = titles.join(claims, "form", "left").withColumn("show_title", F.coalesce("show_title", "claimed_by"))
-        titles = materialize(claimed)
-
-    unclaimed = titles.where(is_open)
-    edges = _ordered_edges(_first_of_form(unclaimed), similar_pairs(unclaimed.select("form"), threshold))
-    new_shows = _label(unclaimed, _leaders_by_form(edges.withColumn("scope", F.lit("all"))).drop("scope"))
     columns = ["normalized_title", "show_title", "first_seen", "last_seen", "seen"]
-    return (
-        titles.where(~is_open)
-        .select(columns)
-        .union(new_shows.withColumn("show_title", F.col("clustered_title")).select(columns))
-    )
+
+    def as_new_shows(titles: DataFrame) -> DataFrame:
+        nodes = first_of_form(titles)
+        return _with_leader(titles, nodes, find_claims(nodes, threshold), "show_title").select(columns)
+
+    if registry is None:
+        return as_new_shows(materialize(_title_spans(entries)))
+
+    known = registry.selectExpr("normalized_title", "show_title", "seen AS registered")
+    titles = _title_spans(entries).join(known, "normalized_title", "left")
+    titles = materialize(titles.withColumn("seen", F.coalesce("registered", "seen")))
+    leaders = first_of_form(_in_registry_scope(registry.where("normalized_title = show_title")))
+    newcomers = first_of_form(titles.where("show_title IS NULL"))
+    titles = titles.join(newcomers.for_join(claims_of(leaders, newcomers, threshold)), NODE_KEY, "left")
+    titles = materialize(titles.withColumn("show_title", F.coalesce("show_title", "leader")))
+    unclaimed = titles.where("show_title IS NULL").drop("show_title")
+    return titles.where("show_title IS NOT NULL").select(columns).union(as_new_shows(unclaimed))
 
 
 def identity_groups(entries: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ found in parallel (Blelloch, Fineman and Shun 2012): a node is settled as soon a
 neighbours are.
 """
 
+from functools import reduce
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -35,7 +37,7 @@ def _as_earlier(edges: DataFrame, *ends: str) -> DataFrame:
 
 
 def follow_leaders(edges: DataFrame) -> DataFrame:
-    """scope, member and leader for every node that a leader claims. All other nodes are leaders.
+    """The edges by which a leader claims a node. Nodes that none of them leads to are leaders.
 
     ``edges`` has one row per pair of similar nodes: scope, earlier, later, and ``seen``, a flat struct
     that gives the place of ``earlier`` in its scope's order.
@@ -54,8 +56,8 @@ def follow_leaders(edges: DataFrame) -> DataFrame:
         open_edges = measure(frame.join(decided, ["scope", "earlier"], "left_anti"))
 
     claims = open_edges.frame.groupBy("scope").applyInArrow(_walk, open_edges.frame.schema)
-    if settled:
-        for more in settled:
-            claims = claims.unionByName(more)
-        claims = claims.groupBy("scope", "later").agg(F.min_by("earlier", "seen").alias("earlier"))
-    return claims.select("scope", F.col("later").alias("member"), F.col("earlier").alias("leader"))
+    if not settled:
+        return claims
+    earliest = F.min(F.struct("seen", "earlier")).alias("leader")
+    every_claim = reduce(lambda some, more: some.unionByName(more), settled, claims)
+    return every_claim.groupBy("scope", "later").agg(earliest).select("scope", "leader.*", "later")

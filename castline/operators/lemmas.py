@@ -1,74 +1,122 @@
-"""From text to lemmas: split into plain words, drop stop words, look the rest up in a lexicon."""
+"""From text to lemmas: split into plain words, drop stop words, look the rest up in a lexicon.
+
+Spark can't look array elements up in a table without exploding them and shuffling them back together.
+So a word table that is measured to be small is broadcast and applied to Arrow batches, and no token is
+ever shuffled. A larger one is joined.
+"""
+
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
-from castline.functions.arrays import collect_in_order, computed_once
-from castline.functions.text import plain_text, plain_words
+from castline.functions.arrays import collect_in_order
+from castline.functions.batches import in_slices, lists_by_owner
+from castline.functions.text import NOT_PLAIN, plain_words
 from castline.operators.sizing import Measured, measure
 
+_POSTINGS = "array<struct<lemma string, occurrences bigint, segment_ids array<int>>>"
+
 
 def word_table(lexicon: DataFrame) -> Measured:
     """One row per word that the lexicon changes: its smallest lemma, and whether it is a stop word.
 
     Stop words count in any case, lemmas only for the exact form.
     """
-    lemmas = lexicon.select(F.col("form").alias("word"), "lemma", F.lit(False).alias("is_stopword"))
-    stopwords = lexicon.where("is_stopword").select(F.lower("form"), F.lit(None), "is_stopword")
     return measure(
-        lemmas.union(stopwords)
-        .groupBy("word")
+        lexicon.groupBy(F.expr("if(is_stopword, lower(form), form) AS word"))
         .agg(F.min("lemma").alias("lemma"), F.bool_or("is_stopword").alias("is_stopword"))
-        .where(F.col("is_stopword") | (F.col("lemma") != F.col("word")))
+        .where("is_stopword OR lemma != word")
     )
 
 
 def _look_up(tokens: DataFrame, words: Measured) -> DataFrame:
     """Replace ``word`` by ``lemma``, which is null for a stop word."""
-    lemma = F.when(F.col("is_stopword"), None).otherwise(F.coalesce("lemma", "word"))
+    lemma = F.expr("if(is_stopword, NULL, coalesce(lemma, word))")
     return tokens.join(words.for_join(), "word", "left").withColumn("lemma", lemma).drop("word", "is_stopword")
 
 
-def lemma_rows(paragraphs: DataFrame, words: Measured) -> DataFrame:
-    """One row per token that is no stop word, with ``lemma`` in place of the paragraph's text."""
-    tokens = paragraphs.withColumn("word", F.explode(plain_words(F.col("text")))).drop("text")
-    return _look_up(tokens, words).dropna(subset="lemma")
-
-
-def _lemma_lists(texts: pa.Array, words: pa.Table) -> pa.ListArray:
+def _tokens(texts: pa.Array, words: pa.RecordBatch) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The text number and lemma of every token, in order. Each distinct spelling is cleaned and looked up once."""
     pieces = pc.ascii_split_whitespace(texts)
-    tokens = pieces.flatten()
-    entry = pc.index_in(tokens, words["word"].combine_chunks())
-    is_stopword = words["is_stopword"].combine_chunks().take(entry).fill_null(False)
-    keep = pc.and_not(pc.not_equal(tokens, ""), is_stopword)
-    lemmas = pc.coalesce(words["lemma"].combine_chunks().take(entry), tokens).filter(keep)
-    kept_before = np.concatenate([[0], np.cumsum(keep.to_numpy(zero_copy_only=False))])
-    return pa.ListArray.from_arrays(pa.array(kept_before[pieces.offsets.to_numpy()], pa.int32()), lemmas)
-
-
-def _lemmatize_in_place(text: Column, words: Measured) -> Column:
-    table = words.frame.sparkSession.sparkContext.broadcast(words.frame.toArrow().combine_chunks())
-
-    def lemmatize(texts: pa.Array) -> pa.Array:
-        return _lemma_lists(texts, table.value)
-
-    return F.arrow_udf(lemmatize, ArrayType(StringType()))(plain_text(text))
+    spellings = pieces.flatten().dictionary_encode()
+    plain = pc.replace_substring_regex(pc.utf8_lower(spellings.dictionary), NOT_PLAIN, "")
+    entry = words.take(pc.index_in(plain, words["word"]))
+    dropped = pc.or_(pc.equal(plain, ""), entry["is_stopword"].fill_null(False))
+    lemmas = pc.if_else(dropped, None, pc.coalesce(entry["lemma"], plain)).dictionary_encode().take(spellings.indices)
+    return pc.list_parent_indices(pieces).filter(lemmas.is_valid()).to_numpy(), lemmas.drop_null()
+
+
+def _lemma_lists(texts: pa.Array, words: pa.RecordBatch) -> pa.ListArray:
+    text, lemmas = _tokens(texts, words)
+    return lists_by_owner(lemmas.dictionary_decode(), text, len(texts))
+
+
+def _postings(files: pa.ListArray, words: pa.RecordBatch) -> pa.ListArray:
+    texts = files.flatten()
+    paragraph, lemmas = _tokens(texts, words)
+    first_paragraph = files.offsets.to_numpy() - files.offsets[0].as_py()
+    file_of = np.repeat(np.arange(len(files)), np.diff(first_paragraph))
+    # File, lemma and paragraph are packed into one number, so that a single sort groups by all three.
+    posting = file_of[paragraph] * len(lemmas.dictionary) + lemmas.indices.to_numpy()
+    uses, counts = np.unique(posting * len(texts) + paragraph, return_counts=True)
+    posting, paragraph = np.divmod(uses, len(texts))
+    starts = np.flatnonzero(np.diff(posting, prepend=-1))
+    file, lemma = np.divmod(posting[starts], len(lemmas.dictionary))
+    segment_ids = pa.array(paragraph - first_paragraph[file_of[paragraph]] + 1, pa.int32())
+    fields = {
+        "lemma": lemmas.dictionary.take(lemma),
+        "occurrences": np.add.reduceat(counts, starts),
+        "segment_ids": pa.ListArray.from_arrays(np.append(starts, len(uses)).astype(np.int32), segment_ids),
+    }
+    return lists_by_owner(pa.record_batch(fields).to_struct_array(), file, len(files))
+
+
+def _in_place(function: Callable, result_type: str, words: Measured, texts: str) -> Column:
+    table = words.frame.toArrow()
+    as_one_batch = pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)
+    shared = words.frame.sparkSession.sparkContext.broadcast(as_one_batch)
+
+    def lemmatize(batch: pa.Array) -> pa.Array:
+        return in_slices(batch, lambda some: function(some, shared.value))
+
+    # Marked so that later filters read the result instead of computing it a second time.
+    return F.arrow_udf(lemmatize, result_type).asNondeterministic()(texts)
 
 
 def with_lemmas(paragraphs: DataFrame, words: Measured) -> DataFrame:
     """Replace each paragraph's ``text`` by ``finished``, the list of its lemmas in order.
 
-    Spark can't look array elements up in a table without exploding them and shuffling them back
-    together. So a word table that is measured to be small is broadcast and applied to Arrow batches,
-    with no shuffle at all. A larger one is joined. The paragraphs' other columns must identify them.
+    The paragraphs' other columns must identify them.
     """
     others = [name for name in paragraphs.columns if name != "text"]
     if words.is_small:
-        return paragraphs.select(*others, computed_once(_lemmatize_in_place(F.col("text"), words)).alias("finished"))
+        return paragraphs.select(*others, _in_place(_lemma_lists, "array<string>", words, "text").alias("finished"))
     tokens = paragraphs.select(*others, F.posexplode_outer(plain_words(F.col("text"))).alias("_place", "word"))
     finished = F.array_compact(collect_in_order(F.col("lemma"), "_place")).alias("finished")
     return _look_up(tokens, words).groupBy(*others).agg(finished)
+
+
+def with_postings(files: DataFrame, words: Measured) -> DataFrame:
+    """Replace each file's ``texts``, one per paragraph, by ``postings``. Files without any lemma are left out.
+
+    A posting has a lemma, its occurrences and the segment_ids of the paragraphs that hold it. The files'
+    other columns must identify them.
+    """
+    others = [name for name in files.columns if name != "texts"]
+    if words.is_small:
+        indexed = files.select(*others, _in_place(_postings, _POSTINGS, words, "texts").alias("postings"))
+        return indexed.where(F.array_size("postings") > 0)
+    paragraphs = files.select(*others, F.posexplode("texts").alias("place", "text"))
+    tokens = paragraphs.select(*others, "place", F.explode(plain_words(F.col("text"))).alias("word"))
+    return (
+        _look_up(tokens, words)
+        .dropna(subset="lemma")
+        .groupBy(*others, "lemma")
+        .agg(F.count("*").alias("occurrences"), F.sort_array(F.collect_set(F.col("place") + 1)).alias("segment_ids"))
+        .groupBy(*others)
+        .agg(F.collect_list(F.struct("lemma", "occurrences", "segment_ids")).alias("postings"))
+    )

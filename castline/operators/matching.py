@@ -34,13 +34,14 @@ def best_search_matches(
     require_positive_int("candidate_limit", candidate_limit)
     search = ["api", "search_term"]
     hits = F.slice(search_hits(), 1, candidate_limit).alias("hits")
-    score = similarity(normalize_title(F.col("search_term")), normalize_title(F.col("hit.title")))
+    score = similarity(F.col("normalized_title"), normalize_title(F.col("hit.title")))
     match = F.struct("similarity", -F.col("place"), "hit.podcast_id", "hit.title")
     return (
         usable_responses(responses.where("request_key IS NOT NULL"), "search")
         .groupBy("api", F.col("request_key").alias("search_term"))
         .agg(F.max(F.struct("fetched_at", "response_id", hits))["hits"].alias("hits"))
-        .select(*search, F.posexplode_outer("hits").alias("place", "hit"))
+        .transform(with_normalized_title, "search_term")
+        .select(*search, "normalized_title", F.posexplode_outer("hits").alias("place", "hit"))
         .withColumn("similarity", score)
         .groupBy(*search)
         .agg(F.max(F.when(F.col("similarity") > threshold, match)).alias("best"))

@@ -5,73 +5,73 @@ to the solution of ``visits = 1 + damping * inflow(visits)``. That form needs no
 iterating; it is scaled to 1 per graph at the end.
 """
 
-import math
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from castline.operators.sizing import measure, task_edge_limit
+from castline.operators.sizing import Measured, measure, task_edge_limit
 from castline.scratch import materialize
 from castline.validation import require_between
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 5
 
 
-def _iterate_in_tasks(moves: DataFrame, steps: int) -> DataFrame:
+def _iterate_in_tasks(moves: DataFrame, start: float, tolerance: float) -> DataFrame:
     """Solve each graph in a task of its own. Every graph must be within the per-task edge limit."""
 
     def solve(graph: pd.DataFrame) -> pd.DataFrame:
-        target, nodes = pd.factorize(graph["target"])
-        origin, chance = nodes.get_indexer(graph["node"]), graph["chance"].to_numpy()
-        visits = np.ones(len(nodes))
-        for _ in range(steps):
-            visits = 1 + np.bincount(target, visits[origin] * chance, len(nodes))
-        return pd.DataFrame({"graph": graph["graph"].iloc[0], "node": nodes, "visits": visits})
+        target, ids = pd.factorize(graph["target_id"])
+        origin, chance = ids.get_indexer(graph["id"]), graph["chance"].to_numpy()
+        before, visits = 0, np.full(len(ids), start)
+        while np.max(np.abs(visits - before) / visits) > tolerance:
+            before, visits = visits, 1 + np.bincount(target, visits[origin] * chance, len(ids))
+        return pd.DataFrame({"id": ids, "visits": visits})
 
-    return moves.groupBy("graph").applyInPandas(solve, "graph string, node string, visits double")
+    return moves.groupBy("graph").applyInPandas(solve, "id bigint, visits double")
 
 
-def _iterate_with_joins(moves: DataFrame, steps: int, damping: float, tolerance: float) -> DataFrame:
+def _iterate_with_joins(moves: DataFrame, nodes: Measured, start: float, tolerance: float) -> DataFrame:
     """Solve graphs of any size with one join and one partial aggregation per step."""
-    visits = moves.where(F.col("chance") == 0).select("graph", "node", F.lit(1 / (1 - damping)).alias("visits"))
-    shrink = damping**_STEPS_PER_CHECKPOINT
-    for _ in range(0, steps + _STEPS_PER_CHECKPOINT, _STEPS_PER_CHECKPOINT):
-        before = visits.withColumnRenamed("visits", "before")
+    visits = moves.where("id = target_id").select("id", F.lit(start).alias("visits"))
+    inflow = F.expr("1 + sum(visits * chance) AS visits")
+    before = F.expr("max(visits) FILTER (WHERE chance = 0) AS before")
+    while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            visits = (
-                moves.join(visits, ["graph", "node"])
-                .groupBy("graph", F.col("target").alias("node"))
-                .agg((1 + F.sum(F.col("visits") * F.col("chance"))).alias("visits"))
-            )
-        visits = materialize(visits)
-        change = (F.sum(F.abs(F.col("visits") - F.col("before"))) / F.sum("visits")).alias("change")
-        largest = visits.join(before, ["graph", "node"]).groupBy("graph").agg(change).agg(F.max("change")).first()[0]
-        if largest * shrink / (1 - shrink) <= tolerance:
-            break
-    return visits
+            arriving = moves.join(nodes.for_join(visits.select("id", "visits")), "id")
+            visits = arriving.groupBy("target_id").agg(inflow, before).withColumnRenamed("target_id", "id")
+        last_step = Observation()
+        visits = materialize(visits.observe(last_step, F.expr("max(abs(visits - before) / visits) AS change")))
+        if last_step.get["change"] <= tolerance:
+            return visits.drop("before")
 
 
 def walk_shares(votes: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """graph, node and score: the share of time that the graph's walker spends on the node.
 
     ``votes`` has graph, node, target and a count ``votes``. Every node has one row that targets
-    itself with 0 votes. The summed error of a graph's scores stays near ``tolerance``.
+    itself with 0 votes. Iteration ends when a step changes no score by more than the share ``tolerance``.
     """
     require_between("damping", damping, 0.01, 0.99)
-    steps = math.ceil(math.log(tolerance * (1 - damping)) / math.log(damping))
-    cast = measure(votes.groupBy("graph", "node").agg(F.sum("votes").alias("cast"), F.count("*").alias("edges")))
-    sizes = measure(cast.frame.groupBy("graph").agg(F.sum("edges").alias("graph_edges")))
-    is_large = F.col("graph_edges") > task_edge_limit(votes.sparkSession)
-    chance = (damping * F.col("votes") / F.greatest("cast", F.lit(1))).alias("chance")
-    weighted = votes.join(cast.for_join(), ["graph", "node"]).join(sizes.for_join(), "graph")
-
-    visits = _iterate_in_tasks(weighted.where(~is_large).select("graph", "node", "target", chance), steps)
-    if not sizes.frame.where(is_large).isEmpty():
-        moves = materialize(weighted.where(is_large).select("graph", "node", "target", chance))
-        visits = visits.unionByName(_iterate_with_joins(moves, steps, damping, tolerance))
-
-    visits = materialize(visits)
-    totals = sizes.for_join(visits.groupBy("graph").agg(F.sum("visits").alias("total")))
-    return visits.join(totals, "graph").select("graph", "node", (F.col("visits") / F.col("total")).alias("score"))
+    require_between("tolerance", tolerance, 1e-12, 0.1)
+    start = 1 / (1 - damping)
+    cast = votes.groupBy("graph", "node").agg(F.sum("votes").alias("cast"), F.count("*").alias("edges"))
+    # The ids are checkpointed with the nodes, so a retried task can't give them out differently.
+    nodes = measure(cast.withColumn("id", F.monotonically_increasing_id()))
+    edge_counts = nodes.frame.groupBy("graph").agg(F.sum("edges").alias("edges"))
+    large = measure(edge_counts.where(F.col("edges") > task_edge_limit(votes.sparkSession)))
+    moves = (
+        votes.join(nodes.for_join(), ["graph", "node"])
+        .join(nodes.for_join(nodes.frame.selectExpr("graph", "node AS target", "id AS target_id")), ["graph", "target"])
+        .select("graph", "id", "target_id", (damping * F.col("votes") / F.greatest("cast", F.lit(1))).alias("chance"))
+    )
+    if large.rows:
+        large_moves = materialize(moves.join(large.for_join(), "graph", "left_semi").drop("graph"))
+        visits = _iterate_in_tasks(moves.join(large.for_join(), "graph", "left_anti"), start, tolerance)
+        visits = visits.union(_iterate_with_joins(large_moves, nodes, start, tolerance))
+    else:
+        visits = _iterate_in_tasks(moves, start, tolerance)
+
+    visits = materialize(visits.join(nodes.for_join(), "id").select("graph", "node", "visits"))
+    totals = nodes.for_join(visits.groupBy("graph").agg(F.sum("visits").alias("total")))
+    return visits.join(totals, "graph").selectExpr("graph", "node", "visits / total AS score")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from castline.concurrency import concurrently
 from castline.functions.arrays import bit_at, collect_in_order
 from castline.functions.dates import week_start
 from castline.functions.titles import id_or_blank, known_id
@@ -68,14 +69,19 @@ def _list_sizes(entries: DataFrame) -> DataFrame:
 
 
 def chart_depths(entries: DataFrame, top: int) -> DataFrame:
-    """Per chart: top_used, the depth of its country's shortest list, and the sources that reach it."""
-    lists = materialize(_list_sizes(entries))
-    depths = lists.groupBy(*RANKING_KEY).agg(F.least(F.min("size"), F.lit(top)).cast("int").alias("top_used"))
+    """Per chart: top_used, the depth of its country's shortest list, and the sources that reach it.
+
+    The window runs over a country's charts, with their sources already summed up by best rank.
+    """
+    shortest = F.min("size").over(Window.partitionBy(*RANKING_KEY))
     return (
-        lists.join(depths, list(RANKING_KEY))
-        .where(F.col("best_rank") <= F.col("top_used"))
+        _list_sizes(entries)
+        .groupBy(*CHART_KEY, F.least("best_rank", F.lit(top + 1)).alias("best_rank"))
+        .agg(F.min("size").alias("size"), F.count("*").alias("sources"))
+        .withColumn("top_used", F.least(shortest, F.lit(top)).cast("int"))
+        .where("best_rank <= top_used")
         .groupBy(*CHART_KEY, "top_used")
-        .agg(F.count("*").alias("source_count"))
+        .agg(F.sum("sources").alias("source_count"))
     )
 
 
@@ -103,33 +109,42 @@ def _names_in_order(column: str) -> Column:
     return F.array_remove(F.array_distinct(collect_in_order(F.trim(column), "first")), "").alias(column)
 
 
-def roll_up(clustered: DataFrame, prefer_known_id: bool = False) -> DataFrame:
+def _add_up(parts: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    return parts.groupBy("clustered_title", *keys).agg(
+        *(F.min(name).alias(name) for name in ("first", "first_with_id")),
+        *(F.sum(name).alias(name) for name in ("rank", "borda_score", "entry_count")),
+        F.max("scraped_at").alias("scraped_at"),
+        *more,
+    )
+
+
+def roll_up(clustered: DataFrame, prefer_known_id: bool = False, with_charts: bool = True) -> DataFrame:
     """One row per day, country and clustered_title, from scored entries that carry that label.
 
-    Entries are first reduced per chart, so a show's lists of platforms and genres are built from one
-    row per chart, however many entries it has.
+    ``with_charts`` adds the lists of a show's platforms and genres. Entries are then reduced per chart
+    first, so these lists are built from one row per chart, however many entries the show has.
     """
-    itunes_id = F.col("itunes_id")
-    first_with_id = F.when(known_id(itunes_id).isNotNull(), F.struct(*ENTRY_KEY, itunes_id))
-    per_chart = clustered.groupBy(*CHART_KEY, "clustered_title").agg(
-        F.min(F.struct(*ENTRY_KEY, "podcast_title", "source", itunes_id)).alias("first"),
-        F.min(first_with_id).alias("first_with_id"),
-        F.sum("rank").alias("rank_sum"),
-        F.sum("borda_score").alias("score"),
-        F.max("scraped_at").alias("scraped_at"),
-        F.count("*").alias("entries"),
+    parts = clustered.withColumns(
+        {
+            "first": F.struct(*ENTRY_KEY, "podcast_title", "source", "itunes_id"),
+            "first_with_id": F.when(known_id(F.col("itunes_id")).isNotNull(), F.struct(*ENTRY_KEY, "itunes_id")),
+            "entry_count": F.lit(1),
+        }
     )
-    first = F.min("first")
-    return per_chart.groupBy(*RANKING_KEY, "clustered_title").agg(
-        first["podcast_title"].alias("podcast_title"),
-        first["source"].alias("source"),
-        id_or_blank((F.min("first_with_id") if prefer_known_id else first)["itunes_id"]).alias("itunes_id"),
-        _names_in_order("platform"),
-        _names_in_order("sort_by"),
-        (F.sum("rank_sum") / F.sum("entries")).alias("rank"),
-        F.bround(F.sum("score"), SCORE_DECIMALS).alias("raw_score"),
-        F.max("scraped_at").alias("scraped_at"),
-        F.sum("entries").alias("entry_count"),
+    listed = ("platform", "sort_by") if with_charts else ()
+    if with_charts:
+        parts = _add_up(parts, CHART_KEY)
+    return _add_up(parts, RANKING_KEY, *map(_names_in_order, listed)).select(
+        *RANKING_KEY,
+        "clustered_title",
+        "first.podcast_title",
+        "first.source",
+        id_or_blank(F.col("first_with_id.itunes_id" if prefer_known_id else "first.itunes_id")).alias("itunes_id"),
+        *listed,
+        (F.col("rank") / F.col("entry_count")).alias("rank"),
+        F.bround("borda_score", SCORE_DECIMALS).alias("raw_score"),
+        "scraped_at",
+        "entry_count",
     )
 
 
@@ -139,15 +154,23 @@ def clustered_entries(entries: DataFrame, settings: RankingSettings = RankingSet
     Titles are clustered over all of a day's entries. Countries and genres are selected only afterwards,
     so a show has the same label in every ranking of that day.
     """
-    scored = scored_entries(allow_lists(entries, countries=settings.countries, genres=settings.genres), settings.top)
-    labelled = label_spellings(daily_spellings(entries), settings.cluster_threshold)
-    labels = measure(labelled.select("chart_date", "podcast_title", "clustered_title"))
-    return scored.join(labels.for_join(), ["chart_date", "podcast_title"])
+    require_columns(entries, ENTRY_COLUMNS)
+    selected = allow_lists(entries, countries=settings.countries, genres=settings.genres)
+
+    def label_titles() -> DataFrame:
+        spellings = daily_spellings(entries)
+        labelled = label_spellings(spellings, settings.cluster_threshold)
+        return spellings.for_join(labelled.select("chart_date", "podcast_title", "clustered_title"))
 
+    scored, labels = concurrently(entries.sparkSession, lambda: scored_entries(selected, settings.top), label_titles)
+    return scored.join(labels, ["chart_date", "podcast_title"])
 
-def show_scores(entries: DataFrame, settings: RankingSettings = RankingSettings()) -> DataFrame:
+
+def show_scores(
+    entries: DataFrame, settings: RankingSettings = RankingSettings(), with_charts: bool = True
+) -> DataFrame:
     """Every show's raw score and mean rank per day and country, without a limit."""
-    return roll_up(clustered_entries(entries, settings), settings.prefer_known_id)
+    return roll_up(clustered_entries(entries, settings), settings.prefer_known_id, with_charts)
 
 
 def scale_scores(rows: DataFrame, population: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -158,10 +181,14 @@ def scale_scores(rows: DataFrame, population: DataFrame, keys: Sequence[str]) ->
     return scaled.drop("lowest", "highest")
 
 
-def rank_shows(entries: DataFrame, settings: RankingSettings = RankingSettings()) -> DataFrame:
-    """The master ranking: the best shows of each day and country, with scores from 0 to 1."""
-    require_columns(entries, ENTRY_COLUMNS)
-    shows = materialize(show_scores(entries, settings))
+def rank_shows(
+    entries: DataFrame, settings: RankingSettings = RankingSettings(), with_charts: bool = True
+) -> DataFrame:
+    """The master ranking: the best shows of each day and country, with scores from 0 to 1.
+
+    Without ``with_charts`` it lacks the lists of platforms and genres, which saves a shuffle.
+    """
+    shows = materialize(show_scores(entries, settings, with_charts))
     best = top_per_group(shows, RANKING_KEY, [F.desc("raw_score"), "rank", "clustered_title"], settings.limit)
     return scale_scores(best, shows, RANKING_KEY).select(
         *RANKING_KEY,
@@ -169,8 +196,7 @@ def rank_shows(entries: DataFrame, settings: RankingSettings = RankingSettings()
         "clustered_title",
         "podcast_title",
         "source",
-        "platform",
-        "sort_by",
+        *(("platform", "sort_by") if with_charts else ()),
         "rank",
         "borda_score",
         "scraped_at",

@@ -5,9 +5,9 @@ of length L, their S - 2L unmatched characters cut the L + 1 matched ones into a
 pieces. So at similarity t one piece is longer than t / (2 * (100 - t)): similar texts share a
 gram of 3 characters at 80 and of 5 at 90, however short or long they are.
 
-Candidates come from an equi-join on those grams. Its condition rejects nearly all chance meetings
-by position and by bit masks of letters and bigrams, so only a few pairs of ids are ever shuffled
-and scored. Common grams are split over several tasks; none is left out.
+Texts are therefore shuffled by their grams, as an id and a few bit masks. The masks rule out nearly
+all chance meetings on the spot, so only a few pairs of ids are ever emitted and scored. A common
+gram is split into cells of bounded size for several tasks; none is left out.
 """
 
 from __future__ import annotations
@@ -18,17 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castline.functions.similarity import similarity
-from castline.operators.sizing import Measured, measure
+from castline.operators.screening import BOTH, LEFT, RIGHT, screen_cells, text_masks
+from castline.operators.sizing import Measured, measure, tile_limit
 from castline.validation import require_between
 
-# A gram that more texts than this hold is split into tiles of about this many.
-TILE_TEXTS = 4096
-
 _LONGEST_GRAM = 8
 _END_MARK = "\n"
-_TEXTS_PER_TASK = 500
-_LETTER_MASKS = ("letters0", "letters1")
-_BIGRAM_MASKS = ("bigrams0", "bigrams1", "bigrams2")
+_TEXTS_PER_TASK = 750
 
 
 def gram_width(threshold: float) -> int:
@@ -39,133 +35,57 @@ def gram_width(threshold: float) -> int:
 
 
 def ring_grams(text: Column, width: int) -> Column:
-    """The gram that starts at each place of the text's ring, beginning at the end mark."""
+    """The distinct grams of the text's ring."""
     ring = F.concat(F.lit(_END_MARK), text)
     unrolled = F.rpad(ring, F.length(ring) + (width - 1), ring)
-    return F.regexp_extract_all(unrolled, F.lit(f"(?s)(?=(.{{{width}}}))."), 1)
-
-
-def _bit_mask(items: Column, bits_of) -> Column:
-    return F.aggregate(items, F.lit(0).cast("bigint"), lambda mask, item: mask.bitwiseOR(bits_of(item)))
-
-
-def _shifted(bits: Column, places: Column) -> Column:
-    return F.call_function("shiftleft", bits.cast("bigint"), places)
-
-
-def _letter_mask(text: Column, half: int) -> Column:
-    """Four bits for each of 16 classes of characters: whether one occurs 1, 2, 3 and 4 times."""
-
-    def bits_of(letter: Column) -> Column:
-        times = F.least(F.length(text) - F.length(F.replace(text, letter)), F.lit(4))
-        return _shifted(_shifted(F.lit(1), times) - 1, F.ascii(letter) % 16 * 4)
-
-    letters = F.array_distinct(F.split(text, ""))
-    return _bit_mask(F.filter(letters, lambda letter: F.shiftright(F.ascii(letter), 4) % 2 == half), bits_of)
-
-
-def _bigram_mask(bigram_bits: Column, word: int) -> Column:
-    return _bit_mask(
-        F.filter(bigram_bits, lambda bit: F.shiftright(bit, 6) == word), lambda bit: _shifted(F.lit(1), bit % 64)
-    )
+    return F.array_distinct(F.regexp_extract_all(unrolled, F.lit(f"(?s)(?=(.{{{width}}}))."), 1))
 
 
 def profile_texts(texts: DataFrame) -> Measured:
-    """The distinct non-empty values of a one-column frame, with what the candidate join needs.
+    """The distinct non-empty values of a one-column frame, each with its id, length and masks.
 
     The id is a hash of the text. Should two texts share one, they only get each other's candidates.
     """
-    text = F.col("text")
-    bigram_bits = F.transform(ring_grams(text, 2), lambda gram: F.pmod(F.hash(gram), 64 * len(_BIGRAM_MASKS)))
-    return measure(
-        texts.toDF("text")
-        .where(text != "")
-        .distinct()
-        .withColumn("bigram_bits", bigram_bits)
-        .select(
-            "text",
-            F.xxhash64(text).alias("id"),
-            F.length(text).alias("length"),
-            *(_letter_mask(text, half).alias(name) for half, name in enumerate(_LETTER_MASKS)),
-            *(_bigram_mask(F.col("bigram_bits"), word).alias(name) for word, name in enumerate(_BIGRAM_MASKS)),
-        )
-    )
-
-
-def gram_postings(profiles: DataFrame, width: int) -> DataFrame:
-    """One row per text and place, with the gram there and the text's profile but not the text."""
-    return profiles.select("*", F.posexplode(ring_grams(F.col("text"), width)).alias("place", "gram")).drop("text")
+    distinct = texts.toDF("text").where("text != ''").distinct()
+    profile = {"id": F.xxhash64("text"), "length": F.length("text"), "masks": text_masks(F.col("text"))}
+    return measure(distinct.withColumns(profile))
 
 
-def _side(postings: DataFrame, side: str) -> DataFrame:
-    return postings.withColumnsRenamed({n: f"{n}_{side}" for n in postings.columns if n not in ("gram", "tile")})
+def gram_postings(profiles: DataFrame, threshold: float) -> DataFrame:
+    """One row per text and gram, with the text's profile but not the text."""
+    return profiles.withColumn("gram", F.explode(ring_grams(F.col("text"), gram_width(threshold)))).drop("text")
 
 
-def _could_reach(threshold: float) -> Column:
-    """A condition that holds for at least one shared gram of every pair with this similarity."""
-    matched = F.ceil((F.col("length_a") + F.col("length_b")) * (threshold / 200) - 1e-9)
-    spare_a, spare_b = F.col("length_a") - matched, F.col("length_b") - matched
+def _place_in_cells(postings: DataFrame, texts: int) -> DataFrame:
+    """Give each posting its ``cell``, which for most grams is just the gram.
 
-    def only_in(own: str, other: str, masks: tuple[str, ...]) -> Column:
-        first, *rest = (
-            F.bit_count(F.col(f"{mask}_{own}").bitwiseAND(F.bitwise_not(f"{mask}_{other}"))) for mask in masks
-        )
-        return sum(rest, first)
-
-    # An unmatched character breaks two bigrams of its own text and one of the other.
-    return (
-        (only_in("a", "b", _LETTER_MASKS) <= spare_a)
-        & (only_in("b", "a", _LETTER_MASKS) <= spare_b)
-        & (F.col("place_b") - F.col("place_a")).between(-spare_a, spare_b)
-        & (only_in("a", "b", _BIGRAM_MASKS) <= 2 * spare_a + spare_b)
-        & (only_in("b", "a", _BIGRAM_MASKS) <= 2 * spare_b + spare_a)
-    )
-
-
-def _split_common_grams(left: DataFrame, right: DataFrame, ascending: bool) -> tuple[DataFrame, DataFrame]:
-    """Give each right posting one tile of its gram, and each left posting all tiles it must meet."""
-    common = (
-        right.groupBy("gram")
-        .agg(F.ceil(F.count("*") / TILE_TEXTS).alias("tiles"))
-        .where(F.col("tiles") > 1)
-    )
-    common = measure(common).for_join()
+    The texts of a common gram are dealt into tiles, and there is a cell for every two tiles that must meet.
+    """
+    limit = tile_limit(postings.sparkSession)
+    if texts <= limit:
+        return postings.withColumn("cell", F.xxhash64("gram"))
+    common = measure(postings.groupBy("gram").agg(F.ceil(F.count("*") / limit).alias("tiles")).where("tiles > 1"))
     tiles = F.coalesce("tiles", F.lit(1))
-    # Tiles are ranges of ids, so a text whose partners have greater ids can skip the lower tiles.
-    own_tile = F.shiftright((F.shiftright("id", 32) + (1 << 31)) * tiles, 32)
-    tiles_to_meet = F.explode(F.sequence(own_tile if ascending else F.lit(0), tiles - 1))
+    own, other = F.pmod("id", tiles), F.col("other_tile")
+    side = F.when(F.col("side") != BOTH, F.col("side")).when(own < other, LEFT).when(own > other, RIGHT).otherwise(BOTH)
+    cell = F.when(side == RIGHT, F.xxhash64("gram", other, own)).otherwise(F.xxhash64("gram", own, other))
     return (
-        left.join(common, "gram", "left").withColumn("tile", tiles_to_meet).drop("tiles"),
-        right.join(common, "gram", "left").withColumn("tile", own_tile).drop("tiles"),
+        postings.join(common.for_join(), "gram", "left")
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .withColumns({"cell": cell, "side": side})
     )
 
 
-def meet_on_grams(left: DataFrame, right: DataFrame, texts: int, threshold: float, ascending: bool) -> DataFrame:
-    """The pairs of postings that share a gram and could reach ``threshold``; columns end in _a and _b.
+def _candidates(postings: DataFrame, texts: int, threshold: float) -> DataFrame:
+    shuffle_tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return screen_cells(_place_in_cells(postings, texts), threshold, min(shuffle_tasks, 1 + texts // _TEXTS_PER_TASK))
 
-    ``texts`` is the number of texts behind the larger side. With ``ascending``, id_a < id_b.
-    """
-    keys = ["gram"]
-    if texts > TILE_TEXTS:
-        left, right = _split_common_grams(left, right, ascending)
-        keys.append("tile")
-    # The join's cost is in comparisons, not bytes, so its tasks must not be merged by size.
-    shuffle_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(shuffle_tasks, 1 + texts // _TEXTS_PER_TASK)
-    left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
-    met = _side(left, "a").join(_side(right, "b").hint("merge"), keys)
-    if ascending:
-        met = met.where(F.col("id_a") < F.col("id_b"))
-    return met.where(_could_reach(threshold))
-
-
-def score_candidates(candidates: DataFrame, left: Measured, right: Measured, threshold: float) -> DataFrame:
-    """The candidates whose true similarity is at least ``threshold``, with their texts."""
-    texts_a = left.for_join(left.frame.select(F.col("id").alias("id_a"), F.col("text").alias("text_a")))
-    texts_b = right.for_join(right.frame.select(F.col("id").alias("id_b"), F.col("text").alias("text_b")))
+
+def _verified(candidates: DataFrame, left: Measured, right: Measured, threshold: float) -> DataFrame:
     return (
-        candidates.join(texts_a, "id_a")
-        .join(texts_b, "id_b")
+        candidates.distinct()
+        .join(left.for_join(left.frame.selectExpr("id AS id_a", "text AS text_a")), "id_a")
+        .join(right.for_join(right.frame.selectExpr("id AS id_b", "text AS text_b")), "id_b")
         .withColumn("similarity", similarity(F.col("text_a"), F.col("text_b")))
         .where(F.col("similarity") >= threshold)
     )
@@ -173,13 +93,17 @@ def score_candidates(candidates: DataFrame, left: Measured, right: Measured, thr
 
 def pairs_from_postings(profiles: Measured, postings: DataFrame, threshold: float) -> DataFrame:
     """text_a, text_b and similarity of the similar texts that meet in ``postings``, each pair once."""
-    candidates = meet_on_grams(postings, postings, profiles.rows, threshold, ascending=True).select("id_a", "id_b")
-    shared_ids = profiles.frame.groupBy("id").count().where(F.col("count") > 1).select("id", "id")
-    return (
-        score_candidates(candidates.union(shared_ids).distinct(), profiles, profiles, threshold)
-        .where((F.col("id_a") < F.col("id_b")) | (F.col("text_a") < F.col("text_b")))
-        .select("text_a", "text_b", "similarity")
-    )
+    candidates = _candidates(postings.withColumn("side", F.lit(BOTH)), profiles.rows, threshold)
+    ascending = candidates.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
+    pairs = _verified(ascending, profiles, profiles, threshold).where("id_a < id_b OR text_a < text_b")
+    return pairs.select("text_a", "text_b", "similarity")
+
+
+def matches_between(left: Measured, right: Measured, threshold: float) -> DataFrame:
+    """id_a, id_b, text_a, text_b and similarity of the similar texts of two sets of profiles."""
+    sides = left.frame.withColumn("side", F.lit(LEFT)).union(right.frame.withColumn("side", F.lit(RIGHT)))
+    candidates = _candidates(gram_postings(sides, threshold), left.rows + right.rows, threshold)
+    return _verified(candidates, left, right, threshold)
 
 
 def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
@@ -189,20 +113,10 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     """
     require_between("threshold", threshold, 0, 100)
     profiles = profile_texts(texts)
-    return pairs_from_postings(profiles, gram_postings(profiles.frame, gram_width(threshold)), threshold)
+    return pairs_from_postings(profiles, gram_postings(profiles.frame, threshold), threshold)
 
 
 def similar_matches(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Every non-empty text_a of ``left`` and text_b of ``right`` with at least this similarity."""
     require_between("threshold", threshold, 0, 100)
-    ours, theirs = profile_texts(left), profile_texts(right)
-    width = gram_width(threshold)
-    candidates = meet_on_grams(
-        gram_postings(ours.frame, width),
-        gram_postings(theirs.frame, width),
-        max(ours.rows, theirs.rows),
-        threshold,
-        ascending=False,
-    )
-    scored = score_candidates(candidates.select("id_a", "id_b").distinct(), ours, theirs, threshold)
-    return scored.select("text_a", "text_b", "similarity")
+    return matches_between(profile_texts(left), profile_texts(right), threshold).drop("id_a", "id_b")

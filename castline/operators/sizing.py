@@ -3,30 +3,33 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from castline.scratch import materialize
-
-BROADCAST_LIMIT_SETTING = "spark.castline.maxBroadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
-TASK_EDGES_SETTING = "spark.castline.maxEdgesPerTask"
-DEFAULT_TASK_EDGES = 500_000
+from castline.sources.filesystem import file_size
 
 _FIELD_BYTES = 8
+# Spark gives a scan task at least this much of a file.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes of measured data that may be copied to every executor."""
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return int(spark.conf.get("spark.castline.maxBroadcastBytes", str(64 * 1024 * 1024)))
 
 
 def task_edge_limit(spark: SparkSession) -> int:
     """The most graph edges that one task may hold in memory."""
-    return int(spark.conf.get(TASK_EDGES_SETTING, str(DEFAULT_TASK_EDGES)))
+    return int(spark.conf.get("spark.castline.maxEdgesPerTask", "1000000"))
+
+
+def tile_limit(spark: SparkSession) -> int:
+    """The most texts that one task screens against each other."""
+    return int(spark.conf.get("spark.castline.maxTextsPerTile", "4096"))
 
 
 @dataclass(frozen=True)
@@ -45,34 +48,44 @@ class Measured:
         """The frame, or a ``part`` derived from it that is no larger, as one side of a join.
 
         It is broadcast if it was measured to be small. Otherwise the join shuffles, and adaptive
-        execution splits its hot keys.
+        execution splits its hot keys. A part of a frame that is only a little too large is measured itself.
         """
+        limit = broadcast_limit(self.frame.sparkSession)
+        if part is not None and limit < self.size_bytes <= 4 * limit:
+            return measure(part).for_join()
         side = self.frame if part is None else part
         return F.broadcast(side) if self.is_small else side
 
 
-def _size_of(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, StringType):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
-    if isinstance(data_type, (ArrayType, StructType)):
-        return F.coalesce(F.octet_length(value.cast("string")), F.lit(0)) + 4 * _FIELD_BYTES
-    return F.lit(_FIELD_BYTES)
+def _size_sql(field: StructField, parent: str = "") -> str:
+    value = f"{parent}`{field.name}`"
+    if isinstance(field.dataType, StructType):
+        return " + ".join([str(_FIELD_BYTES), *(_size_sql(inner, f"{value}.") for inner in field.dataType)])
+    if isinstance(field.dataType, (StringType, BinaryType, ArrayType)):
+        return f"{_FIELD_BYTES} + coalesce(octet_length(CAST({value} AS string)), 0)"
+    return str(_FIELD_BYTES)
 
 
 def measure(rows: DataFrame) -> Measured:
     """Checkpoint ``rows``, counting rows and bytes in the same pass."""
-    row_bytes = sum((_size_of(F.col(field.name), field.dataType) for field in rows.schema), F.lit(_FIELD_BYTES))
+    size = F.expr(f"sum({_FIELD_BYTES}L + {' + '.join(map(_size_sql, rows.schema))}) AS bytes")
     observation = Observation()
-    frame = materialize(rows.observe(observation, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
+    frame = materialize(rows.observe(observation, F.expr("count(*) AS rows"), size))
     totals = observation.get
     return Measured(frame, totals["rows"], totals["bytes"] or 0)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Use every core for costly per-row work when the input has too few files to do so itself.
+    """Use every core for costly per-row work when the scan can't, as with a few files of one row group each.
 
-    Inputs with at least as many files as the cluster has cores are returned as they are.
+    Inputs that keep most cores busy by themselves are returned as they are, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    too_few_files = not rows.isStreaming and 0 < len(rows.inputFiles()) < cores
-    return rows.repartition(cores) if too_few_files else rows
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(files) < cores:
+        return rows
+    could_split = sum(file_size(spark, unquote(uri)) for uri in files) >= cores * _SMALLEST_SPLIT_BYTES
+    if could_split and rows.select(F.spark_partition_id()).distinct().count() > cores / 2:
+        return rows
+    return rows.repartition(cores)

@@ -1,28 +1,19 @@
 """Transcript files as segments, paragraphs and stretches of speech.
 
-A file arrives as one row, already in line order. So everything here is an array expression over
-that row: no shuffle, no sort, and time linear in the length of the file.
+A file arrives as one row, already in line order. So everything here works within that row: no
+shuffle, no sort, and time linear in the length of the file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castline.functions.arrays import computed_once
+from castline.functions.paragraphs import MAX_PARAGRAPH_CHARS, MAX_PAUSE_SECONDS, fold_paragraphs
 from castline.functions.text import count_words, split_lines
 from castline.functions.timecodes import is_segment, looks_timed, parse_segment
 from castline.operators.sizing import spread
-from castline.validation import require_between, require_positive_int
-
-# A longer pause ends a paragraph, and so does a text that has grown beyond this many characters.
-MAX_PAUSE_SECONDS = 6.5
-MAX_PARAGRAPH_CHARS = 1400
-
-# Segment texts hold no line ends, so these can stand between them: one joins, the other separates.
-_JOINT, _BREAK = "\n", "\r"
 
 
 def _file_columns(files: DataFrame) -> list[str]:
@@ -47,16 +38,41 @@ def malformed_lines(files: DataFrame) -> DataFrame:
     return _numbered_lines(files.select("path", "body")).where(looks_timed(line) & ~is_segment(line))
 
 
-def _with_segments(files: DataFrame, clock_unit: str = "seconds") -> DataFrame:
-    """Each file with the array of its ``segments`` in place of its body."""
-    lines = F.filter(split_lines(F.col("body")), is_segment)
-    parsed = F.transform(lines, lambda line: parse_segment(line, clock_unit))
-    return spread(files).select(*_file_columns(files), computed_once(parsed).alias("segments"))
+def with_paragraphs(
+    files: DataFrame,
+    max_pause: float = MAX_PAUSE_SECONDS,
+    max_chars: int = MAX_PARAGRAPH_CHARS,
+    clock_unit: str = "seconds",
+) -> DataFrame:
+    """Each file with the array of its ``paragraphs`` in place of its body."""
+    folded = fold_paragraphs(F.col("body"), max_pause, max_chars, clock_unit)
+    return spread(files).select(*_file_columns(files), folded.alias("paragraphs"))
+
+
+def paragraphs(
+    files: DataFrame,
+    max_pause: float = MAX_PAUSE_SECONDS,
+    max_chars: int = MAX_PARAGRAPH_CHARS,
+    clock_unit: str = "seconds",
+) -> DataFrame:
+    """One row per paragraph: the file's columns, segment_id from 1, start_s, end_s and text."""
+    columns = _file_columns(files)
+    return (
+        with_paragraphs(files, max_pause, max_chars, clock_unit)
+        .select(*columns, F.posexplode("paragraphs").alias("place", "paragraph"))
+        .select(*columns, F.expr("place + 1 AS segment_id"), "paragraph.*")
+    )
 
 
 def spoken_texts(files: DataFrame) -> DataFrame:
     """Each file with all its speech as one ``text`` in place of its body."""
-    return _with_segments(files).withColumn("text", F.array_join("segments.text", " ")).drop("segments")
+    return with_paragraphs(files).withColumn("text", F.array_join("paragraphs.text", " ")).drop("paragraphs")
+
+
+def _with_segments(files: DataFrame) -> DataFrame:
+    """Each file with the array of its ``segments`` in place of its body."""
+    parsed = F.transform(F.filter(split_lines(F.col("body")), is_segment), lambda line: parse_segment(line))
+    return spread(files).select(*_file_columns(files), computed_once(parsed).alias("segments"))
 
 
 def _segment(index: Column) -> Column:
@@ -67,74 +83,30 @@ def _pause_before(index: Column) -> Column:
     return _segment(index)["start_s"] - _segment(index - 1)["end_s"]
 
 
-def _stretches(files: DataFrame, opens: Callable[[Column], Column], **values: Callable[[Column], Column]) -> DataFrame:
-    """Cut each file's segments before every index that ``opens`` accepts, and give one row per stretch.
-
-    Each of ``values`` becomes a further column, computed from the stretch's index.
-    """
+def speech_islands(files: DataFrame, max_pause: float = MAX_PAUSE_SECONDS) -> DataFrame:
+    """Each file's stretches of speech without a long pause."""
     count = F.array_size("segments")
-    cuts = F.filter(F.sequence(F.lit(0), count), lambda index: (index == 0) | (index == count) | opens(index))
 
-    def describe(first: Column, number: Column) -> Column:
+    def is_cut(index: Column) -> Column:
+        return (index == 0) | (index == count) | (_pause_before(index) > max_pause)
+
+    def island(first: Column, number: Column) -> Column:
         after = F.get("cuts", number + 1)
         return F.struct(
-            (number + 1).alias("number"),
+            (number + 1).alias("island_no"),
             _segment(first)["start_s"].alias("start_s"),
             _segment(after - 1)["end_s"].alias("end_s"),
             (after - first).cast("bigint").alias("segment_count"),
             _pause_before(first).alias("pause_before"),
-            (after == count).alias("is_last"),
-            *(value(number).alias(name) for name, value in values.items()),
         )
 
-    firsts = F.slice("cuts", 1, F.array_size("cuts") - 1)
-    return files.withColumn("cuts", computed_once(cuts)).select("*", F.inline(F.transform(firsts, describe)))
-
-
-def paragraphs(
-    files: DataFrame,
-    max_pause: float = MAX_PAUSE_SECONDS,
-    max_chars: int = MAX_PARAGRAPH_CHARS,
-    clock_unit: str = "seconds",
-) -> DataFrame:
-    """One row per paragraph: the file's columns, segment_id from 1, start_s, end_s and text.
-
-    A segment opens a paragraph after a long pause, or when the current one is already too long. The
-    second rule depends on where the previous paragraph ended. To apply it in one pass, the texts are
-    joined with breaks at the pauses, and a regular expression then turns the first joint that lies
-    more than ``max_chars`` behind a break into a break too. A file's first paragraph counts one extra
-    leading space.
-    """
-    require_between("max_pause", max_pause, 0, float("inf"))
-    require_positive_int("max_chars", max_chars)
-
-    def with_separator(segment: Column, index: Column) -> Column:
-        separator = F.when(index == 0, " ").when(_pause_before(index) > max_pause, _BREAK).otherwise(_JOINT)
-        return F.concat(separator, segment["text"])
-
-    too_long = rf"(?:\G|(?<={_BREAK}))([^{_BREAK}]{{{max_chars + 1}}}[^{_BREAK}{_JOINT}]*+){_JOINT}"
-    marked = F.regexp_replace(F.array_join(F.transform("segments", with_separator), ""), too_long, f"$1{_BREAK}")
-    prepared = (
-        _with_segments(files, clock_unit)
-        .withColumn("marked", computed_once(marked))
-        .withColumn("separators", computed_once(F.regexp_extract_all("marked", F.lit(f"[{_BREAK}{_JOINT}]"), 0)))
-        .withColumn("texts", computed_once(F.split(F.replace("marked", F.lit(_JOINT), F.lit(" ")), _BREAK)))
-    )
-    cut = _stretches(
-        prepared, lambda index: F.get("separators", index - 1) == _BREAK, text=lambda number: F.get("texts", number)
-    )
-    return cut.where(~F.col("is_last") | (F.col("text") != "")).select(
-        *_file_columns(files), F.col("number").alias("segment_id"), "start_s", "end_s", F.trim("text").alias("text")
+    return (
+        _with_segments(files.select("path", "body"))
+        .withColumn("cuts", computed_once(F.filter(F.sequence(F.lit(0), count), is_cut)))
+        .select("path", F.inline(F.transform(F.slice("cuts", 1, F.array_size("cuts") - 1), island)))
     )
 
 
-def speech_islands(files: DataFrame, max_pause: float = MAX_PAUSE_SECONDS) -> DataFrame:
-    """Each file's stretches of speech without a long pause."""
-    islands = _stretches(_with_segments(files.select("path", "body")), lambda index: _pause_before(index) > max_pause)
-    numbered = islands.withColumnRenamed("number", "island_no")
-    return numbered.select("path", "island_no", "start_s", "end_s", "segment_count", "pause_before")
-
-
 def file_totals(files: DataFrame, max_pause: float = MAX_PAUSE_SECONDS) -> DataFrame:
     """Per file, empty ones too: segment_count, word_count, speech_seconds, long_pauses and last_end_s."""
 

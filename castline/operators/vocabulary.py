@@ -1,6 +1,7 @@
 """What is said in transcripts: counts, keywords, trends and an index of lemmas.
 
-The functions take ``tokens``: one row per spoken lemma, with the columns of its paragraph.
+Most functions take ``indexed`` files, which carry their own word counts. So no token is ever shuffled, and
+a distinct count of files or paragraphs is a plain sum.
 """
 
 from __future__ import annotations
@@ -11,48 +12,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castline.functions.dates import utc_date
+from castline.operators.lemmas import with_postings
 from castline.operators.ordered import top_per_group
-from castline.operators.sizing import measure
+from castline.operators.sizing import Measured, measure
+from castline.operators.transcripts import with_paragraphs
 from castline.scratch import materialize
 from castline.validation import require_between
 
+# Scores that agree to nine decimals count as tied.
+_SCORE_STEPS = 1e9
 
-def lemma_usage(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Every lemma with its occurrences, and in how many paragraphs, files and shows it is used.
 
-    Paragraphs lie within files and files within shows, so each distinct count is a row count of the
-    level below and no token is ever duplicated.
-    """
+def index_files(files: DataFrame, words: Measured) -> DataFrame:
+    """Each transcript that has a lemma, with its ``postings`` and its paragraphs' ``starts`` in place of its body."""
+    parts = {"texts": F.col("paragraphs.text"), "starts": F.col("paragraphs.start_s")}
+    return with_postings(with_paragraphs(files).withColumns(parts).drop("paragraphs"), words)
+
+
+def lemma_usage(indexed: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Every lemma with its occurrences, and in how many paragraphs, files and shows it is used."""
     known = lexicon.select("lemma").distinct().withColumn("in_lexicon", F.lit(True))
-    sums = [F.sum(name).alias(name) for name in ("occurrences", "paragraph_count")]
+    sums = [F.sum(name).alias(name) for name in ("occurrences", "paragraph_count", "file_count")]
     return (
-        tokens.groupBy("lemma", "podcast_id", "path")
-        .agg(F.count("*").alias("occurrences"), F.count_distinct("segment_id").alias("paragraph_count"))
+        indexed.select("podcast_id", F.inline("postings"))
+        .withColumns({"paragraph_count": F.array_size("segment_ids"), "file_count": F.lit(1)})
         .groupBy("lemma", "podcast_id")
-        .agg(*sums, F.count("*").alias("file_count"))
+        .agg(*sums)
         .groupBy("lemma")
-        .agg(*sums, F.sum("file_count").alias("file_count"), F.count("podcast_id").alias("show_count"))
+        .agg(*sums, F.count("podcast_id").alias("show_count"))
         .join(known, "lemma", "left")
         .fillna(False, ["in_lexicon"])
     )
 
 
-def keywords(tokens: DataFrame, limit: int = 10) -> DataFrame:
+def keywords(indexed: DataFrame, limit: int = 10) -> DataFrame:
     """The lemmas that best set each file apart from the others, by smoothed TF-IDF."""
-    counts = materialize(tokens.groupBy("path", "lemma").agg(F.count("*").alias("occurrences")))
-    files = counts.agg(F.count_distinct("path")).scalar()
-    file_counts = measure(counts.groupBy("lemma").agg(F.count("*").alias("file_count")))
-    score = F.col("occurrences") * F.log((files + 1) / (F.col("file_count") + 1))
-    scored = counts.join(file_counts.for_join(), "lemma").withColumn("score", score)
-    best = top_per_group(scored, ["path"], [F.round("score", 9).desc(), "lemma"], limit)
-    return best.select("path", "position", "lemma", "occurrences", "file_count", "score")
+    files = measure(indexed.select("path", "postings.lemma", "postings.occurrences"))
+    file_counts = measure(files.frame.select(F.explode("lemma").alias("lemma")).groupBy("lemma").count())
+    scored = (
+        files.frame.select("path", F.inline(F.arrays_zip("lemma", "occurrences")))
+        .join(file_counts.for_join(), "lemma")
+        .withColumn("score", F.col("occurrences") * F.log((files.rows + 1) / (F.col("count") + 1)))
+    )
+    best = top_per_group(scored, ["path"], [F.rint(F.col("score") * _SCORE_STEPS).desc(), "lemma"], limit)
+    return best.selectExpr("path", "position", "lemma", "occurrences", "count AS file_count", "score")
 
 
-def trending_lemmas(tokens: DataFrame, window_days: int = 7, min_occurrences: int = 5, limit: int = 20) -> DataFrame:
+def trending_lemmas(indexed: DataFrame, window_days: int = 7, min_occurrences: int = 5, limit: int = 20) -> DataFrame:
     """Per day, the lemmas that are spoken most often compared with the ``window_days`` before."""
     day, days_ago = F.col("spoken_date"), F.col("days_ago")
-    spoken_date = utc_date(F.col("written_at")).alias("spoken_date")
-    daily = materialize(tokens.groupBy(spoken_date, "lemma").agg(F.count("*").alias("occurrences")))
+    spoken = indexed.select(utc_date(F.col("written_at")).alias("spoken_date"), F.inline("postings"))
+    daily = materialize(spoken.groupBy(day, "lemma").agg(F.sum("occurrences").alias("occurrences")))
     totals = (
         daily.groupBy(day)
         .agg(F.sum("occurrences").alias("tokens"))
@@ -79,16 +89,13 @@ def trending_lemmas(tokens: DataFrame, window_days: int = 7, min_occurrences: in
     )
 
 
-def postings(tokens: DataFrame) -> DataFrame:
+def index_rows(indexed: DataFrame) -> DataFrame:
     """One row per lemma and file: how often it is spoken, in which paragraphs, and when first."""
-    return tokens.groupBy("lemma", "path").agg(
-        F.count("*").alias("occurrences"),
-        F.sort_array(F.collect_set("segment_id")).alias("segment_ids"),
-        F.min_by("start_s", "segment_id").alias("first_start_s"),
-    )
+    postings = indexed.select("path", "starts", F.inline("postings"))
+    return postings.selectExpr("lemma", "path", "occurrences", "segment_ids", "starts[segment_ids[0] - 1] AS first_start_s")
 
 
-def frequent_lemmas(tokens: DataFrame, min_share: float = 0.002) -> DataFrame:
+def frequent_lemmas(paragraphs: DataFrame, min_share: float = 0.002) -> DataFrame:
     """Each country's most spoken lemmas, from one fixed-size frequent-items sketch per task and country.
 
     Every lemma with at least ``min_share`` of the country's tokens is reported and none with less than
@@ -99,7 +106,8 @@ def frequent_lemmas(tokens: DataFrame, min_share: float = 0.002) -> DataFrame:
         "approx_top_k", F.col("lemma"), F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(20 / min_share))
     )
     return (
-        tokens.groupBy("country")
+        paragraphs.select("country", F.explode("finished").alias("lemma"))
+        .groupBy("country")
         .agg(top_items.alias("items"), F.count("*").alias("total_tokens"))
         .select("country", F.inline_outer("items").alias("lemma", "estimated_count"), "total_tokens")
         .where(F.col("estimated_count") >= 0.75 * min_share * F.col("total_tokens"))

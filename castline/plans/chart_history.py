@@ -52,12 +52,7 @@ def next_day_rank_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "rank-forecast")
     rank_forecast.train(history.where(day < day_before), f"{folder}/model")
 
-    series = list(rank_forecast.SERIES_KEY)
-    forecast = materialize(
-        rank_forecast.predict(history.where(day == day_before), f"{folder}/model")
-        .join(history.where(day == held_out).select(*series, F.col("rank").alias("actual_rank")), series, "left")
-        .select(*series, "previous_rank", "actual_rank", "predicted_rank")
-    )
+    forecast = rank_forecast.predict(history.where(day == day_before), f"{folder}/model")
     report = replace_table(rank_forecast.evaluate(forecast), f"{folder}/evaluation")
     logger.info("Rank forecast on the held-out day: %s", report.first().asDict())
     return forecast

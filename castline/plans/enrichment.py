@@ -10,15 +10,19 @@ from castline.jobs.daily import ENRICHED_FOLDER, run_daily
 from castline.jobs.enrich import EnrichmentStore, EnrichSettings, resolved_rankings, run_enrich
 from castline.jobs.ingest import ChartStore
 from castline.operators import catalog, matching, work_lists
-from castline.operators.ranking import RANKING_KEY, RankingSettings
-from castline.plans.ranking import master_ranking
+from castline.operators.ranking import RANKING_KEY, RankingSettings, rank_shows
 from castline.scratch import scratch_folder
 from castline.sources.tables import read_table, table_path
 
 
+def _resolved(spark: SparkSession, data_dir: str, require: str) -> DataFrame:
+    ranking = rank_shows(read_table(spark, data_dir, "chart_entries"), with_charts=False)
+    return matching.resolve_ids(ranking, read_table(spark, data_dir, "api_responses"), require)
+
+
 def resolved_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master ranking's shows that both catalogs know, with ids filled in by fuzzy search."""
-    return matching.resolve_ids(master_ranking(spark, data_dir), read_table(spark, data_dir, "api_responses"))
+    return _resolved(spark, data_dir, "both")
 
 
 def master_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +32,7 @@ def master_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episodes_with_id_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest episodes of ranked shows, also of those that only one catalog knows."""
-    responses = read_table(spark, data_dir, "api_responses")
-    resolved = matching.resolve_ids(master_ranking(spark, data_dir), responses, require="any")
-    return work_lists.attach_episodes(resolved, responses)
+    return work_lists.attach_episodes(_resolved(spark, data_dir, "any"), read_table(spark, data_dir, "api_responses"))
 
 
 def transcription_work_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,4 @@ def genre_master_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_master_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """A top 50 per week and country, under registry titles that stay the same from day to day."""
     entries = read_table(spark, data_dir, "chart_entries")
-    registry = TitleRegistry(spark, scratch_folder(spark, "title-registry"))
-    registry.merge(entries)
-    return ranking.rank_weeks(entries, registry.read())
+    return ranking.rank_weeks(entries, clusters.register_titles(entries))

@@ -7,14 +7,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castline.concurrency import concurrently
 from castline.jobs import text
 from castline.models import categories, topics
 from castline.operators import transcripts, vocabulary
 from castline.operators.catalog import current_shows
-from castline.operators.lemmas import lemma_rows, with_lemmas, word_table
+from castline.operators.lemmas import with_lemmas, word_table
 from castline.operators.mentions import find_mentions
 from castline.operators.paragraph_files import clean_naively, stored_paragraphs
 from castline.operators.payloads import INDEX
+from castline.operators.sizing import measure
 from castline.scratch import materialize, scratch_folder
 from castline.sources.tables import no_rows, read_table, replace_table, table_path
 
@@ -25,8 +27,8 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "transcript_files")
 
 
-def _tokens(files: DataFrame, data_dir: str) -> DataFrame:
-    return lemma_rows(transcripts.paragraphs(files), word_table(read_table(files.sparkSession, data_dir, "lexicon")))
+def _indexed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vocabulary.index_files(_files(spark, data_dir), word_table(read_table(spark, data_dir, "lexicon")))
 
 
 def _lemma_lists(texts: DataFrame, data_dir: str) -> DataFrame:
@@ -88,22 +90,23 @@ def naive_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lemma_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary of all transcripts, with how often and how widely each lemma is used."""
-    return vocabulary.lemma_usage(_tokens(_files(spark, data_dir), data_dir), read_table(spark, data_dir, "lexicon"))
+    return vocabulary.lemma_usage(_indexed(spark, data_dir), read_table(spark, data_dir, "lexicon"))
 
 
 def transcript_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten lemmas that best set each transcript apart from the others."""
-    return vocabulary.keywords(_tokens(_files(spark, data_dir), data_dir))
+    return vocabulary.keywords(_indexed(spark, data_dir))
 
 
 def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lemmas that are spoken much more on a day than in the week before."""
-    return vocabulary.trending_lemmas(_tokens(_files(spark, data_dir), data_dir))
+    return vocabulary.trending_lemmas(_indexed(spark, data_dir))
 
 
 def approx_frequent_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's most spoken lemmas, with counts of bounded error."""
-    return vocabulary.frequent_lemmas(_tokens(vocabulary.with_country(_files(spark, data_dir)), data_dir))
+    spoken = transcripts.spoken_texts(vocabulary.with_country(_files(spark, data_dir)))
+    return vocabulary.frequent_lemmas(_lemma_lists(spoken, data_dir))
 
 
 def transcript_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +134,12 @@ def paragraph_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def transcript_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transcript's category as predicted from its words, beside the catalog's where there is one."""
     files = _files(spark, data_dir)
-    spoken = _lemma_lists(transcripts.spoken_texts(files.select("path", "body")), data_dir)
-    documents = materialize(spoken.join(categories.label_files(files, _index_shows(spark, data_dir)), "path"))
+    spoken, labels = concurrently(
+        spark,
+        lambda: _lemma_lists(transcripts.spoken_texts(files.select("path", "body")), data_dir),
+        lambda: measure(categories.label_files(files, _index_shows(spark, data_dir))),
+    )
+    documents = materialize(spoken.join(labels.for_join(), "path"))
     training = documents.where(F.col("split") == categories.TRAIN)
     if training.isEmpty():
         nothing = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}

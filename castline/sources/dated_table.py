@@ -67,11 +67,16 @@ class DatedTable:
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The finished partitions of ``days``, or of all days. The files of other days aren't even listed."""
-        folders = [
-            f"{self.path}/{folder}"
-            for (day, *_), folder in self._folders(finished_only=True).items()
-            if days is None or day in days
-        ]
+        finished = self._folders(finished_only=True)
+        # A day without unfinished partitions is read as one folder.
+        partial_days = {day for day, *_ in self._folders(finished_only=False).keys() - finished.keys()}
+        folders = sorted(
+            {
+                f"{self.path}/{folder if day in partial_days else folder.split('/')[0]}"
+                for (day, *_), folder in finished.items()
+                if days is None or day in days
+            }
+        )
         declared = self._stored_schema()
         if folders:
             require_columns(self.spark.read.option("basePath", self.path).parquet(folders[-1]), declared.names)

@@ -71,6 +71,10 @@ class MergeTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, folders))
 
+    def exists(self) -> bool:
+        """Whether any load has been committed."""
+        return bool(self._committed())
+
     def unmerged(self) -> DataFrame:
         """The stored rows, possibly several per key: for callers that pick a few keys and merge those."""
         return self._scan(_covering(self._committed()))

@@ -1,91 +1,53 @@
 """The progress feed of running transcriptions."""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from castline.functions.dates import DAY_SECONDS, MICROS
 from castline.functions.progress import message_percent
-from castline.operators.tasks import ATTEMPT_KEY, PROGRESS
+from castline.operators.tasks import ATTEMPT_KEY, PROGRESS, rising_percentages
 from castline.schemas import TASK_EVENTS
-from castline.scratch import materialize
-from castline.sources.merge_table import MergeTable, all_rows
+from castline.sources.merge_table import MergeTable
 from castline.streaming.base import StreamJob
 
-# An attempt lasts minutes. Its state is dropped once it has been silent for this long.
-RETENTION_DAYS = 30
+# An attempt lasts minutes, so a batch is only compared with this much of the feed.
+LOOKBACK_DAYS = 7
 
-PROGRESS_FEED = "task_id string, attempt int, pct int, event_id bigint, ts timestamp"
-_READINGS = "task_id string, attempt int, pct int, event_id bigint, ts bigint, arrival bigint"
+_FEED = "task_id string, attempt int, pct int, event_id bigint, ts timestamp, received_at timestamp"
 
 
-def _rises(readings: pd.DataFrame) -> pd.DataFrame:
-    """The readings that exceed all of these that arrived before them in the same attempt."""
-    arrived = readings.sort_values(["arrival", "event_id"])
-    peak = arrived.groupby(list(ATTEMPT_KEY), sort=False)["pct"].cummax()
-    return arrived[arrived["pct"] == peak].drop_duplicates([*ATTEMPT_KEY, "pct"])
-
-
-def _thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    return map(_rises, batches)
-
-
-def _follow_attempt(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    (peak,) = state.getOption or (-1,)
-    columns = ("arrival", "event_id", "pct", "ts")
-    readings = sorted(reading for batch in batches for reading in zip(*(batch[name].tolist() for name in columns)))
-    rises = []
-    for arrival, event_id, pct, ts in readings:
-        if pct > peak:
-            peak = pct
-            rises.append((*key, pct, event_id, ts, arrival))
-    state.update((peak,))
-    state.setTimeoutTimestamp(max(readings[-1][0] // 1000, state.getCurrentWatermarkMs()) + 1)
-    if rises:
-        yield pd.DataFrame(rises, columns=[*ATTEMPT_KEY, "pct", "event_id", "ts", "arrival"])
+def _rises(readings: DataFrame) -> DataFrame:
+    return rising_percentages(readings, ["received_at", "event_id", "ts"])
 
 
 class ProgressFeed(StreamJob):
     """Appends a row whenever an attempt reports a higher percentage than any that arrived before.
 
-    The state is one number per attempt. Readings are thinned out before the shuffle, so an attempt
-    that floods the stream sends at most 101 of them per Arrow batch.
+    Reading applies the same rule once more across batches. So the result is exact even if files land out of
+    order or an attempt speaks up again after the look-back.
     """
 
     input_schema = TASK_EVENTS
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str) -> None:
         super().__init__(spark, input_dir, output_dir)
-        self._feed = MergeTable(spark, f"{self.output_dir}/feed", PROGRESS_FEED, all_rows)
+        self.feed = MergeTable(spark, f"{self.output_dir}/feed", _FEED, _rises)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return (
-            arrivals.where(F.col("status") == PROGRESS)
-            .select(
-                *ATTEMPT_KEY,
-                message_percent(F.col("message")).alias("pct"),
-                "event_id",
-                F.unix_micros("ts").alias("ts"),
-                F.unix_micros("received_at").alias("arrival"),
-            )
-            .dropna(subset="pct")
-            .mapInPandas(_thin_out, _READINGS)
-            .withColumn("received_at", F.timestamp_micros("arrival"))
-            .withWatermark("received_at", f"{RETENTION_DAYS} days")
-            .groupBy(*ATTEMPT_KEY)
-            .applyInPandasWithState(
-                _follow_attempt, _READINGS, "peak int", "append", GroupStateTimeout.EventTimeTimeout
-            )
-        )
+        reports = arrivals.where(F.col("status") == PROGRESS)
+        return reports.withColumn("pct", message_percent(F.col("message"))).dropna(subset="pct")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # A repeated batch isn't stored again, but it must still be computed for its state to be saved.
-        self._feed.upsert(materialize(batch).withColumn("ts", F.timestamp_micros("ts")), batch_id)
+        start = batch.agg(F.min(F.unix_micros("received_at"))).first()[0]
+        if start is None:
+            return
+        since, until = (F.timestamp_micros(F.lit(start - days * DAY_SECONDS * MICROS)) for days in (LOOKBACK_DAYS, 0))
+        recent = self.feed.unmerged().where((F.col("received_at") >= since) & (F.col("received_at") < until))
+        peaks = recent.groupBy(*ATTEMPT_KEY).agg(F.max("pct").alias("peak"))
+        rises = _rises(batch).join(peaks, list(ATTEMPT_KEY), "left").where("pct > coalesce(peak, -1)")
+        self.feed.upsert(rises, batch_id)
 
     def result(self) -> DataFrame:
-        return self._feed.read()
+        return self.feed.read().drop("received_at")

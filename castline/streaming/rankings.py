@@ -15,8 +15,7 @@ from castline.streaming.base import StreamJob
 
 MASTER_RANKING = (
     "country string, position int, clustered_title string, podcast_title string, source string, "
-    "platform array<string>, sort_by array<string>, rank double, borda_score double, "
-    "scraped_at timestamp, itunes_id string"
+    "rank double, borda_score double, scraped_at timestamp, itunes_id string"
 )
 
 
@@ -46,7 +45,8 @@ class LiveRankings(StreamJob):
         if not touched:
             return
         days = [F.lit(day).cast("date") for (day,) in touched]
-        ranking = rank_shows(self._received.read().where(F.col("chart_date").isin(days)), self._settings)
+        entries = self._received.read().where(F.col("chart_date").isin(days))
+        ranking = rank_shows(entries, self._settings, with_charts=False)
         written, _ = self._rankings.write(materialize(ranking))
         self._rankings.write_empty((touched - written) & self._rankings.finished())
 

@@ -51,6 +51,7 @@ def settings(spark, values):
 AS_IF_LARGE = {
     "spark.castline.maxBroadcastBytes": "-1",
     "spark.castline.maxEdgesPerTask": "2",
+    "spark.castline.maxTextsPerTile": "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
