@@ -10,16 +10,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end of the document"
 
 # The variant types that each SQL type may be read from.
 _JSON_TYPES = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE"}
 
 
 def _is_document(text: Column, opener: str) -> Column:
-    """A field placed after the text is reached only if the text is exactly one complete value."""
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"reached":true}'))
-    reached = F.from_json(envelope, "reached boolean", _STRICT)["reached"]
-    return F.coalesce(text.rlike(rf"^[ \t\r\n]*\{opener}") & reached, F.lit(False))
+    """An element placed after the text is the second and last only if the text is exactly one complete value."""
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
+    is_whole = F.slice(elements, 2, 2) == F.lit([_END])
+    return F.coalesce(text.rlike(rf"^[ \t\r\n]*\{opener}") & is_whole, F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:

@@ -42,8 +42,8 @@ def parse_uri(uri: Column, allow_web: Column | bool = True) -> Column:
 
 
 def is_safe_relative_path(path: Column) -> Column:
-    """Whether a path names a file below the folder it is resolved against."""
-    return ~path.rlike(r"(?:^|/)\.{0,2}(?:/|\z)|\x00")
+    """Whether a path names a file below the folder it is resolved against, with no overlong name."""
+    return ~path.rlike(r"(?:^|/)(?:\.{0,2}(?:/|\z)|[^/]{256})|\x00")
 
 
 def playable_audio(link: Column) -> Column:

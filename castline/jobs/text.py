@@ -77,7 +77,7 @@ def run_tokenization(
     spark: SparkSession, input_path: str, lexicon_path: str, output_dir: str, file_format: str = "files"
 ) -> DataFrame:
     """Write the lemma list of every stored paragraph to ``tokens``, and broken files to ``unreadable_files``."""
-    files = load_files(spark, input_path, file_format, "*.json")
+    files = load_files(spark, input_path, file_format, "*.json", with_empty=True)
 
     def write_tokens() -> DataFrame:
         texts = stored_paragraphs(files).select("path", "position", "text")

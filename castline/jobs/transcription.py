@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.functions.json_text import to_json_with_nulls
-from castline.functions.uris import is_safe_relative_path, parse_uri, stored_path
+from castline.functions.uris import parse_uri, stored_path
 from castline.operators.job_lists import BATCH_FILE_NAME, SUBMITTED, batch_files, listed_jobs
 from castline.operators.ordered import top_per_group
 from castline.operators.speech import CHUNK_SECONDS, assemble_transcripts
 from castline.schemas import BATCH_JOB_FIELDS
 from castline.scratch import materialize
-from castline.sources.files import load_files, read_files, write_files
+from castline.sources.files import WRITTEN, load_files, read_files, store_files
 from castline.sources.merge_table import MergeTable, distinct_rows
 from castline.sources.tables import replace_table
 
@@ -43,6 +43,11 @@ class JobQueue:
         return self.queue.read().withColumn("outcome", F.lit(SUBMITTED)).select(refused.columns).union(refused)
 
 
+def _read_batches(spark: SparkSession, path: str) -> DataFrame:
+    name_pattern = "*" if path.endswith(".json") else f"*{BATCH_FILE_NAME}"
+    return read_files(spark, path, name_pattern, relative=False, with_empty=True)
+
+
 def run_submit(
     spark: SparkSession,
     queue_dir: str,
@@ -58,10 +63,7 @@ def run_submit(
         job = F.struct(F.lit(input_uri).alias("input"), F.lit(output_uri).alias("output"))
         files = [spark.range(1).select(F.lit("").alias("path"), to_json_with_nulls(F.array(job)).alias("body"))]
     elif file_format == "files":
-        files = [
-            read_files(spark, path, "*" if path.endswith(".json") else f"*{BATCH_FILE_NAME}", relative=False)
-            for path in batch_paths
-        ]
+        files = [_read_batches(spark, path) for path in batch_paths]
     else:
         files = [batch_files(load_files(spark, path, file_format)) for path in batch_paths]
     queue = JobQueue(spark, queue_dir)
@@ -79,13 +81,11 @@ def store_transcripts(
     """
     transcripts = materialize(assemble_transcripts(segments, events, chunk_seconds))
     uri = F.col("output_uri")
-    problem = (
-        F.when(uri.isNull(), "no_output")
-        .when(parse_uri(uri, allow_web=False).isNull(), "invalid_uri")
-        .when(~is_safe_relative_path(stored_path(uri)), "unsafe_path")
-    )
+    problem = F.when(uri.isNull(), "no_output").when(parse_uri(uri, allow_web=False).isNull(), "invalid_uri")
     checked = transcripts.withColumns({"problem": problem, "path": stored_path(uri)})
-    storable = checked.where(F.col("problem").isNull())
-    write_files(top_per_group(storable, ["path"], [F.desc("completed_at"), "task_id"], 1), f"{output_dir}/files")
-    replace_table(checked.dropna(subset="problem").select("task_id", uri, "problem"), f"{output_dir}/unstored")
+    latest = top_per_group(checked.where("problem IS NULL"), ["path"], [F.desc("completed_at"), "task_id"], 1)
+    stored = store_files(latest.select("task_id", uri, "path", "body"), f"{output_dir}/files")
+    refused = stored.where(F.col("outcome") != WRITTEN).select("task_id", "output_uri", "outcome")
+    invalid = checked.where("problem IS NOT NULL").select("task_id", uri, "problem")
+    replace_table(invalid.union(refused), f"{output_dir}/unstored")
     return transcripts.drop("completed_at")

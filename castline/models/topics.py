@@ -1,23 +1,28 @@
-"""The topics that paragraphs talk about, by latent Dirichlet allocation."""
+"""The topics that paragraphs talk about, as a mixture of word distributions.
+
+Paragraphs are clustered by k-means on unit-length TF-IDF vectors, in which everyday words count for
+little. The words of each cluster then give its topic's distribution, and Bayes' rule a paragraph's weights.
+"""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castline.functions.arrays import computed_once
 from castline.models.features import lemma_counter
-from castline.operators.sizing import measure
+from castline.scratch import materialize
 
 TOPICS = 8
 TOP_TERMS = 10
 # Every training step sends a weight per topic and word to each task and back.
-TOPIC_VOCABULARY = 1 << 13
-
-_PARAGRAPHS_PER_STEP = 1000
+TOPIC_VOCABULARY = 1 << 15
 
 # The columns that ``assign`` adds.
 ASSIGNMENT = "topic int, weights array<double>, top_terms array<string>"
@@ -27,34 +32,39 @@ def train(
     paragraphs: DataFrame,
     model_path: str,
     topics: int = TOPICS,
-    steps: int = 10,
+    steps: int = 15,
     vocabulary_size: int = TOPIC_VOCABULARY,
     seed: int = 7,
 ) -> None:
-    """Learn topics from non-empty ``finished`` lists and save the model with its vocabulary.
-
-    Training is online. Together its ``steps`` look at the paragraphs once, or more often if there are few.
-    """
+    """Learn topics from non-empty ``finished`` lists and save the model with its vocabulary."""
     counter = lemma_counter(paragraphs, vocabulary_size)
-    vectors = measure(counter.transform(paragraphs).select("features"))
-    share = min(1.0, max(1 / steps, _PARAGRAPHS_PER_STEP / vectors.rows))
-    allocation = LDA(k=topics, maxIter=steps, subsamplingRate=share, learningOffset=1.0, seed=seed).fit(vectors.frame)
-    PipelineModel([counter, allocation]).write().overwrite().save(model_path)
+    counts = materialize(counter.transform(paragraphs).select(F.col("features").alias("features", metadata={})))
+    weighted = IDF(inputCol="features", outputCol="weighted").fit(counts).transform(counts)
+    directions = Normalizer(inputCol="weighted", outputCol="direction").transform(weighted)
+    means = KMeans(k=topics, maxIter=steps, seed=seed, initMode="random", featuresCol="direction", predictionCol="label")
+    mixture = NaiveBayes().fit(means.fit(directions).transform(directions))
+    PipelineModel([counter, mixture]).write().overwrite().save(model_path)
 
 
-def assign(paragraphs: DataFrame, model_path: str, top_terms: int = TOP_TERMS) -> DataFrame:
-    """Add each paragraph's topic, the weights of all topics and its topic's top_terms, from the saved model."""
+def typical_terms(model: PipelineModel, count: int = TOP_TERMS) -> list[list[str]]:
+    """For each topic, the lemmas that add most to its divergence from the topics' average."""
+    counter, mixture = model.stages
+    vocabulary, chances = counter.vocabulary, np.exp(mixture.theta.toArray())
+    telling = chances * np.log(chances / chances.mean(axis=0))
+    return [[vocabulary[index] for index in np.argsort(-topic, kind="stable")[:count]] for topic in telling]
+
+
+def assign(paragraphs: DataFrame, model_path: str, topics: int = TOPICS) -> DataFrame:
+    """Add each paragraph's topic, the weights of all topics and its topic's top_terms, from the saved model.
+
+    Where too few paragraphs left some of the ``topics`` unused, those come last and weigh nothing.
+    """
     model = PipelineModel.load(model_path)
-    counter, allocation = model.stages
-    topics, vocabulary = allocation.getK(), counter.vocabulary
-    described = sorted(allocation.describeTopics(top_terms).collect())
-    terms = F.array(*(F.lit([vocabulary[index] for index in topic.termIndices]) for topic in described))
-    # A paragraph with no word of the vocabulary gets no weights from the model; nothing speaks for any topic.
-    weights = F.when(F.array_max("inferred") > 0, F.col("inferred")).otherwise(F.lit([1 / topics] * topics))
-    topic = (F.array_position("weights", F.array_max("weights")) - 1).cast("int")
+    terms = typical_terms(model)
+    weights = F.concat(vector_to_array("probability"), F.array_repeat(F.lit(0.0), topics - len(terms)))
+    topic = F.expr("int(array_position(weights, array_max(weights))) - 1")
     return (
         model.transform(paragraphs)
-        .withColumn("inferred", computed_once(vector_to_array("topicDistribution")))
-        .withColumn("weights", weights)
-        .select(*paragraphs.columns, topic.alias("topic"), "weights", F.get(terms, topic).alias("top_terms"))
+        .withColumn("weights", computed_once(weights))
+        .select(*paragraphs.columns, topic.alias("topic"), "weights", F.get(F.lit(terms), topic).alias("top_terms"))
     )

@@ -1,0 +1,91 @@
+"""Work on outside systems that may fail or hang, row by row, with time limits and retries."""
+
+import signal
+import time
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from castline.functions.progress import RETRY_BASE_SECONDS
+from castline.operators.tasks import COMPLETE, FAILED, MAX_RETRIES, TIME_LIMIT_SECONDS, TIMED_OUT
+from castline.scratch import materialize
+from castline.validation import require_between
+
+# Turns one row into any number of results.
+Worker = Callable[[dict], Iterable[dict]]
+
+
+@dataclass(frozen=True)
+class RetryPolicy:
+    """How long one try may take, how often it is repeated, and the first of the doubling delays."""
+
+    time_limit_seconds: float = TIME_LIMIT_SECONDS
+    max_retries: int = MAX_RETRIES
+    base_delay_seconds: float = RETRY_BASE_SECONDS
+
+    def __post_init__(self) -> None:
+        require_between("time_limit_seconds", self.time_limit_seconds, 0.001, 86_400)
+        require_between("max_retries", self.max_retries, 0, 16)
+        require_between("base_delay_seconds", self.base_delay_seconds, 0, 3600)
+
+
+@contextmanager
+def _time_limit(seconds: float) -> Iterator[None]:
+    def interrupt(*_: object) -> None:
+        raise TimeoutError(f"No result within {seconds:g} seconds")
+
+    previous = signal.signal(signal.SIGALRM, interrupt)
+    signal.setitimer(signal.ITIMER_REAL, seconds)
+    try:
+        yield
+    finally:
+        signal.setitimer(signal.ITIMER_REAL, 0)
+        signal.signal(signal.SIGALRM, previous)
+
+
+def _try_once(work: Worker, row: dict, seconds: float) -> list[dict]:
+    try:
+        with _time_limit(seconds):
+            return [{**result, "status": COMPLETE} for result in work(row)]
+    except Exception as error:
+        return [{"status": TIMED_OUT if isinstance(error, TimeoutError) else FAILED, "error": repr(error)}]
+
+
+def attempt_each(
+    rows: DataFrame, key: Sequence[str], start_worker: Callable[[], Worker], results: str, policy: RetryPolicy
+) -> DataFrame:
+    """The ``key``, the ``results`` columns, status, error and attempt of each row's last try.
+
+    A row that never succeeds gives one row without results. Failed rows are tried again in a pass of their
+    own, so no executor sits out a delay. Each pass is checkpointed: a lost executor repeats no finished work.
+    """
+    key = list(key)
+    schema = StructType([*rows.select(key).schema, *StructType.fromDDL(f"{results}, status string, error string")])
+    arrow_schema, seconds = to_arrow_schema(schema), policy.time_limit_seconds
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = start_worker()
+        for batch in batches:
+            for row in batch.to_pylist():
+                outcomes = [row | outcome for outcome in _try_once(work, row, seconds)]
+                yield pa.RecordBatch.from_pylist(outcomes, arrow_schema)
+
+    # The cost is in waiting and computing, not bytes, so the number of tasks is fixed rather than chosen by size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settled = []
+    for attempt in range(policy.max_retries + 1):
+        tried = materialize(rows.repartition(tasks, *key).mapInArrow(run, schema).withColumn("attempt", F.lit(attempt)))
+        failed = tried.where(F.col("status") != COMPLETE)
+        if attempt == policy.max_retries or failed.isEmpty():
+            break
+        settled.append(tried.where(F.col("status") == COMPLETE))
+        rows = rows.join(failed, key, "left_semi")
+        time.sleep(policy.base_delay_seconds * 2**attempt)
+    return reduce(lambda some, more: some.union(more), settled, tried)

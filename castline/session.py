@@ -16,6 +16,10 @@ DEFAULT_SETTINGS = {
     ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # A ranking run generates more classes than the default cache holds, and streams and loops reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, executors ask for every class that generated code mentions over the network first.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -1,0 +1,62 @@
+"""Fetching an episode's audio and cutting it into chunks. These helpers run inside tasks."""
+
+from __future__ import annotations
+
+import io
+import shutil
+import subprocess
+import urllib.request
+import wave
+from collections.abc import Iterator, Mapping
+
+from castline.functions.uris import WEB_TYPES
+from castline.sources.files import open_location
+
+# Compressed audio is decoded to what speech models take: one channel of 16-bit samples at 16 kHz.
+_SAMPLE_RATE = 16_000
+_DECODE = f"ffmpeg -v error -read_ahead_limit -1 -i cache:pipe:0 -ac 1 -ar {_SAMPLE_RATE} -f s16le pipe:1".split()
+
+
+def fetch(address: Mapping[str, str], connections: Mapping[str, str]) -> bytes:
+    """The content at a parsed URI.
+
+    ``connections`` maps connection names to the location below which their storage units lie. Web addresses
+    are downloaded, unless 'http' or 'https' is mapped to a mirror.
+    """
+    path = f"{address['storage_unit']}/{address['key_path']}"
+    if address["conn_name"] in connections:
+        if ".." in path.split("/"):
+            raise ValueError(f"Not a path below the connection's location: {path}")
+        system, root = open_location(connections[address["conn_name"]])
+        with system.open_input_stream(f"{root}/{path}", compression=None) as stream:
+            return stream.read()
+    if address["conn_type"] not in WEB_TYPES:
+        raise ValueError(f"No location is known for the connection {address['conn_name']!r}")
+    with urllib.request.urlopen(f"{address['conn_type']}://{path}") as response:
+        return response.read()
+
+
+def as_wav(samples: bytes, rate: int, channels: int = 1, sample_bytes: int = 2) -> bytes:
+    content = io.BytesIO()
+    with wave.open(content, "wb") as sound:
+        sound.setparams((channels, sample_bytes, rate, 0, "NONE", ""))
+        sound.writeframes(samples)
+    return content.getvalue()
+
+
+def _decoded(audio: bytes) -> bytes:
+    if audio.startswith(b"RIFF"):
+        return audio
+    if not shutil.which(_DECODE[0]):
+        raise ValueError("Audio other than WAV needs ffmpeg on the executors")
+    return as_wav(subprocess.run(_DECODE, input=audio, capture_output=True, check=True).stdout, _SAMPLE_RATE)
+
+
+def cut_into_chunks(audio: bytes, chunk_seconds: float) -> Iterator[tuple[float, bytes]]:
+    """The length in seconds and the WAV content of each consecutive chunk."""
+    with wave.open(io.BytesIO(_decoded(audio))) as sound:
+        channels, sample_bytes, rate, *_ = sound.getparams()
+        while samples := sound.readframes(round(chunk_seconds * rate)):
+            yield len(samples) / (channels * sample_bytes * rate), as_wav(samples, rate, channels, sample_bytes)
+        if sound.tell() == 0:
+            raise ValueError("The audio has no samples")

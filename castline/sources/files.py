@@ -1,5 +1,6 @@
 """Whole files as rows of ``path`` and ``body``, read and written by the executors."""
 
+import errno
 import posixpath
 import re
 import uuid
@@ -9,6 +10,7 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from castline.functions.arrays import collect_in_order
 from castline.functions.json_text import to_json_with_nulls
@@ -19,40 +21,45 @@ from castline.validation import require_columns, require_one_of
 # 'files' is a folder of plain files; 'packed' is a Parquet table with one file per row.
 FILE_FORMATS = ("files", "packed")
 
+# What became of a file that was to be stored.
+WRITTEN, KEPT, UNUSABLE_PATH = "written", "kept", "unusable_path"
 
-def read_files(spark: SparkSession, location: str, name_pattern: str = "*", relative: bool = True) -> DataFrame:
-    """path, written_at and body of the UTF-8 files at or below ``location``, empty ones included.
+# A name is too long, or a file and a folder would have to share one.
+_PATH_ERRORS = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
+
+
+def _empty_files(scanned: DataFrame) -> DataFrame:
+    """A scan skips empty files, but they are in the listing that Spark has already made for it."""
+    listed = scanned.sparkSession.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
+    path = F.url_decode(F.replace(F.regexp_replace("uri", r"^(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
+    return listed.select(path.alias("path"), F.lit("").alias("body")).join(scanned, "path", "left_anti")
+
+
+def read_files(
+    spark: SparkSession, location: str, name_pattern: str = "*", relative: bool = True, with_empty: bool = False
+) -> DataFrame:
+    """path, written_at and body of the UTF-8 files at or below ``location``; empty ones only ``with_empty``.
 
     A ``relative`` path starts below ``location``, or is the file's name if that is a single file. Bytes
     that aren't UTF-8 become U+FFFD.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", name_pattern)
-        .load(location)
-    )
-    with_content = files.select(
-        "path",
-        F.col("modificationTime").alias("written_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
-    # A scan skips empty files, but they are in the listing that Spark has already made for it.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    listed_path = F.url_decode(F.replace(F.regexp_replace("uri", r"^(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
-    empty = listed.select(listed_path.alias("path")).join(files.select("path"), "path", "left_anti")
-    every_file = with_content.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
+    scanned = spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    files = scanned.selectExpr("path", "modificationTime AS written_at", "make_valid_utf8(string(content)) AS body")
+    if with_empty:
+        files = files.unionByName(_empty_files(scanned), allowMissingColumns=True)
     if not relative:
-        return every_file
+        return files
     below = F.substr("path", F.lit(len(filesystem.qualified(spark, location).rstrip("/")) + 2))
-    return every_file.withColumn("path", F.when(below == "", F.substring_index("path", "/", -1)).otherwise(below))
+    return files.withColumn("path", F.when(below == "", F.substring_index("path", "/", -1)).otherwise(below))
 
 
-def load_files(spark: SparkSession, location: str, file_format: str, name_pattern: str = "*") -> DataFrame:
-    """Files in either of the ``FILE_FORMATS``. A packed table keeps its further columns."""
+def load_files(
+    spark: SparkSession, location: str, file_format: str, name_pattern: str = "*", with_empty: bool = False
+) -> DataFrame:
+    """Files in either of the ``FILE_FORMATS``. A packed table keeps its further columns and its empty files."""
     require_one_of("file_format", file_format, FILE_FORMATS)
     if file_format == "files":
-        return read_files(spark, location, name_pattern)
+        return read_files(spark, location, name_pattern, with_empty=with_empty)
     packed = spark.read.parquet(location)
     require_columns(packed, ("path", "body"))
     return packed
@@ -64,50 +71,88 @@ def json_array(element: Column, order: Sequence[str]) -> Column:
     return F.concat(F.lit("[\n"), F.array_join(elements, ",\n"), F.lit("\n]\n"))
 
 
-def _open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
-    if folder.startswith("file:"):
-        return arrow_fs.LocalFileSystem(), folder.removeprefix("file:")
-    return arrow_fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+def open_location(location: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system and path by which a task reaches a fully qualified location."""
+    if location.startswith("file:"):
+        return arrow_fs.LocalFileSystem(), location.removeprefix("file:")
+    return arrow_fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
 
 
-def _put(system: arrow_fs.FileSystem, target: str, content: bytes) -> None:
+def _publish(system: arrow_fs.FileSystem, target: str, content: bytes) -> None:
     """Object stores publish an upload whole. Elsewhere a hidden draft is renamed into place."""
     needs_draft = system.type_name in ("local", "hdfs")
     parent = posixpath.dirname(target)
-    draft = f"{parent}/.draft-{uuid.uuid4().hex}" if needs_draft else target
+    draft = f"{parent}/.draft-{uuid.uuid4().hex}"
     if needs_draft:
         system.create_dir(parent)
-    with system.open_output_stream(draft, compression=None) as stream:
+    with system.open_output_stream(draft if needs_draft else target, compression=None) as stream:
         stream.write(content)
     if needs_draft:
         system.move(draft, target)
 
 
-def write_files(files: DataFrame, folder: str, overwrite: bool = True) -> tuple[int, int]:
-    """Store each row's ``body`` at its ``path`` below ``folder``; returns files written and files kept.
+def _put(system: arrow_fs.FileSystem, target: str, content: bytes, overwrite: bool) -> str:
+    try:
+        existing = system.get_file_info(target)
+        if existing.type == arrow_fs.FileType.Directory:
+            return UNUSABLE_PATH
+        if existing.is_file and not overwrite:
+            return KEPT
+        _publish(system, target, content)
+    except OSError as error:
+        if error.errno in _PATH_ERRORS:
+            return UNUSABLE_PATH
+        raise
+    return WRITTEN
+
+
+def _safe_path() -> Column:
+    return F.when(is_safe_relative_path(F.col("path")), F.col("path"))
+
+
+def with_existence(rows: DataFrame, folder: str) -> DataFrame:
+    """Add whether a file ``exists`` at each row's ``path`` below ``folder``, without listing the folder."""
+    root = filesystem.qualified(rows.sparkSession, folder)
 
-    No file is ever seen half-written, and a retried task just writes the same files again. Paths
-    must be unique. One that would lead out of the folder fails the write.
+    def exist(paths: pa.Array) -> pa.Array:
+        system, base = open_location(root)
+        found = [bool(path) and system.get_file_info(f"{base}/{path}").is_file for path in paths.to_pylist()]
+        return pa.array(found, pa.bool_())
+
+    return rows.withColumn("exists", F.arrow_udf(exist, "boolean").asNondeterministic()(_safe_path()))
+
+
+def store_files(files: DataFrame, folder: str, overwrite: bool = True) -> DataFrame:
+    """The rows with an ``outcome`` in place of their body. Evaluating them stores each body at its path.
+
+    No file is ever seen half-written, and a retried task just writes the same files again. Paths must be
+    unique. One that would lead out of ``folder``, or that no file can have, is unusable.
     """
     root = filesystem.qualified(files.sparkSession, folder)
+    others = files.drop("body").schema
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open_folder(root)
+        system, base = open_location(root)
         for batch in batches:
-            written = 0
-            for path, body in zip(batch["path"].to_pylist(), batch["body"].to_pylist()):
-                target = f"{base}/{path}"
-                if overwrite or system.get_file_info(target).type == arrow_fs.FileType.NotFound:
-                    _put(system, target, body)
-                    written += 1
-            yield pa.record_batch({"written": [written], "kept": [batch.num_rows - written]})
-
-    path = F.col("path")
-    refusal = F.raise_error(F.concat(F.lit("Not a path below the output folder: "), path))
-    checked = F.when(is_safe_relative_path(path), path).otherwise(refusal).alias("path")
-    counts = files.select(checked, F.col("body").cast("binary")).mapInArrow(store, "written bigint, kept bigint")
-    written, kept = counts.agg(F.sum("written"), F.sum("kept")).first()
-    return written or 0, kept or 0
+            outcomes = [
+                _put(system, f"{base}/{path}", body, overwrite) if path else UNUSABLE_PATH
+                for path, body in zip(batch["_target"].to_pylist(), batch["body"].to_pylist())
+            ]
+            yield batch.select(others.names).append_column("outcome", pa.array(outcomes, pa.string()))
+
+    contents = files.select(*others.names, _safe_path().alias("_target"), F.col("body").cast("binary"))
+    return contents.mapInArrow(store, StructType([*others, StructField("outcome", StringType())]))
+
+
+def write_files(files: DataFrame, folder: str, overwrite: bool = True) -> tuple[int, int]:
+    """Store files now; returns how many were written and how many were kept. Unusable paths are an error."""
+    outcomes = store_files(files.select("path", "body"), folder, overwrite)
+    counts = [F.count_if(F.col("outcome") == outcome) for outcome in (WRITTEN, KEPT)]
+    unusable = F.min(F.when(F.col("outcome") == UNUSABLE_PATH, F.coalesce("path", F.lit(""))))
+    written, kept, example = outcomes.agg(*counts, unusable).first()
+    if example is not None:
+        raise ValueError(f"Not a usable path below {folder}: {example!r}")
+    return written, kept
 
 
 def save_files(files: DataFrame, location: str, file_format: str) -> None:

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from castline.schemas import TABLES
 from castline.session import build_session
 from tests.awkward import awkward_tables, write_tables
 from tests.brute_force.common import Tables
@@ -11,7 +12,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="awkward",
-        help="The tables on which whole queries are tested: 'awkward', or a folder of TEST_DATA_DIR such as sf0.01.",
+        help="What whole queries are tested on: 'awkward', 'empty', or a folder of TEST_DATA_DIR such as sf0.01.",
     )
     parser.addoption("--seed", type=int, default=1, help="The seed from which the awkward tables are made.")
 
@@ -25,14 +26,25 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root():
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def tables(request, small_dir, tmp_path_factory):
-    name = request.config.getoption("--tables")
-    if name != "awkward":
-        return Tables(f"{os.environ['TEST_DATA_DIR']}/{name}")
+def small(data_root):
+    return Tables(f"{data_root}/sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward(request, small, tmp_path_factory):
     rows = awkward_tables(request.config.getoption("--seed"))
-    return Tables(write_tables(rows, tmp_path_factory.mktemp("awkward"), like=small_dir))
+    return Tables(write_tables(rows, tmp_path_factory.mktemp("awkward"), like=small.folder))
+
+
+@pytest.fixture(scope="session")
+def tables(request, data_root, small, awkward, tmp_path_factory):
+    """The tables chosen by --tables."""
+    name = request.config.getoption("--tables")
+    if name == "empty":
+        return Tables(write_tables(dict.fromkeys(TABLES, []), tmp_path_factory.mktemp("empty"), like=small.folder))
+    return awkward if name == "awkward" else Tables(os.path.join(data_root, name))

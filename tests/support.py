@@ -3,12 +3,34 @@
 import math
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 
 def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def tuples_of(frame, *columns):
+    """The rows as sorted tuples."""
+    return sorted((tuple(row.values()) for row in rows_of(frame.select(*columns or ["*"]))), key=repr)
+
+
+def evaluate(spark, function, values, types="string"):
+    """The results of a column function for these values, or tuples of values, in order."""
+    names = [f"value{number} {kind}" for number, kind in enumerate(types.split())]
+    rows = [value if isinstance(value, tuple) else (value,) for value in values]
+    frame = spark.createDataFrame(rows, ", ".join(names))
+    return [row["result"] for row in rows_of(frame.select(function(*map(F.col, frame.columns)).alias("result")))]
+
+
+def files_below(folder):
+    """The content of every file below a folder, by relative path. Checksum files are left out."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file() and path.suffix != ".crc")
+    return {str(path.relative_to(folder)): path.read_bytes() for path in files}
+
+
 def _sortable(value):
     if isinstance(value, datetime):
         return f"{value.timestamp():.6f}"

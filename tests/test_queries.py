@@ -24,6 +24,7 @@ INEXACT = {
 SIZE_DEPENDENT = [
     "catalog_fuzzy_match",
     "catalog_title_history",
+    "cluster_threshold_sweep",
     "consensus_walk_ranking",
     "daily_rank_movers",
     "fair_backlog_order",
@@ -33,6 +34,8 @@ SIZE_DEPENDENT = [
     "scrape_outages",
     "show_identity_groups",
     "show_mentions",
+    "transcript_keywords",
+    "transcript_search_index",
 ]
 
 
