@@ -101,6 +101,7 @@ def load_catalog(spark: SparkSession, options: Namespace) -> None:
     """Merge landed catalog answers into the stored shows and episodes."""
     responses = read_parquet(spark, options.responses, schemas.API_RESPONSES)
     store = CatalogStore(spark, options.output)
+    store.set_aside(responses)
     store.load_searches(responses)
     store.load_lookups(responses)
 

@@ -15,7 +15,8 @@ from castline.operators.catalog import (
     show_sightings,
 )
 from castline.operators.clusters import CLUSTER_THRESHOLD, register_titles
-from castline.sources.merge_table import MergeTable
+from castline.operators.payloads import unusable_responses
+from castline.sources.merge_table import MergeTable, distinct_rows
 
 # A row remembers which sighting it came from, so that an older one arriving later can't replace it.
 _SIGHTING = "fetched_at timestamp, response_id bigint, position int, first_seen timestamp"
@@ -24,6 +25,10 @@ STORED_EPISODES = (
     "api string, podcast_id string, episode_id string, episode_title string, release_date bigint, "
     f"duration int, transcription string, audio_source string, {_SIGHTING}"
 )
+UNUSABLE_RESPONSES = (
+    "response_id bigint, api string, endpoint string, request_key string, fetched_at timestamp, "
+    "http_status int, reason string"
+)
 STORED_TITLES = (
     "normalized_title string, show_title string, first_seen date, last_seen date, "
     "seen struct<chart_date date, job_id bigint, rank int>"
@@ -36,6 +41,11 @@ class CatalogStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._shows = MergeTable(spark, f"{path}/shows", STORED_SHOWS, merge_shows)
         self._episodes = MergeTable(spark, f"{path}/episodes", STORED_EPISODES, merge_episodes)
+        self.unusable = MergeTable(spark, f"{path}/unusable", UNUSABLE_RESPONSES, distinct_rows)
+
+    def set_aside(self, responses: DataFrame) -> None:
+        """Record the responses that give no rows, each with the reason."""
+        self.unusable.upsert(unusable_responses(responses))
 
     def load_searches(self, responses: DataFrame) -> None:
         self._shows.upsert(show_sightings(responses))

@@ -8,14 +8,23 @@ spellings or word orders stand behind it.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from castline.concurrency import concurrently
 from castline.functions.titles import known_id, sort_words
 from castline.operators.charts import title_forms, with_chart_date, with_normalized_title
 from castline.operators.components import connected_components
-from castline.operators.form_clusters import NODE_KEY, claims_by_threshold, claims_of, find_claims, first_of_form
+from castline.operators.form_clusters import (
+    NODE_KEY,
+    claims_by_threshold,
+    claims_of,
+    find_claims,
+    first_of_form,
+    pairs_unless_crowded,
+)
 from castline.operators.similarity_join import similar_pairs
 from castline.operators.sizing import Measured, measure
 from castline.schemas import ENTRY_KEY
@@ -29,22 +38,33 @@ TitleForm = Callable[[Column], Column]
 PairSearch = Callable[[DataFrame, float], DataFrame]
 
 
-def daily_spellings(entries: DataFrame, *extra_keys: str, form: TitleForm = sort_words) -> Measured:
-    """Each day's distinct titles with their form, their row_count and where they were first ``seen``.
+class _ClusteredDays(NamedTuple):
+    """Every day's clustering, with the day as the scope."""
 
-    A title's days are gathered in one row for a moment, so that it is normalized only once.
-    """
-    return measure(
-        with_chart_date(entries.where("podcast_title IS NOT NULL"))
-        .groupBy("podcast_title", *extra_keys, "chart_date")
-        .agg(F.min(F.struct(*ENTRY_KEY)).alias("seen"), F.count("*").alias("row_count"))
-        .groupBy("podcast_title", *extra_keys)
-        .agg(F.collect_list(F.struct("chart_date", "seen", "row_count")).alias("days"))
-        .transform(with_normalized_title)
-        .withColumn("form", form(F.col("normalized_title")))
-        .select("*", F.inline("days"))
-        .drop("days")
+    # Each day's distinct titles with their form, their row_count and where they were first seen.
+    spellings: Measured
+    nodes: Measured
+    claims: DataFrame
+
+
+def _cluster_days(
+    entries: DataFrame, thresholds: Sequence[float], extra_keys: Sequence[str] = (), form: TitleForm = sort_words
+) -> _ClusteredDays:
+    forms = measure(title_forms(entries).withColumn("form", form(F.col("normalized_title"))))
+
+    def first_occurrences() -> tuple[Measured, Measured]:
+        spellings = measure(
+            with_chart_date(entries)
+            .groupBy("podcast_title", *extra_keys, F.col("chart_date").alias("scope"))
+            .agg(F.min(F.struct(*ENTRY_KEY)).alias("seen"), F.count("*").alias("row_count"))
+            .join(forms.for_join(), "podcast_title")
+        )
+        return spellings, first_of_form(spellings.frame)
+
+    (spellings, nodes), pairs = concurrently(
+        entries.sparkSession, first_occurrences, lambda: pairs_unless_crowded(forms, min(thresholds))
     )
+    return _ClusteredDays(spellings, nodes, claims_by_threshold(nodes, pairs, thresholds))
 
 
 def _with_leader(titles: DataFrame, nodes: Measured, claims: DataFrame, name: str) -> DataFrame:
@@ -54,26 +74,25 @@ def _with_leader(titles: DataFrame, nodes: Measured, claims: DataFrame, name: st
     return titles.join(nodes.for_join(labels), NODE_KEY)
 
 
-def label_spellings(spellings: Measured, threshold: float = CLUSTER_THRESHOLD) -> DataFrame:
-    """Add to ``daily_spellings`` the clustered_title of each, which is its leader's normalized title.
-
-    A day's titles are taken in order of first occurrence. One that no leader has claimed becomes a
-    leader and claims all later ones that are similar to it.
-    """
-    titles = spellings.frame.withColumn("scope", F.col("chart_date"))
-    nodes = first_of_form(titles)
-    return _with_leader(titles, nodes, find_claims(nodes, threshold), "clustered_title").drop("scope")
+def daily_labels(entries: DataFrame, threshold: float = CLUSTER_THRESHOLD) -> DataFrame:
+    """chart_date, podcast_title and clustered_title of every spelling, ready to be joined to the entries."""
+    spellings, nodes, claims = _cluster_days(entries, [threshold])
+    labelled = _with_leader(spellings.frame, nodes, claims, "clustered_title")
+    return spellings.for_join(labelled.selectExpr("scope AS chart_date", "podcast_title", "clustered_title"))
 
 
 def cluster_titles(entries: DataFrame, threshold: float = CLUSTER_THRESHOLD, form: TitleForm = sort_words) -> DataFrame:
     """Each day's normalized titles with their clustered_title and number of distinct entries.
 
-    Another ``form`` changes what similar means: with the title itself, for one, word order counts.
+    A day's titles are taken in order of first occurrence. One that no leader has claimed becomes a leader,
+    claims all later ones that are similar to it, and gives them its title. Another ``form`` changes what
+    similar means: with the title itself, for one, word order counts.
     """
-    spellings = daily_spellings(entries.select(*ENTRY_KEY, "scraped_at", "podcast_title").distinct(), form=form)
+    distinct = entries.select(*ENTRY_KEY, "scraped_at", "podcast_title").distinct()
+    spellings, nodes, claims = _cluster_days(distinct, [threshold], form=form)
     return (
-        label_spellings(spellings, threshold)
-        .groupBy("chart_date", "normalized_title", "clustered_title")
+        _with_leader(spellings.frame, nodes, claims, "clustered_title")
+        .groupBy(F.col("scope").alias("chart_date"), "normalized_title", "clustered_title")
         .agg(F.sum("row_count").alias("entry_count"))
     )
 
@@ -85,9 +104,8 @@ def sweep_thresholds(entries: DataFrame, thresholds: Sequence[int] = (80, 85, 90
     """
     thresholds = sorted(set(thresholds))
     with_ids = entries.withColumn("itunes_id", known_id(F.col("itunes_id")))
-    titles = daily_spellings(with_ids, "itunes_id").frame.withColumnRenamed("chart_date", "scope")
-    nodes = first_of_form(titles)
-    claims = measure(claims_by_threshold(nodes, thresholds).withColumn("leader", sort_words(F.col("leader"))))
+    days = _cluster_days(with_ids, thresholds, ["itunes_id"])
+    titles, claims = days.spellings.frame, measure(days.claims.withColumn("leader", sort_words(F.col("leader"))))
     run = ["threshold", "scope"]
 
     def with_cluster(forms: DataFrame) -> DataFrame:

@@ -3,6 +3,10 @@
 The input is ``nodes``: one row per scope and form, with ``seen``, a struct that orders the forms of a
 scope and ends in the normalized_title under which the form first occurred. The output is claims: scope,
 form and leader, the title of the earliest similar leader. A form without a claim is a leader itself.
+
+Forms recur from scope to scope, so similar pairs are searched once for all scopes. That would list all pairs
+within a large group of near copies. Such a crowd shows in a small draw of random pairs, and is then taken in
+stages, in which its members meet their leader but not each other. The result is the same either way.
 """
 
 from __future__ import annotations
@@ -12,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castline.concurrency import concurrently
 from castline.functions.similarity import similarity
 from castline.operators.leaders import follow_leaders
 from castline.operators.ordered import number_rows
@@ -48,13 +51,20 @@ def claims_of(leaders: Measured, nodes: Measured, threshold: float) -> DataFrame
     )
 
 
-def _is_crowded(nodes: Measured, threshold: float) -> bool:
-    if nodes.rows <= tile_limit(nodes.frame.sparkSession):
-        return False
+def _is_crowded(forms: DataFrame, threshold: float) -> bool:
     lot = F.xxhash64("form")
-    drawn = nodes.frame.groupBy(F.pmod(lot, _RANDOM_PAIRS)).agg(F.min_by("form", lot), F.max_by("form", lot))
-    scores = drawn.toDF("lot", "a", "b").where("a != b").select(similarity(F.col("a"), F.col("b"))).collect()
-    return sum(score >= threshold for (score,) in scores) > _CROWDED_SHARE * len(scores)
+    drawn = forms.groupBy(F.pmod(lot, _RANDOM_PAIRS)).agg(F.min_by("form", lot), F.max_by("form", lot))
+    scored = drawn.toDF("lot", "a", "b").where("a != b").withColumn("score", similarity(F.col("a"), F.col("b")))
+    similar, pairs = scored.agg(F.count_if(F.col("score") >= threshold), F.count("*")).first()
+    return similar > _CROWDED_SHARE * pairs
+
+
+def pairs_unless_crowded(forms: Measured, threshold: float) -> DataFrame | None:
+    """The similar pairs among the values of a ``form`` column, or None if a crowd makes them too many to list."""
+    require_between("threshold", threshold, 0, 100)
+    if forms.rows > tile_limit(forms.frame.sparkSession) and _is_crowded(forms.frame, threshold):
+        return None
+    return materialize(similar_pairs(forms.frame.select("form"), threshold))
 
 
 def _claims_from_pairs(nodes: Measured, pairs: DataFrame, thresholds: Sequence[float]) -> DataFrame:
@@ -85,28 +95,19 @@ def _claims_in_stages(nodes: Measured, threshold: float) -> DataFrame:
     return early.unionByName(claimed).unionByName(late)
 
 
-def claims_by_threshold(nodes: Measured, thresholds: Sequence[float]) -> DataFrame:
-    """The claims under each ``threshold``.
-
-    Forms recur from scope to scope, so similar pairs are searched once for all scopes and thresholds.
-    That would list all pairs within a large group of near copies. Such a group shows in a small draw of
-    random pairs, and is then taken in stages, in which its members meet their leader but not each other.
-    """
+def claims_by_threshold(nodes: Measured, pairs: DataFrame | None, thresholds: Sequence[float]) -> DataFrame:
+    """The claims under each ``threshold``, given ``pairs_unless_crowded`` for the lowest of them."""
     for threshold in thresholds:
         require_between("threshold", threshold, 0, 100)
-    lowest = min(thresholds)
-    crowded, pairs = concurrently(
-        nodes.frame.sparkSession,
-        lambda: _is_crowded(nodes, lowest),
-        lambda: similar_pairs(nodes.frame.select("form"), lowest),
-    )
-    if not crowded:
+    if pairs is not None:
         return _claims_from_pairs(nodes, pairs, thresholds)
+    lowest, *stricter = sorted(thresholds)
     claims = _claims_in_stages(nodes, lowest).withColumn("threshold", F.lit(lowest))
-    stricter = [threshold for threshold in thresholds if threshold > lowest]
-    return claims.unionByName(claims_by_threshold(nodes, stricter)) if stricter else claims
+    if not stricter:
+        return claims
+    return claims.unionByName(claims_by_threshold(nodes, pairs_unless_crowded(nodes, stricter[0]), stricter))
 
 
 def find_claims(nodes: Measured, threshold: float) -> DataFrame:
     """Taken in order, a form that no leader has claimed becomes one and claims all later similar forms."""
-    return claims_by_threshold(nodes, [threshold]).drop("threshold")
+    return claims_by_threshold(nodes, pairs_unless_crowded(nodes, threshold), [threshold]).drop("threshold")

@@ -26,15 +26,14 @@ def usable_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     return successful.withColumn("whole", computed_once(is_json_object(F.col("payload")))).where("whole").drop("whole")
 
 
-def unusable_responses(responses: DataFrame, endpoint: str) -> DataFrame:
-    """The endpoint's other responses, each once, with the reason."""
+def unusable_responses(responses: DataFrame) -> DataFrame:
+    """The other responses, each once, with the reason in place of the payload."""
     reason = (
         F.when(~F.col("http_status").eqNullSafe(200), "http_error")
         .when(F.col("payload").isNull(), "no_payload")
         .when(~is_json_object(F.col("payload")), "malformed_json")
     )
-    with_reason = responses.where(F.col("endpoint") == endpoint).withColumn("reason", reason)
-    return with_reason.dropna(subset="reason").drop("payload").distinct()
+    return responses.withColumn("reason", reason).dropna(subset="reason").drop("payload").distinct()
 
 
 def _by_api(store: Column, index: Column) -> Column:

@@ -19,7 +19,7 @@ from castline.operators.charts import (
     with_chart_date,
     with_normalized_title,
 )
-from castline.operators.clusters import CLUSTER_THRESHOLD, daily_spellings, label_spellings
+from castline.operators.clusters import CLUSTER_THRESHOLD, daily_labels
 from castline.operators.ordered import top_per_group
 from castline.operators.sizing import measure
 from castline.schemas import ENTRY_COLUMNS, ENTRY_KEY, LIST_KEY
@@ -156,13 +156,11 @@ def clustered_entries(entries: DataFrame, settings: RankingSettings = RankingSet
     """
     require_columns(entries, ENTRY_COLUMNS)
     selected = allow_lists(entries, countries=settings.countries, genres=settings.genres)
-
-    def label_titles() -> DataFrame:
-        spellings = daily_spellings(entries)
-        labelled = label_spellings(spellings, settings.cluster_threshold)
-        return spellings.for_join(labelled.select("chart_date", "podcast_title", "clustered_title"))
-
-    scored, labels = concurrently(entries.sparkSession, lambda: scored_entries(selected, settings.top), label_titles)
+    scored, labels = concurrently(
+        entries.sparkSession,
+        lambda: scored_entries(selected, settings.top),
+        lambda: daily_labels(entries, settings.cluster_threshold),
+    )
     return scored.join(labels, ["chart_date", "podcast_title"])
 
 

@@ -1,7 +1,7 @@
 """Ready-made queries over a folder of input tables, each a function of ``(spark, data_dir)``.
 
 Queries that run a job or a stream write to a fresh folder below ``spark.checkpoint.dir`` and
-return what they wrote, read back.
+return what they wrote, read back. The ``*_sql`` modules state some of the same results in DuckDB SQL.
 """
 
 from __future__ import annotations

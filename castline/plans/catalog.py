@@ -3,31 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from castline.jobs.catalog import CatalogStore
 from castline.operators import catalog, matching, payloads
 from castline.scratch import scratch_folder
-from castline.sources.tables import read_table, replace_table
+from castline.sources.tables import read_table
 from castline.streaming.replay import split_by_time
 
 
-def _set_aside_unusable(responses: DataFrame, endpoint: str) -> None:
-    folder = scratch_folder(responses.sparkSession, "unusable-responses")
-    replace_table(payloads.unusable_responses(responses, endpoint), folder)
+def _screened(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
+    """An endpoint's responses, once the unusable ones among them have been recorded."""
+    responses = read_table(spark, data_dir, "api_responses").where(F.col("endpoint") == endpoint)
+    CatalogStore(spark, scratch_folder(spark, "catalog")).set_aside(responses)
+    return responses
 
 
 def catalog_search_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search hits of both services in one table. Unusable answers are set aside with a reason."""
-    responses = read_table(spark, data_dir, "api_responses")
-    _set_aside_unusable(responses, "search")
-    return payloads.search_candidates(responses).distinct()
+    return payloads.search_candidates(_screened(spark, data_dir, "search")).distinct()
 
 
 def episode_payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The looked-up episodes of both services in one table. Unusable answers are set aside with a reason."""
-    responses = read_table(spark, data_dir, "api_responses")
-    _set_aside_unusable(responses, "episodes")
-    return payloads.looked_up_episodes(responses).distinct()
+    return payloads.looked_up_episodes(_screened(spark, data_dir, "episodes")).distinct()
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

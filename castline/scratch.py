@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import atexit
+import logging
 import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,7 +40,9 @@ def _temporary_folder() -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path below the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    logger.info("Writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
-"""Every query with an exact result against its brute-force version."""
+"""Every query with an exact result against its brute-force version, and against SQL where there is any."""
 
+from functools import cache
 from importlib import import_module
 
+import duckdb
 import pytest
 
-from castline.plans import all_queries
+from castline.plans import all_queries, catalog_sql, ingest_sql, ranking_sql, streams_sql, text_sql, transcription_sql
+from castline.schemas import TABLES
 from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, settings
 
 QUERIES = all_queries()
@@ -20,6 +23,42 @@ INEXACT = {
     "transcript_category_classifier",
 }
 
+SQL = {
+    "chart_validation": ingest_sql.JOB_CHECKS,
+    "chart_scope_filter": ingest_sql.ENTRIES_IN_SCOPE,
+    "missing_chart_lists": ingest_sql.MISSING_LISTS,
+    "scrape_outages": ingest_sql.OUTAGES,
+    "adaptive_top_entries": ranking_sql.ENTRIES_TO_COMMON_DEPTH,
+    "weighted_borda_entries": ranking_sql.WEIGHTED_SCORES,
+    "catalog_search_rows": catalog_sql.SEARCH_HITS,
+    "episode_payload_rows": catalog_sql.LISTED_EPISODES,
+    "catalog_upsert": catalog_sql.CURRENT_SHOWS,
+    "episode_upsert": catalog_sql.CURRENT_EPISODES,
+    "latest_episodes_per_show": catalog_sql.LATEST_EPISODES,
+    "catalog_title_history": catalog_sql.TITLE_VERSIONS,
+    "release_cadence": catalog_sql.PUBLISHING_PROFILES,
+    "queue_backlog": transcription_sql.QUEUE_LENGTHS,
+    "transcript_assembly_job": transcription_sql.ASSEMBLED_TRANSCRIPTS,
+    "transcription_resume_plan": transcription_sql.RESUME_ACTIONS,
+    "segment_episode_clock": transcription_sql.EPISODE_CLOCKS,
+    "segment_progress": transcription_sql.SEGMENT_RISES,
+    "run_log_archive_job": transcription_sql.ARCHIVED_LOGS,
+    "run_log_problems": transcription_sql.LOG_PROBLEMS,
+    "transcript_segments": text_sql.SEGMENTS,
+    "pause_islands": text_sql.SPEECH_ISLANDS,
+    "show_speech_profile": text_sql.SPEECH_PROFILES,
+    "paragraph_token_job": text_sql.LEMMA_LISTS,
+    "naive_clean_job": text_sql.NAIVELY_CLEANED,
+    "task_progress_stream": streams_sql.PROGRESS_RISES,
+    "task_state_stream": streams_sql.TASK_STATES,
+    "retry_schedule_stream": streams_sql.RETRY_SCHEDULE,
+    "task_timeout_stream": streams_sql.OVERDUE_RUNS,
+    "idempotent_results_stream": streams_sql.OUTPUT_RESULTS,
+    "task_throughput_stream": streams_sql.WINDOW_COUNTS,
+    "new_episode_stream": streams_sql.FIRST_SIGHTINGS,
+    "live_chunk_text_stream": streams_sql.CHUNK_TEXTS,
+}
+
 # Between them, these reach every step that works differently once its input is measured to be large.
 SIZE_DEPENDENT = [
     "catalog_fuzzy_match",
@@ -39,18 +78,37 @@ SIZE_DEPENDENT = [
 ]
 
 
-def check(name, spark, tables):
-    query = QUERIES[name]
-    brute_force = getattr(import_module(query.__module__.replace("castline.plans", "tests.brute_force")), name)
-    assert_same_rows(rows_of(query(spark, tables.folder)), brute_force(tables))
+@pytest.fixture(scope="module")
+def result_of(spark, tables):
+    return cache(lambda name: rows_of(QUERIES[name](spark, tables.folder)))
+
+
+@pytest.fixture(scope="module")
+def database(tables):
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{tables.folder}/{name}.parquet'")
+        yield connection
+
+
+def brute_force(name, tables):
+    return getattr(import_module(QUERIES[name].__module__.replace("castline.plans", "tests.brute_force")), name)(tables)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in INEXACT])
-def test_query_matches_brute_force(name, spark, tables):
-    check(name, spark, tables)
+def test_query_matches_brute_force(name, result_of, tables):
+    assert_same_rows(result_of(name), brute_force(name, tables))
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_query_matches_sql(name, result_of, database):
+    stated = database.sql(SQL[name])
+    columns = list(stated.columns)
+    assert all(list(row) == columns for row in result_of(name))
+    assert_same_rows(result_of(name), [dict(zip(columns, row)) for row in stated.fetchall()])
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_paths_for_large_data_give_the_same_result(name, spark, tables):
     with settings(spark, AS_IF_LARGE):
-        check(name, spark, tables)
+        assert_same_rows(rows_of(QUERIES[name](spark, tables.folder)), brute_force(name, tables))
