@@ -49,7 +49,7 @@ def most_similar_pairs(
     require_between("threshold", threshold, 0, 100)
     require_between("recall", recall, 0, 1)
     profiles = profile_texts(texts)
-    postings = gram_postings(profiles.frame, threshold)
+    postings = gram_postings(profiles, threshold)
     common = measure(postings.groupBy("gram").agg(F.count("*").alias("uses")).where(F.col("uses") > rare_uses))
     if common.rows:
         ranked = materialize(_with_depth(postings, common))

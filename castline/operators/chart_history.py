@@ -125,24 +125,28 @@ def consensus_scores(entries: DataFrame, damping: float = 0.85) -> DataFrame:
 
 
 def mirror_agreement(entries: DataFrame, settings: RankingSettings = RankingSettings()) -> DataFrame:
-    """Per source: how many of its placings other mirrors of the same chart confirm, and how closely."""
-    show = [*CHART_KEY, "clustered_title"]
-    placings = materialize(
-        clustered_entries(entries, settings).groupBy(*show, "source").agg(F.min("rank").alias("placing"))
-    )
-    mirrored = placings.groupBy(*CHART_KEY).agg(F.count_distinct("source").alias("mirrors")).where("mirrors > 1")
-    totals = placings.groupBy(*show).agg(F.sum("placing").alias("total"), F.count("*").alias("sources"))
-    others_mean = F.try_divide(F.col("total") - F.col("placing"), F.col("sources") - 1)
-    gap = F.abs(F.col("placing") - others_mean)
+    """Per source: how many of its placings other mirrors of the same chart confirm, and how closely.
+
+    Both windows run over aggregated rows, one for each site that mirrors the chart.
+    """
+    mirrors = Window.partitionBy("clustered_title", *CHART_KEY)
+    placing = F.col("placing")
+    others_mean = F.try_divide(F.sum(placing).over(mirrors) - placing, F.count("*").over(mirrors) - 1)
     return (
-        placings.join(totals, show)
-        .join(mirrored, list(CHART_KEY), "left_semi")
+        clustered_entries(entries, settings, keep_copies=True)
+        .groupBy("clustered_title", *CHART_KEY, "source")
+        .agg(F.min("rank").alias("placing"))
+        .withColumn("gap", F.abs(placing - others_mean))
+        .groupBy(*CHART_KEY, "source")
+        .agg(F.count("*").alias("placings"), F.count("gap").alias("confirmed"), F.sum("gap").alias("gaps"))
+        .withColumn("sources", F.count("*").over(Window.partitionBy(*CHART_KEY)))
+        .where("sources > 1")
         .groupBy("source")
         .agg(
-            F.count("*").alias("placings"),
-            F.count(gap).alias("confirmed"),
-            (F.count(gap) / F.count("*")).alias("confirmed_share"),
-            F.avg(gap).alias("mean_gap"),
+            F.sum("placings").alias("placings"),
+            F.sum("confirmed").alias("confirmed"),
+            (F.sum("confirmed") / F.sum("placings")).alias("confirmed_share"),
+            F.try_divide(F.sum("gaps"), F.sum("confirmed")).alias("mean_gap"),
         )
     )
 

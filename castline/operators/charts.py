@@ -9,7 +9,7 @@ from castline.functions.arrays import bit_at, computed_once
 from castline.functions.dates import utc_date
 from castline.functions.text import is_blank
 from castline.functions.titles import known_id, normalize_title
-from castline.operators.sizing import measure
+from castline.operators.sizing import measure, on_all_cores
 from castline.schemas import ENTRY_COLUMNS, LIST_KEY
 from castline.validation import Names, as_names, require_columns, require_one_of, require_positive_int
 
@@ -65,7 +65,7 @@ def charts_in_scope(
 
 def title_forms(entries: DataFrame) -> DataFrame:
     """Every distinct podcast_title with its normalized_title."""
-    return with_normalized_title(entries.select("podcast_title").where("podcast_title IS NOT NULL").distinct())
+    return with_normalized_title(on_all_cores(entries.select("podcast_title").dropna().distinct()))
 
 
 def named_entries(entries: DataFrame) -> DataFrame:

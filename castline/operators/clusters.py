@@ -26,7 +26,7 @@ from castline.operators.form_clusters import (
     pairs_unless_crowded,
 )
 from castline.operators.similarity_join import similar_pairs
-from castline.operators.sizing import Measured, measure
+from castline.operators.sizing import Measured, measure, on_all_cores
 from castline.schemas import ENTRY_KEY
 from castline.scratch import materialize
 
@@ -170,6 +170,7 @@ def _title_spans(entries: DataFrame) -> DataFrame:
         with_chart_date(entries.where("podcast_title IS NOT NULL"))
         .groupBy("podcast_title")
         .agg(F.min(F.struct("chart_date", *ENTRY_KEY)).alias("seen"), F.max("chart_date").alias("last_seen"))
+        .transform(on_all_cores)
         .transform(with_normalized_title)
         .groupBy("normalized_title")
         .agg(F.min("seen").alias("seen"), F.max("last_seen").alias("last_seen"))

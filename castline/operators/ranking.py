@@ -85,19 +85,20 @@ def chart_depths(entries: DataFrame, top: int) -> DataFrame:
     )
 
 
-def scored_entries(entries: DataFrame, top: int = DEFAULT_TOP) -> DataFrame:
+def scored_entries(entries: DataFrame, top: int = DEFAULT_TOP, keep_copies: bool = False) -> DataFrame:
     """The distinct entries down to a depth that all lists of their day and country reach, with scores.
 
     An entry earns ``top + 1 - rank`` points, also where lists were cut shorter than ``top``. They are
     divided by the number of sources of its chart, so a chart counts once however many sites mirror it.
+    A caller that doesn't mind repeated rows can ``keep_copies`` and save a shuffle.
     """
     require_columns(entries, ENTRY_COLUMNS)
     require_positive_int("top", top)
     dated = with_chart_date(entries).select("chart_date", *ENTRY_COLUMNS)
     charts = measure(chart_depths(dated, top))
+    in_top = dated.where(F.col("rank") <= top)
     return (
-        dated.where(F.col("rank") <= top)
-        .distinct()
+        (in_top if keep_copies else in_top.distinct())
         .join(charts.for_join(), list(CHART_KEY))
         .where(F.col("rank") <= F.col("top_used"))
         .withColumn("source_weight", 1 / F.col("source_count"))
@@ -148,7 +149,9 @@ def roll_up(clustered: DataFrame, prefer_known_id: bool = False, with_charts: bo
     )
 
 
-def clustered_entries(entries: DataFrame, settings: RankingSettings = RankingSettings()) -> DataFrame:
+def clustered_entries(
+    entries: DataFrame, settings: RankingSettings = RankingSettings(), keep_copies: bool = False
+) -> DataFrame:
     """The scored entries that have a title, with their clustered_title.
 
     Titles are clustered over all of a day's entries. Countries and genres are selected only afterwards,
@@ -158,7 +161,7 @@ def clustered_entries(entries: DataFrame, settings: RankingSettings = RankingSet
     selected = allow_lists(entries, countries=settings.countries, genres=settings.genres)
     scored, labels = concurrently(
         entries.sparkSession,
-        lambda: scored_entries(selected, settings.top),
+        lambda: scored_entries(selected, settings.top, keep_copies),
         lambda: daily_labels(entries, settings.cluster_threshold),
     )
     return scored.join(labels, ["chart_date", "podcast_title"])

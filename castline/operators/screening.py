@@ -5,7 +5,6 @@ ever ruled out. This is the part of the similarity join that runs inside tasks,
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ LEFT, BOTH, RIGHT = -1, 0, 1
 
 _LETTER_CLASSES = 32
 _BIGRAM_WORDS = 3
+_SMALL_CELL = 24
 _ROWS_PER_STEP = 64
 _PAIRS_PER_BATCH = 100_000
 _ROUNDING = 1e-6
@@ -69,7 +69,16 @@ class _Screen:
         self.slack = 1 - threshold / 100 + _ROUNDING
         self.ratio = max((1 - self.slack) / (1 + self.slack), _ROUNDING**2)
 
-    def _with_like_letters(self, start: int, stop: int) -> Iterator[np.ndarray]:
+    def _in_small_cells(self, rows: np.ndarray, cell_stop: np.ndarray) -> Iterator[np.ndarray]:
+        """The meetings of these rows' cells, all cells at once: each row with the next, the one after, and so on."""
+        for distance in range(1, _SMALL_CELL):
+            rows = rows[rows + distance < cell_stop[rows]]
+            pairs = np.array([rows, rows + distance])
+            ours, theirs = self.sides[pairs]
+            yield np.where(ours <= theirs, pairs, pairs[::-1])[:, ours * theirs <= 0]
+
+    def _in_large_cell(self, start: int, stop: int) -> Iterator[np.ndarray]:
+        """The meetings of one cell that pass a rough test of lengths and letters."""
         sides = self.sides[start:stop]
         left, right = start + np.flatnonzero(sides != RIGHT), start + np.flatnonzero(sides != LEFT)
         is_symmetric = not sides.any()
@@ -85,7 +94,14 @@ class _Screen:
             pairs = np.array([rows[ours], right[low + theirs]])
             yield pairs[:, pairs[0] < pairs[1]] if is_symmetric else pairs
 
-    def _with_like_bigrams(self, pairs: np.ndarray) -> pa.RecordBatch:
+    def _meetings(self) -> Iterator[np.ndarray]:
+        _, starts, sizes = np.unique(self.cells, return_index=True, return_counts=True)
+        stops, is_small = starts + sizes, sizes <= _SMALL_CELL
+        yield from self._in_small_cells(np.flatnonzero(is_small.repeat(sizes)), stops.repeat(sizes))
+        for start, stop in zip(starts[~is_small], stops[~is_small]):
+            yield from self._in_large_cell(start, stop)
+
+    def _passing_all_tests(self, pairs: np.ndarray) -> pa.RecordBatch:
         a, b = pairs
         matched = np.ceil((self.lengths[a] + self.lengths[b]) * (1 - self.slack) / 2)
         spare_a, spare_b = self.lengths[a] - matched, self.lengths[b] - matched
@@ -100,18 +116,15 @@ class _Screen:
         return pa.record_batch({"id_a": self.ids[a[keep]], "id_b": self.ids[b[keep]]})
 
     def candidates(self) -> Iterator[pa.RecordBatch]:
-        starts = np.unique(self.cells, return_index=True)[1].tolist()
-        shared_cells = [(start, stop) for start, stop in pairwise([*starts, len(self.cells)]) if stop - start > 1]
         waiting, count = [], 0
-        for start, stop in shared_cells:
-            for pairs in self._with_like_letters(start, stop):
-                waiting.append(pairs)
-                count += pairs.shape[1]
-                if count >= _PAIRS_PER_BATCH:
-                    yield self._with_like_bigrams(np.hstack(waiting))
-                    waiting, count = [], 0
+        for pairs in self._meetings():
+            waiting.append(pairs)
+            count += pairs.shape[1]
+            if count >= _PAIRS_PER_BATCH:
+                yield self._passing_all_tests(np.hstack(waiting))
+                waiting, count = [], 0
         if count:
-            yield self._with_like_bigrams(np.hstack(waiting))
+            yield self._passing_all_tests(np.hstack(waiting))
 
 
 def screen_cells(placed: DataFrame, threshold: float, tasks: int) -> DataFrame:

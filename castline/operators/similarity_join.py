@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.functions.similarity import similarity
@@ -51,9 +51,16 @@ def profile_texts(texts: DataFrame) -> Measured:
     return measure(distinct.withColumns(profile))
 
 
-def gram_postings(profiles: DataFrame, threshold: float) -> DataFrame:
+def _tasks_for(spark: SparkSession, texts: int) -> int:
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + texts // _TEXTS_PER_TASK)
+
+
+def gram_postings(profiles: Measured, threshold: float) -> DataFrame:
     """One row per text and gram, with the text's profile but not the text."""
-    return profiles.withColumn("gram", F.explode(ring_grams(F.col("text"), gram_width(threshold)))).drop("text")
+    texts, spark = profiles.frame, profiles.frame.sparkSession
+    if profiles.rows > tile_limit(spark):
+        texts = texts.repartition(_tasks_for(spark, profiles.rows), "id")
+    return texts.withColumn("gram", F.explode(ring_grams(F.col("text"), gram_width(threshold)))).drop("text")
 
 
 def _place_in_cells(postings: DataFrame, texts: int) -> DataFrame:
@@ -77,8 +84,7 @@ def _place_in_cells(postings: DataFrame, texts: int) -> DataFrame:
 
 
 def _candidates(postings: DataFrame, texts: int, threshold: float) -> DataFrame:
-    shuffle_tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return screen_cells(_place_in_cells(postings, texts), threshold, min(shuffle_tasks, 1 + texts // _TEXTS_PER_TASK))
+    return screen_cells(_place_in_cells(postings, texts), threshold, _tasks_for(postings.sparkSession, texts))
 
 
 def _verified(candidates: DataFrame, left: Measured, right: Measured, threshold: float) -> DataFrame:
@@ -101,9 +107,9 @@ def pairs_from_postings(profiles: Measured, postings: DataFrame, threshold: floa
 
 def matches_between(left: Measured, right: Measured, threshold: float) -> DataFrame:
     """id_a, id_b, text_a, text_b and similarity of the similar texts of two sets of profiles."""
-    sides = left.frame.withColumn("side", F.lit(LEFT)).union(right.frame.withColumn("side", F.lit(RIGHT)))
-    candidates = _candidates(gram_postings(sides, threshold), left.rows + right.rows, threshold)
-    return _verified(candidates, left, right, threshold)
+    ours, theirs = gram_postings(left, threshold), gram_postings(right, threshold)
+    postings = ours.withColumn("side", F.lit(LEFT)).union(theirs.withColumn("side", F.lit(RIGHT)))
+    return _verified(_candidates(postings, left.rows + right.rows, threshold), left, right, threshold)
 
 
 def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
@@ -113,7 +119,7 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     """
     require_between("threshold", threshold, 0, 100)
     profiles = profile_texts(texts)
-    return pairs_from_postings(profiles, gram_postings(profiles.frame, threshold), threshold)
+    return pairs_from_postings(profiles, gram_postings(profiles, threshold), threshold)
 
 
 def similar_matches(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:

@@ -75,6 +75,11 @@ def measure(rows: DataFrame) -> Measured:
     return Measured(frame, totals["rows"], totals["bytes"] or 0)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out short rows that each cost much work. By size alone, Spark would give them to a single task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Use every core for costly per-row work when the scan can't, as with a few files of one row group each.
 
@@ -88,4 +93,4 @@ def spread(rows: DataFrame) -> DataFrame:
     could_split = sum(file_size(spark, unquote(uri)) for uri in files) >= cores * _SMALLEST_SPLIT_BYTES
     if could_split and rows.select(F.spark_partition_id()).distinct().count() > cores / 2:
         return rows
-    return rows.repartition(cores)
+    return on_all_cores(rows)

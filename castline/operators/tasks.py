@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from castline.functions.dates import MICROS, seconds_between, time_slot, utc_date
 from castline.operators.ordered import in_order, min_before, sum_before
+from castline.operators.sizing import on_all_cores
 
 QUEUED, STARTED, PROGRESS, COMPLETE = "queued", "started", "progress", "complete"
 FAILED, TIMED_OUT = "failed", "timed_out"
@@ -70,8 +71,7 @@ def _every_minute(events: DataFrame) -> DataFrame:
     span = events.agg(F.min(minute).alias("first"), F.max(minute).alias("last"))
     days = span.select("last", F.explode(F.sequence("first", "last", F.lit(_MINUTES_PER_DAY))).alias("start"))
     day_end = F.least("last", F.col("start") + (_MINUTES_PER_DAY - 1))
-    cores = events.sparkSession.sparkContext.defaultParallelism
-    return days.repartition(cores).select(F.explode(F.sequence("start", day_end)).alias("minute"))
+    return on_all_cores(days).select(F.explode(F.sequence("start", day_end)).alias("minute"))
 
 
 def backlog_by_minute(events: DataFrame, max_workers: int = MAX_WORKERS) -> DataFrame:
