@@ -58,12 +58,15 @@ def _fold(bodies: pa.Array, max_pause: float, max_chars: int, clock_unit: str) -
     joined = pc.binary_join(pa.ListArray.from_arrays(bounds, texts), " ")
     closes_file = np.roll(opens_file, -1)[last]
     keep = ~closes_file | opens_file[first] | (pc.binary_length(joined).to_numpy() > 0)
-    folded = pc.make_struct(start[first], end[last], pc.ascii_trim(joined, " "), field_names=["start_s", "end_s", "text"])
-    return lists_by_owner(folded.filter(keep), file[first][keep], len(bodies))
+    folded = pa.record_batch({"start_s": start[first], "end_s": end[last], "text": pc.ascii_trim(joined, " ")})
+    return lists_by_owner(folded.filter(keep).to_struct_array(), file[first][keep], len(bodies))
 
 
 def fold_paragraphs(
-    body: Column, max_pause: float = MAX_PAUSE_SECONDS, max_chars: int = MAX_PARAGRAPH_CHARS, clock_unit: str = "seconds"
+    body: Column,
+    max_pause: float = MAX_PAUSE_SECONDS,
+    max_chars: int = MAX_PARAGRAPH_CHARS,
+    clock_unit: str = "seconds",
 ) -> Column:
     """A transcript's paragraphs, as an array of start_s, end_s and text.
 

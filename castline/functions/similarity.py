@@ -1,7 +1,5 @@
 """Similarity of two texts from 0 to 100, by their longest common subsequence (bit-parallel, after Hyyrö 2004)."""
 
-import functools
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,53 +9,76 @@ from pyspark.sql.types import DoubleType
 
 from castline.functions.titles import sort_words
 
-_WORD_BITS = 64
-
-
-def _places(text: str) -> dict[str, int]:
-    places: dict[str, int] = {}
-    for index, character in enumerate(text):
-        places[character] = places.get(character, 0) | 1 << index
-    return places
-
-
-def _common_length(first: str, places: dict[str, int], second: str) -> int:
-    """The length of the longest common subsequence of two texts of any length, given the first one's places."""
-    unmatched = everything = (1 << len(first)) - 1
-    for character in second:
-        matches = unmatched & places.get(character, 0)
-        unmatched = (unmatched + matches) | (unmatched - matches)
-    return len(first) - (unmatched & everything).bit_count()
-
-
-def _code_points(texts: pa.Array, padding: int) -> np.ndarray:
-    codes = np.array(texts.to_pylist(), f"U{_WORD_BITS}").view(np.int32).reshape(-1, _WORD_BITS)
-    return np.where(np.arange(_WORD_BITS) < pc.utf8_length(texts).to_numpy()[:, None], codes, padding)
-
-
-def _common_lengths(first: pa.Array, second: pa.Array) -> np.ndarray:
-    """The same for many pairs at once, whose texts have no more characters than a machine word has bits."""
-    letters = _code_points(first, padding=-1)
-    unmatched = ~np.zeros(len(first), np.uint64)
-    for characters in _code_points(second, padding=-2).T:
-        places = np.packbits(letters == characters[:, None], bitorder="little").view("<u8")
-        matches = unmatched & places
-        unmatched = (unmatched + matches) | (unmatched - matches)
-    return np.bitwise_count(~unmatched)
+# A text of up to this many characters fits into the bits of a machine word.
+SHORT_TEXT = 64
+
+
+def _as_integer(bits: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(bits, bitorder="little"), "little")
+
+
+class TextBatch:
+    """Texts laid out in one array, each followed by an end mark, so that many pairs can be scored at once."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
+        self.ends = np.cumsum(self.lengths + 1) - 1
+        self.starts = self.ends - self.lengths
+        joined = "\0".join([*texts.to_numpy(zero_copy_only=False), ""])
+        # For every character: its code point, its text, its place there, and a small number that is 0 for end marks.
+        self.codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        self.owners = np.repeat(np.arange(len(texts)), self.lengths + 1)
+        self.places = np.arange(len(self.codes)) - self.starts[self.owners]
+        self.symbols = pa.array(self.codes).dictionary_encode().indices.to_numpy() + 1
+        self.symbols[self.ends] = 0
+
+    def _common_with_short(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Each pair gets a machine word, with one bit per character of its text ``a``."""
+        alphabet = self.symbols.max(initial=0) + 1
+        bits = np.zeros(len(self.lengths) * alphabet, np.uint64)
+        np.add.at(bits, self.owners * alphabet + self.symbols, np.uint64(1) << self.places.astype(np.uint64))
+        bits[::alphabet] = 0
+        row, start, end = a * alphabet, self.starts[b], self.ends[b]
+        unmatched = ~np.zeros(len(a), np.uint64)
+        for place in range(self.lengths[b].max(initial=0)):
+            matches = unmatched & bits[row + self.symbols[np.minimum(start + place, end)]]
+            unmatched = (unmatched + matches) | (unmatched ^ matches)
+        return np.bitwise_count(~unmatched)
+
+    def _common_with_long(self, a: int, b: np.ndarray) -> np.ndarray:
+        """All partners of one text share one Python integer, in which their end marks stop the carries."""
+        partners = np.concatenate([self.symbols[start : end + 1] for start, end in zip(self.starts[b], self.ends[b])])
+        own = self.symbols[self.starts[a] : self.ends[a]].tolist()
+        bits = {symbol: _as_integer(partners == symbol) for symbol in set(own)}
+        unmatched = everything = _as_integer(partners > 0)
+        for symbol in own:
+            matches = unmatched & bits[symbol]
+            unmatched = ((unmatched + matches) & everything) | (unmatched ^ matches)
+        matched = np.frombuffer((unmatched ^ everything).to_bytes(len(partners) // 8 + 1, "little"), np.uint8)
+        starts = np.cumsum(self.lengths[b] + 1) - (self.lengths[b] + 1)
+        return np.add.reduceat(np.unpackbits(matched, bitorder="little"), starts, dtype=np.int64)
+
+    def similarities(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The similarity of each pair of text numbers."""
+        shorter, longer = np.where(self.lengths[a] <= self.lengths[b], [a, b], [b, a])
+        fits = (self.lengths[shorter] <= SHORT_TEXT) & (self.lengths[longer] <= 2 * SHORT_TEXT)
+        common = np.zeros(len(a))
+        common[fits] = self._common_with_short(shorter[fits], longer[fits])
+        others = np.flatnonzero(~fits)
+        for text in np.unique(shorter[others]):
+            pairs = others[shorter[others] == text]
+            common[pairs] = self._common_with_long(text, longer[pairs])
+        total = self.lengths[a] + self.lengths[b]
+        return np.divide(200 * common, total, out=np.full(len(a), 100.0), where=total > 0)
 
 
 def _scores(first: pa.Array, second: pa.Array) -> pa.Array:
     equal = pc.equal(first, second)
-    differ = ~equal.fill_null(True).to_numpy(zero_copy_only=False)
-    lengths = np.array([pc.utf8_length(texts).fill_null(0).to_numpy() for texts in (first, second)], np.int64)
-    short = differ & (lengths.max(axis=0) <= _WORD_BITS)
-    long = differ & ~short
-    common = np.zeros(len(first))
-    common[short] = _common_lengths(first.filter(short), second.filter(short))
-    ours, theirs = first.filter(long).to_pylist(), second.filter(long).to_pylist()
-    common[long] = list(map(_common_length, ours, map(functools.cache(_places), ours), theirs))
-    scores = np.divide(200 * common, lengths.sum(axis=0), out=np.full(len(first), 100.0), where=differ)
-    return pc.if_else(equal, 100.0, scores)
+    differ = pc.invert(equal.fill_null(True))
+    pairs = np.arange(differ.true_count)
+    texts = TextBatch(pa.concat_arrays([first.filter(differ), second.filter(differ)]))
+    scores = pa.array(texts.similarities(pairs, len(pairs) + pairs))
+    return pc.replace_with_mask(pc.if_else(equal, 100.0, 0.0), differ, scores)
 
 
 def similarity(first: Column, second: Column) -> Column:

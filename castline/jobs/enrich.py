@@ -137,7 +137,9 @@ class EnrichmentStore:
 def resolved_rankings(entries: DataFrame, responses: DataFrame, settings: EnrichSettings) -> DataFrame:
     """The rankings as they are stored, computed once for all outputs that depend on them."""
     ranking = rank_shows(entries, settings.ranking, with_charts=False)
-    resolved = resolve_ids(ranking, responses, settings.required_ids, settings.match_threshold, settings.candidate_limit)
+    resolved = resolve_ids(
+        ranking, responses, settings.required_ids, settings.match_threshold, settings.candidate_limit
+    )
     return materialize(resolved.withColumn("title_limit", F.lit(settings.ranking.limit)))
 
 

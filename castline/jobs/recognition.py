@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from castline.functions.uris import parse_uri, stored_path
 from castline.operators.attempts import RetryPolicy, Worker, attempt_each
 from castline.operators.job_lists import has_valid_uris
+from castline.operators.sizing import measure, on_all_cores
 from castline.operators.speech import CHUNK_SECONDS, transcript_bodies
 from castline.operators.tasks import COMPLETE
 from castline.scratch import materialize
@@ -105,12 +106,13 @@ def run_recognition(
         jobs.groupBy("output")
         .agg(F.max_by("input", F.struct("path", "position")).alias("input"))
         .withColumn("path", stored_path(F.col("output")))
+        .transform(on_all_cores)
         .transform(with_existence, folder)
         .withColumn("status", F.when(~has_valid_uris(), INVALID_URI).when(F.col("exists") & (not overwrite), SKIPPED))
     )
     wanted = outputs.where("status IS NULL").drop("status")
-    transcripts = transcribe(wanted, load_recogniser, connections or {}, policy, chunk_seconds)
-    results = materialize(wanted.join(transcripts, "input"))
+    transcripts = measure(transcribe(wanted, load_recogniser, connections or {}, policy, chunk_seconds))
+    results = wanted.join(transcripts.for_join(), "input")
     is_complete = F.col("status") == COMPLETE
     report = (
         store_files(results.where(is_complete), folder)

@@ -14,9 +14,15 @@ from pyspark.sql import functions as F
 from castline.concurrency import concurrently
 from castline.functions.paragraphs import MAX_PARAGRAPH_CHARS, MAX_PAUSE_SECONDS
 from castline.operators.lemmas import with_lemmas, word_table
-from castline.operators.paragraph_files import as_paragraph_files, clean_naively, stored_paragraphs, unreadable_files
+from castline.operators.paragraph_files import (
+    as_paragraph_files,
+    clean_naively,
+    stored_paragraphs,
+    transcripts_as_paragraph_files,
+    unreadable_files,
+)
 from castline.operators.sizing import Measured
-from castline.operators.transcripts import malformed_lines, paragraphs
+from castline.operators.transcripts import malformed_lines, paragraph_rows, paragraphs, with_paragraphs
 from castline.operators.vocabulary import index_files, index_rows
 from castline.schemas import LEXICON
 from castline.scratch import materialize
@@ -65,12 +71,11 @@ def run_segmentation(
     max_chars: int = MAX_PARAGRAPH_CHARS,
     clock_unit: str = "seconds",
 ) -> DataFrame:
-    """Write each transcript's paragraphs as one JSON array, named after it with '.json' added."""
+    """Write each transcript's paragraphs to ``paragraphs`` as one JSON array, named after it with '.json' added."""
     files = _transcripts(spark, input_path, file_format).select("path", "body")
-    folded = materialize(paragraphs(files, max_pause, max_chars, clock_unit))
-    named = folded.withColumns({"episode_id": F.col("path"), "path": F.concat("path", F.lit(".json"))})
-    save_files(as_paragraph_files(named, "segment_id"), output_dir, file_format)
-    return folded
+    folded = materialize(with_paragraphs(files, max_pause, max_chars, clock_unit))
+    save_files(transcripts_as_paragraph_files(folded), f"{output_dir}/paragraphs", file_format)
+    return paragraph_rows(folded)
 
 
 def run_tokenization(
@@ -92,34 +97,35 @@ def run_tokenization(
 def run_cleaning(
     spark: SparkSession, input_path: str, output_dir: str, lexicon_path: str | None = None, file_format: str = "files"
 ) -> DataFrame:
-    """Write paragraph files again with cleaned texts: lemmas with a lexicon, naive words without."""
+    """Write paragraph files again to ``cleaned``, with other texts: lemmas with a lexicon, naive words without."""
     stored = stored_paragraphs(load_files(spark, input_path, file_format, "*.json"))
     if lexicon_path:
         cleaned = with_lemmas(stored, _words(spark, lexicon_path)).withColumn("text", F.array_join("finished", " "))
     else:
         cleaned = clean_naively(stored)
     cleaned = materialize(cleaned.select(stored.columns))
-    save_files(as_paragraph_files(cleaned, "position"), output_dir, file_format)
+    save_files(as_paragraph_files(cleaned, "position"), f"{output_dir}/cleaned", file_format)
     return cleaned
 
 
 def run_indexing(
-    spark: SparkSession, input_path: str, lexicon_path: str, index_path: str, file_format: str = "files"
+    spark: SparkSession, input_path: str, lexicon_path: str, index_dir: str, file_format: str = "files"
 ) -> DataFrame:
     """Write the index from lemmas to transcripts, laid out so that a lookup skips almost all of it.
 
     A lemma's rows go to one file, or to several if it is very common. Files are sorted by lemma, so their
     page statistics lead a lookup to at most a page of each.
     """
-    indexed = index_files(_transcripts(spark, input_path, file_format).select("path", "body"), _words(spark, lexicon_path))
-    return replace_table(index_rows(indexed).hint("rebalance", "lemma").sortWithinPartitions("lemma"), index_path)
+    files = _transcripts(spark, input_path, file_format).select("path", "body")
+    postings = index_rows(index_files(files, _words(spark, lexicon_path)))
+    return replace_table(postings.hint("rebalance", "lemma").sortWithinPartitions("lemma"), f"{index_dir}/postings")
 
 
-def search_index(spark: SparkSession, index_path: str, lemmas: Iterable[str]) -> DataFrame:
+def search_index(spark: SparkSession, index_dir: str, lemmas: Iterable[str]) -> DataFrame:
     """The transcripts that hold all of ``lemmas``, with their summed occurrences and the earliest moment."""
     wanted = sorted(set(lemmas))
     return (
-        spark.read.parquet(index_path)
+        spark.read.parquet(f"{index_dir}/postings")
         .where(F.col("lemma").isin(wanted))
         .groupBy("path")
         .agg(

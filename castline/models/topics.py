@@ -41,8 +41,8 @@ def train(
     counts = materialize(counter.transform(paragraphs).select(F.col("features").alias("features", metadata={})))
     weighted = IDF(inputCol="features", outputCol="weighted").fit(counts).transform(counts)
     directions = Normalizer(inputCol="weighted", outputCol="direction").transform(weighted)
-    means = KMeans(k=topics, maxIter=steps, seed=seed, initMode="random", featuresCol="direction", predictionCol="label")
-    mixture = NaiveBayes().fit(means.fit(directions).transform(directions))
+    means = KMeans(k=topics, maxIter=steps, seed=seed, initMode="random", featuresCol="direction").fit(directions)
+    mixture = NaiveBayes().fit(means.transform(directions).withColumnRenamed("prediction", "label"))
     PipelineModel([counter, mixture]).write().overwrite().save(model_path)
 
 

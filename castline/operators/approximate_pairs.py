@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from castline.operators.similarity_join import gram_postings, matches_between, pairs_from_postings, profile_texts
+from castline.operators.screening import WHOLE_TEXT
+from castline.operators.similarity_join import distinct_texts, gram_postings, matches_between, pairs_from_postings
 from castline.operators.sizing import Measured, measure
 from castline.scratch import materialize
 from castline.validation import require_between
@@ -24,20 +25,22 @@ PROBE_TEXTS = 4000
 
 def _with_depth(postings: DataFrame, common: Measured) -> DataFrame:
     """Add ``depth``: 0 for a rare gram, otherwise its place among its text's grams, rarest first."""
-    rarest_first = Window.partitionBy("id").orderBy(F.asc_nulls_first("uses"), "gram")
-    depth = F.when(F.col("uses").isNull(), 0).otherwise(F.row_number().over(rarest_first))
+    rarest_first = Window.partitionBy("text").orderBy(F.asc_nulls_first("uses"), "gram")
+    depth = F.when(F.col("uses").isNull(), 0).otherwise(F.rank().over(rarest_first))
     return postings.join(common.for_join(), "gram", "left").withColumn("depth", depth).drop("uses")
 
 
-def _needed_depth(profiles: Measured, postings: DataFrame, threshold: float, recall: float) -> int:
-    probes = measure(profiles.frame.orderBy("id").limit(PROBE_TEXTS))
-    pairs = measure(matches_between(probes, profiles, threshold).where("id_a != id_b").select("id_a", "id_b"))
+def _needed_depth(texts: Measured, postings: DataFrame, threshold: float, recall: float) -> int:
+    probes = measure(texts.frame.orderBy(F.xxhash64("text")).limit(PROBE_TEXTS))
+    pairs = matches_between(probes, texts, threshold).where("text_a != text_b")
+    ends = measure(pairs.withColumn("text", F.explode(F.array("text_a", "text_b"))))
     shallowest = (
-        postings.selectExpr("id AS id_a", "gram", "depth AS depth_a")
-        .join(pairs.for_join(), "id_a")
-        .join(postings.selectExpr("id AS id_b", "gram", "depth AS depth_b"), ["id_b", "gram"])
-        .groupBy("id_a", "id_b")
-        .agg(F.min(F.greatest("depth_a", "depth_b")).alias("depth"))
+        postings.join(ends.for_join(), "text")
+        .groupBy("text_a", "text_b", "gram")
+        .agg(F.max("depth").alias("depth"), F.count_distinct("text").alias("holders"))
+        .where("holders = 2")
+        .groupBy("text_a", "text_b")
+        .agg(F.min("depth").alias("depth"))
     )
     return max(MIN_DEPTH, shallowest.agg(F.percentile_approx("depth", recall)).first()[0] or 0)
 
@@ -48,10 +51,11 @@ def most_similar_pairs(
     """About ``recall`` of the pairs of ``similar_pairs``, and no others. Similarities are exact."""
     require_between("threshold", threshold, 0, 100)
     require_between("recall", recall, 0, 1)
-    profiles = profile_texts(texts)
-    postings = gram_postings(profiles, threshold)
-    common = measure(postings.groupBy("gram").agg(F.count("*").alias("uses")).where(F.col("uses") > rare_uses))
+    distinct = distinct_texts(texts)
+    postings = gram_postings(distinct, threshold)
+    uses = postings.where(F.col("place") != WHOLE_TEXT).groupBy("gram").agg(F.count("*").alias("uses"))
+    common = measure(uses.where(F.col("uses") > rare_uses))
     if common.rows:
         ranked = materialize(_with_depth(postings, common))
-        postings = ranked.where(F.col("depth") <= _needed_depth(profiles, ranked, threshold, recall))
-    return pairs_from_postings(profiles, postings, threshold)
+        postings = ranked.where(F.col("depth") <= _needed_depth(distinct, ranked, threshold, recall))
+    return pairs_from_postings(distinct, postings, threshold)

@@ -229,4 +229,4 @@ def identity_groups(entries: DataFrame) -> DataFrame:
         F.count_distinct(title).alias("title_count"),
         F.count_distinct("itunes_id").alias("id_count"),
     )
-    return members.select(title, "component").distinct().join(groups, "component").drop("component")
+    return members.select(title, "component").distinct().join(sightings.for_join(groups), "component").drop("component")

@@ -9,10 +9,10 @@ from castline.functions.arrays import computed_once
 from castline.functions.dates import DAY_SECONDS, describe_epoch, epoch_to_text, text_to_epoch, utc_date, valid_epoch
 from castline.functions.json_text import parse_mixed_array, typed_field
 from castline.functions.uris import parse_uri, stored_path
+from castline.operators.sizing import measure
 from castline.operators.tasks import COMPLETE, FAILURES, QUEUED, STARTED
 from castline.operators.transcripts import file_totals
 from castline.schemas import BATCH_JOB_FIELDS
-from castline.scratch import materialize
 from castline.sources.markers import FALLBACK_DAYS, MARKER_NAME, marker_epoch
 
 BATCH_FILE_NAME = "batch_job.json"
@@ -73,7 +73,7 @@ def unfinished_jobs(jobs: DataFrame, transcripts: DataFrame) -> DataFrame:
     reusable_path names a stored transcript of the same audio, which can be copied instead.
     """
     stored = transcripts.select(F.col("path").alias("stored_path"), F.lit(True).alias("done"))
-    pairs = materialize(
+    pairs = measure(
         jobs.groupBy("input", "output")
         .agg(_latest_listing("input").alias("latest"), F.count("*").alias("listings"))
         .withColumn("valid", computed_once(has_valid_uris()))
@@ -81,13 +81,13 @@ def unfinished_jobs(jobs: DataFrame, transcripts: DataFrame) -> DataFrame:
         .withColumn("stored_path", stored_path(F.col("output")))
         .join(stored, "stored_path", "left")
     )
-    reusable = pairs.where("done").groupBy("input").agg(F.min("stored_path").alias("reusable_path"))
+    reusable = pairs.frame.where("done").groupBy("input").agg(F.min("stored_path").alias("reusable_path"))
     return (
-        pairs.where(F.col("done").isNull())
+        pairs.frame.where(F.col("done").isNull())
         .groupBy("output")
         .agg(F.max("latest").alias("latest"), F.sum("listings").alias("listings"))
         .select("output", "latest.input", F.col("latest.path").alias("batch_path"), "listings")
-        .join(reusable, "input", "left")
+        .join(pairs.for_join(reusable), "input", "left")
         .select("output", "input", "batch_path", "listings", "reusable_path")
     )
 
@@ -113,20 +113,23 @@ def folder_marks(control_files: DataFrame, fallback_days: int = FALLBACK_DAYS) -
     folder = F.substring_index("path", "/", 1)
     is_marker = F.col("path") == F.concat(folder, F.lit(f"/{MARKER_NAME}"))
     fallback = control_files.agg(F.unix_seconds(F.max("written_at")) - fallback_days * DAY_SECONDS).scalar()
-    marks = (
+    marks = measure(
         control_files.groupBy(folder.alias("folder"))
         .agg(F.max(F.when(is_marker, marker_epoch(F.col("body")))).alias("marked"))
         .select("folder", F.coalesce("marked", fallback).alias("since"), F.isnull("marked").alias("used_fallback"))
     )
-    releases = (
+    new_jobs = (
         submitted_jobs(control_files)
-        .groupBy(folder.alias("folder"), "output")
-        .agg(F.max("release_date").alias("released"))
+        .withColumn("folder", folder)
+        .join(marks.for_join(), "folder")
+        .where("release_date >= since")
+        .groupBy("folder")
+        .agg(F.count_distinct("output").alias("new_jobs"))
     )
     return (
-        marks.join(releases, "folder", "left")
-        .groupBy("folder", "since", epoch_to_text(F.col("since")).alias("since_text"), "used_fallback")
-        .agg(F.count_if(F.col("released") >= F.col("since")).alias("new_jobs"))
+        marks.frame.join(marks.for_join(new_jobs), "folder", "left")
+        .fillna(0, ["new_jobs"])
+        .select("folder", "since", epoch_to_text(F.col("since")).alias("since_text"), "used_fallback", "new_jobs")
     )
 
 

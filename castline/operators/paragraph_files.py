@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castline.functions.arrays import computed_once
-from castline.functions.json_text import is_json_array, parse_array
+from castline.functions.json_text import is_json_array, parse_array, to_json_with_nulls
 from castline.functions.text import naive_words
 from castline.operators.sizing import spread
 from castline.schemas import PARAGRAPH
@@ -45,10 +45,23 @@ def unreadable_files(files: DataFrame) -> DataFrame:
 
 def as_paragraph_files(paragraphs: DataFrame, order: str) -> DataFrame:
     """path and body of one JSON array per path, with its paragraphs sorted by the column ``order``."""
-    element = F.struct(F.col("start_s").alias("start"), F.col("end_s").alias("end"), "text", "episode_id", "segment_id")
+    element = F.struct("start_s", "end_s", "text", "episode_id", "segment_id").cast(PARAGRAPH)
     return paragraphs.groupBy("path").agg(json_array(element, [order]).alias("body"))
 
 
+def transcripts_as_paragraph_files(folded: DataFrame) -> DataFrame:
+    """path and body of one JSON array for each transcript that has ``paragraphs``. Its path is their episode_id."""
+
+    def element(paragraph: Column, place: Column) -> Column:
+        return F.struct(paragraph["start_s"], paragraph["end_s"], paragraph["text"], "path", place + 1).cast(PARAGRAPH)
+
+    return (
+        folded.where(F.array_size("paragraphs") > 0)
+        .select("path", to_json_with_nulls(F.transform("paragraphs", element)).alias("body"))
+        .withColumn("path", F.concat("path", F.lit(".json")))
+    )
+
+
 def clean_naively(paragraphs: DataFrame) -> DataFrame:
     """Replace each text by its ``naive_words`` and add their word_count. Needs no lexicon."""
     cleaned = paragraphs.withColumn("words", computed_once(naive_words(F.col("text"))))

@@ -26,14 +26,18 @@ def usable_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     return successful.withColumn("whole", computed_once(is_json_object(F.col("payload")))).where("whole").drop("whole")
 
 
-def unusable_responses(responses: DataFrame) -> DataFrame:
-    """The other responses, each once, with the reason in place of the payload."""
-    reason = (
+def why_unusable() -> Column:
+    """The reason why a response gives no rows; null for a usable one."""
+    return (
         F.when(~F.col("http_status").eqNullSafe(200), "http_error")
         .when(F.col("payload").isNull(), "no_payload")
         .when(~is_json_object(F.col("payload")), "malformed_json")
     )
-    return responses.withColumn("reason", reason).dropna(subset="reason").drop("payload").distinct()
+
+
+def unusable_responses(responses: DataFrame) -> DataFrame:
+    """The responses that give no rows, each once, with the reason in place of the payload."""
+    return responses.withColumn("reason", why_unusable()).dropna(subset="reason").drop("payload").distinct()
 
 
 def _by_api(store: Column, index: Column) -> Column:

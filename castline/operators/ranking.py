@@ -68,17 +68,16 @@ def _list_sizes(entries: DataFrame) -> DataFrame:
     )
 
 
-def chart_depths(entries: DataFrame, top: int) -> DataFrame:
-    """Per chart: top_used, the depth of its country's shortest list, and the sources that reach it.
-
-    The window runs over a country's charts, with their sources already summed up by best rank.
-    """
-    shortest = F.min("size").over(Window.partitionBy(*RANKING_KEY))
-    return (
+def _chart_depths(entries: DataFrame, top: int) -> DataFrame:
+    """Per chart, ready to be joined: top_used, the depth of its country's shortest list, and the sources in it."""
+    charts = measure(
         _list_sizes(entries)
-        .groupBy(*CHART_KEY, F.least("best_rank", F.lit(top + 1)).alias("best_rank"))
+        .groupBy(*CHART_KEY, "best_rank")
         .agg(F.min("size").alias("size"), F.count("*").alias("sources"))
-        .withColumn("top_used", F.least(shortest, F.lit(top)).cast("int"))
+    )
+    depths = charts.frame.groupBy(*RANKING_KEY).agg(F.least(F.min("size"), F.lit(top)).cast("int").alias("top_used"))
+    return charts.for_join(
+        charts.frame.join(charts.for_join(depths), list(RANKING_KEY))
         .where("best_rank <= top_used")
         .groupBy(*CHART_KEY, "top_used")
         .agg(F.sum("sources").alias("source_count"))
@@ -95,11 +94,10 @@ def scored_entries(entries: DataFrame, top: int = DEFAULT_TOP, keep_copies: bool
     require_columns(entries, ENTRY_COLUMNS)
     require_positive_int("top", top)
     dated = with_chart_date(entries).select("chart_date", *ENTRY_COLUMNS)
-    charts = measure(chart_depths(dated, top))
     in_top = dated.where(F.col("rank") <= top)
     return (
         (in_top if keep_copies else in_top.distinct())
-        .join(charts.for_join(), list(CHART_KEY))
+        .join(_chart_depths(dated, top), list(CHART_KEY))
         .where(F.col("rank") <= F.col("top_used"))
         .withColumn("source_weight", 1 / F.col("source_count"))
         .withColumn("borda_score", (top + 1 - F.col("rank")) * F.col("source_weight"))

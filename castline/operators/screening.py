@@ -1,7 +1,9 @@
-"""Ruling out pairs of texts by bit masks, at a few nanoseconds per pair.
+"""The part of the similarity join that runs inside tasks: finding the similar pairs within cells.
 
-Each test gives a lower bound on the characters that a pair must leave unmatched, so no similar pair is
-ever ruled out. This is the part of the similarity join that runs inside tasks, on Arrow batches.
+If a shared gram belongs to the common subsequence of two texts, what precedes it in one is matched with
+what precedes it in the other, and likewise what follows. The letter counts of these parts give a lower
+bound on the unmatched characters. Kept as bit masks, they rule out over 99% of the meetings at a few
+nanoseconds each, and never a similar pair in all its cells. Only the rest is scored.
 """
 
 from collections.abc import Iterator
@@ -9,88 +11,77 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql import DataFrame
+
+from castline.functions.similarity import SHORT_TEXT, TextBatch
 
 # Within a cell, left rows meet right rows. A row on both sides meets all others.
 LEFT, BOTH, RIGHT = -1, 0, 1
+# The place of a long text in the one cell where it meets other long texts.
+WHOLE_TEXT = -1
 
 _LETTER_CLASSES = 32
-_BIGRAM_WORDS = 3
 _SMALL_CELL = 24
-_ROWS_PER_STEP = 64
-_PAIRS_PER_BATCH = 100_000
+_ROWS_PER_STEP = 48
+_PAIRS_PER_BATCH = 50_000
 _ROUNDING = 1e-6
 
 
-def _masks(texts: pa.Array) -> pa.Array:
-    count, lengths = len(texts), pc.utf8_length(texts).to_numpy()
-    codes = np.frombuffer("\n".join(["", *texts.to_pylist(), ""]).encode("utf-32-le"), "<u4")
-    owner = np.repeat(np.arange(count), lengths + 1)
-    letters = np.bincount(owner * _LETTER_CLASSES + codes[1:] % _LETTER_CLASSES, minlength=count * _LETTER_CLASSES)
-    letters = letters.reshape(count, _LETTER_CLASSES)
-    bigrams = np.zeros((count, 64 * _BIGRAM_WORDS), bool)
-    bigrams[owner, ((codes[:-1] * 131 + codes[1:]) * np.uint32(2654435761) >> 8) % bigrams.shape[1]] = True
-    words = np.packbits(np.hstack([(letters + 1) & 2 > 0, letters & 2 > 0, bigrams])).view(np.int64)
-    return pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * (1 + _BIGRAM_WORDS), words)
+def length_ratio(threshold: float) -> float:
+    """How many times longer than a text a similar one can be."""
+    return (200 - threshold) / max(threshold, _ROUNDING) + _ROUNDING
 
 
-def text_masks(text: Column) -> Column:
-    """A text's masks, as an array of 64-bit words.
+def _letter_masks(texts: TextBatch, gram_places: np.ndarray) -> np.ndarray:
+    """For each text's part before its gram, and for the rest, a word that counts 32 classes of characters.
 
-    The first counts 32 classes of characters in two-bit Gray code, so one character more or less flips
-    one bit. The others have a bit set for each bigram.
+    The counts are in two-bit Gray code, so one character more or less flips one bit.
     """
-    return F.arrow_udf(_masks, ArrayType(LongType()))(text)
-
-
-def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches that are sorted by cell, cut again so that no cell spans two of them."""
-    unfinished = []
-    for batch in filter(len, batches):
-        rows = pa.concat_batches([*unfinished, batch])
-        cells = rows["cell"].to_numpy()
-        last_start = np.searchsorted(cells, cells[-1])
-        yield rows.slice(0, last_start)
-        unfinished = [rows.slice(last_start)]
-    yield from unfinished
+    part = 2 * texts.owners + (texts.places >= gram_places[texts.owners])
+    classes = part * _LETTER_CLASSES + texts.codes % _LETTER_CLASSES
+    counts = np.bincount(classes, minlength=2 * len(gram_places) * _LETTER_CLASSES).astype(np.uint8)
+    counts = counts.reshape(-1, _LETTER_CLASSES)
+    return np.packbits(np.hstack([(counts + 1) & 2, counts & 2])).view(np.uint64).reshape(-1, 2).T.copy()
 
 
-class _Screen:
-    """The tests for some whole cells, whose rows are sorted by length. Pairs are arrays of row numbers."""
+class _Cells:
+    """Some whole cells, each sorted by the length of its texts. Pairs are two-row arrays of row numbers."""
 
     def __init__(self, rows: pa.RecordBatch, threshold: float) -> None:
-        self.ids, self.cells, self.sides = (rows[name].to_numpy() for name in ("id", "cell", "side"))
-        self.lengths = rows["length"].to_numpy().astype(np.int64)
-        masks = rows["masks"].flatten().to_numpy().view(np.uint64).reshape(-1, 1 + _BIGRAM_WORDS)
-        self.letters, *self.bigrams = masks.T.copy()
-        # The share of a pair's characters that may stay unmatched, and the least ratio of their lengths.
-        self.slack = 1 - threshold / 100 + _ROUNDING
-        self.ratio = max((1 - self.slack) / (1 + self.slack), _ROUNDING**2)
+        rows = rows.take(np.lexsort((pc.utf8_length(rows["text"]), rows["cell"])))
+        self.text_column, self.texts = rows["text"], TextBatch(rows["text"])
+        self.cells, self.sides, self.places = (rows[name].to_numpy() for name in ("cell", "side", "place"))
+        self.before, self.after = _letter_masks(self.texts, self.places)
+        self.threshold, self.ratio = threshold, length_ratio(threshold)
+        # What each text adds to the number of characters that a pair may leave unmatched.
+        self.spare = self.texts.lengths * (1 - threshold / 100) + _ROUNDING
+
+    def _distance(self, a: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(self.before[a] ^ before) + np.bitwise_count(self.after[a] ^ after)
 
     def _in_small_cells(self, rows: np.ndarray, cell_stop: np.ndarray) -> Iterator[np.ndarray]:
         """The meetings of these rows' cells, all cells at once: each row with the next, the one after, and so on."""
-        for distance in range(1, _SMALL_CELL):
-            rows = rows[rows + distance < cell_stop[rows]]
-            pairs = np.array([rows, rows + distance])
+        for step in range(1, _SMALL_CELL):
+            rows = rows[rows + step < cell_stop[rows]]
+            pairs = np.array([rows, rows + step])
             ours, theirs = self.sides[pairs]
             yield np.where(ours <= theirs, pairs, pairs[::-1])[:, ours * theirs <= 0]
 
     def _in_large_cell(self, start: int, stop: int) -> Iterator[np.ndarray]:
-        """The meetings of one cell that pass a rough test of lengths and letters."""
+        """The meetings of one cell that pass a first test of lengths and letters, done in single bytes."""
         sides = self.sides[start:stop]
         left, right = start + np.flatnonzero(sides != RIGHT), start + np.flatnonzero(sides != LEFT)
         is_symmetric = not sides.any()
-        lengths, letters = self.lengths[right], self.letters[right]
+        lengths, before, after = self.texts.lengths[right], self.before[right], self.after[right]
+        spare_left = np.ceil(self.spare[left, None].clip(max=127)).astype(np.uint8)
+        spare_right = self.spare[right].clip(max=128).astype(np.uint8)
         for offset in range(0, len(left), _ROWS_PER_STEP):
-            rows = left[offset : offset + _ROWS_PER_STEP]
-            shortest, longest = self.lengths[rows[0]], self.lengths[rows[-1]]
-            low = offset if is_symmetric else lengths.searchsorted(shortest * self.ratio)
-            high = lengths.searchsorted(longest / self.ratio, "right")
-            allowed = np.minimum((longest + lengths[low:high]) * self.slack, 64).astype(np.uint8)
-            passed = np.flatnonzero(np.bitwise_count(self.letters[rows, None] ^ letters[low:high]) <= allowed)
-            ours, theirs = np.divmod(passed, high - low)
+            some = slice(offset, offset + _ROWS_PER_STEP)
+            rows = left[some]
+            low = offset if is_symmetric else lengths.searchsorted(int(self.texts.lengths[rows[0]] / self.ratio))
+            high = lengths.searchsorted(int(self.texts.lengths[rows[-1]] * self.ratio), "right")
+            distance = self._distance(rows[:, None], before[low:high], after[low:high])
+            ours, theirs = np.divmod(np.flatnonzero(distance <= spare_left[some] + spare_right[low:high]), high - low)
             pairs = np.array([rows[ours], right[low + theirs]])
             yield pairs[:, pairs[0] < pairs[1]] if is_symmetric else pairs
 
@@ -101,42 +92,53 @@ class _Screen:
         for start, stop in zip(starts[~is_small], stops[~is_small]):
             yield from self._in_large_cell(start, stop)
 
-    def _passing_all_tests(self, pairs: np.ndarray) -> pa.RecordBatch:
+    def _similar_among(self, pairs: np.ndarray) -> pa.RecordBatch:
         a, b = pairs
-        matched = np.ceil((self.lengths[a] + self.lengths[b]) * (1 - self.slack) / 2)
-        spare_a, spare_b = self.lengths[a] - matched, self.lengths[b] - matched
-        words = [(bigrams[a], bigrams[b]) for bigrams in self.bigrams]
-        # An unmatched character breaks two bigrams of its own text and one of the other.
-        keep = (
-            (np.minimum(spare_a, spare_b) >= 0)
-            & (np.bitwise_count(self.letters[a] ^ self.letters[b]) <= spare_a + spare_b)
-            & (sum(np.bitwise_count(ours & ~theirs) for ours, theirs in words) <= 2 * spare_a + spare_b)
-            & (sum(np.bitwise_count(theirs & ~ours) for ours, theirs in words) <= 2 * spare_b + spare_a)
-        )
-        return pa.record_batch({"id_a": self.ids[a[keep]], "id_b": self.ids[b[keep]]})
-
-    def candidates(self) -> Iterator[pa.RecordBatch]:
+        length_a, length_b = self.texts.lengths[pairs]
+        matched = np.ceil((length_a + length_b) * (self.threshold / 200) - _ROUNDING)
+        shorter = np.minimum(length_a, length_b)
+        could_match = self._distance(a, self.before[b], self.after[b]) <= length_a + length_b - 2 * matched
+        meet_here = (shorter <= SHORT_TEXT) | (self.places[a] == WHOLE_TEXT)
+        a, b = pairs[:, meet_here & could_match & (matched <= shorter)]
+        scores = self.texts.similarities(a, b)
+        similar = scores >= self.threshold
+        text_a, text_b = (self.text_column.take(rows[similar]) for rows in (a, b))
+        return pa.record_batch({"text_a": text_a, "text_b": text_b, "similarity": scores[similar]})
+
+    def similar_pairs(self) -> Iterator[pa.RecordBatch]:
         waiting, count = [], 0
         for pairs in self._meetings():
             waiting.append(pairs)
             count += pairs.shape[1]
             if count >= _PAIRS_PER_BATCH:
-                yield self._passing_all_tests(np.hstack(waiting))
+                yield self._similar_among(np.hstack(waiting))
                 waiting, count = [], 0
         if count:
-            yield self._passing_all_tests(np.hstack(waiting))
+            yield self._similar_among(np.hstack(waiting))
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by cell, cut again so that no cell spans two of them."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        cells = rows["cell"].to_numpy()
+        last_start = np.searchsorted(cells, cells[-1])
+        yield rows.slice(0, last_start)
+        unfinished = [rows.slice(last_start)]
+    yield from unfinished
 
 
-def screen_cells(placed: DataFrame, threshold: float, tasks: int) -> DataFrame:
-    """id_a and id_b of the rows that meet in a cell and could be similar, once for each such cell.
+def similar_in_cells(placed: DataFrame, threshold: float, tasks: int) -> DataFrame:
+    """text_a, text_b and similarity of the similar texts that meet in a cell, possibly once per cell.
 
-    ``placed`` has cell, side, id, length and masks. A task holds one batch of cells at a time.
+    ``placed`` has cell, side, text and the place of the cell's gram in it. A task holds one batch of cells at a time.
     """
 
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_cells(batches):
-            yield from _Screen(rows, threshold).candidates()
+            yield from _Cells(rows, threshold).similar_pairs()
 
     # The cost is in comparisons, not bytes, so the number of tasks is fixed rather than chosen by size.
-    by_cell = placed.select("cell", "side", "id", "length", "masks").repartition(tasks, "cell")
-    return by_cell.sortWithinPartitions("cell", "length").mapInArrow(screen, "id_a bigint, id_b bigint")
+    by_cell = placed.select("cell", "side", "place", "text").repartition(tasks, "cell").sortWithinPartitions("cell")
+    return by_cell.mapInArrow(search, "text_a string, text_b string, similarity double")

@@ -5,9 +5,9 @@ of length L, their S - 2L unmatched characters cut the L + 1 matched ones into a
 pieces. So at similarity t one piece is longer than t / (2 * (100 - t)): similar texts share a
 gram of 3 characters at 80 and of 5 at 90, however short or long they are.
 
-Texts are therefore shuffled by their grams, as an id and a few bit masks. The masks rule out nearly
-all chance meetings on the spot, so only a few pairs of ids are ever emitted and scored. A common
-gram is split into cells of bounded size for several tasks; none is left out.
+Texts are therefore shuffled by their grams and compared only where they meet, and only similar pairs
+leave a task. Two long texts would meet under dozens of grams by chance, so they meet just once instead,
+by length. A common gram is split into cells of bounded size for several tasks; none is left out.
 """
 
 from __future__ import annotations
@@ -17,14 +17,16 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castline.functions.similarity import similarity
-from castline.operators.screening import BOTH, LEFT, RIGHT, screen_cells, text_masks
+from castline.functions.similarity import SHORT_TEXT
+from castline.operators.screening import BOTH, LEFT, RIGHT, WHOLE_TEXT, length_ratio, similar_in_cells
 from castline.operators.sizing import Measured, measure, tile_limit
 from castline.validation import require_between
 
 _LONGEST_GRAM = 8
 _END_MARK = "\n"
 _TEXTS_PER_TASK = 750
+# Work is reckoned in texts of ordinary length, whose rows measure about this many bytes.
+_ORDINARY_BYTES = 40
 
 
 def gram_width(threshold: float) -> int:
@@ -35,94 +37,90 @@ def gram_width(threshold: float) -> int:
 
 
 def ring_grams(text: Column, width: int) -> Column:
-    """The distinct grams of the text's ring."""
-    ring = F.concat(F.lit(_END_MARK), text)
+    """The gram that starts at each place of the text's ring, the end mark last."""
+    ring = F.concat(text, F.lit(_END_MARK))
     unrolled = F.rpad(ring, F.length(ring) + (width - 1), ring)
-    return F.array_distinct(F.regexp_extract_all(unrolled, F.lit(f"(?s)(?=(.{{{width}}}))."), 1))
+    return F.regexp_extract_all(unrolled, F.lit(f"(?s)(?=(.{{{width}}}))."), 1)
 
 
-def profile_texts(texts: DataFrame) -> Measured:
-    """The distinct non-empty values of a one-column frame, each with its id, length and masks.
+def distinct_texts(texts: DataFrame) -> Measured:
+    """The distinct non-empty values of a one-column frame, as ``text``."""
+    return measure(texts.toDF("text").where("text != ''").distinct())
 
-    The id is a hash of the text. Should two texts share one, they only get each other's candidates.
-    """
-    distinct = texts.toDF("text").where("text != ''").distinct()
-    profile = {"id": F.xxhash64("text"), "length": F.length("text"), "masks": text_masks(F.col("text"))}
-    return measure(distinct.withColumns(profile))
 
+def _load(*sides: Measured) -> int:
+    return sum(side.size_bytes for side in sides) // _ORDINARY_BYTES
 
-def _tasks_for(spark: SparkSession, texts: int) -> int:
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + texts // _TEXTS_PER_TASK)
 
+def _tasks_for(spark: SparkSession, load: int) -> int:
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + load // _TEXTS_PER_TASK)
 
-def gram_postings(profiles: Measured, threshold: float) -> DataFrame:
-    """One row per text and gram, with the text's profile but not the text."""
-    texts, spark = profiles.frame, profiles.frame.sparkSession
-    if profiles.rows > tile_limit(spark):
-        texts = texts.repartition(_tasks_for(spark, profiles.rows), "id")
-    return texts.withColumn("gram", F.explode(ring_grams(F.col("text"), gram_width(threshold)))).drop("text")
 
-
-def _place_in_cells(postings: DataFrame, texts: int) -> DataFrame:
-    """Give each posting its ``cell``, which for most grams is just the gram.
-
-    The texts of a common gram are dealt into tiles, and there is a cell for every two tiles that must meet.
-    """
-    limit = tile_limit(postings.sparkSession)
-    if texts <= limit:
-        return postings.withColumn("cell", F.xxhash64("gram"))
-    common = measure(postings.groupBy("gram").agg(F.ceil(F.count("*") / limit).alias("tiles")).where("tiles > 1"))
-    tiles = F.coalesce("tiles", F.lit(1))
-    own, other = F.pmod("id", tiles), F.col("other_tile")
-    side = F.when(F.col("side") != BOTH, F.col("side")).when(own < other, LEFT).when(own > other, RIGHT).otherwise(BOTH)
-    cell = F.when(side == RIGHT, F.xxhash64("gram", other, own)).otherwise(F.xxhash64("gram", own, other))
+def gram_postings(texts: Measured, threshold: float) -> DataFrame:
+    """text, gram and place: one row per gram of each text that can be similar to a short one, and one per long text."""
+    rows, spark = texts.frame, texts.frame.sparkSession
+    if _load(texts) > tile_limit(spark):
+        rows = rows.repartition(_tasks_for(spark, _load(texts)))
+    length = F.length("text")
+    whole = F.array(F.when(length > SHORT_TEXT, ""))
+    grams = F.when(length <= SHORT_TEXT * length_ratio(threshold), ring_grams(F.col("text"), gram_width(threshold)))
     return (
-        postings.join(common.for_join(), "gram", "left")
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .withColumns({"cell": cell, "side": side})
+        rows.select("text", F.posexplode(F.concat(whole, grams.otherwise(F.array()))).alias("place", "gram"))
+        .withColumn("place", F.col("place") + WHOLE_TEXT)
+        .where("gram IS NOT NULL")
     )
 
 
-def _candidates(postings: DataFrame, texts: int, threshold: float) -> DataFrame:
-    return screen_cells(_place_in_cells(postings, texts), threshold, _tasks_for(postings.sparkSession, texts))
+def _split_common_grams(postings: DataFrame, limit: int) -> DataFrame:
+    """Deal each side's texts of a common gram into tiles, and make a cell of every two tiles that must meet."""
+    given_side = F.col("side")
+    # Long texts are all scored, not screened, so far fewer of them fill a tile.
+    weight = F.when(F.col("place") == WHOLE_TEXT, F.length("text") / 16).otherwise(1)
+    tile_counts = [F.ceil(F.sum(F.when(given_side != other, weight)) / limit) for other in (RIGHT, LEFT)]
+    common = postings.groupBy("gram").agg(*tile_counts).toDF("gram", "lefts", "rights").where("lefts > 1 OR rights > 1")
 
+    def tiles(on_the_right: Column) -> Column:
+        return F.coalesce(F.when(on_the_right, F.col("rights")).otherwise(F.col("lefts")), F.lit(1))
 
-def _verified(candidates: DataFrame, left: Measured, right: Measured, threshold: float) -> DataFrame:
+    own, other = F.pmod(F.xxhash64("text"), tiles(given_side == RIGHT)), F.col("other_tile")
+    side = F.when(given_side != BOTH, given_side).when(own < other, LEFT).when(own > other, RIGHT).otherwise(BOTH)
+    cell = F.when(side == RIGHT, F.xxhash64("gram", other, own)).otherwise(F.xxhash64("gram", own, other))
     return (
-        candidates.distinct()
-        .join(left.for_join(left.frame.selectExpr("id AS id_a", "text AS text_a")), "id_a")
-        .join(right.for_join(right.frame.selectExpr("id AS id_b", "text AS text_b")), "id_b")
-        .withColumn("similarity", similarity(F.col("text_a"), F.col("text_b")))
-        .where(F.col("similarity") >= threshold)
+        postings.join(measure(common).for_join(), "gram", "left")
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles(given_side != RIGHT) - 1)))
+        .withColumns({"cell": cell, "side": side})
     )
 
 
-def pairs_from_postings(profiles: Measured, postings: DataFrame, threshold: float) -> DataFrame:
-    """text_a, text_b and similarity of the similar texts that meet in ``postings``, each pair once."""
-    candidates = _candidates(postings.withColumn("side", F.lit(BOTH)), profiles.rows, threshold)
-    ascending = candidates.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
-    pairs = _verified(ascending, profiles, profiles, threshold).where("id_a < id_b OR text_a < text_b")
-    return pairs.select("text_a", "text_b", "similarity")
+def _search(postings: DataFrame, load: int, threshold: float) -> DataFrame:
+    spark = postings.sparkSession
+    limit = tile_limit(spark)
+    placed = _split_common_grams(postings, limit) if load > limit else postings.withColumn("cell", F.xxhash64("gram"))
+    return similar_in_cells(placed, threshold, _tasks_for(spark, load))
+
+
+def pairs_from_postings(texts: Measured, postings: DataFrame, threshold: float) -> DataFrame:
+    """text_a < text_b and similarity of the similar texts that meet in ``postings``."""
+    found = _search(postings.withColumn("side", F.lit(BOTH)), _load(texts), threshold).where("text_a != text_b")
+    ordered = found.selectExpr("least(text_a, text_b) AS text_a", "greatest(text_a, text_b) AS text_b", "similarity")
+    return ordered.distinct()
 
 
 def matches_between(left: Measured, right: Measured, threshold: float) -> DataFrame:
-    """id_a, id_b, text_a, text_b and similarity of the similar texts of two sets of profiles."""
+    """``similar_matches`` for two sets of ``distinct_texts``."""
     ours, theirs = gram_postings(left, threshold), gram_postings(right, threshold)
     postings = ours.withColumn("side", F.lit(LEFT)).union(theirs.withColumn("side", F.lit(RIGHT)))
-    return _verified(_candidates(postings, left.rows + right.rows, threshold), left, right, threshold)
+    return _search(postings, _load(left, right), threshold).distinct()
 
 
 def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of different non-empty texts with at least this similarity, once, in either order.
-
-    ``texts`` has one column. The result has text_a, text_b and similarity.
-    """
+    """Every pair text_a < text_b of non-empty texts with at least this similarity. ``texts`` has one column."""
     require_between("threshold", threshold, 0, 100)
-    profiles = profile_texts(texts)
-    return pairs_from_postings(profiles, gram_postings(profiles, threshold), threshold)
+    distinct = distinct_texts(texts)
+    return pairs_from_postings(distinct, gram_postings(distinct, threshold), threshold)
 
 
 def similar_matches(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Every non-empty text_a of ``left`` and text_b of ``right`` with at least this similarity."""
     require_between("threshold", threshold, 0, 100)
-    return matches_between(profile_texts(left), profile_texts(right), threshold).drop("id_a", "id_b")
+    return matches_between(distinct_texts(left), distinct_texts(right), threshold)

@@ -47,14 +47,12 @@ class Measured:
     def for_join(self, part: DataFrame | None = None) -> DataFrame:
         """The frame, or a ``part`` derived from it that is no larger, as one side of a join.
 
-        It is broadcast if it was measured to be small. Otherwise the join shuffles, and adaptive
-        execution splits its hot keys. A part of a frame that is only a little too large is measured itself.
+        It is broadcast if it is measured to be small. Otherwise the join shuffles it from a checkpoint. That
+        lets adaptive execution split hot keys, which it can't do where a side comes straight from an aggregation.
         """
-        limit = broadcast_limit(self.frame.sparkSession)
-        if part is not None and limit < self.size_bytes <= 4 * limit:
-            return measure(part).for_join()
-        side = self.frame if part is None else part
-        return F.broadcast(side) if self.is_small else side
+        if self.is_small:
+            return F.broadcast(self.frame if part is None else part)
+        return self.frame if part is None else measure(part).for_join()
 
 
 def _size_sql(field: StructField, parent: str = "") -> str:

@@ -20,14 +20,15 @@ def _file_columns(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "body"]
 
 
-def _numbered_lines(files: DataFrame) -> DataFrame:
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """One row per line: the file's columns, line_no from 1 and line."""
     lines = F.posexplode(split_lines(F.col("body"))).alias("line_no", "line")
     return spread(files).select(*_file_columns(files), lines).withColumn("line_no", F.col("line_no") + 1)
 
 
 def segments(files: DataFrame, clock_unit: str = "seconds") -> DataFrame:
     """One row per segment line: the file's columns, line_no, start_s, end_s and text."""
-    timed = _numbered_lines(files).where(is_segment(F.col("line")))
+    timed = numbered_lines(files).where(is_segment(F.col("line")))
     parsed = timed.withColumn("segment", parse_segment(F.col("line"), clock_unit))
     return parsed.select(*_file_columns(files), "line_no", "segment.*")
 
@@ -35,7 +36,7 @@ def segments(files: DataFrame, clock_unit: str = "seconds") -> DataFrame:
 def malformed_lines(files: DataFrame) -> DataFrame:
     """path, line_no and line of the lines that look like segments but aren't."""
     line = F.col("line")
-    return _numbered_lines(files.select("path", "body")).where(looks_timed(line) & ~is_segment(line))
+    return numbered_lines(files.select("path", "body")).where(looks_timed(line) & ~is_segment(line))
 
 
 def with_paragraphs(
@@ -49,19 +50,18 @@ def with_paragraphs(
     return spread(files).select(*_file_columns(files), folded.alias("paragraphs"))
 
 
+def paragraph_rows(folded: DataFrame) -> DataFrame:
+    """From files ``with_paragraphs``, one row each: the file's columns, segment_id from 1, start_s, end_s and text."""
+    columns = folded.drop("paragraphs").columns
+    exploded = folded.select(*columns, F.posexplode("paragraphs").alias("place", "paragraph"))
+    return exploded.select(*columns, F.expr("place + 1 AS segment_id"), "paragraph.*")
+
+
 def paragraphs(
-    files: DataFrame,
-    max_pause: float = MAX_PAUSE_SECONDS,
-    max_chars: int = MAX_PARAGRAPH_CHARS,
-    clock_unit: str = "seconds",
+    files: DataFrame, max_pause: float = MAX_PAUSE_SECONDS, max_chars: int = MAX_PARAGRAPH_CHARS
 ) -> DataFrame:
-    """One row per paragraph: the file's columns, segment_id from 1, start_s, end_s and text."""
-    columns = _file_columns(files)
-    return (
-        with_paragraphs(files, max_pause, max_chars, clock_unit)
-        .select(*columns, F.posexplode("paragraphs").alias("place", "paragraph"))
-        .select(*columns, F.expr("place + 1 AS segment_id"), "paragraph.*")
-    )
+    """The ``paragraph_rows`` of transcript files."""
+    return paragraph_rows(with_paragraphs(files, max_pause, max_chars))
 
 
 def spoken_texts(files: DataFrame) -> DataFrame:

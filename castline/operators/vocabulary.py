@@ -91,8 +91,9 @@ def trending_lemmas(indexed: DataFrame, window_days: int = 7, min_occurrences: i
 
 def index_rows(indexed: DataFrame) -> DataFrame:
     """One row per lemma and file: how often it is spoken, in which paragraphs, and when first."""
-    postings = indexed.select("path", "starts", F.inline("postings"))
-    return postings.selectExpr("lemma", "path", "occurrences", "segment_ids", "starts[segment_ids[0] - 1] AS first_start_s")
+    return indexed.select("path", "starts", F.inline("postings")).selectExpr(
+        "lemma", "path", "occurrences", "segment_ids", "starts[segment_ids[0] - 1] AS first_start_s"
+    )
 
 
 def frequent_lemmas(paragraphs: DataFrame, min_share: float = 0.002) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Chart pages, the chart store, and checks of what was scraped."""
+"""Chart pages, the chart store, and checks of what was scraped and landed."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.jobs.ingest import ChartIngest, ChartStore, run_ingest
-from castline.operators import charts
+from castline.operators import charts, rejects
 from castline.operators.chart_history import outages
 from castline.operators.pages import extract_charts, page_entries, page_status
 from castline.scratch import scratch_folder
@@ -90,3 +90,15 @@ def missing_chart_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def scrape_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every list's runs of failed scrapes, and when it recovered."""
     return outages(read_table(spark, data_dir, "scrape_jobs"))
+
+
+def rejected_input_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily share of every kind of landed input that is unusable, by reason. A jump shows a changed format."""
+    return rejects.rejection_shares(
+        rejects.page_verdicts(read_table(spark, data_dir, "chart_pages")),
+        rejects.response_verdicts(read_table(spark, data_dir, "api_responses")),
+        rejects.job_verdicts(read_table(spark, data_dir, "control_files")),
+        rejects.line_verdicts(read_table(spark, data_dir, "transcript_files")),
+        rejects.paragraph_file_verdicts(read_table(spark, data_dir, "paragraph_files")),
+        rejects.log_verdicts(read_table(spark, data_dir, "log_requests")),
+    )

@@ -23,7 +23,8 @@ QUALIFY row_number() OVER (task ORDER BY if(status = 'complete', ts, NULL) NULLS
 
 RETRY_SCHEDULE = """
 WITH restarts AS (
-    SELECT task_id, attempt - 1 AS attempt, min(ts) AS restarted_at FROM task_events WHERE status = 'started' GROUP BY ALL
+    SELECT task_id, attempt - 1 AS attempt, min(ts) AS restarted_at
+    FROM task_events WHERE status = 'started' GROUP BY ALL
 )
 SELECT task_id, attempt, status AS cause, ts AS failed_at,
        if(attempt < 3, ts + to_seconds(30 << attempt), NULL) AS due_at, attempt >= 3 AS permanent, restarted_at

@@ -63,7 +63,8 @@ SELECT path, position, coalesce(lemmas, []) AS finished FROM split LEFT JOIN lis
 
 NAIVELY_CLEANED = rf"""
 WITH split AS (
-    SELECT *, regexp_extract_all(regexp_replace(lowered, '[^\pL\pN\pZ\t-\r\x1c-\x1f\x85]', '', 'g'), '[\pL\pN]+') AS words
+    SELECT *, regexp_extract_all(regexp_replace(lowered, '[^\pL\pN\pZ\t-\r\x1c-\x1f\x85]', '', 'g'), '[\pL\pN]+')
+           AS words
     FROM ({_PARAGRAPHS})
 ),
 cleaned AS (

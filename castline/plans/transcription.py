@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castline.concurrency import concurrently
 from castline.jobs.logs import LogArchive
 from castline.jobs.transcription import run_submit, store_transcripts
 from castline.models import runtime
 from castline.operators import job_lists, run_logs, speech, tasks
+from castline.operators.sizing import measure
 from castline.scratch import materialize, scratch_folder
 from castline.sources.tables import read_table, table_path
 from castline.streaming.replay import split_by_time
@@ -67,12 +69,15 @@ def approx_task_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_runtime_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's expected transcription time, learned from past runs, and whether it would pass the limit."""
-    runs = runtime.clean_runs(read_table(spark, data_dir, "task_events"))
-    examples = materialize(runtime.audio_lengths(_submitted(spark, data_dir)).join(runs, "output", "left"))
+    runs, lengths = concurrently(
+        spark,
+        lambda: materialize(runtime.clean_runs(read_table(spark, data_dir, "task_events"))),
+        lambda: measure(runtime.audio_lengths(_submitted(spark, data_dir))),
+    )
     model_path = scratch_folder(spark, "runtime-model")
-    runtime.train(examples, model_path)
-    outputs = examples.groupBy("output", "duration").agg(F.count("run_s").alias("example_count"))
-    return runtime.predict(outputs, model_path)
+    runtime.train(runs.join(lengths.for_join(), "output"), model_path)
+    examples = runs.groupBy("output").agg(F.count("*").alias("example_count"))
+    return runtime.predict(lengths.frame.join(examples, "output", "left").fillna(0, ["example_count"]), model_path)
 
 
 def transcript_assembly_job(spark: SparkSession, data_dir: str) -> DataFrame:

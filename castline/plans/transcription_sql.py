@@ -17,7 +17,8 @@ WITH minutes AS (
     FROM task_events
 ),
 waits AS (
-    SELECT min(ts) FILTER (status = 'queued') AS since, coalesce(min(ts) FILTER (status != 'queued'), 'infinity') AS till
+    SELECT min(ts) FILTER (status = 'queued') AS since,
+           coalesce(min(ts) FILTER (status != 'queued'), 'infinity') AS till
     FROM task_events GROUP BY task_id
 )
 SELECT minute_ts, count(since) AS waiting, min(since) AS oldest_queued_at, least(count(since), 5)::INT AS workers_wanted
@@ -46,7 +47,9 @@ WITH tasks AS (
            bool_or(status IN ('failed', 'timed_out') AND attempt >= 3) AS exhausted
     FROM task_events GROUP BY task_id
 ),
-heard AS (SELECT task_id, list(chunk_idx) AS chunks, max(chunk_idx) AS reached FROM ({FINAL_SEGMENTS}) GROUP BY task_id),
+heard AS (
+    SELECT task_id, list(chunk_idx) AS chunks, max(chunk_idx) AS reached FROM ({FINAL_SEGMENTS}) GROUP BY task_id
+),
 decided AS (
     SELECT *, CASE WHEN regexp_extract(output_uri, '(?s)://(.*)', 1) IN (SELECT path FROM transcript_files) THEN 'skip'
                    WHEN reached IS NOT NULL AND completed THEN 'upload'
@@ -84,7 +87,8 @@ QUALIFY pct > coalesce(max(pct) OVER (
 """
 
 ARCHIVED_LOGS = """
-SELECT (request ->> 'aciName') || strftime(make_timestamp(epoch_us(received_at)), '_logs/%Y-%m-%d--%H-%M-%S.txt') AS path,
+SELECT (request ->> 'aciName')
+       || strftime(make_timestamp(epoch_us(received_at)), '_logs/%Y-%m-%d--%H-%M-%S.txt') AS path,
        request ->> 'aciName' AS name, request_id, received_at, request ->> 'logs' AS logs
 FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS request FROM log_requests)
 WHERE json_type(request, ['aciName', 'logs']) = ['VARCHAR', 'VARCHAR'] AND name != '' AND logs != ''

@@ -19,7 +19,8 @@ DAYS = (0, 1, 2, 3, 5, 6)
 TITLES = [
     *("abcdefghij", "abcdefghxy", "abcdefvwxy", "abcdtuvwxy", "abcdefghiz", "ab", "abc", "b"),
     *("Morning Brief", "brief MORNING", "The Morning Brief™", " Mörning  Brief ", "Morning Brief s01e02"),
-    *("Deep Dive w/ Sam & Kim", "Deep Dive feat. Sam", "Ep. 12: Cats vs. Dogs", "Dział Zagraniczny", "ﬁve ½ Ｌives"),
+    *("Deep Dive w/ Sam & Kim", "Deep Dive feat. Sam", "Ep. 12: Cats vs. Dogs", "Dział Zagraniczny"),
+    "ﬁve ½ Ｌives",
     *("The Show", "This Is It", "東京ラジオ", "", " \t", None, "Tech\u00a0Talk 🎙", "İstanbul <Live> \"Mix\""),
     *("long " * 30 + "tail", "long " * 29 + "tale", "Season 3 Recap_Hour 100"),
 ]
@@ -30,16 +31,19 @@ LISTS = [
     for platform, genre in (("orvella", "top_podcasts"), ("orvella", "news"), (" orvella ", ""))
     for country in ("us", "pl", "a/b =%")
 ]
-WORDS = [*"The cats cat's IS and running ran s _x_ café İs 42 -- a] [b morning brief Morning Brief! 🎙🎙".split(), "a\u00a0b"]
+WORDS = [
+    *"The cats cat's IS and running ran s _x_ café İs 42 -- a] [b morning brief Morning Brief! 🎙🎙".split(),
+    "a\u00a0b",
+]
 LINKS = ["a.mp3", "b.m4a?x=1", "c.wav", "d.MP3", "e.mp3 ", "f.mp3\n", "g.mp3x", "", None, "h.mp3", "i.mp3"]
 OUTPUTS = [
-    *(f"{scheme}://media/desk/country={c}/{n}.txt" for scheme in ("az", "x+s3") for c in ("us", "pl") for n in range(9)),
+    *(f"{kind}://media/desk/country={c}/{n}.txt" for kind in ("az", "x+s3") for c in ("us", "pl") for n in range(9)),
     *("s3://media", "az://", "AZ://media/a.txt", "https://host/a.txt", "s3+://media/b.txt", "+az://media/c://d.txt"),
     *("plain.txt", " ", "", None, "s3://media/../../escape.txt", "s3://media/desk/country=us/0.txt/below.txt"),
 ]
 INPUTS = [
-    *("https://h/a.mp3?x=/y", "http+http://h/b.mp3", "s3://b/c.wav", "a+az://b/d.wav", "https://h/e.mp3", "https+://h/f"),
-    *("x+https://h/a.mp3", "ftp://h/a", "s3:///a", "a+b+s3://u/k", "://u/k", "", None, 7, {"url": "x"}),
+    *("https://h/a.mp3?x=/y", "http+http://h/b.mp3", "s3://b/c.wav", "a+az://b/d.wav", "https://h/e.mp3"),
+    *("https+://h/f", "x+https://h/a.mp3", "ftp://h/a", "s3:///a", "a+b+s3://u/k", "://u/k", "", None, 7, {"url": "x"}),
 ]
 
 
@@ -106,26 +110,33 @@ class _Maker:
         }
 
     def title_markup(self):
-        tricky = ("&amp;lt; &eacute;&#233;&#xE9;&nbsp;", "\n <b>A</b><br> <span>B</span>\tC ", "A<!-- <b> -->B", "&am<i></i>p;")
+        tricky = (
+            "&amp;lt; &eacute;&#233;&#xE9;&nbsp;",
+            "\n <b>A</b><br> <span>B</span>\tC ",
+            "A<!-- <b> -->B",
+            "&am<i></i>p;",
+        )
         return self.pick(tricky) if self.chance(0.2) else escape(self.pick(TITLES) or "")
 
     def cards(self):
         def card():
-            marker = self.pick(('data-testid="product-lockup-title"', "title='a > b' data-testid='product-lockup-title'"))
+            name = "product-lockup-title"
+            marker = self.pick((f'data-testid="{name}"', f"title='a > b' data-testid='{name}'"))
             decoy = '<span data-testid="product-lockup-title2" x-data-testid="product-lockup-title">no</span>'
             return f'<div><img src="x"><span {marker}>{self.title_markup()}</span>{decoy}</div>'
 
         def shelf(label):
             return f"<div class='shelf' aria-label='{label}'><div></div>{''.join(self.some(card, 12))}</div>"
 
-        hidden = f"<!-- {shelf('Top Shows').replace('--', '')} --><script>s = `{shelf('Top Shows').replace('--', '')}`</script>"
-        quoted = "<p title=\"<div aria-label='Top Shows'>\"></p>"
-        return hidden + quoted + shelf("New") + shelf(self.pick(["Top Shows"] * 5 + ["top shows"])) + shelf("Top Shows 2")
+        commented, scripted = (shelf("Top Shows").replace("--", "") for _ in range(2))
+        hidden = f"<!-- {commented} --><script>s = `{scripted}`</script><p title=\"<div aria-label='Top Shows'>\"></p>"
+        return hidden + shelf("New") + shelf(self.pick(["Top Shows"] * 5 + ["top shows"])) + shelf("Top Shows 2")
 
     def table(self):
         def row():
             link = f"<a href='/x' data-testid=\"podcastTitle\">{self.title_markup()}</a>"
-            plain = f"<td>9</td><td><p><a href='/ad'>ad</a>{link}{link.replace('</a>', '!</a>')}</p></td><td>{link}</td>"
+            second_link = link.replace("</a>", "!</a>")
+            plain = f"<td>9</td><td><p><a href='/ad'>ad</a>{link}{second_link}</p></td><td>{link}</td>"
             nested = f"<td><table><tr><td></td><td>{link}</td></tr></table></td><td></td>"
             odd = (f"<th>1</th><td>{link}</td>", f"<td>1</td><th>{link}</th>", f"<td>{link}</td>", nested, "")
             return f"<tr class='r'>{self.pick(odd) if self.chance(0.3) else plain}</tr>"
@@ -135,7 +146,8 @@ class _Maker:
     def embedded(self):
         shows = self.some(lambda: self.sparse(position=3, name=self.pick(TITLES), itunes_id=self.pick((5, 2**40))), 14)
         chart = self.pick([shows] * 8 + [None, {"name": "x"}])
-        script = f"<script type='a/b' id='__NEXT_DATA__'>{self.document({'props': {'pageProps': {'podcasts': chart}}})}</script>"
+        data = self.document({"props": {"pageProps": {"podcasts": chart}}})
+        script = f"<script type='a/b' id='__NEXT_DATA__'>{data}</script>"
         scripts = self.pick([script] * 5 + ["", script + '<script id="__NEXT_DATA__">{}</script>'])
         return f"<div role='{self.pick(['list'] * 7 + ['listbox'])}'></div><script>var a = 1;</script>{scripts}"
 
@@ -171,7 +183,9 @@ class _Maker:
             text = f"{datetime.fromtimestamp(released, UTC):%Y-%m-%dT%H:%M:%S}"
             date = self.pick((f"{text}Z", f"{text}.999Z", f"{text}-02:30", text, "2024-02-30T00:00:00Z", "soon", ""))
             millis = self.pick((500, 1500, 2500, 2501, 0))
-            return self.sparse(trackId=number, trackName="t", releaseDate=date, trackTimeMillis=millis, trackViewUrl=link)
+            return self.sparse(
+                trackId=number, trackName="t", releaseDate=date, trackTimeMillis=millis, trackViewUrl=link
+            )
 
         return self.sparse(**{"results" if api == "store" else "items": self.some(episode, 20)})
 
@@ -181,15 +195,17 @@ class _Maker:
             api, endpoint = self.pick(("store", "index")), self.pick(["search"] * 6 + ["episodes"] * 3 + ["recent"])
             keys = {"search": TITLES, "episodes": ("9", "10", "11", "12", "1", "", None), "recent": (None,)}
             key = self.pick(keys[endpoint])
-            payload = self.document(self.search_payload(api, key) if endpoint == "search" else self.episode_payload(api))
+            answer = self.search_payload(api, key) if endpoint == "search" else self.episode_payload(api)
+            payload, status = self.document(answer), self.pick([200] * 12 + [500, None])
             call = {"api": api, "endpoint": endpoint, "request_key": key, "fetched_at": self.instant()}
-            answer = {"http_status": self.pick([200] * 12 + [500, None]), "payload": None if self.chance(0.03) else payload}
-            rows.append({"response_id": response_id, **call, **answer})
+            outcome = {"http_status": status, "payload": None if self.chance(0.03) else payload}
+            rows.append({"response_id": response_id, **call, **outcome})
         return {"api_responses": self.with_copies(rows)}
 
     def control_files(self):
         def job():
             times = ("2024-09-05 10:00:00", "2024-02-30 10:00:00", "2024-9-5 10:00:00", "2024-09-05 10:00:00\n", 5)
+            epochs = (START_EPOCH, START_EPOCH - 1, START_EPOCH + 10**6, -62135596800, 10**12, "1", 1.5)
             fields = self.sparse(
                 input=self.pick(INPUTS[:6] * 3 + INPUTS),
                 output=self.pick(OUTPUTS),
@@ -197,12 +213,13 @@ class _Maker:
                 fetched_at=self.pick(times[:1] * 4 + times),
                 episode_id=self.pick((1, 2**40, "3")),
                 episode_title=self.pick(("Title", "", 4)),
-                release_date=self.pick((START_EPOCH, START_EPOCH - 1, START_EPOCH + 10**6, -62135596800, 10**12, "1", 1.5)),
+                release_date=self.pick(epochs),
                 duration=self.pick((0, -1, 30, 700, 3000, "60", True)),
             )
             return self.pick((None, 5, "job", [fields])) if self.chance(0.05) else fields
 
-        marks = ("2024-09-05T00:00:00.9", "2024-09-05T02:00:00+02:00", "2024-09-05T00:00:01Z", "2024-09-05", "2024-13-01T00:00:00", 5)
+        marks = ("2024-09-05T00:00:00.9", "2024-09-05T02:00:00+02:00", "2024-09-05T00:00:01Z")
+        marks += ("2024-09-05", "2024-13-01T00:00:00", 5)
         bodies = {"loose.txt": "", "my_batch_job.json": self.document([job()]), "f0/deep/latest.json": "{}"}
         for folder in range(14):
             bodies[f"f{folder + 1}/latest.json"] = self.document(self.sparse(timestamp="x", ISO_date=self.pick(marks)))
@@ -211,7 +228,8 @@ class _Maker:
 
     def task_events(self):
         statuses = ["queued", "started", "started", *["progress"] * 6, "complete", "failed", "timed_out"]
-        messages = ("0%", "at 7% of 99%", "12.5%", "007%", "250%", "9" * 30 + "%", "40 %", "٣%", "%", None, "60%", "30%")
+        messages = ("0%", "at 7% of 99%", "12.5%", "007%", "250%", "9" * 30 + "%")
+        messages += ("40 %", "٣%", "%", None, "60%", "30%")
         events = []
         for task in range(70):
             begin = START + timedelta(minutes=self.random.randrange(1380, 1500))
@@ -227,7 +245,8 @@ class _Maker:
         return {"task_events": self.with_copies([{**event, "event_id": n} for n, event in enumerate(events)])}
 
     def speech_segments(self):
-        keys = {(self.random.randrange(30, 75), self.pick((0, 0, 1, 3)), self.pick((0, 1, 2, 4, 700))) for _ in range(130)}
+        tasks, attempts, chunks = range(30, 75), (0, 0, 1, 3), (0, 1, 2, 4, 700)
+        keys = {(self.pick(tasks), self.pick(attempts), self.pick(chunks)) for _ in range(130)}
         rows = [
             {
                 "task_id": f"t{task}",
@@ -259,42 +278,60 @@ class _Maker:
         ending = self.pick(("\n", "\r\n", "\r"))
         return ending.join(lines) + self.pick((ending, ""))
 
-    def texts(self):
+    def transcript_files(self):
+        numbers = (*range(5), *range(20, 30))
+        paths = [f"media/desk/country={country}/{number}.txt" for country in ("us", "pl") for number in numbers]
+        files = [
+            {
+                "path": path,
+                "podcast_id": self.pick(("9", "10", "11", "", None)),
+                "written_at": self.instant(range(12)),
+                "body": self.transcript(),
+            }
+            for path in [*paths, "media/b.txt", "media/country=de"]
+        ]
+        return {"transcript_files": files}
+
+    def paragraph_files(self):
         def paragraph():
             text = self.pick((self.speech(20), " ", "s ss cafe\u0301s x²\u2003the a_b ΟΔΟΣ"))
-            return self.sparse(start=1, end=2.5, text=text, episode_id=self.pick(("e1", "e2", None)), segment_id=self.pick((7, None)))
+            ids = {"episode_id": self.pick(("e1", "e2", None)), "segment_id": self.pick((7, None))}
+            return self.sparse(start=1, end=2.5, text=text, **ids)
 
-        paths = [f"media/desk/country={country}/{n}.txt" for country in ("us", "pl") for n in (*range(5), *range(20, 30))]
-        forms = [("cats", "cat"), ("cats", "Cat"), ("running", "ran"), ("ran", "run"), ("Brief", "x"), ("42", None), ("s", "the")]
-        lexicon = [{"form": form, "lemma": lemma, "is_stopword": False} for form, lemma in [*forms, ("is", "be")]]
-        return {
-            "transcript_files": [
-                {"path": path, "podcast_id": self.pick(("9", "10", "11", "", None)), "written_at": self.instant(range(12)), "body": self.transcript()}
-                for path in [*paths, "media/b.txt", "media/country=de"]
-            ],
-            "paragraph_files": [
-                {"path": f"p/{n}.json", "written_at": self.instant(), "body": self.document(self.some(paragraph, 8))} for n in range(30)
-            ],
-            "lexicon": self.with_copies(lexicon + [{"form": form, "is_stopword": True} for form in ("THE", "is", "And")]),
-        }
+        files = [
+            {"path": f"p/{number}.json", "written_at": self.instant(), "body": self.document(self.some(paragraph, 8))}
+            for number in range(30)
+        ]
+        return {"paragraph_files": files}
+
+    def lexicon(self):
+        lemmas = [("cats", "cat"), ("cats", "Cat"), ("running", "ran"), ("ran", "run")]
+        lemmas += [("Brief", "x"), ("42", None), ("s", "the"), ("is", "be")]
+        rows = [{"form": form, "lemma": lemma, "is_stopword": False} for form, lemma in lemmas]
+        rows += [{"form": form, "is_stopword": True} for form in ("THE", "is", "And")]
+        return {"lexicon": self.with_copies(rows)}
 
     def log_requests(self):
         def line():
-            level = self.pick(("[INFO] ", "[WARNING] ", "[ERROR] ", "[error] ", "[ERROR]"))
-            return self.pick(("2024-09-05 10:00:00 ", "9999-99-99 99:99:99 ", "  at ")) + level + self.pick(("lost 12 of 345", "lost 1 of 2\r", "", "٣ [ERROR] x"))
+            starts = ("2024-09-05 10:00:00 ", "9999-99-99 99:99:99 ", "  at ")
+            levels = ("[INFO] ", "[WARNING] ", "[ERROR] ", "[error] ", "[ERROR]")
+            messages = ("lost 12 of 345", "lost 1 of 2\r", "", "٣ [ERROR] x")
+            return self.pick(starts) + self.pick(levels) + self.pick(messages)
 
         def body():
             logs = "\n".join(self.some(line, 6)) if self.chance(0.9) else ["line"]
             return self.document(self.sparse(aciName=self.pick(("ranker", "ranker", "a/b", " ", "", 5)), logs=logs))
 
-        rows = [{"request_id": n, "received_at": self.instant((0, 1)), "body": body() if n else None} for n in range(90)]
+        rows = [{"request_id": n, "received_at": self.instant((0, 1)), "body": body()} for n in range(90)]
+        rows[0]["body"] = None
         return {"log_requests": self.with_copies(rows)}
 
 
 def awkward_tables(seed=1):
     make = _Maker(seed)
     parts = (make.charts, make.pages, make.responses, make.control_files, make.task_events, make.speech_segments)
-    return {name: rows for part in (*parts, make.texts, make.log_requests) for name, rows in part().items()}
+    parts += (make.transcript_files, make.paragraph_files, make.lexicon, make.log_requests)
+    return {name: rows for part in parts for name, rows in part().items()}
 
 
 def write_tables(tables, folder, like):

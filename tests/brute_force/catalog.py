@@ -114,7 +114,9 @@ def recent_episode_feed(tables):
 
 
 def newest_first(episodes):
-    return sorted(episodes, key=lambda row: (row["release_date"] is None, -(row["release_date"] or 0), row["episode_id"]))
+    return sorted(
+        episodes, key=lambda row: (row["release_date"] is None, -(row["release_date"] or 0), row["episode_id"])
+    )
 
 
 def latest_episodes_per_show(tables):

@@ -5,6 +5,8 @@ from tests.brute_force.common import EPOCH, by, column, groups, index, numbered
 from tests.brute_force.ingest import chart_ingest_job
 from tests.brute_force.ranking import clustered, entries, master_ranking, prepared, ranked
 
+OUTPUT = "default+az://media/transcriptions/date={chart_date}/country={country}/{job_index}.txt"
+
 
 def _resolved(tables, ranking, needs=all):
     store, podcast_index = found_ids(tables, "store"), found_ids(tables, "index")
@@ -22,7 +24,8 @@ def _resolved(tables, ranking, needs=all):
 
 def _episodes(tables, resolved):
     dated = (row for row in episode_upsert(tables) if row["release_date"] is not None)
-    known = index([{**row, "day": row["release_date"] // 86400} for row in newest_first(dated)], "api", "podcast_id", "day")
+    by_day = [{**row, "day": row["release_date"] // 86400} for row in newest_first(dated)]
+    known = index(by_day, "api", "podcast_id", "day")
     result = []
     for show in resolved:
         api, id_name = ("index", "podcasting_index_id") if show["podcasting_index_id"] else ("store", "itunes_id")
@@ -45,7 +48,7 @@ def _jobs(episodes):
             **job,
             "input": job["audio_source"],
             "is_submittable": job["audio_source"] is not None,
-            "output": "default+az://media/transcriptions/date={chart_date}/country={country}/{job_index}.txt".format(**job),
+            "output": OUTPUT.format(**job),
         }
         for _, day in groups(sorted(chosen, key=by("country"), reverse=True), "chart_date")
         for job in numbered(day, "job_index", 0)
@@ -73,7 +76,8 @@ def fair_backlog_order(tables):
         podcast_id: round(max(column(rows, "borda_score")), 9)
         for (podcast_id,), rows in index(resolved_ranking(tables), "podcasting_index_id").items()
     }
-    episodes = newest_first(row for row in episode_upsert(tables) if row["api"] == "index" and playable(row["audio_source"]))
+    indexed = [row for row in episode_upsert(tables) if row["api"] == "index"]
+    episodes = newest_first(row for row in indexed if playable(row["audio_source"]))
     turns = [
         {**row, "best_score": best.get(row["podcast_id"]), "input": row["audio_source"]}
         for _, rows in groups(episodes, "podcast_id")

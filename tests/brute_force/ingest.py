@@ -8,6 +8,8 @@ from xml.etree.ElementTree import TreeBuilder
 from tests.brute_force.chart_history import LIST
 from tests.brute_force.common import SPACE, by, column, groups, index, load_json, text_of
 from tests.brute_force.ranking import entries, real_id
+from tests.brute_force.text import SEGMENT
+from tests.brute_force.transcription import batch_submit_job
 
 VOID_TAGS = {"br", "hr", "img", "input", "link", "meta"}
 
@@ -171,3 +173,35 @@ def scrape_outages(tables):
                 recovery = {"failures": len(run), "recovered_at": after and after[0]["scraped_at"]}
                 result.append({**key, "first_job_id": run[0]["job_id"], **span, **recovery})
     return result
+
+
+def _verdicts(tables):
+    """When each item landed, its kind, and why it is unusable or else False."""
+    for page in scrape_status(tables):
+        yield page["scraped_at"], "chart_page", not page["shows"] and page["status"].replace("success", "no_entries")
+    for row in tables.distinct("api_responses"):
+        flaw = "no_payload" if row["payload"] is None else load_json(row["payload"], dict) is None and "malformed_json"
+        yield row["fetched_at"], "catalog_answer", flaw if row["http_status"] == 200 else "http_error"
+    for job in batch_submit_job(tables):
+        yield job["written_at"], "batch_job", job["outcome"] != "submitted" and job["outcome"]
+    for file in tables.rows("transcript_files"):
+        for line in re.split("[\r\n]", file["body"]):
+            if line.startswith("[") and "-->" in line:
+                yield file["written_at"], "transcript_line", not SEGMENT.match(line) and "malformed"
+    for file in tables.rows("paragraph_files"):
+        yield file["written_at"], "paragraph_file", load_json(file["body"], list) is None and "malformed_json"
+    for row in tables.distinct("log_requests"):
+        body = load_json(row["body"], dict)
+        is_complete = body and all(isinstance(body.get(name), str) and body[name] for name in ("aciName", "logs"))
+        flaw = "invalid_json" if body is None else not is_complete and "missing_fields"
+        yield row["received_at"], "log_request", flaw
+
+
+def rejected_input_report(tables):
+    verdicts = [(instant.date(), kind, reason) for instant, kind, reason in _verdicts(tables)]
+    landed = Counter((day, kind) for day, kind, _ in verdicts)
+    return [
+        {"landed_date": day, "kind": kind, "reason": reason, "items": items, "share": items / landed[day, kind]}
+        for (day, kind, reason), items in Counter(verdicts).items()
+        if reason
+    ]

@@ -45,7 +45,8 @@ def retry_schedule_stream(tables):
 
 def task_timeout_stream(tables):
     endings = index(having(events(tables), *ENDINGS), "task_id", "attempt")
-    runs = ({**row, "started_at": row["ts"], "deadline": row["ts"] + TEN_MINUTES} for row in having(events(tables), "started"))
+    starts = having(events(tables), "started")
+    runs = ({**row, "started_at": row["ts"], "deadline": row["ts"] + TEN_MINUTES} for row in starts)
     return [
         run
         for run in runs

@@ -61,13 +61,15 @@ def job_uri_parse(tables):
 
 def pending_jobs(tables):
     stored = _stored_paths(tables)
-    jobs = [job for job in _submitted(tables) if all(uri_parts(job[role], role)["valid"] for role in ("input", "output"))]
+    roles = ("input", "output")
+    jobs = [job for job in _submitted(tables) if all(uri_parts(job[role], role)["valid"] for role in roles)]
     done = index([job for job in jobs if _after_scheme(job["output"]) in stored], "input")
     result = []
     for key, listings in groups([job for job in jobs if _after_scheme(job["output"]) not in stored], "output"):
         latest = listings[-1]
         reusable = min((_after_scheme(job["output"]) for job in done[(latest["input"],)]), default=None)
-        result.append({**latest, **key, "batch_path": latest["path"], "listings": len(listings), "reusable_path": reusable})
+        summary = {"batch_path": latest["path"], "listings": len(listings), "reusable_path": reusable}
+        result.append({**latest, **key, **summary})
     return result
 
 
@@ -82,7 +84,8 @@ def _epoch_if_shaped(text, shape):
 def job_freshness(tables):
     result = []
     for job in _submitted(tables):
-        scraped, fetched = (_epoch_if_shaped(job[name], r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d") for name in ("scraped_at", "fetched_at"))
+        shape = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+        scraped, fetched = (_epoch_if_shaped(job[name], shape) for name in ("scraped_at", "fetched_at"))
         released = epoch_text(job["release_date"])
         age = fetched - job["release_date"] if released and fetched is not None else None
         times = {"scraped_epoch": scraped, "fetched_epoch": fetched, "released_text": released or "Invalid timestamp"}
@@ -222,7 +225,12 @@ def transcript_assembly_job(tables):
 
     tasks = index(events(tables), "task_id")
     return [
-        {"task_id": task[0], "output_uri": _output_of(tasks[task]), "line_count": len(rows), "body": "".join(map(line, rows))}
+        {
+            "task_id": task[0],
+            "output_uri": _output_of(tasks[task]),
+            "line_count": len(rows),
+            "body": "".join(map(line, rows)),
+        }
         for task, rows in index(final_segments(tables), "task_id").items()
         if having(tasks[task], "complete")
     ]
@@ -271,7 +279,10 @@ def segment_episode_clock(tables):
 
 def segment_progress(tables):
     return rises(
-        {**row, "pct": min(100, int((row["chunk_idx"] + row["end_s"] / row["chunk_duration"]) / row["chunk_count"] * 100))}
+        {
+            **row,
+            "pct": min(100, int((row["chunk_idx"] + row["end_s"] / row["chunk_duration"]) / row["chunk_count"] * 100)),
+        }
         for row in sorted(tables.distinct("speech_segments"), key=by("chunk_idx", "seg_idx"))
         if row["chunk_duration"]
     )

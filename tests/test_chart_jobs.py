@@ -1,7 +1,7 @@
 """What ingest, enrichment and the daily chain leave in their folders."""
 
 import json
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 import pytest
 
@@ -119,7 +119,7 @@ def test_a_show_can_take_the_first_id_that_is_known(spark):
 def test_look_back_turn_taking_and_playable_options(spark):
     def lookup(show, links):
         items = [
-            {"id": show * 10 + age, "datePublished": int((NOON - timedelta(days=age)).timestamp()), "enclosureUrl": link}
+            {"id": show * 10 + age, "datePublished": int(NOON.timestamp()) - age * 86400, "enclosureUrl": link}
             for age, link in enumerate(links)
         ]
         return show, "index", "episodes", str(show), NOON, 200, json.dumps({"items": items})

@@ -103,16 +103,18 @@ def test_the_held_out_day_does_not_leak_into_the_forecast(spark, small, tmp_path
 
 def test_the_forecast_beats_predicting_no_change(spark, large):
     rows = [row for row in run("next_day_rank_forecast", spark, large) if row["actual_rank"]]
-    ours, baseline = (math.dist(column(rows, n), column(rows, "actual_rank")) for n in ("predicted_rank", "previous_rank"))
+    actual = column(rows, "actual_rank")
+    ours, baseline = (math.dist(column(rows, name), actual) for name in ("predicted_rank", "previous_rank"))
     assert len(rows) >= 5000
     assert ours < baseline
 
 
 def test_every_paragraph_with_words_gets_a_topic(spark, tables):
     rows = run("paragraph_topics", spark, tables)
-    expected = [(r["path"], r["segment_id"], len(r["finished"])) for r in text.transcript_text_job(tables) if r["finished"]]
+    paragraphs = [row for row in text.transcript_text_job(tables) if row["finished"]]
+    expected = [(row["path"], row["segment_id"], len(row["finished"])) for row in paragraphs]
     assert sorted(map(by("path", "segment_id", "token_count"), rows)) == sorted(expected)
-    vocabulary = {lemma for row in text.transcript_text_job(tables) for lemma in row["finished"]}
+    vocabulary = {lemma for row in paragraphs for lemma in row["finished"]}
     for row in rows:
         assert len(row["weights"]) == 8 and min(row["weights"]) >= 0 and sum(row["weights"]) == pytest.approx(1)
         assert row["topic"] == row["weights"].index(max(row["weights"]))

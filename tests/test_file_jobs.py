@@ -46,13 +46,14 @@ def test_text_files_become_lemma_lists_and_a_rerun_replaces_them(spark, awkward,
 
 
 def test_segmenting_and_then_tokenizing_gives_the_same_lemmas(spark, awkward, transcripts, lexicon, tmp_path):
-    main(["segment", transcripts, f"{tmp_path}/paragraphs"])
+    main(["segment", transcripts, str(tmp_path)])
     expected = of_text_files(text.transcript_text_job(awkward))
     first = json.loads(files_below(tmp_path / "paragraphs")[f"{expected[0]['path']}.json"])[0]
     assert list(first.values()) == [expected[0][name] for name in ("start_s", "end_s", "text", "path", "segment_id")]
     assert list(first) == ["start", "end", "text", "episode_id", "segment_id"]
 
-    unpack([{"path": "empty.json", "body": ""}, {"path": "cut.json", "body": '[{"text": "a"}'}], tmp_path / "paragraphs")
+    (tmp_path / "paragraphs/empty.json").touch()
+    (tmp_path / "paragraphs/cut.json").write_text('[{"text": "a"}')
     main(["tokenize", f"{tmp_path}/paragraphs", lexicon, f"{tmp_path}/out"])
     renamed = [{**row, "path": f"{row['path']}.json", "position": row["segment_id"]} for row in expected]
     assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/out/tokens")), renamed)
@@ -64,7 +65,7 @@ def test_cleaned_paragraph_files_keep_their_order_and_gain_ids(spark, lexicon, t
     source = unpack([{"path": "a.json", "body": json.dumps(paragraphs, indent=2)}], tmp_path / "in")
     for options, texts in (([], ("cat", "running dog")), (["--lexicon", lexicon], ("Cat", "ran dogs"))):
         main(["clean", source, f"{tmp_path}/out", *options])
-        assert json.loads((tmp_path / "out/a.json").read_text()) == [
+        assert json.loads((tmp_path / "out/cleaned/a.json").read_text()) == [
             {"start": 0.5, "end": None, "text": texts[0], "episode_id": "e", "segment_id": 1},
             {"start": None, "end": None, "text": texts[1], "episode_id": "e", "segment_id": 9},
         ]
@@ -116,7 +117,8 @@ def test_rejected_logs_are_reported_and_accepted_ones_exported(spark, awkward, t
     invalid = [(row["request_id"],) for row in awkward.distinct("log_requests") if load_json(row["body"], dict) is None]
     assert sorted(tuples_of(archive.rejected.read().where("problem = 'invalid_json'"), "request_id")) == sorted(invalid)
     archive.export("ranker", f"{tmp_path}/export")
-    assert files_below(tmp_path / "export") == {r["path"]: r["logs"].encode() for r in expected if r["name"] == "ranker"}
+    logs = {row["path"]: row["logs"].encode() for row in expected if row["name"] == "ranker"}
+    assert files_below(tmp_path / "export") == logs
 
 
 def test_a_query_is_shown_or_saved(spark, small, tmp_path, capsys):

@@ -52,9 +52,9 @@ def test_work_within_files_needs_no_shuffle_by_key(plan_of, name):
     assert not re.search("hashpartitioning|rangepartitioning|SinglePartition", plan_of(name))
 
 
-@pytest.mark.parametrize("name, python_steps", [("scrape_status", 1), ("search_best_match", 1), ("lemma_frequencies", 2)])
-def test_python_steps_are_batched_and_run_once(plan_of, name, python_steps):
-    assert re.findall(r"\(\d+\) (\w+EvalPython)", plan_of(name)) == ["ArrowEvalPython"] * python_steps
+@pytest.mark.parametrize("name, steps", [("scrape_status", 1), ("search_best_match", 1), ("lemma_frequencies", 2)])
+def test_python_steps_are_batched_and_run_once(plan_of, name, steps):
+    assert re.findall(r"\(\d+\) (\w+EvalPython)", plan_of(name)) == ["ArrowEvalPython"] * steps
 
 
 @pytest.mark.parametrize("name", ["similar_title_pairs", "chart_id_backfill", "show_mentions", "missing_chart_lists"])

@@ -27,9 +27,10 @@ def misspell(draw, text, edits):
 def families(seed, count):
     """Texts of many lengths with their misspellings, and pairs whose differences are spread as evenly as can be."""
     draw = random.Random(seed)
-    stems = ["".join(draw.choices(LETTERS, k=draw.choice((1, 2, 3, 5, 10, 20, 30, 90)))) for _ in range(count)]
+    stems = ["".join(draw.choices(LETTERS, k=draw.choice((1, 2, 3, 5, 10, 20, 30, 65, 110)))) for _ in range(count)]
     texts = {misspell(draw, stem, draw.randrange(2 + len(stem) // 4)) for stem in stems for _ in range(4)}
-    return sorted((texts | {"bcdghj", "bcxdgxhjx", "bxcdxghxj", "b" * 40, "b" * 60, "bc", "bxc"}) - {""})
+    texts |= {"bcdghj", "bcxdgxhjx", "bxcdxghxj", "bc", "bxc", *("b" * length for length in (40, 60, 64, 96, 144))}
+    return sorted(texts - {""})
 
 
 def as_frame(spark, texts):
@@ -93,7 +94,8 @@ def test_a_crowd_of_near_copies_is_clustered_without_listing_its_pairs(spark, mo
     draw = random.Random(4)
     crowd = sorted({misspell(draw, "bcdghjklmnoqruxyzbdhkmoruy", draw.choice((2, 2, 2, 3))) for _ in range(500)})
     days = {day: draw.sample(crowd + families(day, 20), len(crowd)) for day in (1, 2)}
-    entries = spark.createDataFrame([row for day, titles in days.items() for row in day_of_titles(day, titles)], ENTRIES)
+    rows = [row for day, titles in days.items() for row in day_of_titles(day, titles)]
+    entries = spark.createDataFrame(rows, ENTRIES)
 
     edge_counts, follow = [], form_clusters.follow_leaders
 
