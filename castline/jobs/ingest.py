@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +36,13 @@ class ChartStore:
         """The days that have both outputs."""
         return {day for (day,) in self.entries.finished() & self.status.finished()}
 
-    def load(self, entries: DataFrame, jobs: DataFrame | None = None) -> None:
+    def load(self, entries: DataFrame, jobs: DataFrame) -> None:
         """Store charts that are already tables, such as history from before this store."""
-        given = [(table, rows) for table, rows in ((self.entries, entries), (self.status, jobs)) if rows is not None]
-        concurrently(self.spark, *(partial(table.write, with_chart_date(rows.distinct())) for table, rows in given))
+        concurrently(
+            self.spark,
+            lambda: self.entries.write(with_chart_date(entries).distinct()),
+            lambda: self.status.write(with_chart_date(jobs).distinct()),
+        )
 
     def job_summary(self) -> DataFrame:
         """Every stored status row with the number of entries stored for it."""

@@ -5,36 +5,53 @@ Ranks wander and are noisy, so a blend of the last few does better than the last
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castline.schemas import LIST_KEY
 
 SERIES_KEY = (*LIST_KEY, "normalized_title")
-FEATURES = ("log_rank", "last_step", "step_before", "from_mean")
+LAGS = range(1, 6)
+FEATURES = ("log_rank", *(f"change_{lag}" for lag in LAGS))
+
+_DAYS_PER_ROW = 16
 _REGULARIZATION = 1e-3
 
 
-def with_history(daily_ranks: DataFrame) -> DataFrame:
-    """Add the features of each day, from that day and earlier ones, and the ``move`` to the next day, if known.
+def rank_series(named_entries: DataFrame, last_day: date) -> DataFrame:
+    """Each series' best ``ranks`` of 16 days to a row, newest first. ``stretch`` counts these rows back from 0.
+
+    With the days side by side, entries are reduced before the shuffle, and features need no window.
+    """
+    age = F.datediff(F.lit(last_day), "chart_date")
+    days = (F.expr(f"min(rank) FILTER (WHERE slot = {slot})") for slot in range(_DAYS_PER_ROW))
+    return (
+        named_entries.withColumns({"stretch": F.floor(age / _DAYS_PER_ROW), "slot": age % _DAYS_PER_ROW})
+        .groupBy(*SERIES_KEY, "stretch")
+        .agg(F.array(*days).alias("ranks"))
+    )
+
+
+def with_history(series: DataFrame) -> DataFrame:
+    """One row per series and day with a rank: its ``age`` in days, its features and the ``move`` to the next day.
 
-    The window holds one row per day of a series.
+    Features only look back. An earlier day that has no rank, or lies in another stretch, counts as no change.
     """
-    days = Window.partitionBy(*SERIES_KEY).orderBy("chart_date")
-    rank = F.col("rank").cast("double")
-    previous = F.coalesce(F.lag(rank).over(days), rank)
-    before_that = F.coalesce(F.lag(rank, 2).over(days), previous)
-    charts_tomorrow = F.lead("chart_date").over(days) == F.date_add("chart_date", 1)
-    return daily_ranks.withColumns(
-        {
-            "log_rank": F.log(rank),
-            "last_step": rank - previous,
-            "step_before": previous - before_that,
-            "from_mean": rank - F.avg(rank).over(days),
-            "move": F.when(charts_tomorrow, F.lead(rank).over(days) - rank),
-        }
+    return (
+        series.select("*", F.posexplode("ranks").alias("slot", "rank"))
+        .where("rank IS NOT NULL")
+        .selectExpr(
+            *SERIES_KEY,
+            f"stretch * {_DAYS_PER_ROW} + slot AS age",
+            "rank",
+            "ln(rank) AS log_rank",
+            *(f"coalesce(double(rank) - get(ranks, slot + {lag}), 0) AS change_{lag}" for lag in LAGS),
+            "get(ranks, slot - 1) - double(rank) AS move",
+        )
     )
 
 

@@ -20,11 +20,6 @@ EVERYTHING = "*"
 _RANKS_PER_BLOCK = 4096
 
 
-def daily_ranks(entries: DataFrame) -> DataFrame:
-    """Each show's best rank per list and day."""
-    return named_entries(entries).groupBy("chart_date", *LIST_KEY, "normalized_title").agg(F.min("rank").alias("rank"))
-
-
 def rank_movements(entries: DataFrame) -> DataFrame:
     """Compare each list with its previous scrape: every show is new, dropped, up, down or the same.
 

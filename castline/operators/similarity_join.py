@@ -36,13 +36,6 @@ def gram_width(threshold: float) -> int:
     return min(_LONGEST_GRAM, 1 + math.floor(threshold / (2 * (100 - threshold))))
 
 
-def ring_grams(text: Column, width: int) -> Column:
-    """The gram that starts at each place of the text's ring, the end mark last."""
-    ring = F.concat(text, F.lit(_END_MARK))
-    unrolled = F.rpad(ring, F.length(ring) + (width - 1), ring)
-    return F.regexp_extract_all(unrolled, F.lit(f"(?s)(?=(.{{{width}}}))."), 1)
-
-
 def distinct_texts(texts: DataFrame) -> Measured:
     """The distinct non-empty values of a one-column frame, as ``text``."""
     return measure(texts.toDF("text").where("text != ''").distinct())
@@ -61,13 +54,15 @@ def gram_postings(texts: Measured, threshold: float) -> DataFrame:
     rows, spark = texts.frame, texts.frame.sparkSession
     if _load(texts) > tile_limit(spark):
         rows = rows.repartition(_tasks_for(spark, _load(texts)))
-    length = F.length("text")
-    whole = F.array(F.when(length > SHORT_TEXT, ""))
-    grams = F.when(length <= SHORT_TEXT * length_ratio(threshold), ring_grams(F.col("text"), gram_width(threshold)))
+    width, length, place = gram_width(threshold), F.length("text"), F.col("place")
+    ring = F.concat("text", F.lit(_END_MARK))
+    first = F.when(length > SHORT_TEXT, WHOLE_TEXT).otherwise(0)
+    last = F.when(length > SHORT_TEXT * length_ratio(threshold), WHOLE_TEXT).otherwise(length)
     return (
-        rows.select("text", F.posexplode(F.concat(whole, grams.otherwise(F.array()))).alias("place", "gram"))
-        .withColumn("place", F.col("place") + WHOLE_TEXT)
-        .where("gram IS NOT NULL")
+        rows.withColumn("unrolled", F.rpad(ring, length + width, ring))
+        .withColumn("place", F.explode(F.sequence(first, last)))
+        .withColumn("gram", F.when(place == WHOLE_TEXT, "").otherwise(F.substring("unrolled", place + 1, width)))
+        .drop("unrolled")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from castline.models import rank_forecast
 from castline.operators import chart_history
-from castline.operators.charts import with_chart_date
+from castline.operators.charts import named_entries, with_chart_date
 from castline.scratch import materialize, scratch_folder
 from castline.sources.tables import read_table, replace_table
 
@@ -45,14 +45,12 @@ def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_day_rank_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks predicted for the latest chart day from earlier days only, beside the ranks it really had."""
     entries = read_table(spark, data_dir, "chart_entries")
-    day, held_out = F.col("chart_date"), F.lit(with_chart_date(entries).agg(F.max("chart_date")).first()[0])
-    day_before = F.date_sub(held_out, 1)
-    # Features only look back, and the moves into the held-out day are left out of training.
-    history = materialize(rank_forecast.with_history(chart_history.daily_ranks(entries)))
+    held_out = with_chart_date(entries).agg(F.max("chart_date")).first()[0]
+    history = rank_forecast.with_history(materialize(rank_forecast.rank_series(named_entries(entries), held_out)))
     folder = scratch_folder(spark, "rank-forecast")
-    rank_forecast.train(history.where(day < day_before), f"{folder}/model")
-
-    forecast = rank_forecast.predict(history.where(day == day_before), f"{folder}/model")
+    # The moves of the day before lead into the held-out day, so they are predicted and not learned from.
+    rank_forecast.train(history.where("age > 1"), f"{folder}/model")
+    forecast = rank_forecast.predict(history.where("age = 1"), f"{folder}/model")
     report = replace_table(rank_forecast.evaluate(forecast), f"{folder}/evaluation")
     logger.info("Rank forecast on the held-out day: %s", report.first().asDict())
     return forecast

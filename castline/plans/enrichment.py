@@ -10,6 +10,7 @@ from castline.jobs.daily import ENRICHED_FOLDER, run_daily
 from castline.jobs.enrich import EnrichmentStore, EnrichSettings, resolved_rankings, run_enrich
 from castline.jobs.ingest import ChartStore
 from castline.operators import catalog, matching, work_lists
+from castline.operators.charts import with_chart_date
 from castline.operators.ranking import RANKING_KEY, RankingSettings, rank_shows
 from castline.scratch import scratch_folder
 from castline.sources.tables import read_table, table_path
@@ -71,7 +72,7 @@ def _stores(spark: SparkSession, data_dir: str) -> tuple[ChartStore, EnrichmentS
     """A chart store that holds the chart history, and an empty store for its enrichment."""
     folder = scratch_folder(spark, "enrichment")
     charts = ChartStore(spark, f"{folder}/charts")
-    charts.load(read_table(spark, data_dir, "chart_entries"))
+    charts.entries.write(with_chart_date(read_table(spark, data_dir, "chart_entries")))
     return charts, EnrichmentStore(spark, f"{folder}/enriched")
 
 

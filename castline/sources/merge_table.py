@@ -93,6 +93,13 @@ class MergeTable:
         """Make ``rows`` the whole table. They may be derived from what it held before."""
         self._write(rows, load, keep_earlier=False)
 
+    def _due_for_combining(self, stored: list[_Loads], latest: int, load: int) -> list[_Loads]:
+        """The folders of the widest block of load numbers that ``load`` completes. Numbers may be skipped."""
+        width = 1
+        while (load + 1) // (width * self.fan_in) > (latest + 1) // (width * self.fan_in):
+            width *= self.fan_in
+        return [loads for loads in stored if loads.first >= (latest + 1) // width * width]
+
     def _write(self, rows: DataFrame, load: int | None, keep_earlier: bool) -> None:
         stored = _covering(self._committed())
         latest = stored[-1].last if stored else -1
@@ -102,10 +109,7 @@ class MergeTable:
         if load < latest:
             raise ValueError(f"{self.path} already holds load {latest}: a new stream checkpoint needs a new table")
 
-        width = 1
-        while (load + 1) % (width * self.fan_in) == 0:
-            width *= self.fan_in
-        absorbed = [loads for loads in stored if keep_earlier and loads.last > load - width]
+        absorbed = self._due_for_combining(stored, latest, load) if keep_earlier else []
         first = min([load, *(loads.first for loads in absorbed)]) if keep_earlier else 0
 
         columns = StructType.fromDDL(self.schema).names

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.functions.dates import plus_seconds, time_slot
+from castline.operators.sizing import measure
 from castline.operators.tasks import COMPLETE, FAILED, QUEUED, STARTED, TIMED_OUT
 from castline.schemas import TASK_EVENTS
-from castline.scratch import materialize
 from castline.sources.merge_table import MergeTable, all_rows
 from castline.streaming.base import StreamJob
 
@@ -57,7 +57,11 @@ class QueueThroughput(StreamJob):
         return watermarked.dropDuplicatesWithinWatermark(["event_id"])
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        events = materialize(batch)
+        # Every batch must be computed for its state to be saved, also one that only moves the watermark.
+        arrived = measure(batch)
+        if not arrived.rows:
+            return
+        events = arrived.frame
         is_late = F.col("received_at") > plus_seconds(F.col("ts"), self._late_after_seconds)
         counts = {name: ~is_late & (F.col("status") == status) for name, status in _COUNTED.items()}
         counts |= {"timely_events": ~is_late, "late_events": is_late}
