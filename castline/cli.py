@@ -139,7 +139,9 @@ def assemble(spark: SparkSession, options: Namespace) -> None:
 def segment(spark: SparkSession, options: Namespace) -> None:
     """Fold transcripts into paragraph files."""
     limits = options.max_pause, options.max_chars
-    text.run_segmentation(spark, options.transcripts, options.output, options.format, *limits, options.clock_unit)
+    text.run_segmentation(
+        spark, options.transcripts, options.output, options.format, *limits, options.clock_unit, options.output_format
+    )
 
 
 def lemmatize(spark: SparkSession, options: Namespace) -> None:
@@ -155,7 +157,7 @@ def tokenize(spark: SparkSession, options: Namespace) -> None:
 
 def clean(spark: SparkSession, options: Namespace) -> None:
     """Write paragraph files again with cleaned texts."""
-    text.run_cleaning(spark, options.paragraphs, options.output, options.lexicon, options.format)
+    text.run_cleaning(spark, options.paragraphs, options.output, options.lexicon, options.format, options.output_format)
 
 
 def index(spark: SparkSession, options: Namespace) -> None:
@@ -239,6 +241,8 @@ def build_parser() -> ArgumentParser:
         _add_settings(options, RankingSettings, EnrichSettings, TranscriptTarget)
     for options in (submitting, segmenting, lemmatizing, tokenizing, cleaning, indexing):
         options.add_argument("--format", choices=FILE_FORMATS, default="files", help="plain files, or Parquet rows")
+    for options in (segmenting, cleaning):
+        options.add_argument("--output-format", choices=FILE_FORMATS, default="files", help="the same, for the output")
     for options in (segmenting, lemmatizing):
         options.add_argument("--max-pause", type=float, default=MAX_PAUSE_SECONDS, help="seconds within a paragraph")
         options.add_argument("--max-chars", type=int, default=MAX_PARAGRAPH_CHARS, help="length that ends a paragraph")

@@ -17,6 +17,7 @@ from castline.operators.job_lists import has_valid_uris
 from castline.operators.sizing import measure, on_all_cores
 from castline.operators.speech import CHUNK_SECONDS, transcript_bodies
 from castline.operators.tasks import COMPLETE
+from castline.operators.unions import union_all
 from castline.scratch import materialize
 from castline.sources import filesystem
 from castline.sources.audio import cut_into_chunks, fetch
@@ -31,6 +32,7 @@ SKIPPED, INVALID_URI = "skipped", "invalid_uri"
 
 _CHUNK = "chunk_idx int, chunk_duration double, audio binary"
 _SEGMENTS = "segments array<struct<start_s double, end_s double, text string>>"
+_REPORT_COLUMNS = ["output", "input", "status", "retries", "chunk_count", "audio_seconds", "line_count", "error"]
 
 
 def _fetch_chunks(
@@ -70,7 +72,7 @@ def transcribe(
     bodies = transcript_bodies(segments.select("*", "said.*"), chunk_seconds).withColumnRenamed("task_id", "input")
     failure = F.min(F.when(F.col("status") != COMPLETE, F.struct("chunk_idx", "status", "error")))
     return (
-        chunks.unionByName(heard, allowMissingColumns=True)
+        union_all([chunks, heard])
         .groupBy("input")
         .agg(
             F.coalesce(failure["status"], F.lit(COMPLETE)).alias("status"),
@@ -114,11 +116,7 @@ def run_recognition(
     transcripts = measure(transcribe(wanted, load_recogniser, connections or {}, policy, chunk_seconds))
     results = wanted.join(transcripts.for_join(), "input")
     is_complete = F.col("status") == COMPLETE
-    report = (
-        store_files(results.where(is_complete), folder)
-        .withColumn("status", F.when(F.col("outcome") == WRITTEN, COMPLETE).otherwise(F.col("outcome")))
-        .unionByName(results.where(~is_complete).drop("line_count"), allowMissingColumns=True)
-        .unionByName(outputs.where("status IS NOT NULL"), allowMissingColumns=True)
-        .select("output", "input", "status", "retries", "chunk_count", "audio_seconds", "line_count", "error")
-    )
-    return replace_table(report, f"{output_dir}/report")
+    outcome = F.when(F.col("outcome") == WRITTEN, COMPLETE).otherwise(F.col("outcome"))
+    stored = store_files(results.where(is_complete), folder).withColumn("status", outcome)
+    report = union_all([stored, results.where(~is_complete).drop("line_count"), outputs.where("status IS NOT NULL")])
+    return replace_table(report.select(_REPORT_COLUMNS), f"{output_dir}/report")

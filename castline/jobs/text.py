@@ -26,8 +26,9 @@ from castline.operators.transcripts import malformed_lines, paragraph_rows, para
 from castline.operators.vocabulary import index_files, index_rows
 from castline.schemas import LEXICON
 from castline.scratch import materialize
-from castline.sources.files import load_files, save_files
+from castline.sources.files import FILE_FORMATS, WRITTEN, load_files, store_files
 from castline.sources.tables import read_parquet, replace_table
+from castline.validation import require_one_of
 
 
 def _words(spark: SparkSession, lexicon_path: str) -> Measured:
@@ -39,6 +40,15 @@ def _transcripts(spark: SparkSession, input_path: str, file_format: str) -> Data
     return files if "podcast_id" in files.columns else files.withColumn("podcast_id", F.lit(None).cast("string"))
 
 
+def _save(files: DataFrame, output_dir: str, name: str, output_format: str) -> None:
+    require_one_of("output_format", output_format, FILE_FORMATS)
+    if output_format == "packed":
+        replace_table(files, f"{output_dir}/{name}")
+    else:
+        outcomes = store_files(files, f"{output_dir}/{name}")
+        replace_table(outcomes.where(F.col("outcome") != WRITTEN), f"{output_dir}/unstored")
+
+
 def run_text(
     spark: SparkSession,
     input_path: str,
@@ -70,11 +80,12 @@ def run_segmentation(
     max_pause: float = MAX_PAUSE_SECONDS,
     max_chars: int = MAX_PARAGRAPH_CHARS,
     clock_unit: str = "seconds",
+    output_format: str = "files",
 ) -> DataFrame:
     """Write each transcript's paragraphs to ``paragraphs`` as one JSON array, named after it with '.json' added."""
     files = _transcripts(spark, input_path, file_format).select("path", "body")
     folded = materialize(with_paragraphs(files, max_pause, max_chars, clock_unit))
-    save_files(transcripts_as_paragraph_files(folded), f"{output_dir}/paragraphs", file_format)
+    _save(transcripts_as_paragraph_files(folded), output_dir, "paragraphs", output_format)
     return paragraph_rows(folded)
 
 
@@ -95,7 +106,12 @@ def run_tokenization(
 
 
 def run_cleaning(
-    spark: SparkSession, input_path: str, output_dir: str, lexicon_path: str | None = None, file_format: str = "files"
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    lexicon_path: str | None = None,
+    file_format: str = "files",
+    output_format: str = "files",
 ) -> DataFrame:
     """Write paragraph files again to ``cleaned``, with other texts: lemmas with a lexicon, naive words without."""
     stored = stored_paragraphs(load_files(spark, input_path, file_format, "*.json"))
@@ -104,7 +120,7 @@ def run_cleaning(
     else:
         cleaned = clean_naively(stored)
     cleaned = materialize(cleaned.select(stored.columns))
-    save_files(as_paragraph_files(cleaned, "position"), f"{output_dir}/cleaned", file_format)
+    _save(as_paragraph_files(cleaned, "position"), output_dir, "cleaned", output_format)
     return cleaned
 
 

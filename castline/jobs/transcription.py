@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from castline.functions.uris import parse_uri, stored_path
 from castline.operators.job_lists import BATCH_FILE_NAME, SUBMITTED, batch_files, listed_jobs
 from castline.operators.ordered import top_per_group
 from castline.operators.speech import CHUNK_SECONDS, assemble_transcripts
+from castline.operators.unions import union_all
 from castline.schemas import BATCH_JOB_FIELDS
 from castline.scratch import materialize
 from castline.sources.files import WRITTEN, load_files, read_files, store_files
@@ -67,7 +67,7 @@ def run_submit(
     else:
         files = [batch_files(load_files(spark, path, file_format)) for path in batch_paths]
     queue = JobQueue(spark, queue_dir)
-    queue.submit(reduce(lambda some, more: some.union(more), (part.select("path", "body") for part in files)))
+    queue.submit(union_all(part.select("path", "body") for part in files))
     return queue.outcomes()
 
 

@@ -5,7 +5,6 @@ import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from castline.functions.progress import RETRY_BASE_SECONDS
 from castline.operators.tasks import COMPLETE, FAILED, MAX_RETRIES, TIME_LIMIT_SECONDS, TIMED_OUT
+from castline.operators.unions import union_all
 from castline.scratch import materialize
 from castline.validation import require_between
 
@@ -88,4 +88,4 @@ def attempt_each(
         settled.append(tried.where(F.col("status") == COMPLETE))
         rows = rows.join(failed, key, "left_semi")
         time.sleep(policy.base_delay_seconds * 2**attempt)
-    return reduce(lambda some, more: some.union(more), settled, tried)
+    return union_all([*settled, tried])

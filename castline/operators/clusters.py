@@ -62,7 +62,7 @@ def _cluster_days(
         return spellings, first_of_form(spellings.frame)
 
     (spellings, nodes), pairs = concurrently(
-        entries.sparkSession, first_occurrences, lambda: pairs_unless_crowded(forms, min(thresholds))
+        entries.sparkSession, first_occurrences, lambda: pairs_unless_crowded(forms.frame, min(thresholds))
     )
     return _ClusteredDays(spellings, nodes, claims_by_threshold(nodes, pairs, thresholds))
 

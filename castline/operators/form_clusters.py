@@ -5,7 +5,7 @@ scope and ends in the normalized_title under which the form first occurred. The
 form and leader, the title of the earliest similar leader. A form without a claim is a leader itself.
 
 Forms recur from scope to scope, so similar pairs are searched once for all scopes. That would list all pairs
-within a large group of near copies. Such a crowd shows in a small draw of random pairs, and is then taken in
+within a large group of near copies. Such a crowd shows in a draw of random pairs, and is then taken in
 stages, in which its members meet their leader but not each other. The result is the same either way.
 """
 
@@ -18,17 +18,17 @@ from pyspark.sql import functions as F
 
 from castline.functions.similarity import similarity
 from castline.operators.leaders import follow_leaders
-from castline.operators.ordered import number_rows
-from castline.operators.similarity_join import similar_matches, similar_pairs
+from castline.operators.ordered import top_per_group
+from castline.operators.similarity_join import distinct_texts, pairs_within, similar_matches
 from castline.operators.sizing import Measured, measure, tile_limit
+from castline.operators.unions import union_all
 from castline.scratch import materialize
 from castline.validation import require_between
 
 NODE_KEY = ["scope", "form"]
 
-# Forms are crowded if this share of random pairs is similar, as when one in 14 is a near copy of one title.
-_CROWDED_SHARE = 0.005
-_RANDOM_PAIRS = 4000
+# Ordinary titles have fewer similar pairs than there are titles. With this many times as many, they are crowded.
+_PAIRS_PER_FORM = 20
 
 
 def first_of_form(titles: DataFrame) -> Measured:
@@ -51,20 +51,32 @@ def claims_of(leaders: Measured, nodes: Measured, threshold: float) -> DataFrame
     )
 
 
-def _is_crowded(forms: DataFrame, threshold: float) -> bool:
-    lot = F.xxhash64("form")
-    drawn = forms.groupBy(F.pmod(lot, _RANDOM_PAIRS)).agg(F.min_by("form", lot), F.max_by("form", lot))
-    scored = drawn.toDF("lot", "a", "b").where("a != b").withColumn("score", similarity(F.col("a"), F.col("b")))
-    similar, pairs = scored.agg(F.count_if(F.col("score") >= threshold), F.count("*")).first()
-    return similar > _CROWDED_SHARE * pairs
+def _crowd_members(forms: Measured, threshold: float) -> Measured | None:
+    """Some forms that belong to crowds, or None if the similar pairs are few enough to be listed.
+
+    Forms are dealt into lots of about three, and two of each lot are compared. That makes about a quarter
+    as many random pairs as forms, so each similar one stands for twice as many pairs as there are forms.
+    """
+    bearable = _PAIRS_PER_FORM * max(forms.rows, tile_limit(forms.frame.sparkSession))
+    if forms.rows**2 / 2 <= bearable:
+        return None
+    lot = F.xxhash64("text")
+    members = measure(
+        forms.frame.groupBy(F.pmod(lot, forms.rows // 3))
+        .agg(F.min_by("text", lot).alias("a"), F.max_by("text", lot).alias("b"))
+        .where("a != b")
+        .withColumn("similarity", similarity(F.col("a"), F.col("b")))
+        .where(F.col("similarity") >= threshold)
+        .select(F.explode(F.array("a", "b")).alias("form"))
+    )
+    return members if members.rows * forms.rows > bearable else None
 
 
-def pairs_unless_crowded(forms: Measured, threshold: float) -> DataFrame | None:
+def pairs_unless_crowded(titles: DataFrame, threshold: float) -> DataFrame | None:
     """The similar pairs among the values of a ``form`` column, or None if a crowd makes them too many to list."""
     require_between("threshold", threshold, 0, 100)
-    if forms.rows > tile_limit(forms.frame.sparkSession) and _is_crowded(forms.frame, threshold):
-        return None
-    return materialize(similar_pairs(forms.frame.select("form"), threshold))
+    forms = distinct_texts(titles.select("form"))
+    return materialize(pairs_within(forms, threshold)) if _crowd_members(forms, threshold) is None else None
 
 
 def _claims_from_pairs(nodes: Measured, pairs: DataFrame, thresholds: Sequence[float]) -> DataFrame:
@@ -83,16 +95,35 @@ def _claims_from_pairs(nodes: Measured, pairs: DataFrame, thresholds: Sequence[f
     return follow_leaders(edges).selectExpr("scope.*", "later AS form", "seen.normalized_title AS leader")
 
 
-def _claims_in_stages(nodes: Measured, threshold: float) -> DataFrame:
-    """Settle the first quarter of each scope, let its leaders claim from the rest, and go on with what is left."""
-    placed = number_rows(nodes.frame, ["scope"], ["seen"], "place")
-    cut = (nodes.frame.groupBy("scope").count().agg(F.max("count")).first()[0] + 3) // 4
-    head, tail = (measure(placed.where(f"place {test} {cut}").drop("place")) for test in ("<=", ">"))
-    # Where the head is one form per scope, they all lead.
-    early = materialize(find_claims(head if cut > 1 else measure(head.frame.limit(0)), threshold))
+def _split_at(nodes: Measured, members: Measured, reach: int) -> tuple[Measured, Measured]:
+    """Each scope's nodes up to the last of its first ``reach`` members, and the nodes after it."""
+    first_members = top_per_group(nodes.frame.join(members.for_join(), "form"), ["scope"], ["seen"], reach)
+    cuts = measure(first_members.groupBy("scope").agg(F.max("seen").alias("cut")))
+    placed = nodes.frame.join(cuts.for_join(), "scope", "left")
+    head, tail = (measure(placed.where(part).drop("cut")) for part in ("cut IS NULL OR seen <= cut", "seen > cut"))
+    return head, tail
+
+
+def find_claims(nodes: Measured, threshold: float, reach: int = 1) -> DataFrame:
+    """Taken in order, a form that no leader has claimed becomes one and claims all later similar forms.
+
+    Among crowds, each scope is first settled as far as the first ``reach`` members that were drawn. The leaders
+    so far claim most of their crowds, and what is left is taken in the same way, with a longer reach.
+    """
+
+    def from_all_pairs(some: Measured, forms: Measured) -> DataFrame:
+        return _claims_from_pairs(some, pairs_within(forms, threshold), [threshold]).drop("threshold")
+
+    require_between("threshold", threshold, 0, 100)
+    forms = distinct_texts(nodes.frame.select("form"))
+    members = _crowd_members(forms, threshold)
+    if members is None:
+        return from_all_pairs(nodes, forms)
+    head, tail = _split_at(nodes, members, reach)
+    early = materialize(from_all_pairs(head, distinct_texts(head.frame.select("form"))))
     claimed = materialize(claims_of(measure(head.frame.join(early, NODE_KEY, "left_anti")), tail, threshold))
-    late = find_claims(measure(tail.frame.join(claimed, NODE_KEY, "left_anti")), threshold)
-    return early.unionByName(claimed).unionByName(late)
+    late = find_claims(measure(tail.frame.join(claimed, NODE_KEY, "left_anti")), threshold, 4 * reach)
+    return union_all([early, claimed, late])
 
 
 def claims_by_threshold(nodes: Measured, pairs: DataFrame | None, thresholds: Sequence[float]) -> DataFrame:
@@ -101,13 +132,5 @@ def claims_by_threshold(nodes: Measured, pairs: DataFrame | None, thresholds: Se
         require_between("threshold", threshold, 0, 100)
     if pairs is not None:
         return _claims_from_pairs(nodes, pairs, thresholds)
-    lowest, *stricter = sorted(thresholds)
-    claims = _claims_in_stages(nodes, lowest).withColumn("threshold", F.lit(lowest))
-    if not stricter:
-        return claims
-    return claims.unionByName(claims_by_threshold(nodes, pairs_unless_crowded(nodes, stricter[0]), stricter))
-
-
-def find_claims(nodes: Measured, threshold: float) -> DataFrame:
-    """Taken in order, a form that no leader has claimed becomes one and claims all later similar forms."""
-    return claims_by_threshold(nodes, pairs_unless_crowded(nodes, threshold), [threshold]).drop("threshold")
+    each = (find_claims(nodes, threshold).withColumn("threshold", F.lit(threshold)) for threshold in thresholds)
+    return union_all(each)

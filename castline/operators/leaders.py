@@ -6,14 +6,13 @@ found in parallel (Blelloch, Fineman and Shun 2012): a node is settled as soon a
 neighbours are.
 """
 
-from functools import reduce
-
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castline.operators.sizing import Measured, measure, task_edge_limit
+from castline.operators.unions import union_all
 from castline.scratch import materialize
 
 
@@ -59,5 +58,4 @@ def follow_leaders(edges: DataFrame) -> DataFrame:
     if not settled:
         return claims
     earliest = F.min(F.struct("seen", "earlier")).alias("leader")
-    every_claim = reduce(lambda some, more: some.unionByName(more), settled, claims)
-    return every_claim.groupBy("scope", "later").agg(earliest).select("scope", "leader.*", "later")
+    return union_all([claims, *settled]).groupBy("scope", "later").agg(earliest).select("scope", "leader.*", "later")

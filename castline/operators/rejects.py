@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from castline.operators.pages import extract_charts
 from castline.operators.payloads import why_unusable
 from castline.operators.run_logs import check_requests
 from castline.operators.transcripts import numbered_lines
+from castline.operators.unions import union_all
 
 
 def _tally(items: DataFrame, kind: str, landed_at: str, reason: Column, copies_by: str | None = None) -> DataFrame:
@@ -54,5 +53,4 @@ def log_verdicts(requests: DataFrame) -> DataFrame:
 def rejection_shares(*verdicts: DataFrame) -> DataFrame:
     """Per day, kind of input and reason: the rejected items, and their share of all that landed."""
     landed = F.sum("items").over(Window.partitionBy("landed_date", "kind"))
-    tallies = reduce(lambda some, more: some.union(more), verdicts)
-    return tallies.withColumn("share", F.col("items") / landed).dropna(subset="reason")
+    return union_all(verdicts).withColumn("share", F.col("items") / landed).dropna(subset="reason")

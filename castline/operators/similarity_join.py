@@ -101,6 +101,11 @@ def pairs_from_postings(texts: Measured, postings: DataFrame, threshold: float)
     return ordered.distinct()
 
 
+def pairs_within(texts: Measured, threshold: float) -> DataFrame:
+    """``similar_pairs`` for a set of ``distinct_texts``."""
+    return pairs_from_postings(texts, gram_postings(texts, threshold), threshold)
+
+
 def matches_between(left: Measured, right: Measured, threshold: float) -> DataFrame:
     """``similar_matches`` for two sets of ``distinct_texts``."""
     ours, theirs = gram_postings(left, threshold), gram_postings(right, threshold)
@@ -111,8 +116,7 @@ def matches_between(left: Measured, right: Measured, threshold: float) -> DataFr
 def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     """Every pair text_a < text_b of non-empty texts with at least this similarity. ``texts`` has one column."""
     require_between("threshold", threshold, 0, 100)
-    distinct = distinct_texts(texts)
-    return pairs_from_postings(distinct, gram_postings(distinct, threshold), threshold)
+    return pairs_within(distinct_texts(texts), threshold)
 
 
 def similar_matches(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:

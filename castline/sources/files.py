@@ -153,12 +153,3 @@ def write_files(files: DataFrame, folder: str, overwrite: bool = True) -> tuple[
     if example is not None:
         raise ValueError(f"Not a usable path below {folder}: {example!r}")
     return written, kept
-
-
-def save_files(files: DataFrame, location: str, file_format: str) -> None:
-    """Store rows of path and body in either of the ``FILE_FORMATS``, replacing earlier ones."""
-    require_one_of("file_format", file_format, FILE_FORMATS)
-    if file_format == "files":
-        write_files(files, location)
-    else:
-        files.write.mode("overwrite").parquet(location)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castline.functions.dates import DAY_SECONDS, MICROS
+from castline.functions.arrays import computed_once
+from castline.functions.dates import DAY_SECONDS, plus_seconds
 from castline.functions.progress import message_percent
 from castline.operators.tasks import ATTEMPT_KEY, PROGRESS, rising_percentages
 from castline.schemas import TASK_EVENTS
@@ -36,18 +37,21 @@ class ProgressFeed(StreamJob):
         self.feed = MergeTable(spark, f"{self.output_dir}/feed", _FEED, _rises)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        reports = arrivals.where(F.col("status") == PROGRESS)
-        return reports.withColumn("pct", message_percent(F.col("message"))).dropna(subset="pct")
+        return arrivals.where(F.col("status") == PROGRESS)
+
+    def _peaks_before(self, micros: int) -> DataFrame:
+        until = F.timestamp_micros(F.lit(micros))
+        since = plus_seconds(until, -LOOKBACK_DAYS * DAY_SECONDS)
+        recent = self.feed.unmerged().where((F.col("received_at") >= since) & (F.col("received_at") < until))
+        return recent.groupBy(*ATTEMPT_KEY).agg(F.max("pct").alias("peak"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         start = batch.agg(F.min(F.unix_micros("received_at"))).first()[0]
         if start is None:
             return
-        since, until = (F.timestamp_micros(F.lit(start - days * DAY_SECONDS * MICROS)) for days in (LOOKBACK_DAYS, 0))
-        recent = self.feed.unmerged().where((F.col("received_at") >= since) & (F.col("received_at") < until))
-        peaks = recent.groupBy(*ATTEMPT_KEY).agg(F.max("pct").alias("peak"))
-        rises = _rises(batch).join(peaks, list(ATTEMPT_KEY), "left").where("pct > coalesce(peak, -1)")
-        self.feed.upsert(rises, batch_id)
+        readings = batch.withColumn("pct", computed_once(message_percent(F.col("message")))).dropna(subset="pct")
+        rises = _rises(readings).join(self._peaks_before(start), list(ATTEMPT_KEY), "left")
+        self.feed.upsert(rises.where("pct > coalesce(peak, -1)"), batch_id)
 
     def result(self) -> DataFrame:
         return self.feed.read().drop("received_at")

@@ -19,7 +19,7 @@ DAYS = (0, 1, 2, 3, 5, 6)
 TITLES = [
     *("abcdefghij", "abcdefghxy", "abcdefvwxy", "abcdtuvwxy", "abcdefghiz", "ab", "abc", "b"),
     *("Morning Brief", "brief MORNING", "The Morning Brief™", " Mörning  Brief ", "Morning Brief s01e02"),
-    *("Deep Dive w/ Sam & Kim", "Deep Dive feat. Sam", "Ep. 12: Cats vs. Dogs", "Dział Zagraniczny"),
+    *("Deep Dive w/ Sam & Kim", "Deep Dive feat. Sam", "Ep. 12: Cats vs. Dogs", "Żółta Łódź"),
     "ﬁve ½ Ｌives",
     *("The Show", "This Is It", "東京ラジオ", "", " \t", None, "Tech\u00a0Talk 🎙", "İstanbul <Live> \"Mix\""),
     *("long " * 30 + "tail", "long " * 29 + "tale", "Season 3 Recap_Hour 100"),

@@ -11,12 +11,13 @@ from castline.jobs.daily import run_daily
 from castline.jobs.enrich import EnrichmentStore, EnrichSettings, run_enrich
 from castline.jobs.ingest import ChartIngest, ChartStore, run_ingest
 from castline.operators.catalog import episode_limit
-from castline.operators.charts import charts_in_scope, check_jobs
+from castline.operators.charts import charts_in_scope, check_jobs, with_chart_date
 from castline.operators.ranking import RankingSettings, rank_shows, roll_up, scored_entries
 from castline.operators.work_lists import TranscriptTarget, attach_episodes, choose_jobs
 from castline.schemas import API_RESPONSES, BATCH_JOB_FIELDS, CHART_ENTRIES
 from castline.sources.tables import read_table
 from tests.brute_force import catalog, ingest, ranking
+from tests.brute_force.common import load_json
 from tests.support import assert_same_rows, files_below, rows_of, tuples_of
 
 NOON = datetime(2024, 9, 5, 12, tzinfo=UTC)
@@ -96,16 +97,23 @@ def test_a_day_without_charts_cannot_be_enriched(spark, small, tmp_path):
 def test_catalog_loads_may_come_in_any_order_and_twice(spark, awkward, tmp_path):
     store, responses = CatalogStore(spark, str(tmp_path)), read_table(spark, awkward.folder, "api_responses")
     for remainder in (1, 0, 1):
-        store.load_searches(responses.where(f"response_id % 2 = {remainder}"))
-        store.load_lookups(responses.where(f"response_id % 2 = {remainder}"))
+        responses.where(f"response_id % 2 = {remainder}").write.mode("ignore").parquet(f"{tmp_path}/{remainder}")
+        main(["load-catalog", f"{tmp_path}/{remainder}", str(tmp_path)])
     assert_same_rows(rows_of(store.shows()), catalog.catalog_upsert(awkward))
     assert_same_rows(rows_of(store.episodes()), catalog.episode_upsert(awkward))
+    unusable = [
+        row
+        for row in awkward.distinct("api_responses")
+        if row["http_status"] != 200 or load_json(row["payload"], dict) is None
+    ]
+    assert_same_rows(rows_of(store.unusable.read().drop("reason")), unusable)
 
 
 def test_merging_known_charts_again_leaves_the_registry_as_it_is(spark, awkward, tmp_path):
-    registry = TitleRegistry(spark, str(tmp_path))
-    for _ in range(2):
-        registry.merge(read_table(spark, awkward.folder, "chart_entries"))
+    registry, entries = TitleRegistry(spark, f"{tmp_path}/titles"), read_table(spark, awkward.folder, "chart_entries")
+    registry.merge(entries)
+    ChartStore(spark, f"{tmp_path}/charts").entries.write(with_chart_date(entries))
+    main(["register-titles", f"{tmp_path}/charts", f"{tmp_path}/titles", "--days", "2024-09-06", "2024-09-11"])
     assert_same_rows(rows_of(registry.read()), ranking.title_registry_merge(awkward))
 
 

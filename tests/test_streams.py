@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from castline.cli import STREAMS
+from castline.cli import STREAMS, main
 from castline.streaming.progress import ProgressFeed
 from castline.streaming.throughput import QueueThroughput
 from castline.streaming.timeouts import TimeoutWatch
@@ -65,7 +65,7 @@ def test_shuffled_batches_and_a_crash_change_nothing(name, spark, awkward, inbox
     job().run_available()
     land(inbox, rows.take(order[len(order) // 2 :]))
     die_after_writing(job())
-    job().run_available()
+    main(["stream", name, str(inbox), f"{tmp_path}/out"])
     assert_same_rows(rows_of(job().result()), brute_force(awkward))
 
 
@@ -108,12 +108,14 @@ def test_late_events_go_to_the_side_output(spark, awkward, inbox, tmp_path):
 
 
 def test_a_pickup_run_that_died_goes_on_and_a_further_one_adds_nothing(spark, awkward, inbox, tmp_path):
+    lexicon = f"{awkward.folder}/lexicon.parquet"
+
     def job():
-        return TranscriptPickup(spark, str(inbox), f"{tmp_path}/out", f"{awkward.folder}/lexicon.parquet")
+        return TranscriptPickup(spark, str(inbox), f"{tmp_path}/out", lexicon)
 
     land(inbox, pq.read_table(f"{awkward.folder}/transcript_files.parquet"))
     die_after_writing(job())
     for _ in range(2):
-        job().run_available()
+        main(["pick-up", str(inbox), lexicon, f"{tmp_path}/out"])
     expected = [{**row, "run_no": 1} for row in streams.transcript_pickup_stream(awkward)]
     assert_same_rows(rows_of(job().result()), expected)
