@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -134,13 +134,76 @@ class EnrichmentStore:
         write_files(latest.withColumn("path", F.lit(BATCH_FILE_NAME)), self.path)
 
 
-def resolved_rankings(entries: DataFrame, responses: DataFrame, settings: EnrichSettings) -> DataFrame:
-    """The rankings as they are stored, computed once for all outputs that depend on them."""
-    ranking = rank_shows(entries, settings.ranking, with_charts=False)
-    resolved = resolve_ids(
-        ranking, responses, settings.required_ids, settings.match_threshold, settings.candidate_limit
-    )
-    return materialize(resolved.withColumn("title_limit", F.lit(settings.ranking.limit)))
+class Enrichment:
+    """One enrichment run over some days, in steps. Whichever step it stops after, running it again completes it."""
+
+    def __init__(
+        self,
+        charts: ChartStore,
+        days: Sequence[str],
+        responses: DataFrame,
+        store: EnrichmentStore,
+        settings: EnrichSettings = EnrichSettings(),
+        overwrite: bool = False,
+    ) -> None:
+        self.store, self.settings, self.overwrite = store, settings, overwrite
+        self.report = EnrichReport(sorted(days))
+        self._charts, self._responses = charts, responses
+        ranking = rank_shows(charts.entries.read(days), settings.ranking, with_charts=False)
+        resolved = resolve_ids(
+            ranking, responses, settings.required_ids, settings.match_threshold, settings.candidate_limit
+        )
+        self._rankings = materialize(resolved.withColumn("title_limit", F.lit(settings.ranking.limit)))
+
+    def _covers(self, day: str, country: str) -> bool:
+        countries = as_names(self.settings.ranking.countries)
+        return day in self.report.days and (not countries or country in countries)
+
+    def _write(self, name: str, table: DatedTable, rows: DataFrame) -> None:
+        """With overwrite, a day and country of this run that has no rows any more loses its earlier ones."""
+        written, kept = table.write(rows, self.overwrite)
+        if self.overwrite:
+            table.write_empty([partition for partition in table.finished() - written if self._covers(*partition)])
+        self._record(name, written, kept)
+
+    def _record(self, name: str, written: set[Partition], kept: set[Partition]) -> None:
+        self.report.written[name], self.report.kept[name] = written, kept
+        logger.info("Wrote %d partitions of %s", len(written), name)
+        for partition in sorted(kept):
+            logger.info("Kept the existing %s of %s", name, "/".join(partition))
+
+    def write_rankings(self) -> None:
+        self._write("rankings", self.store.rankings, self._rankings)
+
+    def write_episodes(self) -> DataFrame:
+        """Store the ranked shows' episodes, and return them."""
+        settings = self.settings
+        since = int(settings.since.timestamp()) if settings.since else None
+        episodes = materialize(
+            attach_episodes(self._rankings, self._responses, settings.episode_limit, settings.lookback_days, since)
+        )
+        self._write("episodes", self.store.episodes, episodes)
+        return episodes
+
+    def write_job_lists(self, episodes: DataFrame) -> None:
+        settings, days = self.settings, set(self.report.days)
+        kept = set() if self.overwrite else days & self.store.job_list_days()
+        if days - kept:
+            choice = settings.job_limit, settings.take_turns, settings.target, settings.playable_only
+            self.store.write_job_lists(choose_jobs(episodes, *choice), days - kept)
+        self._record("jobs", {(day,) for day in days - kept}, {(day,) for day in kept})
+        self.store.publish_current_job_list()
+
+    def write_marker(self) -> None:
+        """Name the latest scrape that this run has enriched."""
+        latest = self._charts.entries.read(self.report.days[-1:]).agg(F.max(F.unix_micros("scraped_at"))).first()[0]
+        write_marker(self.store.spark, self.store.path, instant_from_micros(latest))
+
+    def run(self) -> EnrichReport:
+        _, episodes = concurrently(self.store.spark, self.write_rankings, self.write_episodes)
+        self.write_job_lists(episodes)
+        self.write_marker()
+        return self.report
 
 
 def _days_to_enrich(charts: ChartStore, days: Names) -> list[str]:
@@ -168,41 +231,9 @@ def run_enrich(
     require_flag("overwrite", overwrite)
     require_text("responses_path", responses_path)
     charts, store = ChartStore(spark, charts_dir), EnrichmentStore(spark, output_dir)
-    report = EnrichReport(_days_to_enrich(charts, days))
-    if not report.days:
+    chosen_days = _days_to_enrich(charts, days)
+    if not chosen_days:
         logger.warning("No charts in %s: nothing to enrich", charts.path)
-        return report
-
+        return EnrichReport([])
     responses = read_parquet(spark, responses_path, API_RESPONSES)
-    rankings = resolved_rankings(charts.entries.read(report.days), responses, settings)
-    since = int(settings.since.timestamp()) if settings.since else None
-    countries = as_names(settings.ranking.countries)
-
-    def write(name: str, table: DatedTable, rows: DataFrame) -> DataFrame:
-        earlier = {(d, c) for d, c in table.finished() if d in report.days and (not countries or c in countries)}
-        report.written[name], report.kept[name] = table.write(rows, overwrite)
-        if overwrite:
-            table.write_empty(earlier - report.written[name])
-        return rows
-
-    def write_episodes() -> DataFrame:
-        attached = attach_episodes(rankings, responses, settings.episode_limit, settings.lookback_days, since)
-        return write("episodes", store.episodes, materialize(attached))
-
-    _, episodes = concurrently(spark, lambda: write("rankings", store.rankings, rankings), write_episodes)
-
-    listed = set() if overwrite else store.job_list_days().intersection(report.days)
-    unlisted = set(report.days) - listed
-    if unlisted:
-        jobs = choose_jobs(episodes, settings.job_limit, settings.take_turns, settings.target, settings.playable_only)
-        store.write_job_lists(jobs, unlisted)
-    report.written["jobs"], report.kept["jobs"] = {(day,) for day in unlisted}, {(day,) for day in listed}
-    store.publish_current_job_list()
-
-    for name, written in report.written.items():
-        logger.info("Wrote %d partitions of %s", len(written), name)
-        for partition in sorted(report.kept[name]):
-            logger.info("Kept the existing %s of %s", name, "/".join(partition))
-    latest = charts.entries.read(report.days[-1:]).agg(F.max(F.unix_micros("scraped_at"))).first()[0]
-    write_marker(spark, store.path, instant_from_micros(latest))
-    return report
+    return Enrichment(charts, chosen_days, responses, store, settings, overwrite).run()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from castline.functions.arrays import collect_in_order
 from castline.jobs.daily import ENRICHED_FOLDER, run_daily
-from castline.jobs.enrich import EnrichmentStore, EnrichSettings, resolved_rankings, run_enrich
+from castline.jobs.enrich import Enrichment, EnrichmentStore, EnrichSettings, run_enrich
 from castline.jobs.ingest import ChartStore
 from castline.operators import catalog, matching, work_lists
 from castline.operators.charts import with_chart_date
@@ -100,8 +100,8 @@ def enrich_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the rankings after a top-10 run stopped three days short and a usual run followed it."""
     charts, store = _stores(spark, data_dir)
     stopped = EnrichSettings(ranking=RankingSettings(limit=10))
-    reached = charts.entries.read(sorted(day for (day,) in charts.entries.finished())[:-3])
-    store.rankings.write(resolved_rankings(reached, read_table(spark, data_dir, "api_responses"), stopped))
+    days_reached = sorted(day for (day,) in charts.entries.finished())[:-3]
+    Enrichment(charts, days_reached, read_table(spark, data_dir, "api_responses"), store, stopped).write_rankings()
     run_enrich(spark, charts.path, table_path(data_dir, "api_responses"), store.path)
     kept = (F.col("title_limit") == stopped.ranking.limit).alias("kept")
     stored = store.rankings.read()

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Measured sizes arrive through this queue, which must not overflow with the task events of a large cluster.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # A ranking run generates more classes than the default cache holds, and streams and loops reuse them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With isolation, executors ask for every class that generated code mentions over the network first.

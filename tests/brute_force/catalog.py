@@ -1,3 +1,5 @@
+"""Catalog answers, shows, episodes and title matches."""
+
 from collections import Counter
 from datetime import datetime
 from fractions import Fraction

@@ -1,3 +1,5 @@
+"""Resolved rankings, their episodes and the work lists."""
+
 from collections import Counter
 
 from tests.brute_force.catalog import catalog_upsert, episode_upsert, found_ids, newest_first, playable

@@ -1,3 +1,5 @@
+"""Chart pages, read into a full element tree, and the checks of what was landed."""
+
 import re
 from collections import Counter
 from functools import cache

@@ -1,3 +1,5 @@
+"""Title clusters, Borda scores and rankings."""
+
 from collections import Counter
 from datetime import timedelta
 from fractions import Fraction

@@ -1,3 +1,5 @@
+"""The final results of the streams, from all rows at once."""
+
 import re
 from datetime import timedelta
 

@@ -1,3 +1,5 @@
+"""Segments, paragraphs and lemmas."""
+
 import math
 import re
 import unicodedata

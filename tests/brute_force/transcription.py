@@ -1,3 +1,5 @@
+"""Job lists, queue events, recognised speech and run logs."""
+
 import re
 from datetime import UTC, datetime, timedelta
 from functools import cache
