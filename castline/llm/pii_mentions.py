@@ -18,9 +18,9 @@ _SEED_FORMS = {
 
 # Strings that may be identifiers: a spelled-out address, groups of digits, or an unbroken token with a digit or an @.
 _CANDIDATE = regex.compile(
-    r"""(?<![\w@%+-])(?<!\w\.)
+    r"""(?<![\w@%+.-])
     (?: [\w.%+-]++ \ ?[\[(]at[\])]\ ? [\w-]++ (?: (?:\.|\ ?[\[(]dot[\])]\ ?) [\w-]++ )++
-      | \+?\(?[0-9]++ (?: [\ ().-]{1,2} [0-9]++ )++ (?![\w@])
+      | \+?\(?[0-9]++ (?: [\ ().-]{1,2} [0-9]++ (?![\w@]) )++
       | (?=(?:[^\W0-9]|[.%+-])*+[0-9@]) [\w@%+-]++ (?:\.[\w@%+-]++)*+
     )""",
     regex.VERBOSE | regex.IGNORECASE,
