@@ -65,9 +65,10 @@ def _principal_axes(rows: DataFrame, dimension: int, count: int) -> np.ndarray:
     def add_up(lines: pa.Table) -> pa.Table:
         return pa.table({"line": lines["line"][:1], "sums": [as_matrix(lines["sums"], dimension + 1).sum(axis=0)]})
 
-    schema = "line bigint, sums array<double>"
-    partial = rows.select("vector").coalesce(rows.sparkSession.sparkContext.defaultParallelism).mapInArrow(moments, schema)
-    total = as_matrix(partial.groupBy("line").applyInArrow(add_up, schema).toArrow().sort_by("line")["sums"], dimension + 1)
+    schema, cores = "line bigint, sums array<double>", rows.sparkSession.sparkContext.defaultParallelism
+    partial = rows.select("vector").coalesce(cores).mapInArrow(moments, schema)
+    summed = partial.groupBy("line").applyInArrow(add_up, schema).toArrow()
+    total = as_matrix(summed.sort_by("line")["sums"], dimension + 1)
     scatter = total[:-1, :-1] - np.outer(total[-1, :-1], total[-1, :-1]) / total[-1, -1]
     return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :count].copy()
 
@@ -99,7 +100,7 @@ def _near_blocks(ordered: DataFrame, axes: int, epsilon: float) -> DataFrame:
     span, last_block = 1, blocks.agg(F.max("block")).first()[0]
     while span <= last_block:
         span *= _FAN_OUT
-    pairs = blocks.where(F.col("block") == 0).select("label", F.col("block").alias("left"), F.col("block").alias("right"))
+    pairs = blocks.where(F.col("block") == 0).select("label", "block", "block").toDF("label", "left", "right")
     while span := span // _FAN_OUT:
         boxes = measure(blocks.groupBy("label", F.floor(F.col("block") / span).alias("interval")).agg(*enclosing))
         for side in ("left", "right"):
@@ -180,9 +181,9 @@ def deduplicate_embeddings(
 
     Vectors link if their cosine in double precision is at least the threshold and their labels are equal and not null;
     with ``label=None`` all are compared. Nothing links to vectors that are null, zero, hold a null or non-finite
-    component, or differ in length from most. Equal vectors link like any others. Rows without an id are left out, and of
-    rows that repeat an id the greatest usable label and vector count. An empty table gives no rows, and other columns
-    play no part.
+    component, or differ in length from most. Equal vectors link like any others. Rows without an id are left out, and
+    of rows that repeat an id the greatest usable label and vector count. An empty table gives no rows, and other
+    columns play no part.
     """
     labels = (F.col(label) if label else F.lit(0)).alias("label")
     rows = rows.select(F.col(id_column).cast("bigint").alias("id"), labels, F.col(vector).alias("vector"))
@@ -197,7 +198,8 @@ def deduplicate_embeddings(
     if dimension:
         axes = _principal_axes(distinct, dimension, settings.axes)
         ordered = _in_grid_order(distinct.drop("digest"), axes, settings)
-        found = materialize(_join_blocks(ordered, _near_blocks(ordered, axes.shape[1], settings.epsilon), axes, settings))
+        pairs = _near_blocks(ordered, axes.shape[1], settings.epsilon)
+        found = materialize(_join_blocks(ordered, pairs, axes, settings))
     else:
         found = no_rows(rows.sparkSession, _LINKS)
 

@@ -75,7 +75,7 @@ class Mix:
         return counted.select("document.*", "source_size", "target", "copies", taken)
 
     def rows(self) -> DataFrame:
-        """The input's rows once per use, with ``mix_pass`` from 0 and ``mix_offset``, which gives the training order."""
+        """The input's rows once per use, with ``mix_pass`` from 0 and ``mix_offset``, the training order."""
         key, uses = private_name(), private_name()
         use = F.struct("mix_pass", "mix_offset").alias(uses)
         schedule = self.schedule.for_join(self.schedule.frame.select(F.col("document").alias(key), use))

@@ -100,7 +100,7 @@ class _Shard:
         self.tree = build_tree(self.points, _LEAF_SIZE)
 
     def _contenders(self, queries: np.ndarray, inner: np.ndarray, outer: np.ndarray, floors: np.ndarray) -> np.ndarray:
-        """Verify the points between two squared projected radii: (query, row) pairs that may reach the query's floor."""
+        """Verify the points between two squared projected radii: the (query, row) pairs that may reach the floor."""
         centres, pairs = self.space.project_queries(queries), [np.zeros((2, 0), np.int32)]
         floors = floors - 1e-12 * np.linalg.norm(queries, axis=1) * self.space.longest
         for leaf, asking in self.tree.leaves_within(centres, np.where(outer > inner, outer, -1)):
@@ -108,7 +108,8 @@ class _Shard:
             squared = (near**2).sum(axis=1)[:, None] + (points**2).sum(axis=1) - 2 * near @ points.T
             in_shell = (squared > inner[asking, None] - 1e-9) & (squared <= outer[asking, None] + 1e-9)
             asking, in_shell = asking[in_shell.any(axis=1)], in_shell[in_shell.any(axis=1)]
-            query, member = np.nonzero(in_shell & (queries[asking] @ self.vectors[leaf.members].T >= floors[asking, None]))
+            scores = queries[asking] @ self.vectors[leaf.members].T
+            query, member = np.nonzero(in_shell & (scores >= floors[asking, None]))
             pairs.append(np.array([asking[query], leaf.members[member]], np.int32))
         return np.hstack(pairs)
 
@@ -229,8 +230,8 @@ def nearest_neighbours(
     """query_id, rank from 1, the neighbour's id and score: each query's k largest inner products found among all rows.
 
     Scores are exact, in double precision, and ties go to the smaller id. A query never finds its own id, and gets all
-    other rows if there are at most k. No part is taken by rows without an id, nor by vectors that are null, zero, hold a
-    null or non-finite component, or differ in length from most. Of rows that repeat an id, the least vector counts. An
+    other rows if there are at most k. No part is taken by rows without an id, nor by vectors that are null, zero, hold
+    a null or non-finite component, or differ in length from most. Of rows that repeat an id, the least vector counts. An
     empty table gives no rows, and other columns play no part.
     """
     require_positive_int("k", k)

@@ -55,7 +55,7 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, order: Sequence[st
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of ``assign_shards`` as Parquet folders ``shard=N``, whose files by name hold the slots in order.
+    """Write the result of ``assign_shards`` as Parquet folders ``shard=N``, whose files hold the slots in order.
 
     A large shard is written by many tasks. ``path`` must not exist yet.
     """

@@ -71,7 +71,7 @@ class _Judge:
     def _terms(self, url: str) -> set[str]:
         padded = f" {unquote(url).lower()} "
         matches = self.automaton.iter(padded) if len(self.automaton) else ()
-        return {term for last, term in matches if not (padded[last - len(term)].isalpha() or padded[last + 1].isalpha())}
+        return {term for end, term in matches if not (padded[end - len(term)].isalpha() or padded[end + 1].isalpha())}
 
     def _rule(self, host: str, path: str) -> Rule | None:
         labels = host.rsplit(".", self.most_labels)
@@ -103,10 +103,10 @@ def judge_urls(
 ) -> DataFrame:
     """Add host, path, rule, verdict, and the different terms found: strict_hits, soft_hits and soft_weight.
 
-    The host is all between the first ``://`` and the path, query or fragment. The longest fitting rule decides; on a tie
-    the one with the longer host, then the one that blocks. Without a rule the vocabulary decides, on the whole URL after
-    percent-decoding. A null URL is an empty one, and without ``://`` host and path are empty. Every row, repeated or
-    not, gives one row; other columns are kept, but for those of the same names. Nothing is shuffled.
+    The host is all between the first ``://`` and the path, query or fragment. The longest fitting rule decides; on a
+    tie the one with the longer host, then the one that blocks. Without a rule the vocabulary decides, on the whole URL
+    after percent-decoding. A null URL is an empty one, and without ``://`` host and path are empty. Every row, repeated
+    or not, gives one row; other columns are kept, but for those of the same names. Nothing is shuffled.
     """
     rules = [Rule(verdict, host.lower(), path) for verdict, host, path in rules]
     for rule in rules:
