@@ -67,8 +67,8 @@ def _choose_prefixes(runs: DataFrame, settings: JoinSettings) -> DataFrame:
     placed = runs.withColumns({"shared": F.sum("weight").over(document), "start": size - F.sum("weight").over(from_here)})
 
     def cost(matches: int) -> Column:
-        # A candidate takes m of the prefix's meetings with other documents, which bounds their number.
-        meetings = F.sum((F.col("frequency") - 1.0) * _within(size - least + matches))
+        # Most partners are about as large as the document, and each candidate takes m of the meetings with them.
+        meetings = F.sum((F.col("frequency") - 1.0) * _within(size - settings.overlap(size, size) + matches))
         estimate = meetings + meetings / matches * (_VERIFY_COST + F.count("*"))
         return F.struct(estimate.alias("cost"), F.lit(matches).alias("matches"))
 
@@ -166,12 +166,12 @@ class PrefixIndex:
     def groups(self) -> DataFrame:
         """``members`` with component_id, the smallest id that a chain of links reaches.
 
-        Documents first link to pivots, and take the most similar one as their hub. Those of one hub are connected
+        Documents first link to pivots, and take the most typical one as their hub. Those of one hub are connected
         already, so the full join skips their pairs, and a group of near copies costs in proportion to its size.
         """
         to_pivots = materialize(self._links_to_pivots())
-        nearest = F.max(F.struct("jaccard", "other_id"))["other_id"]
-        hubs = measure(to_pivots.groupBy("id").agg(nearest.alias("hub")))
+        rated = to_pivots.join(self.profiles.for_join().selectExpr("id AS other_id", "typicality"), "other_id")
+        hubs = measure(rated.groupBy("id").agg(F.max(F.struct("typicality", "other_id"))["other_id"].alias("hub")))
         others = self._links_between_hubs(translate(self._prefixes(), "id", hubs, "hub"))
         links = to_pivots.unionByName(materialize(others)).select("id", "other_id")
         return translate(self.members, "representative", smallest_reachable(links, hubs), "component_id")
