@@ -115,7 +115,7 @@ def shared_runs(texts: DataFrame, width: int, postings: int, hot: pa.Table) -> D
             for stretch in slices(batch["text"], _SLICE_BYTES):
                 shingles, owners = shingle_sets(batch["text"][stretch], width)
                 ids = batch["id"][stretch].to_numpy()[owners]
-                bucket = np.where(hot_place(shingles) < 0, shingles, _scramble(ids)) % buckets
+                bucket = (np.where(hot_place(shingles) < 0, shingles, _scramble(ids)) % buckets).astype(np.int32)
                 order = bucket.astype(np.min_scalar_type(buckets)).argsort(kind="stable")
                 bounds = np.append(np.flatnonzero(_opens_group(bucket[order])), len(order))
                 packed = [pa.ListArray.from_arrays(bounds, column[order]) for column in (shingles, ids)]
@@ -140,7 +140,8 @@ def shared_runs(texts: DataFrame, width: int, postings: int, hot: pa.Table) -> D
         return weighed.rename_columns({"count_all": "weight"})
 
     return (
-        texts.mapInArrow(deal, "bucket bigint, shingles array<bigint>, ids array<bigint>")
+        texts.mapInArrow(deal, "bucket int, shingles array<bigint>, ids array<bigint>")
+        .repartitionById(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bucket")
         .groupBy("bucket")
         .applyInArrow(merge_into_runs, "id bigint, run bigint, frequency bigint, weight bigint")
         .groupBy("id", "run", "frequency")
