@@ -31,8 +31,8 @@ _PREFIX_COLUMNS = ("id", "size", "shared", "matches", "start", "weight")
 class JoinSettings:
     """Documents link if their sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
-    The other settings change only the cost: ``max_matches`` is the largest m, and the documents of one shingle are split
-    over several tasks from ``documents_per_task`` on.
+    The other settings change only the cost: ``max_matches`` is the largest m, and the documents of one shingle are
+    split over several tasks from ``documents_per_task`` on.
     """
 
     width: int = 5
@@ -64,7 +64,8 @@ def _choose_prefixes(runs: DataFrame, settings: JoinSettings) -> DataFrame:
     document = Window.partitionBy("id")
     from_here = document.orderBy(F.desc("frequency"), F.desc("run")).rowsBetween(Window.unboundedPreceding, 0)
     size, least = F.col("size"), settings.least_overlap(F.col("size"))
-    placed = runs.withColumns({"shared": F.sum("weight").over(document), "start": size - F.sum("weight").over(from_here)})
+    weight = F.sum("weight")
+    placed = runs.withColumns({"shared": weight.over(document), "start": size - weight.over(from_here)})
 
     def cost(matches: int) -> Column:
         # Most partners are about as large as the document, and each candidate takes m of the meetings with them.
@@ -186,9 +187,9 @@ def build_index(
 ) -> PrefixIndex:
     """Shingle every whole text and choose its prefix. Equal texts are represented by their smallest id.
 
-    Null texts and texts without words have no shingles and link with nothing, not even each other. A similarity right at
-    the threshold links. Rows without an id are left out, and rows that repeat an id are one document, whose text is the
-    one with the least digest. An empty table gives empty results. Other columns play no part.
+    Null texts and texts without words have no shingles and link with nothing, not even each other. A similarity right
+    at the threshold links. Rows without an id are left out, and rows that repeat an id are one document, whose text is
+    the one with the least digest. An empty table gives empty results. Other columns play no part.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), text_or_empty(text).alias("text"))
     texts = texts.where(F.col("id").isNotNull()).withColumn("digest", F.unhex(F.sha2("text", 256)))
@@ -196,10 +197,10 @@ def build_index(
 
     documents = profiled.groupBy("id").agg(F.min(F.struct("digest", "n_shingles")).alias("text")).select("id", "text.*")
     documents = materialize(documents)
-    copied = documents.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("id").alias("first"), F.count("*"))
-    copied = measure(copied.where(F.col("count(1)") > 1).select("digest", "first"))
-    members = documents.join(copied.for_join(), "digest", "left").withColumn("representative", F.coalesce("first", "id"))
-    members = materialize(members.drop("first"))
+    same_text = documents.where("n_shingles > 0").groupBy("digest")
+    copied = same_text.agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    members = documents.join(measure(copied).for_join(), "digest", "left")
+    members = materialize(members.withColumn("representative", F.coalesce("first", "id")).drop("first"))
 
     representatives = members.where(F.col("id") == F.col("representative"))
     skipped = measure(profiled.select("id", "digest").distinct().join(representatives, ["id", "digest"], "left_anti"))

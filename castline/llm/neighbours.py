@@ -231,8 +231,8 @@ def nearest_neighbours(
 
     Scores are exact, in double precision, and ties go to the smaller id. A query never finds its own id, and gets all
     other rows if there are at most k. No part is taken by rows without an id, nor by vectors that are null, zero, hold
-    a null or non-finite component, or differ in length from most. Of rows that repeat an id, the least vector counts. An
-    empty table gives no rows, and other columns play no part.
+    a null or non-finite component, or differ in length from most. Of rows that repeat an id, the least vector counts.
+    An empty table gives no rows, and other columns play no part.
     """
     require_positive_int("k", k)
     columns = F.col(id_column).cast("bigint").alias("id"), F.col(vector).alias("vector")
