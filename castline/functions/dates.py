@@ -73,11 +73,25 @@ def text_to_epoch(text: Column) -> Column:
     return F.when(text.rlike(rf"^{_DATE} {_TIME}\z"), _wall_clock_epoch(text))
 
 
-def iso_to_epoch(text: Column, zone_required: bool = True) -> Column:
-    """Epoch seconds of an ISO 8601 date and time, fraction dropped. No zone, if allowed, means UTC."""
-    shape = rf"^({_DATE}T{_TIME})(?:\.\d+)?({_ZONE}{'' if zone_required else '?'})\z"
-    zone = F.regexp_extract(text, shape, 2)
-    digits = F.rpad(F.regexp_replace(zone, r"\D", ""), 4, "0")
+def _offset_seconds(zone: Column) -> Column:
+    digits = F.rpad(F.translate(zone, "Z+-:", ""), 4, "0")
     offset = F.substring(digits, 1, 2).cast("int") * 3600 + F.substring(digits, 3, 2).cast("int") * 60
-    local = _wall_clock_epoch(F.regexp_extract(text, shape, 1))
-    return local - F.when(zone.startswith("-"), -1).otherwise(1) * offset
+    return F.when(zone.startswith("-"), -1).otherwise(1) * offset
+
+
+def full_iso_to_epoch(text: Column) -> Column:
+    """Epoch seconds of yyyy-MM-ddTHH:mm:ss with an optional fraction, which is dropped, and zone, by default UTC."""
+    shape = rf"^({_DATE}T{_TIME})(?:\.\d+)?({_ZONE}?)\z"
+    return _wall_clock_epoch(F.regexp_extract(text, shape, 1)) - _offset_seconds(F.regexp_extract(text, shape, 2))
+
+
+def iso_to_epoch(text: Column) -> Column:
+    """Epoch seconds of an ISO 8601 calendar date and time with a zone.
+
+    Separators, seconds and minutes may be left out. A fraction of a second, after a point or a comma, is dropped.
+    """
+    fraction = rf"(?:(?<=T{_TIME}|T\d{{6}})[.,]\d+)?"
+    shape = rf"^((?:{_DATE}|(?!0000)\d{{8}})T\d\d(?:(?::\d\d){{0,2}}|(?:\d\d){{1,2}})){fraction}({_ZONE})\z"
+    digits = F.rpad(F.translate(F.regexp_extract(text, shape, 1), "-T:", ""), 14, "0")
+    local = _wall_clock_epoch(F.regexp_replace(digits, "(....)(..)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:$6"))
+    return local - _offset_seconds(F.regexp_extract(text, shape, 2))

@@ -6,14 +6,17 @@ of one, and returns the fields it read before a document was cut off. These func
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _END = "end of the document"
 
-# The variant types that each SQL type may be read from.
-_JSON_TYPES = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE"}
+# Read as text, the number 7 and the string "7" look alike. So every string, keys too, first gets this tag in front.
+_TAG = "~"
+_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
 
 
 def _is_document(text: Column, opener: str) -> Column:
@@ -46,24 +49,31 @@ def parse_array(text: Column, element_type: str) -> Column:
     return F.when(is_json_array(text), parse_checked(text, f"array<{element_type}>"))
 
 
-def parse_mixed_array(text: Column) -> Column:
-    """An array of variants, for JSON arrays whose elements may be anything.
+def _tag_strings(text: Column) -> Column:
+    return F.regexp_replace(text, _STRING, f'"{_TAG}$1')
+
+
+def _tagged_fields(tagged: Column, names: Iterable[str]) -> Column:
+    return parse_checked(tagged, ", ".join(f"`{_TAG}{name}` string" for name in names))
+
 
-    A variant can't hold an object with a repeated key. Such an element is null and the others stay.
-    """
-    one_by_one = F.transform(parse_checked(text, "array<string>"), lambda element: F.try_parse_json(element))
-    return F.when(is_json_array(text), F.coalesce(parse_checked(text, "array<variant>"), one_by_one))
+def parse_untyped_object(text: Column, names: Iterable[str]) -> Column:
+    """For ``typed_field``: an object's fields, of any JSON type. Of a repeated key the last value counts."""
+    return F.when(is_json_object(text), _tagged_fields(_tag_strings(text), names))
 
 
-def typed_value(value: Column, sql_type: str) -> Column:
-    """A variant as ``sql_type``, or null if the JSON value is of another type."""
-    matches = F.schema_of_variant(value).rlike(f"^(?:{_JSON_TYPES[sql_type]})")
-    return F.when(matches, F.try_variant_get(value, "$", sql_type))
+def parse_untyped_array(text: Column, names: Iterable[str]) -> Column:
+    """As ``parse_untyped_object`` for each element of one well-formed array. Elements other than objects are null."""
+    elements = F.when(is_json_array(text), parse_checked(_tag_strings(text), "array<string>"))
+    return F.transform(elements, lambda element: F.when(element.startswith("{"), _tagged_fields(element, names)))
 
 
-def typed_field(document: Column, name: str, sql_type: str) -> Column:
-    """A field of a variant object, or null if it is absent or of another type."""
-    return typed_value(F.try_variant_get(document, f"$.{name}", "variant"), sql_type)
+def typed_field(fields: Column, name: str, sql_type: str) -> Column:
+    """A field of an untyped object as a string or number, or null if it is absent or of another JSON type."""
+    value = fields[_TAG + name]
+    if sql_type == "string":
+        return F.when(value.startswith(_TAG), F.substr(value, F.lit(2)))
+    return value.try_cast(sql_type)
 
 
 def to_json_with_nulls(value: Column) -> Column:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from castline.functions.arrays import computed_once
 from castline.functions.dates import DAY_SECONDS, describe_epoch, epoch_to_text, text_to_epoch, utc_date, valid_epoch
-from castline.functions.json_text import parse_mixed_array, typed_field
+from castline.functions.json_text import parse_untyped_array, typed_field
 from castline.functions.uris import parse_uri, stored_path
 from castline.operators.sizing import measure
 from castline.operators.tasks import COMPLETE, FAILURES, QUEUED, STARTED
-from castline.operators.transcripts import file_totals
+from castline.operators.transcripts import fault_traces, file_totals
 from castline.schemas import BATCH_JOB_FIELDS
 from castline.sources.markers import FALLBACK_DAYS, MARKER_NAME, marker_epoch
 
@@ -33,7 +33,7 @@ def listed_jobs(files: DataFrame) -> DataFrame:
     unreadable = F.col("unreadable")
     has_both = (F.col("input") != "") & (F.col("output") != "")
     return (
-        files.select(*kept, computed_once(parse_mixed_array(F.col("body"))).alias("jobs"))
+        files.select(*kept, computed_once(parse_untyped_array(F.col("body"), BATCH_JOB_FIELDS)).alias("jobs"))
         .withColumn("unreadable", F.col("jobs").isNull())
         .select(*kept, unreadable, F.posexplode(F.coalesce("jobs", F.array(F.lit(None)))).alias("place", "job"))
         .select(
@@ -157,24 +157,67 @@ def funnel(jobs: DataFrame, events: DataFrame, transcripts: DataFrame) -> DataFr
     )
 
 
+def with_job(transcripts: DataFrame, jobs: DataFrame, *fields: str) -> DataFrame:
+    """Add the struct ``job``: these fields of the latest listed job whose output is the row's path, or null."""
+    latest = jobs.groupBy(stored_path(F.col("output")).alias("stored_path")).agg(_latest_listing(*fields).alias("job"))
+    return transcripts.join(latest.withColumnRenamed("stored_path", "path"), "path", "left")
+
+
+def _coverage() -> Column:
+    return F.try_divide("last_end_s", F.greatest("job.duration", F.lit(0)))
+
+
 def audio_coverage(transcripts: DataFrame, jobs: DataFrame) -> DataFrame:
     """Each transcript with the episode of its latest job, and the share of that audio it reaches into."""
-    episodes = (
-        jobs.groupBy(stored_path(F.col("output")).alias("stored_path"))
-        .agg(_latest_listing("episode_id", "episode_title", "duration").alias("job"))
-        .withColumnRenamed("stored_path", "path")
+    return with_job(file_totals(transcripts), jobs, "episode_id", "episode_title", "duration").select(
+        "path",
+        F.col("job.episode_id").cast("string").alias("episode_id"),
+        "job.episode_title",
+        "job.duration",
+        "segment_count",
+        "last_end_s",
+        _coverage().alias("coverage"),
+    )
+
+
+def check_transcripts(
+    transcripts: DataFrame, jobs: DataFrame, min_coverage: float = 0.5, stuck_repeats: int = 5
+) -> DataFrame:
+    """Each transcript with its job, the traces that crashes and retries leave, a verdict, and whether to redo it.
+
+    The verdict is the first that applies of 'empty', 'restarted' (its clock jumps back), 'cut_off' (it covers too
+    little of the audio), 'stuck' (one text repeats over and over) and 'ok'. Only a job with valid URIs can be redone.
+    """
+    verdict = (
+        F.when(F.col("last_end_s").isNull(), "empty")
+        .when(F.col("restarts") > 0, "restarted")
+        .when(_coverage() < min_coverage, "cut_off")
+        .when(F.col("longest_repeat") >= stuck_repeats, "stuck")
+        .otherwise("ok")
     )
-    duration = F.col("job.duration")
     return (
-        file_totals(transcripts)
-        .join(episodes, "path", "left")
-        .select(
-            "path",
-            F.col("job.episode_id").cast("string").alias("episode_id"),
-            "job.episode_title",
-            duration,
-            "segment_count",
-            "last_end_s",
-            F.try_divide("last_end_s", F.greatest(duration, F.lit(0))).alias("coverage"),
-        )
+        with_job(fault_traces(transcripts.select("path", "body")), jobs, *BATCH_JOB_FIELDS)
+        .withColumns({"coverage": _coverage(), "verdict": verdict})
+        .select("path", "job.input", "job.output", "coverage", "restarts", "longest_repeat", "verdict", "job")
+        .withColumn("redo", (F.col("verdict") != "ok") & has_valid_uris())
+    )
+
+
+def with_episode(transcripts: DataFrame, jobs: DataFrame) -> DataFrame:
+    """path and written_at of each transcript, its job, and podcast_id and episode_id; these are null if unknown."""
+    fields = ("podcast_id", "episode_id", "episode_title", "release_date", "country", "borda_score")
+    ids = {"podcast_id": F.nullif("job.podcast_id", F.lit("")), "episode_id": F.col("job.episode_id").cast("string")}
+    return with_job(transcripts.select("path", "written_at"), jobs, *fields).withColumns(ids)
+
+
+def episode_standings(transcripts: DataFrame) -> DataFrame:
+    """From transcripts ``with_episode``, each episode once: where and how high it charted, and its latest file."""
+    latest = F.max(F.struct("written_at", "path", "job.episode_title", "job.release_date"))
+    return transcripts.groupBy("podcast_id", "episode_id").agg(
+        latest["episode_title"].alias("episode_title"),
+        latest["release_date"].alias("release_date"),
+        F.sort_array(F.collect_set("job.country")).alias("countries"),
+        F.max("job.borda_score").alias("best_score"),
+        F.count("*").alias("transcript_count"),
+        latest["path"].alias("path"),
     )

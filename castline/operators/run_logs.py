@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from castline.functions.arrays import computed_once
 from castline.functions.dates import epoch_to_text, utc_date
-from castline.functions.json_text import parse_object, typed_value
-from castline.schemas import LOG_REQUEST
+from castline.functions.json_text import parse_untyped_object, typed_field
+from castline.schemas import LOG_REQUEST_FIELDS
 
 _PROBLEM_LINE = r"(?s)^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d \[(WARNING|ERROR)\] (.*)"
 
@@ -23,9 +23,9 @@ def log_path(name: Column, received_at: Column) -> Column:
 def check_requests(requests: DataFrame) -> DataFrame:
     """Each request with its name, logs and path. ``problem`` is null, 'invalid_json' or 'missing_fields'."""
     fields = F.col("fields")
-    name, logs = typed_value(fields["aciName"], "string"), typed_value(fields["logs"], "string")
+    name, logs = (typed_field(fields, field, "string") for field in LOG_REQUEST_FIELDS)
     is_complete = (name != "") & (logs != "")
-    return requests.withColumn("fields", computed_once(parse_object(F.col("body"), LOG_REQUEST))).select(
+    return requests.withColumn("fields", computed_once(parse_untyped_object(F.col("body"), LOG_REQUEST_FIELDS))).select(
         log_path(name, F.col("received_at")).alias("path"),
         name.alias("name"),
         "request_id",

@@ -124,6 +124,29 @@ def file_totals(files: DataFrame, max_pause: float = MAX_PAUSE_SECONDS) -> DataF
     )
 
 
+def fault_traces(files: DataFrame) -> DataFrame:
+    """Per file: last_end_s, how often its clock ``restarts``, and the ``longest_repeat`` of one non-empty text."""
+    count = F.array_size("segments")
+
+    def is_cut(index: Column) -> Column:
+        return (index == 0) | (index == count) | (_segment(index)["text"] != _segment(index - 1)["text"])
+
+    def repeats(first: Column, number: Column) -> Column:
+        return F.when(_segment(first)["text"] != "", F.get("cuts", number + 1) - first).otherwise(0)
+
+    jumps_back = F.filter("segments", lambda segment, index: segment["start_s"] < _segment(index - 1)["start_s"])
+    return (
+        _with_segments(files)
+        .withColumn("cuts", computed_once(F.filter(F.sequence(F.lit(0), count), is_cut)))
+        .select(
+            *_file_columns(files),
+            F.array_max("segments.end_s").alias("last_end_s"),
+            F.array_size(jumps_back).cast("bigint").alias("restarts"),
+            F.array_max(F.transform("cuts", repeats)).cast("bigint").alias("longest_repeat"),
+        )
+    )
+
+
 def speech_profiles(files: DataFrame, max_pause: float = MAX_PAUSE_SECONDS) -> DataFrame:
     """Per show: how much speech has been transcribed, how fast it is and how often it pauses."""
     totals = ("segment_count", "word_count", "speech_seconds", "long_pauses")

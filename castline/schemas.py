@@ -30,6 +30,9 @@ TRANSCRIPT_FILES = "path string, podcast_id string, written_at timestamp, body s
 PARAGRAPH_FILES = "path string, written_at timestamp, body string"
 LOG_REQUESTS = "request_id bigint, received_at timestamp, body string"
 LEXICON = "form string, lemma string, is_stopword boolean"
+AUDIO_FILES = "uri string, content binary"
+SPEECH_MODEL = "unit_id bigint, word string, samples array<int>"
+SAVED_SEARCHES = "search_id bigint, text string"
 
 TABLES = {
     "chart_entries": CHART_ENTRIES,
@@ -44,6 +47,9 @@ TABLES = {
     "paragraph_files": PARAGRAPH_FILES,
     "log_requests": LOG_REQUESTS,
     "lexicon": LEXICON,
+    "audio_files": AUDIO_FILES,
+    "speech_model": SPEECH_MODEL,
+    "saved_searches": SAVED_SEARCHES,
 }
 
 # The columns that name one chart list, and those that name one row of it.
@@ -70,9 +76,9 @@ EMBEDDED_SHOW = "name string, itunes_id string"
 # One element of a paragraph file.
 PARAGRAPH = "struct<start double, end double, text string, episode_id string, segment_id int>"
 
-# Fields are variants where a value of the wrong JSON type must not be taken for text.
+# Control files and log requests.
 RUN_MARKER = "date string, ISO_date string, timestamp bigint, date_str string"
-LOG_REQUEST = "aciName variant, logs variant"
+LOG_REQUEST_FIELDS = ("aciName", "logs")
 BATCH_JOB_FIELDS = {
     "input": "string",
     "output": "string",

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import time
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -55,18 +57,47 @@ def touch(spark: SparkSession, folder: str, names: list[str]) -> None:
         system.create(path_of(f"{folder}/{name}"), True).close()
 
 
-def replace_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file. Readers see the old content or the new, never a part."""
-    folder, name = path.rsplit("/", 1)
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small UTF-8 file, or None if there is none."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(_without_checksums(system).open(location)) as stream:
+        return stream.readAllBytes().decode("utf-8")
+
+
+def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Rename a file to ``path``, in one step also if it replaces another."""
     system, target = _locate(spark, path)
-    _, draft = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
-    stream = _without_checksums(system).create(draft, False)
-    try:
-        stream.write(text.encode("utf-8"))
-    finally:
-        stream.close()
     rename_option = _hadoop_class(spark, "Options$Rename")
     overwrite = spark.sparkContext._gateway.new_array(rename_option, 1)
     overwrite[0] = rename_option.OVERWRITE
     context = _hadoop_class(spark, "FileContext").getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
-    context.rename(draft, target, overwrite)
+    context.rename(_hadoop_class(spark, "Path")(draft), target, overwrite)
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file. Readers see the old content or the new, never a part."""
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    with closing(_without_checksums(system).create(location, False)) as stream:
+        stream.write(text.encode("utf-8"))
+    move_into_place(spark, draft, path)
+
+
+class DraftFolder:
+    """A new folder below ``parent`` that only its maker knows, and so may remove. Names sort by age."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self._spark = spark
+        self.path = f"{parent}/{label}-{time.time_ns()}-{uuid.uuid4().hex}"
+
+    def discard(self) -> None:
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)

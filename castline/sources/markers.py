@@ -8,7 +8,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from castline.functions.dates import iso_to_epoch
+from castline.functions.dates import full_iso_to_epoch
 from castline.functions.json_text import parse_object
 from castline.schemas import RUN_MARKER
 from castline.sources import filesystem
@@ -37,14 +37,25 @@ def write_marker(spark: SparkSession, folder: str, instant: datetime) -> None:
 
 def marker_epoch(body: Column) -> Column:
     """The instant that a marker's text names, in epoch seconds; null if the marker is unusable."""
-    return iso_to_epoch(parse_object(body, RUN_MARKER)["ISO_date"], zone_required=False)
+    return full_iso_to_epoch(parse_object(body, RUN_MARKER)["ISO_date"])
 
 
-def read_marker(spark: SparkSession, folder: str, now: datetime, fallback_days: int = FALLBACK_DAYS) -> datetime:
-    """When the folder was last completed, or ``fallback_days`` before ``now`` if it doesn't say."""
+def marked_time(spark: SparkSession, folder: str) -> datetime | None:
+    """When the folder was last completed, to the second; None if its marker is missing or unreadable."""
     path = f"{folder}/{MARKER_NAME}"
     if filesystem.exists(spark, path):
         marker = spark.read.text(path, wholetext=True).select(marker_epoch(F.col("value"))).first()
         if marker and marker[0] is not None:
             return _EPOCH + timedelta(seconds=marker[0])
-    return now - timedelta(days=fallback_days)
+    return None
+
+
+def read_marker(spark: SparkSession, folder: str, now: datetime, fallback_days: int = FALLBACK_DAYS) -> datetime:
+    """When the folder was last completed, or ``fallback_days`` before ``now`` if it doesn't say."""
+    return marked_time(spark, folder) or now - timedelta(days=fallback_days)
+
+
+def advance_marker(spark: SparkSession, folder: str, instant: datetime) -> None:
+    """Replace the marker unless it names a later time, so that a backfill doesn't set it back."""
+    if instant >= read_marker(spark, folder, instant):
+        write_marker(spark, folder, instant)

@@ -3,8 +3,10 @@
 Everything here is made up for the tests, including the deliberately corrupted JSON, HTML and transcripts.
 """
 
+import io
 import json
 import random
+import wave
 from datetime import UTC, datetime, timedelta
 from html import escape
 
@@ -200,7 +202,10 @@ class _Maker:
             call = {"api": api, "endpoint": endpoint, "request_key": key, "fetched_at": self.instant()}
             outcome = {"http_status": status, "payload": None if self.chance(0.03) else payload}
             rows.append({"response_id": response_id, **call, **outcome})
-        return {"api_responses": self.with_copies(rows)}
+        spoken_titles = ("Morning Brief", "morning BRIEF!", "brief morning brief", "The Cats")
+        feeds = json.dumps({"feeds": [{"id": 200 + n, "title": title} for n, title in enumerate(spoken_titles)]})
+        search = {"response_id": 999, "api": "index", "endpoint": "search", "request_key": "spoken", "payload": feeds}
+        return {"api_responses": [*self.with_copies(rows), {**search, "fetched_at": START, "http_status": 200}]}
 
     def control_files(self):
         def job():
@@ -216,7 +221,9 @@ class _Maker:
                 release_date=self.pick(epochs),
                 duration=self.pick((0, -1, 30, 700, 3000, "60", True)),
             )
-            return self.pick((None, 5, "job", [fields])) if self.chance(0.05) else fields
+            shows = {"podcast_id": ("9", "10", "", 9), "country": ("us", "pl", None), "borda_score": (0.5, 1, "1")}
+            fields |= {name: random.Random(repr((name, fields))).choice(values) for name, values in shows.items()}
+            return self.pick((None, 5, json.dumps(fields), [fields])) if self.chance(0.05) else fields
 
         marks = ("2024-09-05T00:00:00.9", "2024-09-05T02:00:00+02:00", "2024-09-05T00:00:01Z")
         marks += ("2024-09-05", "2024-13-01T00:00:00", 5)
@@ -290,6 +297,9 @@ class _Maker:
             }
             for path in [*paths, "media/b.txt", "media/country=de"]
         ]
+        for repeats in (4, 5, 6):
+            body = "".join(f"[01:00:0{second} --> 01:00:09] set phrase\n" for second in range(repeats))
+            files.append({**files[0], "path": f"media/desk/country=us/{repeats + 1}.txt", "body": body})
         return {"transcript_files": files}
 
     def paragraph_files(self):
@@ -326,11 +336,34 @@ class _Maker:
         rows[0]["body"] = None
         return {"log_requests": self.with_copies(rows)}
 
+    def saved_searches(self):
+        texts = [None, "", "the is", "never spoken", "cats unspoken", "SET, phrase set", *self.some(self.speech, 30)]
+        rows = [{"search_id": number, "text": text} for number, text in enumerate(texts * 2)]
+        return {"saved_searches": self.with_copies(rows)}
+
+    def audio(self):
+        units = [(1, None, [128, 128]), (3, "twin", [0, 255]), (2, "up", [0, 255]), (4, "down", [255, 0])]
+        whole = as_wav(self.random.randbytes(4 * 1300 + 1))
+        contents = [whole, as_wav(bytes([128] * 4 * 600)), whole[:-9], as_wav(b""), b"<html>Not found</html>", None]
+        return {
+            "speech_model": [dict(zip(("unit_id", "word", "samples"), unit)) for unit in units],
+            "audio_files": [{"uri": uri, "content": content} for uri, content in zip(INPUTS, contents)],
+        }
+
+
+def as_wav(samples, rate=4):
+    content = io.BytesIO()
+    with wave.open(content, "wb") as sound:
+        sound.setparams((1, 1, rate, 0, "NONE", ""))
+        sound.writeframes(samples)
+    return content.getvalue()
+
 
 def awkward_tables(seed=1):
     make = _Maker(seed)
     parts = (make.charts, make.pages, make.responses, make.control_files, make.task_events, make.speech_segments)
     parts += (make.transcript_files, make.paragraph_files, make.lexicon, make.log_requests)
+    parts += (make.saved_searches, make.audio)
     return {name: rows for part in parts for name, rows in part().items()}
 
 
