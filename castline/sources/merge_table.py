@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from castline.sources import filesystem
 from castline.sources.tables import no_rows
 
+_STATE_FILE = "_current.json"
+_DAY_FOLDER = "date"
+
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """The merge of a table whose key is the whole row."""
@@ -30,13 +36,12 @@ class _Loads(NamedTuple):
     last: int
 
 
-def _covering(folders: list[_Loads]) -> list[_Loads]:
-    """The folders that hold every load exactly once, oldest first."""
-    chosen: list[_Loads] = []
-    for loads in reversed(folders):
-        if not chosen or loads.last < chosen[-1].first:
-            chosen.append(loads)
-    return chosen[::-1]
+class _State(NamedTuple):
+    """The table's folders, oldest first; those of the state before; and the stream that writes it, if any."""
+
+    folders: list[_Loads]
+    previous: list[_Loads]
+    stream: str | None
 
 
 @dataclass(frozen=True)
@@ -47,8 +52,8 @@ class MergeTable:
     the rows were grouped into loads. An upsert then costs only as much as its own rows. To keep folders
     few, every ``fan_in`` loads are combined into one, every ``fan_in`` of those again, and so on.
 
-    A folder counts once Spark has committed it. A stopped upsert so leaves the previous table
-    readable, and running readers are never disturbed. There may be one writer at a time.
+    One small file, replaced last, names the folders that count. So nothing is ever listed, a stopped upsert
+    leaves the previous table readable, and running readers are never disturbed. There may be one writer at a time.
     """
 
     spark: SparkSession
@@ -57,42 +62,40 @@ class MergeTable:
     merge: Callable[[DataFrame], DataFrame]
     cluster_by: tuple[str, ...] = ()
     fan_in: int = 8
+    # A date column that the key determines. Folders are split by it, so that single days can be read alone.
+    by_day: str | None = None
 
     def _folder(self, loads: _Loads) -> str:
         return f"{self.path}/loads-{loads.first:010d}-{loads.last:010d}"
 
-    def _committed(self, before: int | None = None) -> list[_Loads]:
-        names = (path.split("/")[0] for path in filesystem.find(self.spark, self.path, "loads-*/_SUCCESS"))
-        folders = sorted((_Loads(*map(int, name.split("-")[1:])) for name in names), key=lambda loads: loads.last)
-        return [loads for loads in folders if before is None or loads.last < before]
-
-    def _scan(self, folders: list[_Loads]) -> DataFrame:
-        if not folders:
+    def _state(self) -> _State:
+        stored = filesystem.read_text(self.spark, f"{self.path}/{_STATE_FILE}")
+        folders, previous, stream = _State(**json.loads(stored)) if stored else ([], [], None)
+        return _State(list(map(_Loads._make, folders)), list(map(_Loads._make, previous)), stream)
+
+    def _scan(self, folders: list[_Loads], days: Collection[date | str] | None = None) -> DataFrame:
+        paths = list(map(self._folder, folders))
+        if days is not None:
+            paths = [f"{path}/{_DAY_FOLDER}={day}" for path in paths for day in days]
+            paths = [path for path in paths if filesystem.exists(self.spark, path)]
+        if not paths:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, folders))
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def exists(self) -> bool:
         """Whether any load has been committed."""
-        return bool(self._committed())
+        return bool(self._state().folders)
 
-    def unmerged(self) -> DataFrame:
-        """The stored rows, possibly several per key: for callers that pick a few keys and merge those."""
-        return self._scan(_covering(self._committed()))
+    def unmerged(self, days: Collection[date | str] | None = None) -> DataFrame:
+        """The stored rows of all or some days, possibly several per key: for callers that don't mind that."""
+        return self._scan(self._state().folders, days)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table, or what it was ``before`` some load."""
-        folders = _covering(self._committed(before))
-        rows = self._scan(folders)
+    def read(self, days: Collection[date | str] | None = None) -> DataFrame:
+        """The table, or its rows of some days."""
+        folders = self._state().folders
+        rows = self._scan(folders, days)
         return self.merge(rows).select(rows.columns) if len(folders) > 1 else rows
 
-    def upsert(self, rows: DataFrame, load: int | None = None) -> None:
-        """Merge ``rows`` in. A stream passes its batch id as ``load``, so a repeated batch is skipped."""
-        self._write(rows, load, keep_earlier=True)
-
-    def replace(self, rows: DataFrame, load: int | None = None) -> None:
-        """Make ``rows`` the whole table. They may be derived from what it held before."""
-        self._write(rows, load, keep_earlier=False)
-
     def _due_for_combining(self, stored: list[_Loads], latest: int, load: int) -> list[_Loads]:
         """The folders of the widest block of load numbers that ``load`` completes. Numbers may be skipped."""
         width = 1
@@ -100,28 +103,40 @@ class MergeTable:
             width *= self.fan_in
         return [loads for loads in stored if loads.first >= (latest + 1) // width * width]
 
-    def _write(self, rows: DataFrame, load: int | None, keep_earlier: bool) -> None:
-        stored = _covering(self._committed())
+    def _write(self, rows: DataFrame, loads: _Loads) -> None:
+        merged, layout = self.merge(rows).select(rows.columns), []
+        if self.by_day:
+            merged, layout = merged.withColumn(_DAY_FOLDER, F.col(self.by_day).cast("string")), [_DAY_FOLDER]
+            merged = merged.hint("rebalance", _DAY_FOLDER)
+        if self.cluster_by:
+            merged = merged.orderBy(*self.cluster_by)
+        writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(layout).parquet(self._folder(loads))
+
+    def upsert(self, rows: DataFrame, load: int | None = None) -> None:
+        """Merge ``rows`` in. A stream passes its batch id as ``load``, so a repeated batch is skipped.
+
+        Batch ids mean nothing under another checkpoint, so a table that one stream has written refuses any other.
+        """
+        stored, _, owner = self._state()
+        stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or owner
         latest = stored[-1].last if stored else -1
         load = latest + 1 if load is None else load
+        if load < latest or (stored and stream != owner):
+            raise ValueError(f"{self.path} already holds load {latest}: a new stream checkpoint needs a new table")
         if load == latest:
             return
-        if load < latest:
-            raise ValueError(f"{self.path} already holds load {latest}: a new stream checkpoint needs a new table")
-
-        absorbed = self._due_for_combining(stored, latest, load) if keep_earlier else []
-        first = min([load, *(loads.first for loads in absorbed)]) if keep_earlier else 0
 
-        columns = StructType.fromDDL(self.schema).names
-        rows = rows.select(columns)
-        merged = self.merge(rows.unionByName(self._scan(absorbed)) if absorbed else rows).select(columns)
-        if self.cluster_by:
-            merged = merged.orderBy(*self.cluster_by)
-        writer = merged.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(_Loads(first, load)))
+        absorbed = self._due_for_combining(stored, latest, load)
+        added = _Loads(absorbed[0].first if absorbed else load, load)
+        rows = rows.select(StructType.fromDDL(self.schema).names)
+        self._write(rows.unionByName(self._scan(absorbed)) if absorbed else rows, added)
+        state = _State([*stored[: len(stored) - len(absorbed)], added], stored, stream)
+        filesystem.replace_text(self.spark, f"{self.path}/{_STATE_FILE}", json.dumps(state._asdict()))
 
     def superseded(self) -> list[str]:
-        """Folders that neither the table nor its previous state needs, for a retention job to expire."""
-        committed = self._committed()
-        needed = {*_covering(committed), *_covering(committed[:-1])}
-        return [self._folder(loads) for loads in committed if loads not in needed]
+        """Old folders that neither the table nor its previous state needs, for a retention job to expire."""
+        folders, previous, _ = self._state()
+        listed = (_Loads(*map(int, name.split("-")[1:])) for name in filesystem.find(self.spark, self.path, "loads-*"))
+        older = (loads for loads in listed if folders and loads.last < folders[-1].last)
+        return [self._folder(loads) for loads in older if loads not in folders + previous]

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 MAX_BATCH_BYTES = 64 * 1024**3
 
 
+def days_touched(rows: DataFrame, day: Column) -> list[str]:
+    """The distinct values of a date column. They grow with the calendar, not with the rows."""
+    return [value for (value,) in rows.select(day.alias("day")).selectExpr("string(day)").distinct().collect()]
+
+
 class StreamJob(ABC):
     """Reads the Parquet files that arrive in ``input_dir`` and keeps tables below ``output_dir`` current.
 
     The checkpoint lies in ``output_dir`` too. After a stop Spark hands the unfinished batch over again
     under the same id, and every write is keyed by that id, so nothing is lost or doubled.
 
-    Where rows count however late they come, no watermark could ever clear a state store. Such jobs
-    reduce each batch by key and keep their state in the stored table instead.
+    Rows count however late they come, so there are no watermarks. A batch costs what it brings: it is reduced
+    by key and merged on reading, or meets only the stored days or the state-store keys that it touches.
     """
 
     input_schema: str
@@ -44,7 +49,8 @@ class StreamJob(ABC):
         source = self.spark.readStream.schema(self.input_schema).option("maxBytesPerTrigger", max_batch_bytes)
         writer = (
             self.prepare(source.parquet(self.input_dir))
-            .writeStream.option("checkpointLocation", f"{self.output_dir}/checkpoint")
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .foreachBatch(self.apply_batch)
         )
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from castline.operators.charts import with_chart_date
 from castline.operators.ranking import RankingSettings, rank_shows
@@ -13,6 +12,7 @@ from castline.sources.dated_table import DatedTable
 from castline.sources.merge_table import MergeTable, all_rows
 from castline.streaming.base import StreamJob
 
+_ENTRIES = f"chart_date date, {CHART_ENTRIES}"
 MASTER_RANKING = (
     "country string, position int, clustered_title string, podcast_title string, source string, "
     "rank double, borda_score double, scraped_at timestamp, itunes_id string"
@@ -33,7 +33,7 @@ class LiveRankings(StreamJob):
     ) -> None:
         super().__init__(spark, input_dir, output_dir)
         self._settings = settings
-        self._received = MergeTable(spark, f"{self.output_dir}/entries", f"chart_date date, {CHART_ENTRIES}", all_rows)
+        self._received = MergeTable(spark, f"{self.output_dir}/entries", _ENTRIES, all_rows, by_day="chart_date")
         self._rankings = DatedTable(spark, f"{self.output_dir}/rankings", MASTER_RANKING, bounded=True)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -44,8 +44,7 @@ class LiveRankings(StreamJob):
         touched = self._rankings.partitions_in(batch)
         if not touched:
             return
-        days = [F.lit(day).cast("date") for (day,) in touched]
-        entries = self._received.read().where(F.col("chart_date").isin(days))
+        entries = self._received.read([day for (day,) in touched])
         ranking = rank_shows(entries, self._settings, with_charts=False)
         written, _ = self._rankings.write(materialize(ranking))
         self._rankings.write_empty((touched - written) & self._rankings.finished())

@@ -5,66 +5,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castline.operators.sizing import measure
 from castline.operators.tasks import COMPLETE, EVENT_ORDER, QUEUED, queued_job
 from castline.schemas import TASK_EVENTS
-from castline.sources.merge_table import MergeTable, distinct_rows
+from castline.scratch import materialize
+from castline.sources.merge_table import MergeTable
 from castline.streaming.base import StreamJob
 
-_DELIVERIES = "event_id bigint, task_id string, ts timestamp, status string, input_uri string, output_uri string"
 _RESULTS = (
-    "output_uri string, batch_id bigint, task_id string, input_uri string, completed_at timestamp, completions bigint"
+    "output_uri string, task_id string, batch_id bigint, input_uri string, "
+    "last struct<ts timestamp, event_id bigint>, completions bigint"
 )
 
 
 def _latest_revision(rows: DataFrame) -> DataFrame:
-    revision = F.struct("batch_id", "task_id", "input_uri", "completed_at", "completions")
-    return rows.groupBy("output_uri").agg(F.max(revision).alias("latest")).select("output_uri", "latest.*")
-
-
-def results_by_output(events: DataFrame) -> DataFrame:
-    """Per output_uri: the latest completion of any task queued for it, and how many there were."""
-    completion = F.when(F.col("status") == COMPLETE, F.struct(*EVENT_ORDER))
-    return (
-        events.distinct()
-        .groupBy("task_id")
-        .agg(F.min(queued_job()).alias("job"), F.max(completion).alias("last"), F.count(completion).alias("count"))
-        .where(F.col("count") > 0)
-        .groupBy(F.col("job.output_uri").alias("output_uri"))
-        .agg(F.max(F.struct("last.*", "task_id", "job.input_uri")).alias("last"), F.sum("count").alias("completions"))
-        .select("output_uri", "last.task_id", "last.input_uri", F.col("last.ts").alias("completed_at"), "completions")
-    )
+    revision = F.max(F.struct("batch_id", "input_uri", "last", "completions")).alias("latest")
+    return rows.groupBy("output_uri", "task_id").agg(revision).select("output_uri", "task_id", "latest.*")
 
 
 class OutputResults(StreamJob):
-    """Overwrites the result of every output that a batch touches, working it out anew from all its events.
+    """Overwrites, under each output, the share of every task that a batch touches. No stored row is read for that.
 
-    So replays change nothing, a completion may arrive before its 'queued' event, and an earlier 'queued'
-    event that arrives late moves its task's completions from one output to another.
+    Spark's state store knows the events seen and each task's totals, and a batch looks up only its own keys. So replays
+    change nothing, a completion may arrive before its 'queued' event, and an earlier 'queued' event that arrives late
+    moves its task's completions from one output to another.
     """
 
     input_schema = TASK_EVENTS
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str) -> None:
         super().__init__(spark, input_dir, output_dir)
-        self._deliveries = MergeTable(spark, f"{self.output_dir}/deliveries", _DELIVERIES, distinct_rows)
         self._results = MergeTable(spark, f"{self.output_dir}/results", _RESULTS, _latest_revision)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.where(F.col("status").isin(QUEUED, COMPLETE))
+        completion = F.when(F.col("status") == COMPLETE, F.struct(*EVENT_ORDER))
+        return (
+            arrivals.where(F.col("status").isin(QUEUED, COMPLETE))
+            .dropDuplicates(["event_id"])
+            .groupBy("task_id")
+            .agg(
+                F.min(queued_job()).alias("job"),
+                F.collect_set(queued_job()["output_uri"]).alias("outputs"),
+                F.max(completion).alias("last"),
+                F.count(completion).alias("completions"),
+            )
+        )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._deliveries.upsert(batch, batch_id)
-        history = self._deliveries.unmerged()
-        queued = history.where((F.col("status") == QUEUED) & F.col("output_uri").isNotNull())
-
-        changed_tasks = measure(batch.select("task_id").distinct())
-        outputs = measure(queued.join(changed_tasks.for_join(), "task_id").select("output_uri").distinct())
-        their_tasks = measure(queued.join(outputs.for_join(), "output_uri").select("task_id").distinct())
-        current = results_by_output(history.join(their_tasks.for_join(), "task_id"))
-        # An output that has no completion (any more) is stored without one, which hides its earlier result.
-        revised = outputs.frame.join(current, "output_uri", "left")
-        self._results.upsert(revised.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        # Computing the batch saves its state, which must happen also when the table has the batch already.
+        completed = materialize(batch).where("completions > 0").withColumn("output_uri", F.explode("outputs"))
+        share = {
+            "batch_id": F.lit(batch_id).cast("bigint"),
+            "input_uri": F.col("job.input_uri"),
+            "completions": F.when(F.col("output_uri") == F.col("job.output_uri"), F.col("completions")).otherwise(0),
+        }
+        self._results.upsert(completed.withColumns(share), batch_id)
 
     def result(self) -> DataFrame:
-        return self._results.read().dropna(subset="completed_at").drop("batch_id")
+        """Per output_uri: the latest completion of any task queued for it, and how many there were."""
+        last = F.max(F.struct("last.*", "task_id", "input_uri")).alias("last")
+        return (
+            self._results.read()
+            .where("completions > 0")
+            .groupBy("output_uri")
+            .agg(last, F.sum("completions").alias("completions"))
+            .selectExpr("output_uri", "last.task_id", "last.input_uri", "last.ts AS completed_at", "completions")
+        )

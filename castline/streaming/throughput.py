@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castline.functions.dates import plus_seconds, time_slot
-from castline.operators.sizing import measure
+from castline.functions.dates import plus_seconds, time_slot, utc_date
 from castline.operators.tasks import COMPLETE, FAILED, QUEUED, STARTED, TIMED_OUT
 from castline.schemas import TASK_EVENTS
+from castline.scratch import materialize
 from castline.sources.merge_table import MergeTable, all_rows
-from castline.streaming.base import StreamJob
+from castline.streaming.base import StreamJob, days_touched
 
 WINDOW_SECONDS = 600
 LATE_AFTER_SECONDS = 600
-# How far out of the order of received_at files may land. Event ids are remembered for this long.
-LANDING_DISORDER = "30 days"
 
 _COUNTED = {"queued": QUEUED, "started": STARTED, "completed": COMPLETE, "failed": FAILED, "timed_out": TIMED_OUT}
 _COUNTERS = (*_COUNTED, "timely_events", "late_events")
@@ -29,9 +27,9 @@ def _add_up(rows: DataFrame) -> DataFrame:
 class QueueThroughput(StreamJob):
     """Counts events per window, and sets aside those that were received too long after they happened.
 
-    Lateness is a property of the event, not of the batch it came in. The watermark runs on received_at,
-    which copies share, and only bounds the state that removes them. Counters are stored per window and
-    task, so the number of active tasks stays exact when a window is revised.
+    Lateness is a property of the event, not of the batch it came in. Copies share their day, so a batch
+    is compared with the stored event ids of its own days only, however old these are. Counters are stored per
+    window and task, so the number of active tasks stays exact when a window is revised.
     """
 
     input_schema = TASK_EVENTS
@@ -43,25 +41,18 @@ class QueueThroughput(StreamJob):
         output_dir: str,
         window_seconds: int = WINDOW_SECONDS,
         late_after_seconds: int = LATE_AFTER_SECONDS,
-        landing_disorder: str = LANDING_DISORDER,
     ) -> None:
         super().__init__(spark, input_dir, output_dir)
         self._window_seconds = window_seconds
         self._late_after_seconds = late_after_seconds
-        self._landing_disorder = landing_disorder
+        self._seen = MergeTable(spark, f"{self.output_dir}/seen", "day date, event_id bigint", all_rows, by_day="day")
         self._activity = MergeTable(spark, f"{self.output_dir}/activity", _ACTIVITY, _add_up)
         self._late = MergeTable(spark, f"{self.output_dir}/late_events", TASK_EVENTS, all_rows)
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        watermarked = arrivals.withWatermark("received_at", self._landing_disorder)
-        return watermarked.dropDuplicatesWithinWatermark(["event_id"])
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Every batch must be computed for its state to be saved, also one that only moves the watermark.
-        arrived = measure(batch)
-        if not arrived.rows:
-            return
-        events = arrived.frame
+        day = utc_date(F.col("ts"))
+        seen = self._seen.unmerged(days_touched(batch, day))
+        events = materialize(batch.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti"))
         is_late = F.col("received_at") > plus_seconds(F.col("ts"), self._late_after_seconds)
         counts = {name: ~is_late & (F.col("status") == status) for name, status in _COUNTED.items()}
         counts |= {"timely_events": ~is_late, "late_events": is_late}
@@ -73,6 +64,8 @@ class QueueThroughput(StreamJob):
         )
         self._late.upsert(events.where(is_late), batch_id)
         self._activity.upsert(activity, batch_id)
+        # Last, so that a repeated batch finds its events new for as long as a table still lacks them.
+        self._seen.upsert(events.withColumn("day", day), batch_id)
 
     def late_events(self) -> DataFrame:
         return self._late.read()

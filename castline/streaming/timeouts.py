@@ -5,22 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castline.functions.dates import plus_seconds, time_slot
+from castline.functions.dates import plus_seconds, time_slot, utc_date
 from castline.operators.tasks import ATTEMPT_KEY, ENDINGS, STARTED, TIME_LIMIT_SECONDS
 from castline.schemas import TASK_EVENTS
-from castline.sources.merge_table import MergeTable, distinct_rows
-from castline.streaming.base import StreamJob
+from castline.sources.merge_table import MergeTable
+from castline.streaming.base import StreamJob, days_touched
 
-_ENDINGS = "task_id string, attempt int, slot bigint, first_ts timestamp, last_ts timestamp"
-_RUNS = "event_id bigint, task_id string, attempt int, started_at timestamp, deadline timestamp, is_overdue boolean"
+_ENDINGS = "day date, task_id string, attempt int, slot bigint, first_ts timestamp, last_ts timestamp"
+_RUNS = (
+    "day date, event_id bigint, task_id string, attempt int, started_at timestamp, deadline timestamp, ended boolean"
+)
+_RUN = ("event_id", *ATTEMPT_KEY, "started_at", "deadline")
 
 
 def _merge_endings(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*ATTEMPT_KEY, "slot").agg(
+    return rows.groupBy("day", *ATTEMPT_KEY, "slot").agg(
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
     )
 
 
+def _merge_runs(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day", *_RUN).agg(F.bool_or("ended").alias("ended"))
+
+
 def _latest_time(rows: DataFrame) -> DataFrame:
     return rows.agg(F.max("ts").alias("ts"))
 
@@ -32,6 +39,8 @@ class TimeoutWatch(StreamJob):
     as the first and last of each time slot as long as the limit. A run overlaps two slots: it ended in
     time if the last ending of the first is after its start, or the first of the second before its
     deadline. So starts are never paired with endings one by one.
+
+    A batch reads only the days within the limit of its events, and writes only the runs that it opens or ends.
     """
 
     input_schema = TASK_EVENTS
@@ -42,35 +51,29 @@ class TimeoutWatch(StreamJob):
         super().__init__(spark, input_dir, output_dir)
         self._limit = limit_seconds
         self._clock = MergeTable(spark, f"{self.output_dir}/clock", "ts timestamp", _latest_time)
-        self._endings = MergeTable(spark, f"{self.output_dir}/endings", _ENDINGS, _merge_endings)
-        self._unended = MergeTable(spark, f"{self.output_dir}/unended_runs", _RUNS, distinct_rows)
-
-    def _without_ended(self, runs: DataFrame, endings: DataFrame) -> DataFrame:
-        endings = endings.withColumnsRenamed({name: f"ended_{name}" for name in ATTEMPT_KEY})
-        same_attempt = [F.col(name) == F.col(f"ended_{name}") for name in ATTEMPT_KEY]
-        in_time = {
-            "started_at": F.col("last_ts") >= F.col("started_at"),
-            "deadline": F.col("first_ts") <= F.col("deadline"),
-        }
-        for edge, ended_in_time in in_time.items():
-            same_slot = F.col("slot") == time_slot(F.col(edge), self._limit)
-            runs = runs.join(endings, [*same_attempt, same_slot, ended_in_time], "left_anti")
-        return runs
+        self._endings = MergeTable(spark, f"{self.output_dir}/endings", _ENDINGS, _merge_endings, by_day="day")
+        self._runs = MergeTable(spark, f"{self.output_dir}/runs", _RUNS, _merge_runs, by_day="day")
+
+    def _with_ended(self, runs: DataFrame, endings: DataFrame) -> DataFrame:
+        slots = F.array(*(time_slot(F.col(edge), self._limit) for edge in ("started_at", "deadline")))
+        in_time = (F.col("last_ts") >= F.col("started_at")) & (F.col("first_ts") <= F.col("deadline"))
+        near = runs.withColumn("slot", F.explode(slots)).join(endings.drop("day"), [*ATTEMPT_KEY, "slot"], "left")
+        return near.groupBy(runs.columns).agg(F.bool_or(in_time.eqNullSafe(True)).alias("ended"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        ts, slot = F.col("ts"), time_slot(F.col("ts"), self._limit)
-        new_endings = batch.where(F.col("status").isin(*ENDINGS))
-        self._endings.upsert(new_endings.withColumns({"slot": slot, "first_ts": ts, "last_ts": ts}), batch_id)
+        ts, status = F.col("ts"), F.col("status")
+        events = batch.where(status.isin(STARTED, *ENDINGS)).withColumn("day", utc_date(ts))
+        as_ending = {"slot": time_slot(ts, self._limit), "first_ts": ts, "last_ts": ts}
+        self._endings.upsert(events.where(status != STARTED).withColumns(as_ending), batch_id)
+
+        in_reach = F.sequence(*(utc_date(plus_seconds(ts, seconds)) for seconds in (-self._limit, self._limit)))
+        days = days_touched(events, F.explode(in_reach))
+        as_run = {"started_at": ts, "deadline": plus_seconds(ts, self._limit), "is_new": F.lit(True)}
+        still_open = self._runs.read(days).where("NOT ended").select("day", *_RUN, F.lit(False).alias("is_new"))
+        runs = events.where(status == STARTED).withColumns(as_run).select(still_open.columns).union(still_open)
+        self._runs.upsert(self._with_ended(runs, self._endings.unmerged(days)).where("is_new != ended"), batch_id)
         self._clock.upsert(batch, batch_id)
 
-        new_runs = batch.where(F.col("status") == STARTED).select(
-            "event_id", *ATTEMPT_KEY, ts.alias("started_at"), plus_seconds(ts, self._limit).alias("deadline")
-        )
-        runs = new_runs.unionByName(self._unended.read(before=batch_id).drop("is_overdue"))
-        # Endings from before this batch's oldest event can't change anything, so their files are skipped.
-        recent_endings = self._endings.unmerged().where(F.col("slot") >= batch.agg(F.min(slot)).first()[0])
-        is_overdue = F.col("deadline") < _latest_time(self._clock.unmerged()).scalar()
-        self._unended.replace(self._without_ended(runs, recent_endings).withColumn("is_overdue", is_overdue), batch_id)
-
     def result(self) -> DataFrame:
-        return self._unended.read().where("is_overdue").drop("is_overdue")
+        now = _latest_time(self._clock.unmerged()).scalar()
+        return self._runs.read().where(~F.col("ended") & (F.col("deadline") < now)).select(*_RUN)

@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from castline.cli import STREAMS, main
+from castline.sources.merge_table import MergeTable
 from castline.streaming.progress import ProgressFeed
+from castline.streaming.task_state import TaskStates
 from castline.streaming.throughput import QueueThroughput
 from castline.streaming.timeouts import TimeoutWatch
 from castline.streaming.transcripts import TranscriptPickup
@@ -119,3 +121,52 @@ def test_a_pickup_run_that_died_goes_on_and_a_further_one_adds_nothing(spark, aw
         main(["pick-up", str(inbox), lexicon, f"{tmp_path}/out"])
     expected = [{**row, "run_no": 1} for row in streams.transcript_pickup_stream(awkward)]
     assert_same_rows(rows_of(job().result()), expected)
+
+
+def test_events_that_land_forty_days_out_of_order_count_once(spark, awkward, inbox, tmp_path):
+    job, ahead = QueueThroughput(spark, str(inbox), f"{tmp_path}/out"), 40 * 86400
+    old = [(2, "a", "queued", 10, 10, None), (3, "b", "queued", 10, 700, None)]
+    for rows in ([(1, "c", "queued", ahead, ahead, None)], old, old):
+        land(inbox, events(awkward, *rows))
+        job.run_available()
+    assert tuples_of(job.result(), "queued", "late_events") == [(1, 0), (1, 1)]
+    assert tuples_of(job.late_events(), "event_id") == [(3,)]
+
+
+def test_a_stream_with_a_new_checkpoint_is_refused_instead_of_losing_its_first_batch(spark, awkward, inbox, tmp_path):
+    job = TaskStates(spark, str(inbox), f"{tmp_path}/out")
+    land(inbox, events(awkward, (1, "a", "queued", 0, 0, None)))
+    job.run_available()
+    job.output_dir = f"{tmp_path}/reset"
+    with pytest.raises(StreamingQueryException, match="needs a new table"):
+        job.run_available()
+
+
+@pytest.mark.parametrize("name", ["timeouts", "results", "throughput"])
+def test_a_small_batch_costs_the_same_after_a_short_and_a_long_history(name, spark, awkward, tmp_path, monkeypatch):
+    def day_of_events(day):
+        statuses = enumerate(["queued", "started", "complete", "started"] * 10)
+        return [(day * 100 + n, f"{day}-{n // 4}", status, day * 86400 + 40_000 + n, 0, None) for n, status in statuses]
+
+    def rows_in(files):
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    scan, read, costs = MergeTable._scan, [], []
+
+    def counting_scan(*arguments):
+        rows = scan(*arguments)
+        read.append(rows_in(file.removeprefix("file://") for file in rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(MergeTable, "_scan", counting_scan)
+    for days in (5, 50):
+        inbox, output = tmp_path / f"in{days}", tmp_path / f"out{days}"
+        inbox.mkdir()
+        for delivery in (range(days), [days]):
+            read.clear()
+            stored = set(output.rglob("*.parquet"))
+            rows = events(awkward, *(event for day in delivery for event in day_of_events(day)))
+            land(inbox, rows.drop_columns("output_uri").append_column("output_uri", rows["task_id"]))
+            STREAMS[name](spark, str(inbox), str(output)).run_available()
+        costs.append((sum(read), rows_in(set(output.rglob("*.parquet")) - stored)))
+    assert costs[0] == costs[1] and costs[0][1] > 0
