@@ -15,6 +15,7 @@ from castline.models.features import lemma_counter
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 TEST_DAYS = 4
 SMOOTHING = 0.1
+FEATURES = 1 << 16
 
 
 def label_files(files: DataFrame, shows: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
@@ -27,10 +28,10 @@ def label_files(files: DataFrame, shows: DataFrame, test_days: int = TEST_DAYS)
 
 
 def train(documents: DataFrame, model_path: str, smoothing: float = SMOOTHING) -> None:
-    """Learn ``label`` from ``finished`` and save the model with its vocabulary and its labels."""
+    """Learn ``label`` from ``finished`` and save the model with its labels."""
     stages = [
         StringIndexer(inputCol="label", outputCol="class"),
-        lemma_counter(documents),
+        lemma_counter(FEATURES),
         NaiveBayes(labelCol="class", smoothing=smoothing),
     ]
     Pipeline(stages=stages).fit(documents).write().overwrite().save(model_path)

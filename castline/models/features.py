@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF
 
-# A model holds a weight per class and word, so its vocabulary must not grow with the data.
-VOCABULARY_SIZE = 1 << 18
 
+def lemma_counter(width: int) -> HashingTF:
+    """A transformer from ``finished`` to ``features``.
 
-def lemma_counter(documents: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> CountVectorizerModel:
-    """A transformer from ``finished`` to ``features``, over the commonest lemmas of these documents."""
-    return CountVectorizer(inputCol="finished", outputCol="features", vocabSize=vocabulary_size).fit(documents)
+    A model holds a weight per class and feature, so lemmas are hashed to a fixed ``width``. Every token counts, however
+    large the vocabulary grows.
+    """
+    return HashingTF(inputCol="finished", outputCol="features", numFeatures=width)

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castline.schemas import LIST_KEY
@@ -18,40 +18,25 @@ SERIES_KEY = (*LIST_KEY, "normalized_title")
 LAGS = range(1, 6)
 FEATURES = ("log_rank", *(f"change_{lag}" for lag in LAGS))
 
-_DAYS_PER_ROW = 16
 _REGULARIZATION = 1e-3
 
 
-def rank_series(named_entries: DataFrame, last_day: date) -> DataFrame:
-    """Each series' best ``ranks`` of 16 days to a row, newest first. ``stretch`` counts these rows back from 0.
+def rank_history(named_entries: DataFrame, last_day: date) -> DataFrame:
+    """One row per series and day with a rank: its ``age`` in days, its features and the ``move`` to the next day.
 
-    With the days side by side, entries are reduced before the shuffle, and features need no window.
+    Features only look back, and an earlier day without a rank counts as no change. The window holds one row per day.
     """
-    age = F.datediff(F.lit(last_day), "chart_date")
-    days = (F.expr(f"min(rank) FILTER (WHERE slot = {slot})") for slot in range(_DAYS_PER_ROW))
-    return (
-        named_entries.withColumns({"stretch": F.floor(age / _DAYS_PER_ROW), "slot": age % _DAYS_PER_ROW})
-        .groupBy(*SERIES_KEY, "stretch")
-        .agg(F.array(*days).alias("ranks"))
-    )
+    rank, by_age = F.col("rank").cast("double"), Window.partitionBy(*SERIES_KEY).orderBy("age")
 
+    def days_earlier(days: int) -> Column:
+        return F.min("rank").over(by_age.rangeBetween(days, days))
 
-def with_history(series: DataFrame) -> DataFrame:
-    """One row per series and day with a rank: its ``age`` in days, its features and the ``move`` to the next day.
-
-    Features only look back. An earlier day that has no rank, or lies in another stretch, counts as no change.
-    """
-    return (
-        series.select("*", F.posexplode("ranks").alias("slot", "rank"))
-        .where("rank IS NOT NULL")
-        .selectExpr(
-            *SERIES_KEY,
-            f"stretch * {_DAYS_PER_ROW} + slot AS age",
-            "rank",
-            "ln(rank) AS log_rank",
-            *(f"coalesce(double(rank) - get(ranks, slot + {lag}), 0) AS change_{lag}" for lag in LAGS),
-            "get(ranks, slot - 1) - double(rank) AS move",
-        )
+    daily = named_entries.groupBy(*SERIES_KEY, F.datediff(F.lit(last_day), "chart_date").alias("age"))
+    return daily.agg(F.min("rank").alias("rank")).select(
+        "*",
+        F.log(rank).alias("log_rank"),
+        *(F.coalesce(rank - days_earlier(lag), F.lit(0.0)).alias(f"change_{lag}") for lag in LAGS),
+        (days_earlier(-1) - rank).alias("move"),
     )
 
 

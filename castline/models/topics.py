@@ -6,7 +6,6 @@ little. The words of each cluster then give its topic's distribution, and Bayes'
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
@@ -17,41 +16,47 @@ from pyspark.sql import functions as F
 
 from castline.functions.arrays import computed_once
 from castline.models.features import lemma_counter
+from castline.operators.ordered import top_per_group
 from castline.scratch import materialize
+from castline.sources.tables import replace_table
 
 TOPICS = 8
 TOP_TERMS = 10
-# Every training step sends a weight per topic and word to each task and back.
-TOPIC_VOCABULARY = 1 << 15
+# Every training step sends a weight per topic and feature to each task and back.
+FEATURES = 1 << 15
 
 # The columns that ``assign`` adds.
 ASSIGNMENT = "topic int, weights array<double>, top_terms array<string>"
 
 
-def train(
-    paragraphs: DataFrame,
-    model_path: str,
-    topics: int = TOPICS,
-    steps: int = 15,
-    vocabulary_size: int = TOPIC_VOCABULARY,
-    seed: int = 7,
-) -> None:
-    """Learn topics from non-empty ``finished`` lists and save the model with its vocabulary."""
-    counter = lemma_counter(paragraphs, vocabulary_size)
-    counts = materialize(counter.transform(paragraphs).select(F.col("features").alias("features", metadata={})))
+def train(paragraphs: DataFrame, model_path: str, topics: int = TOPICS, steps: int = 15, seed: int = 7) -> None:
+    """Learn topics from non-empty ``finished`` lists. Saves the model, and its vocabulary with counts per topic."""
+    counter = lemma_counter(FEATURES)
+    features = F.col("features").alias("features", metadata={})
+    counts = materialize(counter.transform(paragraphs).select(features))
     weighted = IDF(inputCol="features", outputCol="weighted").fit(counts).transform(counts)
     directions = Normalizer(inputCol="weighted", outputCol="direction").transform(weighted)
     means = KMeans(k=topics, maxIter=steps, seed=seed, initMode="random", featuresCol="direction").fit(directions)
     mixture = NaiveBayes().fit(means.transform(directions).withColumnRenamed("prediction", "label"))
-    PipelineModel([counter, mixture]).write().overwrite().save(model_path)
+    model = PipelineModel([counter, mixture])
+    model.write().overwrite().save(f"{model_path}/mixture")
 
+    uses = F.array(*(F.count_if(F.col("prediction") == topic) for topic in range(mixture.numClasses))).alias("uses")
+    tokens = model.transform(paragraphs).select("prediction", F.explode("finished").alias("lemma"))
+    replace_table(tokens.groupBy("lemma").agg(uses), f"{model_path}/vocabulary")
 
-def typical_terms(model: PipelineModel, count: int = TOP_TERMS) -> list[list[str]]:
+
+def typical_terms(vocabulary: DataFrame, count: int = TOP_TERMS) -> list[list[str]]:
     """For each topic, the lemmas that add most to its divergence from the topics' average."""
-    counter, mixture = model.stages
-    vocabulary, chances = counter.vocabulary, np.exp(mixture.theta.toArray())
-    telling = chances * np.log(chances / chances.mean(axis=0))
-    return [[vocabulary[index] for index in np.argsort(-topic, kind="stable")[:count]] for topic in telling]
+    per_topic = vocabulary.select(F.posexplode("uses").alias("topic", "uses")).groupBy("topic")
+    totals = [total for _, total in sorted(per_topic.agg(F.sum(F.col("uses") + 1.0)).collect())]
+    chances = F.zip_with("uses", F.lit(totals), lambda uses, total: (uses + 1) / total)
+    mean = F.aggregate(chances, F.lit(0.0), lambda a, b: a + b) / len(totals)
+    telling = F.transform(chances, lambda chance: chance * F.log(chance / mean))
+    scored = vocabulary.select("lemma", F.posexplode(telling).alias("topic", "telling"))
+    best = top_per_group(scored, ["topic"], [F.desc("telling"), "lemma"], count).select("topic", "position", "lemma")
+    terms = sorted(best.collect())
+    return [[term.lemma for term in terms if term.topic == topic] for topic in range(len(totals))]
 
 
 def assign(paragraphs: DataFrame, model_path: str, topics: int = TOPICS) -> DataFrame:
@@ -59,8 +64,8 @@ def assign(paragraphs: DataFrame, model_path: str, topics: int = TOPICS) -> Data
 
     Where too few paragraphs left some of the ``topics`` unused, those come last and weigh nothing.
     """
-    model = PipelineModel.load(model_path)
-    terms = typical_terms(model)
+    model = PipelineModel.load(f"{model_path}/mixture")
+    terms = typical_terms(paragraphs.sparkSession.read.parquet(f"{model_path}/vocabulary"))
     weights = F.concat(vector_to_array("probability"), F.array_repeat(F.lit(0.0), topics - len(terms)))
     topic = F.expr("int(array_position(weights, array_max(weights))) - 1")
     return (

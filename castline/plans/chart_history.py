@@ -46,7 +46,7 @@ def next_day_rank_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks predicted for the latest chart day from earlier days only, beside the ranks it really had."""
     entries = read_table(spark, data_dir, "chart_entries")
     held_out = with_chart_date(entries).agg(F.max("chart_date")).first()[0]
-    history = rank_forecast.with_history(materialize(rank_forecast.rank_series(named_entries(entries), held_out)))
+    history = materialize(rank_forecast.rank_history(named_entries(entries), held_out))
     folder = scratch_folder(spark, "rank-forecast")
     # The moves of the day before lead into the held-out day, so they are predicted and not learned from.
     rank_forecast.train(history.where("age > 1"), f"{folder}/model")
