@@ -1,17 +1,16 @@
-"""Finding the chart in a page's HTML.
+"""Finding the chart in a page's HTML, with Spark's own regular expressions and array functions.
 
-Which element lies inside which can't be told by a regular expression, and Spark can't decode
-named character entities, so this one step runs in Python on Arrow batches.
+A page is cut into *pieces* in front of the few kinds of tags that its layout is about. Everything else is stepped over
+whole, so markup inside comments, scripts and attribute values doesn't count. Tags must be properly nested, as a browser
+serialises them. Only titles that hold a character reference go to Python, which knows all their names.
 """
 
 import html
-import re
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 # The elements that mark a chart in each layout: tag, attribute, value.
 CARD_SHELF = ("div", "aria-label", "Top Shows")
@@ -20,105 +19,130 @@ TABLE_TITLE = ("a", "data-testid", "podcastTitle")
 EMBEDDED_LIST = ("div", "role", "list")
 EMBEDDED_SCRIPT = ("script", "id", "__NEXT_DATA__")
 
-_RAW_TEXT_TAGS = "script|style|textarea|title|noscript"
-_INSIDE_TAG = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
-_COMMENT_OR_TAG = rf"<!--.*?(?:-->|\Z)|</?[a-zA-Z]{_INSIDE_TAG}>"
-_RAW_TEXT = (
-    rf"<(?P<raw>{_RAW_TEXT_TAGS})(?=[\s>])(?P<raw_attributes>{_INSIDE_TAG})>(?P<content>.*?)(?:</(?P=raw)\s*>|\Z)"
-)
-_ANY_TAG = re.compile(_COMMENT_OR_TAG, re.DOTALL)
-_ATTRIBUTE = re.compile(r"""\s([^\s"'=]++)\s*=\s*(?:"([^"]*)"|'([^']*)')""")
+CARD_TAGS = "div|span"
+TABLE_TAGS = "table|tr|td|th|a"
 
+# All repeated groups are possessive, which Java matches in a loop and not by recursion.
+_QUOTED = r""""[^"]*+"|'[^']*+'"""
+_REST_OF_TAG = rf"""(?:[^>"']++|{_QUOTED})*+>"""
+_COMMENT_OR_TAG = rf"<!--(?s:.*?)(?:-->|\z)|</?[a-zA-Z]{_REST_OF_TAG}"
+# Where a tag was removed from a text. No character reference reaches across it.
+_GAP = "<a>"
 
-def _tags(page: str, names: str) -> Iterator[re.Match]:
-    """Tags with one of these names and whole raw-text elements, in order.
 
-    Everything else is stepped over whole, so markup inside comments and attribute values doesn't count.
-    """
-    skipped = rf"(?:[^<]++|(?!</?(?:{names}|{_RAW_TEXT_TAGS})[\s>])(?:{_COMMENT_OR_TAG}))*+"
-    wanted = rf"<(?P<closing>/?)(?P<name>{names})(?=[\s>])(?P<attributes>{_INSIDE_TAG})>"
-    matches = re.finditer(rf"{skipped}(?:{_RAW_TEXT}|{wanted}|<|\Z)", page, re.DOTALL)
-    return (match for match in matches if match.lastgroup)
+def _raw_content(name: str) -> str:
+    return rf"(?:[^<]++|<(?!/{name}\s*>))*+"
+
+
+def _until(wanted: str) -> str:
+    """Everything up to the next real tag that ``wanted`` matches."""
+    names = ("script", "style", "textarea", "title", "noscript")
+    raw_text = "|".join(rf"<{name}(?=[\s>]){_REST_OF_TAG}{_raw_content(name)}" for name in names)
+    return rf"(?:[^<]++|(?!{wanted})(?:{raw_text}|{_COMMENT_OR_TAG}|<))*+"
 
 
-def _opens(tag: re.Match, marker: tuple[str, str, str]) -> bool:
+def _marked_tag(marker: tuple[str, str, str]) -> str:
     name, attribute, value = marker
-    attributes = tag["attributes"] or tag["raw_attributes"] or ""
-    if (tag["name"] or tag["raw"]) != name or attribute not in attributes:
-        return False
-    values = (double or single for key, double, single in _ATTRIBUTE.findall(attributes) if key == attribute)
-    return html.unescape(next(values, "")) == value
-
-
-def _element_text(page: str, opening: re.Match) -> str:
-    """The text up to the element's own closing tag, with entities decoded once."""
-    same_name = re.compile(rf"<(/?){opening['name']}[\s>]")
-    pieces, start, depth = [], opening.end(), 1
-    for tag in _ANY_TAG.finditer(page, start):
-        pieces.append(html.unescape(page[start : tag.start()]))
-        start = tag.end()
-        if nested := same_name.match(tag[0]):
-            depth += -1 if nested[1] else 1
-            if depth == 0:
-                return "".join(pieces)
-    return "".join(pieces) + html.unescape(page[start:])
-
-
-def _card_titles(page: str) -> list[str] | None:
-    titles, depth = None, 0
-    for tag in _tags(page, "div|span"):
-        if depth == 0:
-            if _opens(tag, CARD_SHELF):
-                titles, depth = titles or [], 1
-        elif tag["name"] == "div":
-            depth += -1 if tag["closing"] else 1
-        elif _opens(tag, CARD_TITLE):
-            titles.append(_element_text(page, tag))
-    return titles
-
-
-def _table_titles(page: str) -> list[str] | None:
-    rows, open_rows, tables = [], [], 0
-    for tag in _tags(page, "table|tr|td|th|a"):
-        name, closing = tag["name"], tag["closing"]
-        if name == "table":
-            tables += -1 if closing else 1
-        elif name == "tr" and closing:
-            open_rows = open_rows[:-1]
-        elif name == "tr" and tables > 0:
-            rows.append({"cells": 0, "in_title_cell": False, "title": None})
-            open_rows.append(rows[-1])
-        elif name in ("td", "th") and open_rows:
-            row = open_rows[-1]
-            row["cells"] += not closing
-            row["in_title_cell"] = not closing and name == "td" and row["cells"] == 2
-        elif _opens(tag, TABLE_TITLE):
-            for row in open_rows:
-                if row["in_title_cell"] and row["title"] is None:
-                    row["title"] = _element_text(page, tag)
-    return [row["title"] for row in rows if row["title"] is not None] if rows else None
-
-
-def _data_scripts(page: str) -> list[str] | None:
-    tags = list(_tags(page, "div"))
-    if not any(_opens(tag, EMBEDDED_LIST) for tag in tags):
-        return None
-    return [tag["content"] for tag in tags if _opens(tag, EMBEDDED_SCRIPT)]
-
-
-def _chart_texts(layouts: pa.Array, pages: pa.Array) -> pa.Array:
-    finders = {"cards": _card_titles, "table": _table_titles, "embedded": _data_scripts}
-    found = [
-        finders[layout](page) if layout in finders and page is not None else None
-        for layout, page in zip(layouts.to_pylist(), pages.to_pylist())
-    ]
-    return pa.array(found, pa.list_(pa.string()))
-
-
-def chart_texts(layout: Column, page: Column) -> Column:
-    """The texts that carry a page's chart, in document order.
-
-    These are the titles for the 'cards' and 'table' layouts and the data scripts for 'embedded'.
-    The result is null if the page didn't load or lacks the element that its layout waits for.
+    earlier = rf"""(?:[^>"'\s]++|{_QUOTED}|\s(?!{attribute}\s*=))*+"""
+    return rf"""<{name}(?=\s){earlier}\s{attribute}\s*=\s*(?:"{value}"|'{value}'){_REST_OF_TAG}"""
+
+
+def data_scripts(page: Column) -> Column:
+    """The content of the first data script as an array of one or none; null if the page lacks the list it fills."""
+    wanted_list, script = _marked_tag(EMBEDDED_LIST), _marked_tag(EMBEDDED_SCRIPT)
+    first = F.regexp_extract_all(page, F.lit(rf"\A{_until(script)}{script}({_raw_content('script')})"), 1)
+    return F.when(page.rlike(rf"\A{_until(wanted_list)}{wanted_list}"), first)
+
+
+def split_at_tags(page: Column, names: str) -> Column:
+    """The pieces of a page: each opening or closing tag of these ``names``, with what follows it up to the next."""
+    tag = rf"</?(?:{names})(?=[\s>]){_REST_OF_TAG}"
+    return F.regexp_extract_all(page, F.lit(rf"\G{_until(tag)}({tag}{_until(tag)})"), 1)
+
+
+def elements_of(pieces: Column) -> Column:
+    """Every element as the places of its ``first`` piece and of the one that closes it, ``stop``; by depth, then place.
+
+    The n-th opening or closing tag has n of its kind before it, so its place gives its depth. Sorted by depth and
+    place, opening and closing tags then pair up one by one. What a cut-off page leaves open ends with the page.
     """
-    return F.arrow_udf(_chart_texts, ArrayType(StringType()))(layout, page)
+    count = F.array_size(pieces)
+    places = F.transform(pieces, lambda _, place: place)
+    opening = F.filter(places, lambda place: ~F.get(pieces, place).startswith("</"))
+    padded = F.sequence(F.lit(0), F.greatest(count, 2 * F.array_size(opening)))
+    closing = F.filter(padded, lambda place: (place >= count) | F.get(pieces, place).startswith("</"))
+
+    def by_depth(tags: Column, depth: Callable[[Column, Column], Column]) -> Column:
+        nested = F.transform(tags, lambda place, n: F.struct(depth(place, n).alias("depth"), place.alias("place")))
+        return F.sort_array(F.filter(nested, lambda tag: tag.depth > 0))["place"]
+
+    firsts = by_depth(opening, lambda place, n: 2 * n + 1 - place)
+    stops = by_depth(closing, lambda place, n: place - 2 * n)
+    return F.arrays_zip(firsts, stops).cast("array<struct<first int, stop int>>")
+
+
+def _matching(pieces: Column, elements: Column, tag: str) -> Column:
+    return F.filter(elements, lambda element: F.get(pieces, element["first"]).rlike(rf"\A{tag}"))
+
+
+def _inside(containers: Column, elements: Column) -> Column:
+    """The elements that lie in any of the containers, in document order; null if there is no container."""
+
+    def among(found: Column) -> Column:
+        def is_inside(element: Column) -> Column:
+            return F.exists(found, lambda outer: element["first"].between(outer["first"], outer["stop"]))
+
+        return F.when(F.array_size(found) > 0, F.sort_array(F.filter(elements, is_inside)))
+
+    return _using(containers, among)
+
+
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _texts(pieces: Column, elements: Column) -> Column:
+    def text(element: Column) -> Column:
+        own = F.transform(F.sequence(element["first"], element["stop"] - 1), lambda place: F.get(pieces, place))
+        return F.regexp_replace(F.array_join(own, ""), _COMMENT_OR_TAG, _GAP)
+
+    return F.transform(elements, text)
+
+
+def card_titles(pieces: Column, elements: Column) -> Column:
+    """The undecoded titles on the shelf, from a page split at ``CARD_TAGS``; null without the shelf."""
+    shelves, titles = (_matching(pieces, elements, _marked_tag(marker)) for marker in (CARD_SHELF, CARD_TITLE))
+    return _texts(pieces, _inside(shelves, titles))
+
+
+def table_titles(pieces: Column, elements: Column) -> Column:
+    """The undecoded first title in each row's second cell, from a page split at ``TABLE_TAGS``; null without a row."""
+
+    def is_second_cell(cell: Column, number: Column) -> Column:
+        sibling = F.get(elements, number - 1)
+        after_first = (sibling["stop"] + 1 == cell["first"]) & F.get(pieces, sibling["first"] - 1).startswith("<tr")
+        return F.get(pieces, cell["first"]).startswith("<td") & after_first
+
+    def first_links(links: Column) -> Column:
+        def first_link(cell: Column) -> Column:
+            return F.array_min(F.filter(links, lambda link: link["first"].between(cell["first"], cell["stop"])))
+
+        return F.filter(F.transform(_inside(tables, F.filter(elements, is_second_cell)), first_link), F.isnotnull)
+
+    tables, rows, links = (_matching(pieces, elements, tag) for tag in ("<table", "<tr", _marked_tag(TABLE_TITLE)))
+    return F.when(F.array_size(_inside(tables, rows)) > 0, _texts(pieces, _using(links, first_links)))
+
+
+def _unescape(pages: pa.Array) -> pa.Array:
+    def plain(title: str | None) -> str | None:
+        return title and "".join(map(html.unescape, title.split(_GAP)))
+
+    return pa.array([titles and list(map(plain, titles)) for titles in pages.to_pylist()], pa.list_(pa.string()))
+
+
+def decode_titles(titles: Column) -> Column:
+    """Undecoded titles as text, with character references decoded once."""
+    with_references = F.transform(titles, lambda title: F.when(title.contains("&"), title))
+    decoded = F.arrow_udf(_unescape, "array<string>")(with_references)
+    return F.zip_with(decoded, titles, lambda plain, title: F.coalesce(plain, F.replace(title, F.lit(_GAP))))

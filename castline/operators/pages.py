@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from castline.functions import markup
 from castline.functions.arrays import computed_once
 from castline.functions.json_text import parse_checked, parse_object
-from castline.functions.markup import chart_texts
 from castline.functions.text import or_blank, squeeze_spaces
 from castline.operators.charts import with_chart_date
 from castline.operators.sizing import spread
 from castline.schemas import EMBEDDED_CHART, EMBEDDED_SHOW, ENTRY_COLUMNS, LIST_KEY
 
+CARDS, TABLE, EMBEDDED = "cards", "table", "embedded"
+
 _PAGE_COLUMNS = ("job_id", *LIST_KEY, "scraped_at")
 
 
@@ -30,21 +32,36 @@ def _embedded_shows(script: Column) -> Column:
     return F.transform(shows, lambda show: _show(show["name"], show["itunes_id"]))
 
 
-def extract_charts(pages: DataFrame) -> DataFrame:
-    """One row per distinct page, with its ``shows`` in chart order; null if the scrape failed.
+def _with_titles(pages: DataFrame) -> DataFrame:
+    """Add the ``titles`` of card and table pages. Each step is computed once, since the next refers to it often."""
+    has_cards, has_table = F.col("layout") == CARDS, F.col("layout") == TABLE
+    page, parts = F.col("html"), (F.col("pieces"), F.col("elements"))
+    in_cards, in_table = (markup.split_at_tags(page, names) for names in (markup.CARD_TAGS, markup.TABLE_TAGS))
+    steps = {
+        "pieces": F.when(has_cards, in_cards).when(has_table, in_table),
+        "elements": markup.elements_of(F.col("pieces")),
+        "undecoded": F.when(has_cards, markup.card_titles(*parts)).when(has_table, markup.table_titles(*parts)),
+        "titles": markup.decode_titles(F.col("undecoded")),
+    }
+    for name, step in steps.items():
+        pages = pages.withColumn(name, computed_once(step))
+    return pages
+
+
+def extract_charts(pages: DataFrame, layout: str | None = None) -> DataFrame:
+    """One row per distinct page, of all layouts or one, with its ``shows`` in chart order; null if the scrape failed.
 
     An embedded page without its data script is a success with no shows, while one with a broken
     script is a failure. Copies are removed after extraction, so no HTML is shuffled for that.
     """
-    texts = F.col("texts")
-    has_script = (F.col("layout") == "embedded") & (F.array_size(texts) > 0)
-    shows = F.when(has_script, _embedded_shows(F.get(texts, 0))).otherwise(_listed_shows(texts))
-    return with_chart_date(
-        spread(pages)
-        .withColumn("texts", computed_once(chart_texts(F.col("layout"), F.col("html"))))
-        .select(*_PAGE_COLUMNS, computed_once(shows).alias("shows"))
-        .distinct()
-    )
+    scripts = F.col("scripts")
+    shows = F.when(F.array_size(scripts) == 0, F.array()).otherwise(_embedded_shows(F.get(scripts, 0)))
+    pages = spread(pages.where(F.col("layout") == layout) if layout else pages)
+    if_embedded = F.when(F.col("layout") == EMBEDDED, markup.data_scripts(F.col("html")))
+    pages = pages.withColumn("scripts", computed_once(if_embedded))
+    if layout != EMBEDDED:
+        pages, shows = _with_titles(pages), F.coalesce(_listed_shows(F.col("titles")), shows)
+    return with_chart_date(pages.select(*_PAGE_COLUMNS, computed_once(shows).alias("shows")).distinct())
 
 
 def page_entries(charts: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from castline.jobs.ingest import ChartIngest, ChartStore, run_ingest
 from castline.operators import charts, rejects
@@ -14,7 +13,7 @@ from castline.sources.tables import read_table, table_path
 
 
 def _entries_of_layout(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
-    return page_entries(extract_charts(read_table(spark, data_dir, "chart_pages").where(F.col("layout") == layout)))
+    return page_entries(extract_charts(read_table(spark, data_dir, "chart_pages"), layout))
 
 
 def card_page_entries(spark: SparkSession, data_dir: str) -> DataFrame:
