@@ -1,61 +1,71 @@
 """Nearly all pairs of similar texts, with a fraction of the exact search's comparisons.
 
-Almost all comparisons come from common grams, while almost all similar pairs also share a rare one.
-So here each text is posted under its rare grams only, and under as many of its rarest ones as the data
-calls for. That is measured: a fixed number of probe texts is matched exactly against all texts, and the
-depth is set to catch the wanted share of their pairs.
+The exact search uses the longest gram that similar texts must share, even if their differences are single insertions
+spaced out perfectly. Almost all of them share a longer one, and each further character makes chance meetings many times
+rarer. So here grams are as long as the threshold and a text's length allow for a stated chance of a miss. That depends
+on nothing else: no sample, no gram counts, and not on how many texts there are.
+
+Texts that differ only by replaced characters, or by one inserted or removed stretch, are never missed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castline.operators.screening import WHOLE_TEXT
-from castline.operators.similarity_join import distinct_texts, gram_postings, matches_between, pairs_from_postings
-from castline.operators.sizing import Measured, measure
-from castline.scratch import materialize
+from castline.functions.similarity import SHORT_TEXT
+from castline.operators.screening import length_ratio
+from castline.operators.similarity_join import (
+    LONGEST_GRAM,
+    distinct_texts,
+    gram_postings,
+    gram_width,
+    pairs_from_postings,
+)
 from castline.validation import require_between
 
-# A gram that no more texts than this hold costs next to nothing, and is always kept.
-RARE_USES = 512
-MIN_DEPTH = 8
-PROBE_TEXTS = 4000
-
-
-def _with_depth(postings: DataFrame, common: Measured) -> DataFrame:
-    """Add ``depth``: 0 for a rare gram, otherwise its place among its text's grams, rarest first."""
-    rarest_first = Window.partitionBy("text").orderBy(F.asc_nulls_first("uses"), "gram")
-    depth = F.when(F.col("uses").isNull(), 0).otherwise(F.rank().over(rarest_first))
-    return postings.join(common.for_join(), "gram", "left").withColumn("depth", depth).drop("uses")
-
-
-def _needed_depth(texts: Measured, postings: DataFrame, threshold: float, recall: float) -> int:
-    probes = measure(texts.frame.orderBy(F.xxhash64("text")).limit(PROBE_TEXTS))
-    pairs = matches_between(probes, texts, threshold).where("text_a != text_b")
-    ends = measure(pairs.withColumn("text", F.explode(F.array("text_a", "text_b"))))
-    shallowest = (
-        postings.join(ends.for_join(), "text")
-        .groupBy("text_a", "text_b", "gram")
-        .agg(F.max("depth").alias("depth"), F.count_distinct("text").alias("holders"))
-        .where("holders = 2")
-        .groupBy("text_a", "text_b")
-        .agg(F.min("depth").alias("depth"))
-    )
-    return max(MIN_DEPTH, shallowest.agg(F.percentile_approx("depth", recall)).first()[0] or 0)
-
-
-def most_similar_pairs(
-    texts: DataFrame, threshold: float, recall: float = 0.99, rare_uses: int = RARE_USES
-) -> DataFrame:
-    """About ``recall`` of the pairs of ``similar_pairs``, and no others. Similarities are exact."""
+MISS_CHANCE = 0.04
+
+
+def miss_chance(matched: int, unmatched: int, width: int) -> float:
+    """The chance that unmatched characters at random places cut the matched ring into pieces below ``width``."""
+    ring, chance = matched + 1, 0.0
+    piece, rest = np.array([0.0] + [1.0] * (width - 1)), np.ones(1)
+    for cuts in range(1, min(unmatched, ring) + 1):
+        # Sets of so many cuts, counted by the piece around a fixed place, and the ways to hit exactly these cuts.
+        layouts = np.convolve(rest, piece * np.arange(width))[ring : ring + 1].sum()
+        hits = sum((-1) ** spared * math.comb(cuts, spared) * (cuts - spared) ** unmatched for spared in range(cuts))
+        chance += layouts * (hits / ring**unmatched)
+        rest = np.convolve(rest, piece)
+    return chance
+
+
+def widths_by_length(threshold: float, allowed_chance: float) -> list[int]:
+    """The gram length for a pair whose shorter text has 0, 1, ... ``SHORT_TEXT`` characters. It never falls."""
+    safe_from_replacements = min(LONGEST_GRAM, 1 + math.floor(threshold / max(100 - threshold, 1e-9)))
+    widths = [safe_from_replacements]
+    for matched in range(SHORT_TEXT, 0, -1):
+        unmatched = min(math.floor(matched * (length_ratio(threshold) - 1)), 4 * SHORT_TEXT)
+        width = min(widths[-1], max(matched + 1, gram_width(threshold)))
+        while width > gram_width(threshold) and miss_chance(matched, unmatched, width) > allowed_chance:
+            width -= 1
+        widths.append(width)
+    by_matched = [widths[-1], *widths[:0:-1]]
+    return [by_matched[math.floor(length * threshold / 100)] for length in range(SHORT_TEXT + 1)]
+
+
+def most_similar_pairs(texts: DataFrame, threshold: float, allowed_chance: float = MISS_CHANCE) -> DataFrame:
+    """Nearly all pairs of ``similar_pairs``, and no others. Similarities are exact.
+
+    A pair right at the threshold, whose differences are all single insertions at random places, is missed with at most
+    ``allowed_chance``. More similar pairs are missed far more rarely.
+    """
     require_between("threshold", threshold, 0, 100)
-    require_between("recall", recall, 0, 1)
-    distinct = distinct_texts(texts)
-    postings = gram_postings(distinct, threshold)
-    uses = postings.where(F.col("place") != WHOLE_TEXT).groupBy("gram").agg(F.count("*").alias("uses"))
-    common = measure(uses.where(F.col("uses") > rare_uses))
-    if common.rows:
-        ranked = materialize(_with_depth(postings, common))
-        postings = ranked.where(F.col("depth") <= _needed_depth(distinct, ranked, threshold, recall))
-    return pairs_from_postings(distinct, postings, threshold)
+    require_between("allowed_chance", allowed_chance, 0, 1)
+    distinct, table = distinct_texts(texts), F.lit(widths_by_length(threshold, allowed_chance))
+    partner_lengths = F.ceil(F.length("text") / length_ratio(threshold)).cast("int"), F.length("text")
+    widths = F.sequence(*(table[F.least(length, F.lit(SHORT_TEXT))] for length in partner_lengths))
+    return pairs_from_postings(distinct, gram_postings(distinct, threshold, widths), threshold)

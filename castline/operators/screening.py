@@ -4,6 +4,8 @@ If a shared gram belongs to the common subsequence of two texts, what precedes i
 what precedes it in the other, and likewise what follows. The letter counts of these parts give a lower
 bound on the unmatched characters. Kept as bit masks, they rule out over 99% of the meetings at a few
 nanoseconds each, and never a similar pair in all its cells. Only the rest is scored.
+
+Masks say little about long texts. These are screened by their exact counts of letters and of letter pairs.
 """
 
 from collections.abc import Iterator
@@ -44,6 +46,22 @@ def _letter_masks(texts: TextBatch, gram_places: np.ndarray) -> np.ndarray:
     return np.packbits(np.hstack([(counts + 1) & 2, counts & 2])).view(np.uint64).reshape(-1, 2).T.copy()
 
 
+def _shared_grams(texts: TextBatch, start: int, stop: int, width: int) -> np.ndarray:
+    """For every two of the texts start..stop, an upper bound on how many grams of one or two characters they share.
+
+    A text's n-th use of a gram is a feature of its own, so one matrix product sums the smaller counts.
+    """
+    characters = np.arange(texts.starts[start], texts.ends[stop - 1])
+    characters = characters[texts.places[characters] + width <= texts.lengths[texts.owners[characters]]]
+    grams = sum((texts.symbols[characters + shift] % 64).astype(np.int64) << 6 * shift for shift in range(width))
+    uses = np.sort((texts.owners[characters] - start) << 12 | grams)
+    nth = np.arange(len(uses)) - uses.searchsorted(uses)
+    features, columns = np.unique(nth << 12 | uses % 4096, return_inverse=True)
+    present = np.zeros((stop - start, len(features)), np.float32)
+    present[uses >> 12, columns] = 1
+    return present @ present.T
+
+
 class _Cells:
     """Some whole cells, each sorted by the length of its texts. Pairs are two-row arrays of row numbers."""
 
@@ -85,12 +103,21 @@ class _Cells:
             pairs = np.array([rows[ours], right[low + theirs]])
             yield pairs[:, pairs[0] < pairs[1]] if is_symmetric else pairs
 
+    def _among_long_texts(self, start: int, stop: int) -> Iterator[np.ndarray]:
+        """The meetings of one cell of long texts that share enough. An unmatched character breaks one letter pair."""
+        letters, letter_pairs = (_shared_grams(self.texts, start, stop, width) for width in (1, 2))
+        for pairs in self._in_large_cell(start, stop):
+            total, (a, b) = self.texts.lengths[pairs].sum(axis=0), pairs - start
+            matched = np.ceil(total * (self.threshold / 200) - _ROUNDING)
+            yield pairs[:, (letters[a, b] >= matched) & (letter_pairs[a, b] >= 3 * matched - total - 1)]
+
     def _meetings(self) -> Iterator[np.ndarray]:
         _, starts, sizes = np.unique(self.cells, return_index=True, return_counts=True)
         stops, is_small = starts + sizes, sizes <= _SMALL_CELL
         yield from self._in_small_cells(np.flatnonzero(is_small.repeat(sizes)), stops.repeat(sizes))
         for start, stop in zip(starts[~is_small], stops[~is_small]):
-            yield from self._in_large_cell(start, stop)
+            meetings = self._among_long_texts if self.places[start] == WHOLE_TEXT else self._in_large_cell
+            yield from meetings(start, stop)
 
     def _similar_among(self, pairs: np.ndarray) -> pa.RecordBatch:
         a, b = pairs

@@ -7,14 +7,15 @@ gram of 3 characters at 80 and of 5 at 90, however short or long they are.
 
 Texts are therefore shuffled by their grams and compared only where they meet, and only similar pairs
 leave a task. Two long texts would meet under dozens of grams by chance, so they meet just once instead,
-by length. A common gram is split into cells of bounded size for several tasks; none is left out.
+by length. A common gram is split into tiles of similar lengths, and a text is sent only to the tiles whose
+lengths it can match; no gram is left out.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castline.functions.similarity import SHORT_TEXT
@@ -22,18 +23,21 @@ from castline.operators.screening import BOTH, LEFT, RIGHT, WHOLE_TEXT, length_r
 from castline.operators.sizing import Measured, measure, tile_limit
 from castline.validation import require_between
 
-_LONGEST_GRAM = 8
+LONGEST_GRAM = 8
+
 _END_MARK = "\n"
 _TEXTS_PER_TASK = 750
 # Work is reckoned in texts of ordinary length, whose rows measure about this many bytes.
 _ORDINARY_BYTES = 40
+# Window ranges must be whole numbers, so logarithms of lengths are counted in these steps.
+_LOG_STEPS = 1e6
 
 
 def gram_width(threshold: float) -> int:
     """The length of the gram that any two texts of at least this similarity share."""
     if threshold >= 100:
-        return _LONGEST_GRAM
-    return min(_LONGEST_GRAM, 1 + math.floor(threshold / (2 * (100 - threshold))))
+        return LONGEST_GRAM
+    return min(LONGEST_GRAM, 1 + math.floor(threshold / (2 * (100 - threshold))))
 
 
 def distinct_texts(texts: DataFrame) -> Measured:
@@ -49,48 +53,79 @@ def _tasks_for(spark: SparkSession, load: int) -> int:
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + load // _TEXTS_PER_TASK)
 
 
-def gram_postings(texts: Measured, threshold: float) -> DataFrame:
-    """text, gram and place: one row per gram of each text that can be similar to a short one, and one per long text."""
+def gram_postings(texts: Measured, threshold: float, widths: Column | None = None) -> DataFrame:
+    """text, gram and place: one row per gram of each text that can be similar to a short one, and one per long text.
+
+    ``widths`` is an array of gram lengths to use instead of the one that misses nothing. If ``texts`` has further
+    columns, they become part of the gram, so that only texts that agree in them meet.
+    """
     rows, spark = texts.frame, texts.frame.sparkSession
     if _load(texts) > tile_limit(spark):
         rows = rows.repartition(_tasks_for(spark, _load(texts)))
-    width, length, place = gram_width(threshold), F.length("text"), F.col("place")
+    width, length, place = F.col("width"), F.length("text"), F.col("place")
     ring = F.concat("text", F.lit(_END_MARK))
     first = F.when(length > SHORT_TEXT, WHOLE_TEXT).otherwise(0)
     last = F.when(length > SHORT_TEXT * length_ratio(threshold), WHOLE_TEXT).otherwise(length)
+    gram = F.when(place == WHOLE_TEXT, "").otherwise(F.substring("unrolled", place + 1, width))
     return (
-        rows.withColumn("unrolled", F.rpad(ring, length + width, ring))
+        rows.withColumn("width", F.lit(gram_width(threshold)) if widths is None else F.explode(widths))
+        .withColumn("unrolled", F.rpad(ring, length + width, ring))
         .withColumn("place", F.explode(F.sequence(first, last)))
-        .withColumn("gram", F.when(place == WHOLE_TEXT, "").otherwise(F.substring("unrolled", place + 1, width)))
-        .drop("unrolled")
+        .select("text", "place", F.xxhash64(gram, *rows.drop("text").columns).alias("gram"))
     )
 
 
-def _split_common_grams(postings: DataFrame, limit: int) -> DataFrame:
-    """Deal each side's texts of a common gram into tiles, and make a cell of every two tiles that must meet."""
-    given_side = F.col("side")
-    # Long texts are all scored, not screened, so far fewer of them fill a tile.
-    weight = F.when(F.col("place") == WHOLE_TEXT, F.length("text") / 16).otherwise(1)
-    tile_counts = [F.ceil(F.sum(F.when(given_side != other, weight)) / limit) for other in (RIGHT, LEFT)]
-    common = postings.groupBy("gram").agg(*tile_counts).toDF("gram", "lefts", "rights").where("lefts > 1 OR rights > 1")
+def _tile_layout(postings: DataFrame, limit: int, threshold: float) -> DataFrame:
+    """For each common gram and text length, and for each side, where these texts lie when lined up by length.
+
+    They take ``weight`` places from ``start`` on. ``reach`` is the first and last tile with a length they can match.
+    """
+    by_length = Window.partitionBy("gram").orderBy(F.round(F.log("length") * _LOG_STEPS).cast("bigint"))
+    ratio = math.ceil(math.log(length_ratio(threshold)) * _LOG_STEPS) + 1
+    # Long texts cost more to screen, so fewer of them fill a tile.
+    weight = F.when(F.col("place") == WHOLE_TEXT, F.least(F.ceil(F.col("length") / 16), F.lit(limit))).otherwise(1)
+
+    def line_up(side: str) -> Column:
+        def up_to(bound: int) -> Column:
+            return F.coalesce(F.sum(side).over(by_length.rangeBetween(Window.unboundedPreceding, bound)), F.lit(0))
 
-    def tiles(on_the_right: Column) -> Column:
-        return F.coalesce(F.when(on_the_right, F.col("rights")).otherwise(F.col("lefts")), F.lit(1))
+        first, stop = up_to(-ratio - 1), up_to(ratio)
+        reach = F.when(stop > first, F.array(F.floor(first / limit), F.floor((stop - 1) / limit)))
+        return F.struct(up_to(-1).alias("start"), F.col(side).alias("weight"), reach.alias("reach")).alias(side)
 
-    own, other = F.pmod(F.xxhash64("text"), tiles(given_side == RIGHT)), F.col("other_tile")
+    sides = {"lefts": RIGHT, "rights": LEFT}
+    largest = F.greatest(*(F.sum(side).over(Window.partitionBy("gram")) for side in sides)).alias("largest")
+    return (
+        postings.groupBy("gram", "length")
+        .agg(*(F.sum(F.when(F.col("side") != other, weight)).alias(side) for side, other in sides.items()))
+        .select("gram", "length", *map(line_up, sides), largest)
+        .where(F.col("largest") > limit)
+    )
+
+
+def _split_common_grams(postings: DataFrame, limit: int, threshold: float) -> DataFrame:
+    """Deal each side's texts of a common gram into tiles, and make a cell of every two tiles that must meet."""
+    postings, given_side = postings.withColumn("length", F.length("text")), F.col("side")
+    ours = F.when(given_side == RIGHT, F.col("rights")).otherwise(F.col("lefts"))
+    reach = F.when(given_side == RIGHT, F.col("lefts.reach")).otherwise(F.col("rights.reach"))
+    own = F.coalesce(F.floor((ours["start"] + F.pmod(F.xxhash64("text"), ours["weight"])) / limit), F.lit(0))
+    others = F.when(F.col("largest").isNull(), F.array(F.lit(0))).otherwise(F.sequence(reach[0], reach[1]))
+    other = F.col("other_tile")
     side = F.when(given_side != BOTH, given_side).when(own < other, LEFT).when(own > other, RIGHT).otherwise(BOTH)
     cell = F.when(side == RIGHT, F.xxhash64("gram", other, own)).otherwise(F.xxhash64("gram", own, other))
     return (
-        postings.join(measure(common).for_join(), "gram", "left")
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles(given_side != RIGHT) - 1)))
+        postings.join(measure(_tile_layout(postings, limit, threshold)).for_join(), ["gram", "length"], "left")
+        .withColumn("other_tile", F.explode(others))
         .withColumns({"cell": cell, "side": side})
     )
 
 
 def _search(postings: DataFrame, load: int, threshold: float) -> DataFrame:
     spark = postings.sparkSession
-    limit = tile_limit(spark)
-    placed = _split_common_grams(postings, limit) if load > limit else postings.withColumn("cell", F.xxhash64("gram"))
+    if load > tile_limit(spark):
+        placed = _split_common_grams(postings, tile_limit(spark), threshold)
+    else:
+        placed = postings.withColumnRenamed("gram", "cell")
     return similar_in_cells(placed, threshold, _tasks_for(spark, load))
 
 
