@@ -14,9 +14,10 @@ from castline.operators.catalog import (
     merge_shows,
     show_sightings,
 )
-from castline.operators.clusters import CLUSTER_THRESHOLD, register_titles
+from castline.operators.clusters import CLUSTER_THRESHOLD, TITLE_FORMS, WORD_SORTED, register_titles
 from castline.operators.payloads import unusable_responses
 from castline.sources.merge_table import MergeTable, distinct_rows
+from castline.validation import require_one_of
 
 # A row remembers which sighting it came from, so that an older one arriving later can't replace it.
 _SIGHTING = "fetched_at timestamp, response_id bigint, position int, first_seen timestamp"
@@ -70,14 +71,17 @@ def _merge_titles(rows: DataFrame) -> DataFrame:
 class TitleRegistry:
     """Every normalized chart title with the show it was first assigned to, which never changes."""
 
-    def __init__(self, spark: SparkSession, path: str, threshold: float = CLUSTER_THRESHOLD) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, threshold: float = CLUSTER_THRESHOLD, similarity: str = WORD_SORTED
+    ) -> None:
+        require_one_of("similarity", similarity, TITLE_FORMS)
         self._table = MergeTable(spark, path, STORED_TITLES, _merge_titles)
-        self._threshold = threshold
+        self._threshold, self._form = threshold, TITLE_FORMS[similarity]
 
     def merge(self, entries: DataFrame) -> None:
         """Register the new titles of these chart entries and extend the dates of known ones."""
         stored = self._table.read() if self._table.exists() else None
-        self._table.upsert(register_titles(entries, stored, self._threshold))
+        self._table.upsert(register_titles(entries, stored, self._threshold, self._form))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("seen")

@@ -10,10 +10,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from castline.concurrency import concurrently
 from castline.functions.titles import known_id, sort_words
 from castline.operators.charts import title_forms, with_chart_date, with_normalized_title
 from castline.operators.components import connected_components
@@ -37,6 +36,13 @@ TitleForm = Callable[[Column], Column]
 # Takes a frame of texts and a threshold, and gives text_a, text_b and similarity, each pair once.
 PairSearch = Callable[[DataFrame, float], DataFrame]
 
+# The kinds of similarity that settings can name. Under the plain one, word order counts.
+WORD_SORTED = "word_sorted"
+TITLE_FORMS: dict[str, TitleForm] = {WORD_SORTED: sort_words, "plain": lambda title: title}
+
+# Only forms of one period are compared, so the search grows with the length of the history and not with its square.
+_DAYS_PER_PERIOD = 32
+
 
 class _ClusteredDays(NamedTuple):
     """Every day's clustering, with the day as the scope."""
@@ -47,36 +53,49 @@ class _ClusteredDays(NamedTuple):
     claims: DataFrame
 
 
+def _daily_spellings(entries: DataFrame, extra_keys: Sequence[str], form: TitleForm) -> DataFrame:
+    """From one scan of the entries. A title's days are put side by side for a moment, so that it is normalized once."""
+    return (
+        with_chart_date(entries.where("podcast_title IS NOT NULL"))
+        .groupBy("podcast_title", *extra_keys, F.col("chart_date").alias("scope"))
+        .agg(F.min(F.struct(*ENTRY_KEY)).alias("seen"), F.count("*").alias("row_count"))
+        .repartition(entries.sparkSession.sparkContext.defaultParallelism, "podcast_title", *extra_keys)
+        .groupBy("podcast_title", *extra_keys)
+        .agg(F.collect_list(F.struct("scope", "seen", "row_count")).alias("days"))
+        .transform(with_normalized_title)
+        .withColumn("form", form(F.col("normalized_title")))
+        .select("podcast_title", *extra_keys, "normalized_title", "form", F.inline("days"))
+    )
+
+
 def _cluster_days(
     entries: DataFrame, thresholds: Sequence[float], extra_keys: Sequence[str] = (), form: TitleForm = sort_words
 ) -> _ClusteredDays:
-    forms = measure(title_forms(entries).withColumn("form", form(F.col("normalized_title"))))
-
-    def first_occurrences() -> tuple[Measured, Measured]:
-        spellings = measure(
-            with_chart_date(entries)
-            .groupBy("podcast_title", *extra_keys, F.col("chart_date").alias("scope"))
-            .agg(F.min(F.struct(*ENTRY_KEY)).alias("seen"), F.count("*").alias("row_count"))
-            .join(forms.for_join(), "podcast_title")
-        )
-        return spellings, first_of_form(spellings.frame)
-
-    (spellings, nodes), pairs = concurrently(
-        entries.sparkSession, first_occurrences, lambda: pairs_unless_crowded(forms.frame, min(thresholds))
-    )
+    period, sizes = F.floor(F.unix_date("scope") / _DAYS_PER_PERIOD).alias("period"), Observation()
+    counts = F.approx_count_distinct("form"), F.approx_count_distinct(F.xxhash64("form", period))
+    spellings = measure(_daily_spellings(entries, extra_keys, form).observe(sizes, *counts, F.avg(F.length("form"))))
+    form_count, form_periods, mean_length = sizes.get.values()
+
+    def of_about(rows: DataFrame, count: int) -> Measured:
+        """Estimates will do, since they only decide how the search is split into tasks."""
+        return Measured(rows, count, round(count * (16 + (mean_length or 0))))
+
+    texts = spellings.frame.where("form != ''").select(F.col("form").alias("text"), period)
+    pairs = pairs_unless_crowded(of_about(texts, form_count), of_about(texts.distinct(), form_periods), min(thresholds))
+    nodes = spellings.part(first_of_form(spellings.frame))
     return _ClusteredDays(spellings, nodes, claims_by_threshold(nodes, pairs, thresholds))
 
 
 def _with_leader(titles: DataFrame, nodes: Measured, claims: DataFrame, name: str) -> DataFrame:
     """Add the title of each form's leader, which for a leader is the first title of its own form."""
-    leader = F.coalesce("leader", "seen.normalized_title").alias(name)
-    labels = nodes.frame.join(nodes.for_join(claims), NODE_KEY, "left").select(*NODE_KEY, leader)
-    return titles.join(nodes.for_join(labels), NODE_KEY)
+    firsts = nodes.for_join().withColumnRenamed("seen", "first")
+    labelled = titles.join(firsts, NODE_KEY).join(nodes.for_join(claims.select(*NODE_KEY, "leader")), NODE_KEY, "left")
+    return labelled.withColumn(name, F.coalesce("leader", "first.normalized_title")).drop("first", "leader")
 
 
-def daily_labels(entries: DataFrame, threshold: float = CLUSTER_THRESHOLD) -> DataFrame:
+def daily_labels(entries: DataFrame, threshold: float = CLUSTER_THRESHOLD, form: TitleForm = sort_words) -> DataFrame:
     """chart_date, podcast_title and clustered_title of every spelling, ready to be joined to the entries."""
-    spellings, nodes, claims = _cluster_days(entries, [threshold])
+    spellings, nodes, claims = _cluster_days(entries, [threshold], form=form)
     labelled = _with_leader(spellings.frame, nodes, claims, "clustered_title")
     return spellings.for_join(labelled.selectExpr("scope AS chart_date", "podcast_title", "clustered_title"))
 
@@ -165,7 +184,7 @@ def similar_titles(
 
 
 def _title_spans(entries: DataFrame) -> DataFrame:
-    """Each normalized title with its form, where it was first ``seen`` and its last day, all in one scope."""
+    """Each normalized title with where it was first ``seen``, and its first and last day."""
     return (
         with_chart_date(entries.where("podcast_title IS NOT NULL"))
         .groupBy("podcast_title")
@@ -175,16 +194,14 @@ def _title_spans(entries: DataFrame) -> DataFrame:
         .groupBy("normalized_title")
         .agg(F.min("seen").alias("seen"), F.max("last_seen").alias("last_seen"))
         .select("*", F.col("seen.chart_date").alias("first_seen"))
-        .transform(_in_registry_scope)
     )
 
 
-def _in_registry_scope(titles: DataFrame) -> DataFrame:
-    return titles.withColumns({"scope": F.lit("registry"), "form": sort_words(F.col("normalized_title"))})
-
-
 def register_titles(
-    entries: DataFrame, registry: DataFrame | None = None, threshold: float = CLUSTER_THRESHOLD
+    entries: DataFrame,
+    registry: DataFrame | None = None,
+    threshold: float = CLUSTER_THRESHOLD,
+    form: TitleForm = sort_words,
 ) -> DataFrame:
     """The registry rows for the titles of ``entries``, given the ``registry`` so far, if there is one.
 
@@ -192,21 +209,23 @@ def register_titles(
     those that find none are clustered among themselves. Known titles are never compared again.
     """
     columns = ["normalized_title", "show_title", "first_seen", "last_seen", "seen"]
+    as_node = {"scope": F.lit("registry"), "form": form(F.col("normalized_title"))}
+    spans = _title_spans(entries).withColumns(as_node)
 
     def as_new_shows(titles: DataFrame) -> DataFrame:
-        nodes = first_of_form(titles)
+        nodes = measure(first_of_form(titles))
         return _with_leader(titles, nodes, find_claims(nodes, threshold), "show_title").select(columns)
 
     if registry is None:
-        return as_new_shows(materialize(_title_spans(entries)))
+        return as_new_shows(materialize(spans))
 
     known = registry.selectExpr("normalized_title", "show_title", "seen AS registered")
-    titles = _title_spans(entries).join(known, "normalized_title", "left")
+    titles = spans.join(known, "normalized_title", "left")
     titles = materialize(titles.withColumn("seen", F.coalesce("registered", "seen")))
-    leaders = first_of_form(_in_registry_scope(registry.where("normalized_title = show_title")))
-    newcomers = first_of_form(titles.where("show_title IS NULL"))
+    leaders = measure(first_of_form(registry.where("normalized_title = show_title").withColumns(as_node)))
+    newcomers = measure(first_of_form(titles.where("show_title IS NULL")))
     titles = titles.join(newcomers.for_join(claims_of(leaders, newcomers, threshold)), NODE_KEY, "left")
-    titles = materialize(titles.withColumn("show_title", F.coalesce("show_title", "leader")))
+    titles = materialize(titles.withColumn("show_title", F.coalesce("show_title", "leader")).drop("leader"))
     unclaimed = titles.where("show_title IS NULL").drop("show_title")
     return titles.where("show_title IS NOT NULL").select(columns).union(as_new_shows(unclaimed))
 

@@ -4,23 +4,23 @@ The input is ``nodes``: one row per scope and form, with ``seen``, a struct that
 scope and ends in the normalized_title under which the form first occurred. The output is claims: scope,
 form and leader, the title of the earliest similar leader. A form without a claim is a leader itself.
 
-Forms recur from scope to scope, so similar pairs are searched once for all scopes. That would list all pairs
+Forms recur from scope to scope, so similar pairs are searched once for many scopes. That would list all pairs
 within a large group of near copies. Such a crowd shows in a draw of random pairs, and is then taken in
 stages, in which its members meet their leader but not each other. The result is the same either way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castline.functions.similarity import similarity
-from castline.operators.leaders import follow_leaders
+from castline.operators.leaders import follow_leaders, walk_scopes
 from castline.operators.ordered import top_per_group
 from castline.operators.similarity_join import distinct_texts, pairs_within, similar_matches
-from castline.operators.sizing import Measured, measure, tile_limit
+from castline.operators.sizing import Measured, measure, task_edge_limit, tile_limit
 from castline.operators.unions import union_all
 from castline.scratch import materialize
 from castline.validation import require_between
@@ -31,9 +31,9 @@ NODE_KEY = ["scope", "form"]
 _PAIRS_PER_FORM = 20
 
 
-def first_of_form(titles: DataFrame) -> Measured:
+def first_of_form(titles: DataFrame) -> DataFrame:
     """The nodes for rows of scope, form, normalized_title and a struct ``seen``."""
-    return measure(titles.groupBy("form", "scope").agg(F.min(F.struct("seen.*", "normalized_title")).alias("seen")))
+    return titles.groupBy("form", "scope").agg(F.min(F.struct("seen.*", "normalized_title")).alias("seen"))
 
 
 def _side(nodes: Measured, side: str) -> DataFrame:
@@ -51,7 +51,7 @@ def claims_of(leaders: Measured, nodes: Measured, threshold: float) -> DataFrame
     )
 
 
-def _crowd_members(forms: Measured, threshold: float) -> Measured | None:
+def _crowd_members(forms: Measured, threshold: float) -> DataFrame | None:
     """Some forms that belong to crowds, or None if the similar pairs are few enough to be listed.
 
     Forms are dealt into lots of about three, and two of each lot are compared. That makes about a quarter
@@ -61,7 +61,7 @@ def _crowd_members(forms: Measured, threshold: float) -> Measured | None:
     if forms.rows**2 / 2 <= bearable:
         return None
     lot = F.xxhash64("text")
-    members = measure(
+    members = (
         forms.frame.groupBy(F.pmod(lot, forms.rows // 3))
         .agg(F.min_by("text", lot).alias("a"), F.max_by("text", lot).alias("b"))
         .where("a != b")
@@ -69,17 +69,18 @@ def _crowd_members(forms: Measured, threshold: float) -> Measured | None:
         .where(F.col("similarity") >= threshold)
         .select(F.explode(F.array("a", "b")).alias("form"))
     )
-    return members if members.rows * forms.rows > bearable else None
+    return members if members.count() * forms.rows > bearable else None
 
 
-def pairs_unless_crowded(titles: DataFrame, threshold: float) -> DataFrame | None:
-    """The similar pairs among the values of a ``form`` column, or None if a crowd makes them too many to list."""
+def pairs_unless_crowded(forms: Measured, by_period: Measured, threshold: float) -> Measured | None:
+    """The similar pairs of texts that share a period, or None if a crowd among the ``forms`` makes them too many."""
     require_between("threshold", threshold, 0, 100)
-    forms = distinct_texts(titles.select("form"))
-    return materialize(pairs_within(forms, threshold)) if _crowd_members(forms, threshold) is None else None
+    return measure(pairs_within(by_period, threshold)) if _crowd_members(forms, threshold) is None else None
 
 
-def _claims_from_pairs(nodes: Measured, pairs: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+def _claims_from_pairs(
+    nodes: Measured, pairs: DataFrame, thresholds: Sequence[float], settle: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     edges = (
         pairs.join(_side(nodes, "a"), "text_a")
         .join(_side(nodes, "b"), ["scope", "text_b"])
@@ -92,7 +93,7 @@ def _claims_from_pairs(nodes: Measured, pairs: DataFrame, thresholds: Sequence[f
             "if(seen_a < seen_b, text_b, text_a) AS later",
         )
     )
-    return follow_leaders(edges).selectExpr("scope.*", "later AS form", "seen.normalized_title AS leader")
+    return settle(edges).selectExpr("scope.*", "later AS form", "seen.normalized_title AS leader")
 
 
 def _split_at(nodes: Measured, members: Measured, reach: int) -> tuple[Measured, Measured]:
@@ -112,25 +113,27 @@ def find_claims(nodes: Measured, threshold: float, reach: int = 1) -> DataFrame:
     """
 
     def from_all_pairs(some: Measured, forms: Measured) -> DataFrame:
-        return _claims_from_pairs(some, pairs_within(forms, threshold), [threshold]).drop("threshold")
+        return _claims_from_pairs(some, pairs_within(forms, threshold), [threshold], follow_leaders).drop("threshold")
 
     require_between("threshold", threshold, 0, 100)
     forms = distinct_texts(nodes.frame.select("form"))
     members = _crowd_members(forms, threshold)
     if members is None:
         return from_all_pairs(nodes, forms)
-    head, tail = _split_at(nodes, members, reach)
+    head, tail = _split_at(nodes, measure(members), reach)
     early = materialize(from_all_pairs(head, distinct_texts(head.frame.select("form"))))
     claimed = materialize(claims_of(measure(head.frame.join(early, NODE_KEY, "left_anti")), tail, threshold))
     late = find_claims(measure(tail.frame.join(claimed, NODE_KEY, "left_anti")), threshold, 4 * reach)
     return union_all([early, claimed, late])
 
 
-def claims_by_threshold(nodes: Measured, pairs: DataFrame | None, thresholds: Sequence[float]) -> DataFrame:
+def claims_by_threshold(nodes: Measured, pairs: Measured | None, thresholds: Sequence[float]) -> DataFrame:
     """The claims under each ``threshold``, given ``pairs_unless_crowded`` for the lowest of them."""
     for threshold in thresholds:
         require_between("threshold", threshold, 0, 100)
     if pairs is not None:
-        return _claims_from_pairs(nodes, pairs, thresholds)
+        # No scope has more edges than there are pairs.
+        fits = pairs.rows <= task_edge_limit(nodes.frame.sparkSession)
+        return _claims_from_pairs(nodes, pairs.frame, thresholds, walk_scopes if fits else follow_leaders)
     each = (find_claims(nodes, threshold).withColumn("threshold", F.lit(threshold)) for threshold in thresholds)
     return union_all(each)

@@ -8,9 +8,10 @@ neighbours are.
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from castline.operators.components import connected_components
 from castline.operators.sizing import Measured, measure, task_edge_limit
 from castline.operators.unions import union_all
 from castline.scratch import materialize
@@ -27,6 +28,22 @@ def _walk(edges: pa.Table) -> pa.Table:
     return edges.take(pa.array(claims.values(), pa.int64()))
 
 
+def walk_scopes(edges: DataFrame) -> DataFrame:
+    """``follow_leaders`` in one step, for scopes that are known to hold no more edges than a task may."""
+    return edges.groupBy("scope").applyInArrow(_walk, edges.schema)
+
+
+def _by_component(edges: Measured) -> DataFrame:
+    """Narrow each edge's scope to its connected component, since no claim reaches beyond that."""
+
+    def node(end: str) -> Column:
+        return F.xxhash64("scope", end)
+
+    components = measure(connected_components(edges.frame.select(node("earlier"), node("later"))))
+    placed = edges.frame.withColumn("node", node("earlier")).join(components.for_join(), "node", "left")
+    return placed.select(F.struct("scope", "component").alias("scope"), "seen", "earlier", "later")
+
+
 def _largest_scope(edges: Measured) -> int:
     return edges.frame.groupBy("scope").count().agg(F.max("count")).first()[0]
 
@@ -41,11 +58,11 @@ def follow_leaders(edges: DataFrame) -> DataFrame:
     ``edges`` has one row per pair of similar nodes: scope, earlier, later, and ``seen``, a flat struct
     that gives the place of ``earlier`` in its scope's order.
 
-    Passes of joins settle nodes until no scope has more open edges than a task may hold. The rest
-    is walked in one step per scope, which spares long chains a pass for every link.
+    Passes of joins settle nodes until no connected component has more open edges than a task may hold.
+    The rest is walked in one step per component, which spares long chains a pass for every link.
     """
     limit = task_edge_limit(edges.sparkSession)
-    open_edges = measure(edges.select("scope", "seen", "earlier", "later"))
+    open_edges = measure(_by_component(measure(edges.select("scope", "seen", "earlier", "later"))))
     settled = []
     while open_edges.rows > limit and _largest_scope(open_edges) > limit:
         frame = open_edges.frame
@@ -54,8 +71,6 @@ def follow_leaders(edges: DataFrame) -> DataFrame:
         decided = _as_earlier(from_leaders, "earlier", "later")
         open_edges = measure(frame.join(decided, ["scope", "earlier"], "left_anti"))
 
-    claims = open_edges.frame.groupBy("scope").applyInArrow(_walk, open_edges.frame.schema)
-    if not settled:
-        return claims
+    claims = union_all([walk_scopes(open_edges.frame), *settled])
     earliest = F.min(F.struct("seen", "earlier")).alias("leader")
-    return union_all([claims, *settled]).groupBy("scope", "later").agg(earliest).select("scope", "leader.*", "later")
+    return claims.groupBy("scope.scope", "later").agg(earliest).select("scope", "leader.*", "later")

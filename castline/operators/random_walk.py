@@ -5,44 +5,28 @@ to the solution of ``visits = 1 + damping * inflow(visits)``. That form needs no
 iterating; it is scaled to 1 per graph at the end.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from castline.operators.sizing import Measured, measure, task_edge_limit
+from castline.operators.sizing import measure
 from castline.scratch import materialize
 from castline.validation import require_between
 
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 6
 
 
-def _iterate_in_tasks(moves: DataFrame, start: float, tolerance: float) -> DataFrame:
-    """Solve each graph in a task of its own. Every graph must be within the per-task edge limit."""
-
-    def solve(graph: pd.DataFrame) -> pd.DataFrame:
-        target, ids = pd.factorize(graph["target_id"])
-        origin, chance = ids.get_indexer(graph["id"]), graph["chance"].to_numpy()
-        before, visits = 0, np.full(len(ids), start)
-        while np.max(np.abs(visits - before) / visits) > tolerance:
-            before, visits = visits, 1 + np.bincount(target, visits[origin] * chance, len(ids))
-        return pd.DataFrame({"id": ids, "visits": visits})
-
-    return moves.groupBy("graph").applyInPandas(solve, "id bigint, visits double")
-
-
-def _iterate_with_joins(moves: DataFrame, nodes: Measured, start: float, tolerance: float) -> DataFrame:
-    """Solve graphs of any size with one join and one partial aggregation per step."""
+def _iterate(moves: DataFrame, start: float, tolerance: float) -> DataFrame:
+    """One join and one partial aggregation per step. The sums arrive partitioned for the next join."""
     visits = moves.where("id = target_id").select("id", F.lit(start).alias("visits"))
     inflow = F.expr("1 + sum(visits * chance) AS visits")
     before = F.expr("max(visits) FILTER (WHERE chance = 0) AS before")
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            arriving = moves.join(nodes.for_join(visits.select("id", "visits")), "id")
+            arriving = moves.join(visits.select("id", "visits").hint("shuffle_hash"), "id")
             visits = arriving.groupBy("target_id").agg(inflow, before).withColumnRenamed("target_id", "id")
         last_step = Observation()
         visits = materialize(visits.observe(last_step, F.expr("max(abs(visits - before) / visits) AS change")))
-        if last_step.get["change"] <= tolerance:
+        if (last_step.get["change"] or 0) <= tolerance:
             return visits.drop("before")
 
 
@@ -58,20 +42,12 @@ def walk_shares(votes: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
     cast = votes.groupBy("graph", "node").agg(F.sum("votes").alias("cast"), F.count("*").alias("edges"))
     # The ids are checkpointed with the nodes, so a retried task can't give them out differently.
     nodes = measure(cast.withColumn("id", F.monotonically_increasing_id()))
-    edge_counts = nodes.frame.groupBy("graph").agg(F.sum("edges").alias("edges"))
-    large = measure(edge_counts.where(F.col("edges") > task_edge_limit(votes.sparkSession)))
     moves = (
         votes.join(nodes.for_join(), ["graph", "node"])
         .join(nodes.for_join(nodes.frame.selectExpr("graph", "node AS target", "id AS target_id")), ["graph", "target"])
-        .select("graph", "id", "target_id", (damping * F.col("votes") / F.greatest("cast", F.lit(1))).alias("chance"))
+        .select("id", "target_id", (damping * F.col("votes") / F.greatest("cast", F.lit(1))).alias("chance"))
     )
-    if large.rows:
-        large_moves = materialize(moves.join(large.for_join(), "graph", "left_semi").drop("graph"))
-        visits = _iterate_in_tasks(moves.join(large.for_join(), "graph", "left_anti"), start, tolerance)
-        visits = visits.union(_iterate_with_joins(large_moves, nodes, start, tolerance))
-    else:
-        visits = _iterate_in_tasks(moves, start, tolerance)
-
+    visits = _iterate(materialize(moves), start, tolerance)
     visits = materialize(visits.join(nodes.for_join(), "id").select("graph", "node", "visits"))
     totals = nodes.for_join(visits.groupBy("graph").agg(F.sum("visits").alias("total")))
     return visits.join(totals, "graph").selectExpr("graph", "node", "visits / total AS score")

@@ -19,12 +19,18 @@ from castline.operators.charts import (
     with_chart_date,
     with_normalized_title,
 )
-from castline.operators.clusters import CLUSTER_THRESHOLD, daily_labels
+from castline.operators.clusters import CLUSTER_THRESHOLD, TITLE_FORMS, WORD_SORTED, daily_labels
 from castline.operators.ordered import top_per_group
 from castline.operators.sizing import measure
 from castline.schemas import ENTRY_COLUMNS, ENTRY_KEY, LIST_KEY
-from castline.scratch import materialize
-from castline.validation import Names, require_between, require_columns, require_flag, require_positive_int
+from castline.validation import (
+    Names,
+    require_between,
+    require_columns,
+    require_flag,
+    require_one_of,
+    require_positive_int,
+)
 
 # One ranking is made per day and country. Several sources may mirror the same chart.
 RANKING_KEY = ("chart_date", "country")
@@ -33,6 +39,9 @@ CHART_KEY = (*RANKING_KEY, "platform", "sort_by")
 RANKING_LIMIT = 50
 SCORE_DECIMALS = 6
 
+# The shows of one ranking are first narrowed down in this many independent heats.
+_HEATS = 256
+
 
 @dataclass(frozen=True)
 class RankingSettings:
@@ -45,6 +54,7 @@ class RankingSettings:
     genres: Names = None
     # Take a show's id from its first entry that has one, instead of from its very first entry.
     prefer_known_id: bool = False
+    similarity: str = WORD_SORTED
 
     def __post_init__(self) -> None:
         require_positive_int("top", self.top)
@@ -52,6 +62,7 @@ class RankingSettings:
         require_positive_int("limit", self.limit)
         require_supported(self.countries)
         require_flag("prefer_known_id", self.prefer_known_id)
+        require_one_of("similarity", self.similarity, TITLE_FORMS)
 
 
 def _list_sizes(entries: DataFrame) -> DataFrame:
@@ -160,7 +171,7 @@ def clustered_entries(
     scored, labels = concurrently(
         entries.sparkSession,
         lambda: scored_entries(selected, settings.top, keep_copies),
-        lambda: daily_labels(entries, settings.cluster_threshold),
+        lambda: daily_labels(entries, settings.cluster_threshold, TITLE_FORMS[settings.similarity]),
     )
     return scored.join(labels, ["chart_date", "podcast_title"])
 
@@ -172,12 +183,22 @@ def show_scores(
     return roll_up(clustered_entries(entries, settings), settings.prefer_known_id, with_charts)
 
 
-def scale_scores(rows: DataFrame, population: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add borda_score: raw_score scaled to 0..1 over its group in ``population``, 0 if all are equal."""
-    bounds = population.groupBy(*keys).agg(F.min("raw_score").alias("lowest"), F.max("raw_score").alias("highest"))
+def best_shows(shows: DataFrame, limit: int) -> DataFrame:
+    """Each ranking's first ``limit`` shows, with their position and a borda_score from 0 to 1.
+
+    That is raw_score scaled over all the ranking's shows, or 0 if these are equal. The winners of each heat carry its
+    lowest score along, so ``shows`` is read once and no task holds a whole country.
+    """
+
+    def winners(rows: DataFrame, lowest: str, *heat: Column) -> DataFrame:
+        field = Window.partitionBy(*RANKING_KEY, *heat)
+        position = F.row_number().over(field.orderBy(F.desc("raw_score"), "rank", "clustered_title"))
+        bounds = {"lowest": F.min(lowest).over(field), "highest": F.max("raw_score").over(field)}
+        return rows.withColumns(bounds).withColumn("position", position).where(F.col("position") <= limit)
+
+    best = winners(winners(shows, "raw_score", F.pmod(F.xxhash64("clustered_title"), _HEATS)), "lowest")
     share = F.try_divide(F.col("raw_score") - F.col("lowest"), F.col("highest") - F.col("lowest"))
-    scaled = rows.join(bounds, list(keys)).withColumn("borda_score", F.coalesce(share, F.lit(0.0)))
-    return scaled.drop("lowest", "highest")
+    return best.withColumn("borda_score", F.coalesce(share, F.lit(0.0))).drop("lowest", "highest")
 
 
 def rank_shows(
@@ -187,9 +208,7 @@ def rank_shows(
 
     Without ``with_charts`` it lacks the lists of platforms and genres, which saves a shuffle.
     """
-    shows = materialize(show_scores(entries, settings, with_charts))
-    best = top_per_group(shows, RANKING_KEY, [F.desc("raw_score"), "rank", "clustered_title"], settings.limit)
-    return scale_scores(best, shows, RANKING_KEY).select(
+    return best_shows(show_scores(entries, settings, with_charts), settings.limit).select(
         *RANKING_KEY,
         "position",
         "clustered_title",

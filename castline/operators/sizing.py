@@ -24,7 +24,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def task_edge_limit(spark: SparkSession) -> int:
     """The most graph edges that one task may hold in memory."""
-    return int(spark.conf.get("spark.castline.maxEdgesPerTask", "1000000"))
+    return int(spark.conf.get("spark.castline.maxEdgesPerTask", "100000"))
 
 
 def tile_limit(spark: SparkSession) -> int:
@@ -34,7 +34,7 @@ def tile_limit(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed DataFrame with its row count and uncompressed size."""
+    """A checkpointed DataFrame, or a part of one, with its row count and uncompressed size."""
 
     frame: DataFrame
     rows: int
@@ -44,15 +44,18 @@ class Measured:
     def is_small(self) -> bool:
         return self.size_bytes <= broadcast_limit(self.frame.sparkSession)
 
+    def part(self, rows: DataFrame) -> Measured:
+        """Bounds for rows derived from the frame that are no larger. Only a large frame's part is measured anew."""
+        return Measured(rows, self.rows, self.size_bytes) if self.is_small else measure(rows)
+
     def for_join(self, part: DataFrame | None = None) -> DataFrame:
         """The frame, or a ``part`` derived from it that is no larger, as one side of a join.
 
         It is broadcast if it is measured to be small. Otherwise the join shuffles it from a checkpoint. That
         lets adaptive execution split hot keys, which it can't do where a side comes straight from an aggregation.
         """
-        if self.is_small:
-            return F.broadcast(self.frame if part is None else part)
-        return self.frame if part is None else measure(part).for_join()
+        side = self if part is None else self.part(part)
+        return F.broadcast(side.frame) if side.is_small else side.frame
 
 
 def _size_sql(field: StructField, parent: str = "") -> str:
@@ -85,7 +88,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = [] if rows.isStreaming else rows.inputFiles()
+    # The listing stays in the JVM, where the scan keeps it anyway. Names are fetched only if they are this few.
+    files = [] if rows.isStreaming else rows._jdf.inputFiles()
     if not 0 < len(files) < cores:
         return rows
     could_split = sum(file_size(spark, unquote(uri)) for uri in files) >= cores * _SMALLEST_SPLIT_BYTES

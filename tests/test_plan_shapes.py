@@ -11,7 +11,17 @@ QUERIES = all_queries()
 
 
 @pytest.fixture
-def plan_of(spark, small, capsys):
+def plan_of(spark, small, capsys, monkeypatch):
+    """The plans of everything that a query checkpoints on its way, and then that of its result."""
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def explain_and_checkpoint(rows, eager):
+        rows.explain("formatted")
+        return checkpoint(rows, eager)
+
+    monkeypatch.setattr(frame_type, "checkpoint", explain_and_checkpoint)
+
     def explain(name):
         QUERIES[name](spark, small.folder).explain("formatted")
         return capsys.readouterr().out
@@ -52,12 +62,24 @@ def test_work_within_files_needs_no_shuffle_by_key(plan_of, name):
     assert not re.search("hashpartitioning|rangepartitioning|SinglePartition", plan_of(name))
 
 
-@pytest.mark.parametrize("name, steps", [("scrape_status", 1), ("search_best_match", 1), ("lemma_frequencies", 2)])
+@pytest.mark.parametrize(
+    "name, steps",
+    [("embedded_page_entries", 0), ("scrape_status", 1), ("search_best_match", 1), ("lemma_frequencies", 2)],
+)
 def test_python_steps_are_batched_and_run_once(plan_of, name, steps):
     assert re.findall(r"\(\d+\) (\w+EvalPython)", plan_of(name)) == ["ArrowEvalPython"] * steps
 
 
-@pytest.mark.parametrize("name", ["similar_title_pairs", "chart_id_backfill", "show_mentions", "missing_chart_lists"])
+@pytest.mark.parametrize(
+    "name",
+    ["similar_title_pairs", "chart_id_backfill", "show_mentions", "missing_chart_lists", "transcription_work_list"],
+)
 def test_large_data_is_neither_broadcast_nor_cross_joined(spark, plan_of, name):
     with settings(spark, AS_IF_LARGE):
         assert not re.search("Broadcast|Cartesian", plan_of(name))
+
+
+def test_a_master_ranking_needs_three_scans_and_three_checkpoints(plan_of):
+    plans = plan_of("master_ranking")
+    assert len(re.findall("Location: .*chart_entries", plans)) == 3
+    assert plans.count("== Physical Plan ==") - 1 == 3

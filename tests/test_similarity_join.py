@@ -2,12 +2,12 @@
 
 import random
 from datetime import UTC, datetime
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 import pytest
 
-from castline.operators import form_clusters
-from castline.operators.approximate_pairs import most_similar_pairs
+from castline.operators import form_clusters, similarity_join
+from castline.operators.approximate_pairs import miss_chance, most_similar_pairs
 from castline.operators.clusters import cluster_titles
 from castline.operators.similarity_join import similar_matches, similar_pairs
 from tests.brute_force.titles import leaders_of, ratio_from
@@ -65,11 +65,47 @@ def test_common_grams_are_split_without_loss(spark, tile):
 def test_the_approximate_search_finds_nearly_all_pairs_and_no_others(spark):
     texts = sorted(text + ending for text in families(3, 60) if len(text) < 40 for ending in ("", " podcast"))
     expected = similar(combinations(texts, 2), 80)
-    found = in_order(most_similar_pairs(as_frame(spark, texts), 80, rare_uses=2))
+    found = in_order(most_similar_pairs(as_frame(spark, texts), 80))
     assert set(found) <= expected
     assert len(set(found)) == len(found) >= 0.95 * len(expected)
 
 
+def test_the_approximate_search_keeps_its_recall_among_many_texts_with_common_grams(spark, monkeypatch):
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(LETTERS[:10], k=30)) for _ in range(24_000)]
+    scattered = [(text, f"z{text[1:10]}z{text[11:20]}z{text[21:29]}z") for text in texts[:5]]
+    planted = similar(map(sorted, scattered + [(text, misspell(draw, text, 9)) for text in texts[5:200]]), 80)
+    frame = as_frame(spark, texts + [text for *pair, _ in planted for text in pair])
+    search, meetings = similarity_join.similar_in_cells, []
+
+    def count_and_search(placed, *others):
+        meetings.append(placed.groupBy("cell").count().selectExpr("sum(count * count)").first()[0])
+        return search(placed, *others)
+
+    monkeypatch.setattr(similarity_join, "similar_in_cells", count_and_search)
+    assert len(planted.intersection(in_order(most_similar_pairs(frame, 80)))) >= 0.95 * len(planted) > 150
+    similar_pairs(frame, 80)
+    assert meetings[0] < meetings[1] / 8
+
+
+def test_the_chance_of_a_miss_is_that_of_all_placements():
+    def longest_piece(cuts):
+        return max(b - a for a, b in pairwise([*sorted(cuts), min(cuts) + 9]))
+
+    missed = [longest_piece(cuts) < 4 for cuts in product(range(9), repeat=4)]
+    assert miss_chance(8, 4, 4) == pytest.approx(sum(missed) / len(missed))
+
+
+def test_long_texts_are_screened_and_split_by_length_without_loss(spark):
+    draw = random.Random(6)
+    stems = ["".join(draw.choices(LETTERS, k=draw.randrange(60, 200))) for _ in range(25)]
+    texts = sorted({misspell(draw, stem, draw.randrange(len(stem) // 3)) for stem in stems for _ in range(4)})
+    expected = sorted(similar(combinations(texts, 2), 80))
+    for tile in ("4096", "300"):
+        with settings(spark, {"spark.castline.maxTextsPerTile": tile}):
+            assert in_order(similar_pairs(as_frame(spark, texts), 80)) == expected != []
+
+
 def day_of_titles(day, titles):
     return [(day, rank, datetime(2024, 9, day, tzinfo=UTC), title) for rank, title in enumerate(titles, 1)]
 
@@ -82,6 +118,17 @@ def test_similarity_is_not_passed_along(spark):
     )
 
 
+def test_titles_are_clustered_on_their_own_day_throughout_a_long_history(spark):
+    days = {1: ["bcdghjklmn"], 5: ["bcdghjklmx"], 9: ["bcdghjklmx", "bcdghjklmn"]}
+    rows = [
+        (month, rank, datetime(2024, month, 1, tzinfo=UTC), title)
+        for month, titles in days.items()
+        for rank, title in enumerate(titles, 1)
+    ]
+    clusters = cluster_titles(spark.createDataFrame(rows, ENTRIES))
+    assert [leader[-1] for _, leader in tuples_of(clusters, "chart_date", "clustered_title")] == list("nxxx")
+
+
 def test_word_order_counts_under_another_form(spark):
     entries = spark.createDataFrame(day_of_titles(1, ["morning quiz", "quiz morning"]), ENTRIES)
     assert tuples_of(cluster_titles(entries, form=lambda title: title), "clustered_title") == [
