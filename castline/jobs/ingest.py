@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,29 +12,62 @@ from pyspark.sql import functions as F
 from castline.concurrency import concurrently
 from castline.operators.charts import allow_lists, with_chart_date
 from castline.operators.pages import extract_charts, page_entries, page_status
+from castline.operators.unions import union_all
 from castline.schemas import CHART_ENTRIES, CHART_PAGES, SCRAPE_JOBS
 from castline.scratch import materialize
-from castline.sources.dated_table import DatedTable
+from castline.sources import filesystem
+from castline.sources.dated_table import DatedTable, Partition
 from castline.sources.markers import instant_from_micros, write_marker
 from castline.sources.tables import read_parquet
 from castline.validation import Names, require_flag, require_text
 
 logger = logging.getLogger(__name__)
 
+_STANDBY = "standby"
+
+
+@dataclass(frozen=True)
+class _ChartTable(DatedTable):
+    """One of a chart store's two tables. While a day is being replaced, it is read from its standby copy."""
+
+    standby_copies: Callable[[], dict[str, str]] = dict
+
+    def finished(self) -> set[Partition]:
+        return super().finished() | {(day,) for day in self.standby_copies()}
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        copies = {day: folder for day, folder in self.standby_copies().items() if days is None or day in days}
+        if not copies:
+            return super().read(days)
+        others = {day for (day,) in super().finished() if days is None or day in days} - copies.keys()
+        name = self.path.rsplit("/", 1)[1]
+        copied = (DatedTable(self.spark, f"{folder}/{name}", self.schema).read([day]) for day, folder in copies.items())
+        return union_all([super().read(others), *copied])
+
 
 class ChartStore:
-    """A folder with the ``entries`` and the scrape ``status`` of every day, and the latest-run marker."""
+    """A folder with the ``entries`` and the scrape ``status`` of every day, and the latest-run marker.
+
+    Before a finished day is replaced, both its new outputs are written to a standby copy. From the moment the old day
+    is first touched until the new one is finished, both tables read that copy. So they always show one whole day.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         require_text("path", path)
         self.spark = spark
         self.path = path.rstrip("/")
-        self.entries = DatedTable(spark, f"{self.path}/entries", CHART_ENTRIES)
-        self.status = DatedTable(spark, f"{self.path}/status", SCRAPE_JOBS)
+        self.entries = _ChartTable(spark, f"{self.path}/entries", CHART_ENTRIES, standby_copies=self._standby_copies)
+        self.status = _ChartTable(spark, f"{self.path}/status", SCRAPE_JOBS, standby_copies=self._standby_copies)
 
     def finished_days(self) -> set[str]:
-        """The days that have both outputs."""
-        return {day for (day,) in self.entries.finished() & self.status.finished()}
+        """The days that have both outputs in place."""
+        return {day for (day,) in DatedTable.finished(self.entries) & DatedTable.finished(self.status)}
+
+    def _standby_copies(self) -> dict[str, str]:
+        """The folder of the newest whole copy of each unfinished day that has one."""
+        folders = [f"{self.path}/{name}" for name in filesystem.find(self.spark, self.path, f"{_STANDBY}-*")]
+        finished = self.finished_days() if folders else set()
+        return {day: folder for folder in folders for day in ChartStore(self.spark, folder).finished_days() - finished}
 
     def load(self, entries: DataFrame, jobs: DataFrame) -> None:
         """Store charts that are already tables, such as history from before this store."""
@@ -64,18 +97,26 @@ class ChartIngest:
     def __init__(self, pages: DataFrame, store: ChartStore, overwrite: bool = False) -> None:
         require_flag("overwrite", overwrite)
         self.store = store
+        self._standby = filesystem.DraftFolder(store.spark, store.path, _STANDBY)
+        pages, day = with_chart_date(pages), F.col("chart_date").cast("string")
+        kept = set() if overwrite else store.finished_days()
+        if kept:
+            kept &= {value for (value,) in store.entries.partitions_in(pages)}
+            pages = pages.where(~day.isin(list(kept)))
         self._charts = materialize(extract_charts(pages))
-        per_day = self._charts.groupBy(F.col("chart_date").cast("string")).agg(F.sum(F.array_size("shows")))
-        entry_counts = dict(per_day.collect())
-        offered = {day for day, entries in entry_counts.items() if entries}
-        kept = set() if overwrite else offered & store.finished_days()
-        self.report = IngestReport(sorted(offered - kept), sorted(kept), sorted(entry_counts.keys() - offered))
+        entry_counts = dict(self._charts.groupBy(day).agg(F.sum(F.array_size("shows"))).collect())
+        offered = {value for value, entries in entry_counts.items() if entries}
+        self.report = IngestReport(sorted(offered), sorted(kept), sorted(entry_counts.keys() - offered))
 
     def _charts_of(self, days: Collection[str]) -> DataFrame:
         return self._charts.where(F.col("chart_date").cast("string").isin(list(days)))
 
     def write_entries(self, days: Collection[str]) -> None:
-        """The first write. These days now count as unfinished, whatever they were before."""
+        """The first write. These days now count as unfinished, and those that were finished have a standby copy."""
+        if replaced := self.store.finished_days().intersection(days):
+            copy, charts = ChartStore(self.store.spark, self._standby.path), self._charts_of(replaced)
+            copy.entries.write(page_entries(charts))
+            copy.status.write(page_status(charts))
         self.store.entries.write_unfinished(page_entries(self._charts_of(days)))
 
     def write_status(self, days: Collection[str]) -> None:
@@ -85,8 +126,8 @@ class ChartIngest:
             table.mark_finished([(day,) for day in days])
 
     def write_marker(self) -> None:
-        """Name the latest scrape that the store holds for the days of this run."""
-        last_day = max(self.report.written_days + self.report.kept_days)
+        """Name the latest scrape of the store's latest finished day, whichever days this run was about."""
+        last_day = max(self.store.finished_days())
         latest = self.store.status.read([last_day]).agg(F.max(F.unix_micros("scraped_at"))).first()[0]
         write_marker(self.store.spark, self.store.path, instant_from_micros(latest))
 
@@ -99,6 +140,7 @@ class ChartIngest:
         if report.written_days:
             self.write_entries(report.written_days)
             self.write_status(report.written_days)
+            self._standby.discard()
             logger.info("Stored the charts of %s", ", ".join(report.written_days))
         if report.written_days or report.kept_days:
             self.write_marker()
