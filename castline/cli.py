@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import logging
-import pkgutil
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,19 +14,19 @@ from castline.functions.paragraphs import MAX_PARAGRAPH_CHARS, MAX_PAUSE_SECONDS
 from castline.functions.timecodes import CLOCK_UNITS
 from castline.jobs import text
 from castline.jobs.catalog import CatalogStore, TitleRegistry
-from castline.jobs.daily import DAILY_SETTINGS, ENRICHED_FOLDER, run_daily
+from castline.jobs.daily import DAILY_SETTINGS, run_daily
 from castline.jobs.enrich import EnrichSettings, run_enrich
 from castline.jobs.ingest import ChartStore, run_ingest
 from castline.jobs.logs import LogArchive
 from castline.jobs.recognition import run_recognition
-from castline.jobs.transcription import JobQueue, run_submit, store_transcripts
-from castline.operators.attempts import RetryPolicy
+from castline.jobs.transcription import JobQueue, run_redo_check, run_submit, store_transcripts
+from castline.operators.clusters import TITLE_FORMS, WORD_SORTED
+from castline.operators.job_lists import BATCH_FILE_NAME, submitted_jobs
 from castline.operators.ranking import RankingSettings
 from castline.operators.work_lists import TranscriptTarget
 from castline.plans import all_queries
 from castline.session import build_session
-from castline.sources.files import FILE_FORMATS
-from castline.sources.markers import FALLBACK_DAYS, read_marker
+from castline.sources.files import FILE_FORMATS, load_files
 from castline.sources.tables import read_parquet
 from castline.streaming.episodes import NewEpisodes
 from castline.streaming.progress import ProgressFeed
@@ -69,16 +67,19 @@ def _given(kind: type, options: Namespace) -> dict[str, object]:
     return {field.name: getattr(options, field.name) for field in fields(kind) if field.name in options}
 
 
-def _enrich_settings(spark: SparkSession, options: Namespace, output_dir: str) -> EnrichSettings:
-    now = datetime.now(UTC)
+def _enrich_settings(options: Namespace) -> EnrichSettings:
     return EnrichSettings(
         ranking=RankingSettings(**_given(RankingSettings, options)),
         target=TranscriptTarget(**_given(TranscriptTarget, options)),
-        since=read_marker(spark, output_dir, now, options.fallback_days) if options.since_marker else None,
         **_given(EnrichSettings, options),
     )
 
 
+def _transcripts_and_jobs(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame]:
+    batches = load_files(spark, options.batches, options.format, f"*{BATCH_FILE_NAME}")
+    return load_files(spark, options.transcripts, options.format, "*.txt"), submitted_jobs(batches)
+
+
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Turn landed chart pages into the dated chart store."""
     allowed = options.sources, options.platforms, options.countries
@@ -87,14 +88,13 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 
 def enrich(spark: SparkSession, options: Namespace) -> None:
     """Turn stored charts into rankings, episode lists and job lists."""
-    settings = _enrich_settings(spark, options, options.output)
+    settings = _enrich_settings(options)
     run_enrich(spark, options.charts, options.responses, options.output, settings, options.days, options.overwrite)
 
 
 def daily(spark: SparkSession, options: Namespace) -> None:
     """Ingest and then enrich, keeping each stage's log."""
-    settings = _enrich_settings(spark, options, f"{options.output}/{ENRICHED_FOLDER}")
-    run_daily(spark, options.pages, options.responses, options.output, settings, options.overwrite)
+    run_daily(spark, options.pages, options.responses, options.output, _enrich_settings(options), options.overwrite)
 
 
 def load_catalog(spark: SparkSession, options: Namespace) -> None:
@@ -108,7 +108,8 @@ def load_catalog(spark: SparkSession, options: Namespace) -> None:
 
 def register_titles(spark: SparkSession, options: Namespace) -> None:
     """Merge stored charts into the title registry."""
-    TitleRegistry(spark, options.output).merge(ChartStore(spark, options.charts).entries.read(options.days))
+    entries = ChartStore(spark, options.charts).entries.read(options.days)
+    TitleRegistry(spark, options.output, similarity=options.similarity).merge(entries)
 
 
 def submit(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -118,16 +119,23 @@ def submit(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def recognise(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Transcribe the queued jobs with the recogniser that a 'module:function' loads."""
-    report = run_recognition(
-        JobQueue(spark, options.queue).queue.read(),
-        pkgutil.resolve_name(options.recogniser),
-        options.output,
-        dict(pair.split("=", 1) for pair in options.connections),
-        RetryPolicy(**_given(RetryPolicy, options)),
-        overwrite=options.overwrite,
-    )
-    return report.groupBy("status").count()
+    """Transcribe the landed audio of the queued jobs with an acoustic model."""
+    jobs = JobQueue(spark, options.queue).queue.read()
+    audio = read_parquet(spark, options.audio, schemas.AUDIO_FILES)
+    model = read_parquet(spark, options.model, schemas.SPEECH_MODEL)
+    return run_recognition(jobs, audio, model, options.output, overwrite=options.overwrite).groupBy("status").count()
+
+
+def check_transcripts(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Look for faulty transcripts, and write their jobs as batch files to submit again."""
+    report, batches = run_redo_check(*_transcripts_and_jobs(spark, options), options.output)
+    logging.getLogger("castline").info("The jobs to redo are in %s", batches)
+    return report.groupBy("verdict", "redo").count()
+
+
+def episodes(spark: SparkSession, options: Namespace) -> None:
+    """Write every transcribed episode once, with its chart standing and its lemmas."""
+    text.run_episode_table(*_transcripts_and_jobs(spark, options), options.lexicon, options.output)
 
 
 def assemble(spark: SparkSession, options: Namespace) -> None:
@@ -165,9 +173,13 @@ def index(spark: SparkSession, options: Namespace) -> None:
     text.run_indexing(spark, options.transcripts, options.lexicon, options.output, options.format)
 
 
-def search(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Show the indexed transcripts that hold all the given lemmas."""
-    return text.search_index(spark, options.index, options.lemmas).orderBy("occurrences", ascending=False)
+def search(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    """Find the indexed transcripts that hold all the given words, or answer a table of searches."""
+    if bool(options.words) == bool(options.searches):
+        raise ValueError("Give either words or a table of searches")
+    searches = " ".join(options.words) or read_parquet(spark, options.searches, schemas.SAVED_SEARCHES)
+    hits = text.search_index(spark, options.index, searches)
+    return hits.write.parquet(options.save) if options.save else hits.orderBy("search_id", "position")
 
 
 def archive_logs(spark: SparkSession, options: Namespace) -> None:
@@ -215,14 +227,16 @@ def build_parser() -> ArgumentParser:
     command(load_catalog, "responses", "output")
     registering = command(register_titles, "charts", "output")
     submitting = command(submit, "queue")
-    recognising = command(recognise, "queue", "recogniser", "output")
+    recognising = command(recognise, "queue", "audio", "model", "output")
+    checking = command(check_transcripts, "transcripts", "batches", "output")
+    tabling = command(episodes, "transcripts", "batches", "lexicon", "output")
     command(assemble, "segments", "events", "output")
     segmenting = command(segment, "transcripts", "output")
     lemmatizing = command(lemmatize, "transcripts", "lexicon", "output")
     tokenizing = command(tokenize, "paragraphs", "lexicon", "output")
     cleaning = command(clean, "paragraphs", "output")
     indexing = command(index, "transcripts", "lexicon", "output")
-    command(search, "index").add_argument("lemmas", nargs="+")
+    searching = command(search, "index")
     command(archive_logs, "requests", "output")
     streaming = command(stream)
     command(pick_up, "input", "lexicon", "output")
@@ -236,16 +250,16 @@ def build_parser() -> ArgumentParser:
         options.add_argument("--days", nargs="+", metavar="YYYY-MM-DD", help="only these chart days")
     for options in (enriching, chaining):
         options.add_argument("--genres", nargs="+", help="only these genres")
-        options.add_argument("--since-marker", action="store_true", help="only episodes released since the last run")
-        options.add_argument("--fallback-days", type=int, default=FALLBACK_DAYS, help="look-back without a marker")
         _add_settings(options, RankingSettings, EnrichSettings, TranscriptTarget)
-    for options in (submitting, segmenting, lemmatizing, tokenizing, cleaning, indexing):
+    for options in (submitting, checking, tabling, segmenting, lemmatizing, tokenizing, cleaning, indexing):
         options.add_argument("--format", choices=FILE_FORMATS, default="files", help="plain files, or Parquet rows")
     for options in (segmenting, cleaning):
         options.add_argument("--output-format", choices=FILE_FORMATS, default="files", help="the same, for the output")
     for options in (segmenting, lemmatizing):
         options.add_argument("--max-pause", type=float, default=MAX_PAUSE_SECONDS, help="seconds within a paragraph")
         options.add_argument("--max-chars", type=int, default=MAX_PARAGRAPH_CHARS, help="length that ends a paragraph")
+    for options in (searching, querying):
+        options.add_argument("--save", help="write the rows to this Parquet folder")
 
     ingesting.add_argument("--sources", nargs="+", help="only these chart sites")
     ingesting.add_argument("--platforms", nargs="+", help="only these platforms")
@@ -253,8 +267,9 @@ def build_parser() -> ArgumentParser:
     submitting.add_argument("--batch", nargs="+", default=[], help="batch files, or folders of them")
     submitting.add_argument("--input-uri", help="the audio of a single job")
     submitting.add_argument("--output-uri", help="the transcript of a single job")
-    recognising.add_argument("--connections", nargs="+", default=[], metavar="NAME=LOCATION", help="where audio lies")
-    _add_settings(recognising, RetryPolicy)
+    registering.add_argument("--similarity", choices=TITLE_FORMS, default=WORD_SORTED, help="how titles are compared")
+    searching.add_argument("words", nargs="*")
+    searching.add_argument("--searches", help="a Parquet table of search_id and text")
     segmenting.add_argument("--clock-unit", choices=CLOCK_UNITS, default="seconds", help="how times are read")
     cleaning.add_argument("--lexicon", help="lemmatize with this table instead of cleaning naively")
     streaming.add_argument("job", choices=STREAMS)
@@ -263,7 +278,6 @@ def build_parser() -> ArgumentParser:
     streaming.add_argument("--interval", help="keep running and look this often, such as '30 seconds'")
     querying.add_argument("name", choices=all_queries(), metavar="name", help=", ".join(all_queries()))
     querying.add_argument("tables")
-    querying.add_argument("--save", help="write the rows to this Parquet folder")
     return parser
 
 

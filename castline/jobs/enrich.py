@@ -5,9 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.concurrency import concurrently
@@ -17,13 +17,19 @@ from castline.operators.catalog import EPISODES_PER_SHOW, MAX_EPISODE_LIMIT
 from castline.operators.job_lists import BATCH_FILE_NAME, listed_jobs
 from castline.operators.matching import CANDIDATES_PER_SEARCH, ID_REQUIREMENTS, MATCH_THRESHOLD, resolve_ids
 from castline.operators.ranking import RankingSettings, rank_shows
-from castline.operators.work_lists import JOBS_PER_COUNTRY, TranscriptTarget, attach_episodes, choose_jobs
+from castline.operators.work_lists import (
+    JOBS_PER_COUNTRY,
+    TranscriptTarget,
+    attach_episodes,
+    choose_jobs,
+    lookback_start,
+)
 from castline.schemas import API_RESPONSES, BATCH_JOB_FIELDS
 from castline.scratch import materialize
 from castline.sources import filesystem
 from castline.sources.dated_table import DatedTable, Partition
-from castline.sources.files import json_array, write_files
-from castline.sources.markers import instant_from_micros, write_marker
+from castline.sources.files import json_array
+from castline.sources.markers import FALLBACK_DAYS, advance_marker, instant_from_micros, marked_time, read_marker
 from castline.sources.tables import no_rows, read_parquet
 from castline.validation import (
     Names,
@@ -42,11 +48,12 @@ STORED_RANKING = (
     "country string, position int, clustered_title string, podcast_title string, rank double, "
     "borda_score double, scraped_at timestamp, itunes_id string, podcasting_index_id string, title_limit int"
 )
+# since is the first second of the window from which the run took episodes.
 STORED_EPISODES = (
     "country string, podcast_clustered_title string, podcast_title string, podcast_api_id string, "
     "podcast_id string, rank double, borda_score double, scraped_at timestamp, fetched_at timestamp, "
     "episode_id string, episode_title string, release_date bigint, duration int, transcription string, "
-    "audio_source string"
+    "audio_source string, since bigint"
 )
 
 
@@ -60,8 +67,9 @@ class EnrichSettings:
     required_ids: str = "both"
     episode_limit: int = EPISODES_PER_SHOW
     lookback_days: int = 1
-    # Episodes released before this, such as the time of the previous run's marker, are left out.
-    since: datetime | None = None
+    # Catch up: take episodes from the marker on instead, or without a usable marker from the last fallback_days.
+    since_marker: bool = False
+    fallback_days: int = FALLBACK_DAYS
     job_limit: int = JOBS_PER_COUNTRY
     take_turns: bool = True
     playable_only: bool = False
@@ -70,10 +78,10 @@ class EnrichSettings:
     def __post_init__(self) -> None:
         require_between("match_threshold", self.match_threshold, 0, 100)
         require_one_of("required_ids", self.required_ids, ID_REQUIREMENTS)
-        for name in ("candidate_limit", "episode_limit", "lookback_days", "job_limit"):
+        for name in ("candidate_limit", "episode_limit", "lookback_days", "fallback_days", "job_limit"):
             require_positive_int(name, getattr(self, name))
         require_between("episode_limit", self.episode_limit, 1, MAX_EPISODE_LIMIT)
-        for name in ("take_turns", "playable_only"):
+        for name in ("since_marker", "take_turns", "playable_only"):
             require_flag(name, getattr(self, name))
 
 
@@ -113,7 +121,10 @@ class EnrichmentStore:
         return listed_jobs(self._job_files(self.job_list_days()))
 
     def write_job_lists(self, jobs: DataFrame, days: Collection[str]) -> None:
-        """Write one JSON array per day, in job_index order. A day without jobs gets an empty one."""
+        """Write one JSON array per day, in job_index order. A day without jobs gets an empty one.
+
+        Spark writes the files and they are then given their name, so they need no other storage setup than tables do.
+        """
         as_listed = {
             "scraped_at": epoch_to_text(F.unix_seconds("scraped_at")),
             "fetched_at": epoch_to_text(F.unix_seconds("fetched_at")),
@@ -125,13 +136,24 @@ class EnrichmentStore:
             .agg(json_array(F.struct(*BATCH_JOB_FIELDS), ["job_index"]).alias("body"))
         )
         wanted = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(sorted(days))).alias("day"))
-        files = wanted.join(bodies, "day", "left").fillna("[]\n", ["body"])
-        write_files(files.withColumn("path", F.format_string(f"date=%s/{BATCH_FILE_NAME}", "day")), self._job_folder)
+        files = wanted.join(bodies, "day", "left").select("day", F.coalesce(F.rtrim("body", F.lit("\n")), F.lit("[]")))
+        drafts = filesystem.DraftFolder(self.spark, self._job_folder, "_drafts")
+        files.write.partitionBy("day").text(drafts.path, compression="none")
+        for draft in filesystem.find(self.spark, drafts.path, "day=*/part-*"):
+            folder = f"{self._job_folder}/date={draft.split('/')[0].removeprefix('day=')}"
+            filesystem.make_folder(self.spark, folder)
+            filesystem.move_into_place(self.spark, f"{drafts.path}/{draft}", f"{folder}/{BATCH_FILE_NAME}")
+        drafts.discard()
 
     def publish_current_job_list(self) -> None:
         """Copy the latest day's list to the fixed name that the transcription queue reads."""
-        latest = self._job_files([max(self.job_list_days())])
-        write_files(latest.withColumn("path", F.lit(BATCH_FILE_NAME)), self.path)
+        latest = f"{self._job_folder}/date={max(self.job_list_days())}/{BATCH_FILE_NAME}"
+        filesystem.replace_text(self.spark, f"{self.path}/{BATCH_FILE_NAME}", filesystem.read_text(self.spark, latest))
+
+
+def _end_of(day: str) -> datetime:
+    """The midnight that ends a chart day, at which its enrichment is due."""
+    return datetime.fromisoformat(day).replace(tzinfo=UTC) + timedelta(days=1)
 
 
 class Enrichment:
@@ -175,13 +197,19 @@ class Enrichment:
     def write_rankings(self) -> None:
         self._write("rankings", self.store.rankings, self._rankings)
 
+    def _catch_up_start(self) -> Column:
+        """The first day's window starts at the marker, and each further one where the one before it ended."""
+        days, store = self.report.days, self.store
+        marked = read_marker(store.spark, store.path, _end_of(days[0]), self.settings.fallback_days)
+        starts = [int(start.timestamp()) for start in (marked, *map(_end_of, days[:-1]))]
+        return F.map_from_arrays(F.lit(days), F.lit(starts))[F.col("chart_date").cast("string")].cast("bigint")
+
     def write_episodes(self) -> DataFrame:
         """Store the ranked shows' episodes, and return them."""
         settings = self.settings
-        since = int(settings.since.timestamp()) if settings.since else None
-        episodes = materialize(
-            attach_episodes(self._rankings, self._responses, settings.episode_limit, settings.lookback_days, since)
-        )
+        since = self._catch_up_start() if settings.since_marker else lookback_start(settings.lookback_days)
+        attached = attach_episodes(self._rankings, self._responses, settings.episode_limit, since=since)
+        episodes = materialize(attached.withColumn("since", since))
         self._write("episodes", self.store.episodes, episodes)
         return episodes
 
@@ -195,9 +223,14 @@ class Enrichment:
         self.store.publish_current_job_list()
 
     def write_marker(self) -> None:
-        """Name the latest scrape that this run has enriched."""
-        latest = self._charts.entries.read(self.report.days[-1:]).agg(F.max(F.unix_micros("scraped_at"))).first()[0]
-        write_marker(self.store.spark, self.store.path, instant_from_micros(latest))
+        """Name the latest scrape enriched, or when catching up the end of its day, unless the marker is later."""
+        last_day = self.report.days[-1]
+        if self.settings.since_marker:
+            reached = _end_of(last_day)
+        else:
+            scrapes = self._charts.entries.read([last_day])
+            reached = instant_from_micros(scrapes.agg(F.max(F.unix_micros("scraped_at"))).first()[0])
+        advance_marker(self.store.spark, self.store.path, reached)
 
     def run(self) -> EnrichReport:
         _, episodes = concurrently(self.store.spark, self.write_rankings, self.write_episodes)
@@ -226,14 +259,17 @@ def run_enrich(
     """Enrich the given days of a chart store, or all of them, in one pass.
 
     Without ``overwrite`` every finished output is kept and only missing ones are written, so a stopped
-    run is completed by running it again. The current job list and the marker are always replaced.
+    run is completed by running it again. The current job list is always replaced, and the marker never moves back.
+    With ``since_marker`` days that the marker covers are skipped, so episode windows leave no gap and don't overlap.
     """
     require_flag("overwrite", overwrite)
     require_text("responses_path", responses_path)
     charts, store = ChartStore(spark, charts_dir), EnrichmentStore(spark, output_dir)
     chosen_days = _days_to_enrich(charts, days)
+    if settings.since_marker and (marked := marked_time(spark, store.path)):
+        chosen_days = [day for day in chosen_days if _end_of(day) > marked]
     if not chosen_days:
-        logger.warning("No charts in %s: nothing to enrich", charts.path)
+        logger.warning("No new charts in %s: nothing to enrich", charts.path)
         return EnrichReport([])
     responses = read_parquet(spark, responses_path, API_RESPONSES)
     return Enrichment(charts, chosen_days, responses, store, settings, overwrite).run()

@@ -1,122 +1,106 @@
-"""Speech recognition: submitted jobs become stored transcripts.
+"""Speech recognition: submitted jobs and their landed audio become stored transcripts.
 
-The unit of work is a chunk of audio, not an episode. A long episode is thus recognised by many tasks at
-once, and a failure repeats one chunk. Audio that several jobs name is fetched and recognised once.
+The unit of work is a chunk of audio, which bounds the time that any row can take; Spark repeats a task that fails.
+Audio that several jobs name is recognised once. A job whose audio is missing or broken is tried again by later runs,
+until its retries are used up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castline.functions.uris import parse_uri, stored_path
-from castline.operators.attempts import RetryPolicy, Worker, attempt_each
+from castline.functions.uris import stored_path
+from castline.operators.acoustics import AcousticModel, cut_into_chunks
 from castline.operators.job_lists import has_valid_uris
+from castline.operators.ordered import top_per_group
 from castline.operators.sizing import measure, on_all_cores
 from castline.operators.speech import CHUNK_SECONDS, transcript_bodies
-from castline.operators.tasks import COMPLETE
+from castline.operators.tasks import COMPLETE, FAILED, MAX_RETRIES
 from castline.operators.unions import union_all
 from castline.scratch import materialize
-from castline.sources import filesystem
-from castline.sources.audio import cut_into_chunks, fetch
 from castline.sources.files import WRITTEN, store_files, with_existence
+from castline.sources.locations import require_reachable
+from castline.sources.merge_table import MergeTable
 from castline.sources.tables import replace_table
-from castline.validation import require_between, require_columns, require_flag
-
-# Takes the WAV content of one chunk and gives its segments: start and end in seconds, and text.
-Recogniser = Callable[[bytes], Iterable[tuple[float, float, str]]]
+from castline.validation import require_columns, require_flag, require_positive_int
 
-SKIPPED, INVALID_URI = "skipped", "invalid_uri"
+SKIPPED, INVALID_URI, GIVEN_UP = "skipped", "invalid_uri", "given_up"
 
-_CHUNK = "chunk_idx int, chunk_duration double, audio binary"
-_SEGMENTS = "segments array<struct<start_s double, end_s double, text string>>"
 _REPORT_COLUMNS = ["output", "input", "status", "retries", "chunk_count", "audio_seconds", "line_count", "error"]
 
 
-def _fetch_chunks(
-    inputs: DataFrame, connections: Mapping[str, str], chunk_seconds: float, policy: RetryPolicy
-) -> DataFrame:
-    locations = {name: filesystem.qualified(inputs.sparkSession, folder) for name, folder in connections.items()}
-
-    def fetch_and_cut(row: dict) -> Iterator[dict]:
-        for index, (seconds, audio) in enumerate(cut_into_chunks(fetch(row["address"], locations), chunk_seconds)):
-            yield {"chunk_idx": index, "chunk_duration": seconds, "audio": audio}
-
-    addresses = inputs.withColumn("address", parse_uri(F.col("input")))
-    return attempt_each(addresses, ["input"], lambda: fetch_and_cut, _CHUNK, policy)
-
+def transcribe(files: DataFrame, model: AcousticModel, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Per audio file: uri, error, chunk_count, audio_seconds, line_count and the transcript's body."""
+    require_positive_int("chunk_seconds", chunk_seconds)
+    chunks = materialize(cut_into_chunks(files, chunk_seconds))
+    segments = model.segments(chunks).withColumns({"task_id": F.col("uri"), "attempt": F.lit(0)})
+    seconds = F.sum(F.length("samples") / F.col("rate")).alias("audio_seconds")
+    return (
+        chunks.groupBy("uri", "error")
+        .agg(F.count("samples").alias("chunk_count"), seconds)
+        .join(transcript_bodies(segments, chunk_seconds).withColumnRenamed("task_id", "uri"), "uri", "left")
+        .fillna({"audio_seconds": 0, "line_count": 0, "body": ""})
+    )
 
-def _recognise_chunks(chunks: DataFrame, load_recogniser: Callable[[], Recogniser], policy: RetryPolicy) -> DataFrame:
-    def start_worker() -> Worker:
-        recognise = load_recogniser()
-        return lambda chunk: [{"segments": [tuple(segment) for segment in recognise(chunk["audio"])]}]
 
-    key = ["input", "chunk_idx"]
-    return attempt_each(chunks.select(*key, "audio"), key, start_worker, _SEGMENTS, policy)
+def _add_failures(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("output", "input").agg(F.sum("retries").alias("retries"))
 
 
-def transcribe(
-    inputs: DataFrame,
-    load_recogniser: Callable[[], Recogniser],
-    connections: Mapping[str, str],
-    policy: RetryPolicy = RetryPolicy(),
-    chunk_seconds: float = CHUNK_SECONDS,
-) -> DataFrame:
-    """Per distinct ``input`` URI: status, error, retries, chunk_count, audio_seconds, line_count and body."""
-    require_between("chunk_seconds", chunk_seconds, 1, 3600)
-    chunks = _fetch_chunks(inputs.select("input").distinct(), connections, chunk_seconds, policy)
-    heard = _recognise_chunks(chunks.where(F.col("status") == COMPLETE), load_recogniser, policy)
-    segments = heard.selectExpr("input AS task_id", "chunk_idx", "attempt", "posexplode(segments) AS (seg_idx, said)")
-    bodies = transcript_bodies(segments.select("*", "said.*"), chunk_seconds).withColumnRenamed("task_id", "input")
-    failure = F.min(F.when(F.col("status") != COMPLETE, F.struct("chunk_idx", "status", "error")))
-    return (
-        union_all([chunks, heard])
-        .groupBy("input")
-        .agg(
-            F.coalesce(failure["status"], F.lit(COMPLETE)).alias("status"),
-            failure["error"].alias("error"),
-            F.max("attempt").alias("retries"),
-            F.count("chunk_duration").alias("chunk_count"),
-            F.sum("chunk_duration").alias("audio_seconds"),
-        )
-        .join(bodies, "input", "left")
-        .fillna({"audio_seconds": 0, "line_count": 0, "body": ""})
-    )
+def _store(transcribed: DataFrame, folder: str) -> DataFrame:
+    """Store each path once, for its first output, and give an error to the rows whose transcript isn't there."""
+    chosen = top_per_group(transcribed.where("error IS NULL"), ["path"], ["output"], 1)
+    stored = measure(store_files(chosen.selectExpr("path", "input AS stored_input", "body"), folder))
+    outcome = F.col("outcome")
+    refusal = F.when(outcome != WRITTEN, outcome).when(F.col("input") != F.col("stored_input"), "path_taken")
+    results = transcribed.drop("body").join(stored.for_join(), "path", "left")
+    return results.withColumn("error", F.coalesce("error", refusal))
 
 
 def run_recognition(
     jobs: DataFrame,
-    load_recogniser: Callable[[], Recogniser],
+    audio_files: DataFrame,
+    model: DataFrame,
     output_dir: str,
-    connections: Mapping[str, str] | None = None,
-    policy: RetryPolicy = RetryPolicy(),
-    chunk_seconds: float = CHUNK_SECONDS,
+    chunk_seconds: int = CHUNK_SECONDS,
+    max_retries: int = MAX_RETRIES,
     overwrite: bool = False,
 ) -> DataFrame:
     """Transcribe each job's input and store the transcript below ``files`` at its output's unit and key.
 
-    ``load_recogniser`` is called once in every task. Without ``overwrite`` stored transcripts are skipped,
-    so a stopped run is completed by running it again. Where jobs share an output, the last listing counts.
-    Returns the ``report`` as written: one row per output. A job that fails never holds up the others.
+    Without ``overwrite`` stored transcripts are skipped, so a stopped run is completed by running it again. Where jobs
+    share an output, the last listing counts. Returns the ``report`` as written: one row per output. A job that fails
+    never holds up the others.
     """
     require_columns(jobs, ("path", "position", "input", "output"))
     require_flag("overwrite", overwrite)
-    folder = f"{output_dir}/files"
-    outputs = materialize(
+    spark, folder = jobs.sparkSession, f"{output_dir}/files"
+    require_reachable(spark, folder)
+    failures = MergeTable(spark, f"{output_dir}/failures", "output string, input string, retries bigint", _add_failures)
+    settled = (
+        F.when(~has_valid_uris(), INVALID_URI)
+        .when(F.col("exists") & (not overwrite), SKIPPED)
+        .when(F.col("retries") > max_retries, GIVEN_UP)
+    )
+    outputs = measure(
         jobs.groupBy("output")
         .agg(F.max_by("input", F.struct("path", "position")).alias("input"))
-        .withColumn("path", stored_path(F.col("output")))
+        .join(failures.read(), ["output", "input"], "left")
+        .withColumns({"retries": F.coalesce("retries", F.lit(0)), "path": stored_path(F.col("output"))})
         .transform(on_all_cores)
         .transform(with_existence, folder)
-        .withColumn("status", F.when(~has_valid_uris(), INVALID_URI).when(F.col("exists") & (not overwrite), SKIPPED))
+        .withColumn("status", settled)
     )
-    wanted = outputs.where("status IS NULL").drop("status")
-    transcripts = measure(transcribe(wanted, load_recogniser, connections or {}, policy, chunk_seconds))
-    results = wanted.join(transcripts.for_join(), "input")
-    is_complete = F.col("status") == COMPLETE
-    outcome = F.when(F.col("outcome") == WRITTEN, COMPLETE).otherwise(F.col("outcome"))
-    stored = store_files(results.where(is_complete), folder).withColumn("status", outcome)
-    report = union_all([stored, results.where(~is_complete).drop("line_count"), outputs.where("status IS NOT NULL")])
-    return replace_table(report.select(_REPORT_COLUMNS), f"{output_dir}/report")
+    wanted = outputs.frame.where("status IS NULL").withColumn("uri", F.col("input"))
+    needed = audio_files.join(outputs.for_join(wanted.select("uri").distinct()), "uri", "left_semi")
+    transcripts = measure(transcribe(needed, AcousticModel(model), chunk_seconds))
+    transcribed = wanted.join(transcripts.for_join(), "uri", "left")
+    error = F.when(F.col("body").isNull(), "no_audio").otherwise(F.col("error"))
+    status = F.when(F.col("error").isNull(), COMPLETE).otherwise(FAILED)
+    tried = _store(transcribed.withColumn("error", error), folder).withColumn("status", status)
+
+    everything = union_all([tried, outputs.frame.where("status IS NOT NULL")]).select(_REPORT_COLUMNS)
+    report = replace_table(everything, f"{output_dir}/report")
+    failures.upsert(report.where(F.col("status") == FAILED).withColumn("retries", F.lit(1)))
+    return report

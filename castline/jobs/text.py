@@ -6,13 +6,12 @@ Parquet replaces earlier output. What can't be read is set aside next to it and
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.concurrency import concurrently
 from castline.functions.paragraphs import MAX_PARAGRAPH_CHARS, MAX_PAUSE_SECONDS
+from castline.operators.job_lists import episode_standings, with_episode
 from castline.operators.lemmas import with_lemmas, word_table
 from castline.operators.paragraph_files import (
     as_paragraph_files,
@@ -21,12 +20,14 @@ from castline.operators.paragraph_files import (
     transcripts_as_paragraph_files,
     unreadable_files,
 )
-from castline.operators.sizing import Measured
-from castline.operators.transcripts import malformed_lines, paragraph_rows, paragraphs, with_paragraphs
+from castline.operators.search import answer_searches
+from castline.operators.sizing import Measured, measure
+from castline.operators.transcripts import malformed_lines, paragraph_rows, paragraphs, spoken_texts, with_paragraphs
 from castline.operators.vocabulary import index_files, index_rows
 from castline.schemas import LEXICON
 from castline.scratch import materialize
 from castline.sources.files import FILE_FORMATS, WRITTEN, load_files, store_files
+from castline.sources.locations import require_reachable
 from castline.sources.tables import read_parquet, replace_table
 from castline.validation import require_one_of
 
@@ -40,8 +41,13 @@ def _transcripts(spark: SparkSession, input_path: str, file_format: str) -> Data
     return files if "podcast_id" in files.columns else files.withColumn("podcast_id", F.lit(None).cast("string"))
 
 
-def _save(files: DataFrame, output_dir: str, name: str, output_format: str) -> None:
+def _require_savable(spark: SparkSession, output_dir: str, output_format: str) -> None:
     require_one_of("output_format", output_format, FILE_FORMATS)
+    if output_format == "files":
+        require_reachable(spark, output_dir)
+
+
+def _save(files: DataFrame, output_dir: str, name: str, output_format: str) -> None:
     if output_format == "packed":
         replace_table(files, f"{output_dir}/{name}")
     else:
@@ -83,6 +89,7 @@ def run_segmentation(
     output_format: str = "files",
 ) -> DataFrame:
     """Write each transcript's paragraphs to ``paragraphs`` as one JSON array, named after it with '.json' added."""
+    _require_savable(spark, output_dir, output_format)
     files = _transcripts(spark, input_path, file_format).select("path", "body")
     folded = materialize(with_paragraphs(files, max_pause, max_chars, clock_unit))
     _save(transcripts_as_paragraph_files(folded), output_dir, "paragraphs", output_format)
@@ -114,6 +121,7 @@ def run_cleaning(
     output_format: str = "files",
 ) -> DataFrame:
     """Write paragraph files again to ``cleaned``, with other texts: lemmas with a lexicon, naive words without."""
+    _require_savable(spark, output_dir, output_format)
     stored = stored_paragraphs(load_files(spark, input_path, file_format, "*.json"))
     if lexicon_path:
         cleaned = with_lemmas(stored, _words(spark, lexicon_path)).withColumn("text", F.array_join("finished", " "))
@@ -130,25 +138,35 @@ def run_indexing(
     """Write the index from lemmas to transcripts, laid out so that a lookup skips almost all of it.
 
     A lemma's rows go to one file, or to several if it is very common. Files are sorted by lemma, so their
-    page statistics lead a lookup to at most a page of each.
+    page statistics lead a lookup to at most a page of each. The word table is stored too, so that searches are
+    lemmatized as the transcripts were.
     """
     files = _transcripts(spark, input_path, file_format).select("path", "body")
-    postings = index_rows(index_files(files, _words(spark, lexicon_path)))
+    words = _words(spark, lexicon_path)
+    replace_table(words.frame, f"{index_dir}/words")
+    postings = index_rows(index_files(files, words))
     return replace_table(postings.hint("rebalance", "lemma").sortWithinPartitions("lemma"), f"{index_dir}/postings")
 
 
-def search_index(spark: SparkSession, index_dir: str, lemmas: Iterable[str]) -> DataFrame:
-    """The transcripts that hold all of ``lemmas``, with their summed occurrences and the earliest moment."""
-    wanted = sorted(set(lemmas))
-    return (
-        spark.read.parquet(f"{index_dir}/postings")
-        .where(F.col("lemma").isin(wanted))
-        .groupBy("path")
-        .agg(
-            F.count("*").alias("lemmas"),
-            F.sum("occurrences").alias("occurrences"),
-            F.min("first_start_s").alias("first_start_s"),
-        )
-        .where(F.col("lemmas") == len(wanted))
-        .drop("lemmas")
-    )
+def search_index(spark: SparkSession, index_dir: str, searches: str | DataFrame) -> DataFrame:
+    """Answer one text, or a table of search_id and text, from a stored index alone. No transcript is read."""
+    if isinstance(searches, str):
+        searches = spark.range(1).select(F.col("id").alias("search_id"), F.lit(searches).alias("text"))
+    postings, words = (spark.read.parquet(f"{index_dir}/{name}") for name in ("postings", "words"))
+    return answer_searches(searches, postings, measure(words))
+
+
+def run_episode_table(transcripts: DataFrame, jobs: DataFrame, lexicon_path: str, output_dir: str) -> DataFrame:
+    """Write every transcribed episode once to ``episodes``, with its chart standing and its latest file's lemmas.
+
+    Transcripts that belong to no episode are listed in ``unassigned``. Only the chosen files are lemmatized.
+    """
+    assigned = materialize(with_episode(transcripts, jobs))
+    is_known = F.col("podcast_id").isNotNull() & F.col("episode_id").isNotNull()
+    reason = F.when(F.col("job").isNull(), "no_job").otherwise("no_ids").alias("reason")
+    replace_table(assigned.where(~is_known).select("path", reason), f"{output_dir}/unassigned")
+
+    episodes = measure(episode_standings(assigned.where(is_known)))
+    chosen = transcripts.select("path", "body").join(episodes.for_join(), "path")
+    lemmatized = with_lemmas(spoken_texts(chosen), _words(transcripts.sparkSession, lexicon_path))
+    return replace_table(lemmatized.select(*episodes.frame.columns, "finished"), f"{output_dir}/episodes")

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castline.functions.json_text import to_json_with_nulls
 from castline.functions.uris import parse_uri, stored_path
-from castline.operators.job_lists import BATCH_FILE_NAME, SUBMITTED, batch_files, listed_jobs
+from castline.operators.job_lists import BATCH_FILE_NAME, SUBMITTED, batch_files, check_transcripts, listed_jobs
 from castline.operators.ordered import top_per_group
 from castline.operators.speech import CHUNK_SECONDS, assemble_transcripts
 from castline.operators.unions import union_all
 from castline.schemas import BATCH_JOB_FIELDS
 from castline.scratch import materialize
-from castline.sources.files import WRITTEN, load_files, read_files, store_files
+from castline.sources.files import WRITTEN, json_array, load_files, read_files, store_files, write_files
+from castline.sources.locations import require_reachable
 from castline.sources.merge_table import MergeTable, distinct_rows
 from castline.sources.tables import replace_table
+from castline.validation import require_positive_int
 
 _LISTING = "path string, position int"
 QUEUED_JOBS = ", ".join([_LISTING, *(f"{name} {sql_type}" for name, sql_type in BATCH_JOB_FIELDS.items())])
@@ -79,6 +82,7 @@ def store_transcripts(
     Tasks without a storable output are listed in ``unstored``. Where several tasks share an output, the
     one that completed last provides the file. Returns all assembled transcripts.
     """
+    require_reachable(segments.sparkSession, output_dir)
     transcripts = materialize(assemble_transcripts(segments, events, chunk_seconds))
     uri = F.col("output_uri")
     problem = F.when(uri.isNull(), "no_output").when(parse_uri(uri, allow_web=False).isNull(), "invalid_uri")
@@ -89,3 +93,22 @@ def store_transcripts(
     invalid = checked.where("problem IS NOT NULL").select("task_id", uri, "problem")
     replace_table(invalid.union(refused), f"{output_dir}/unstored")
     return transcripts.drop("completed_at")
+
+
+def run_redo_check(
+    transcripts: DataFrame, jobs: DataFrame, output_dir: str, jobs_per_file: int = 1000
+) -> tuple[DataFrame, str]:
+    """Write every transcript's verdict to ``report``, and the faulty ones' jobs as batch files to submit again.
+
+    Returns the report and the folder of the batch files. Each run has a folder of its own, so that no job of an earlier
+    check is submitted by mistake. The transcripts are only read.
+    """
+    require_positive_int("jobs_per_file", jobs_per_file)
+    folder = f"{output_dir}/batches/{datetime.now(UTC):%Y-%m-%d--%H-%M-%S-%f}"
+    require_reachable(transcripts.sparkSession, folder)
+    checked = materialize(check_transcripts(transcripts, jobs))
+    faulty = checked.where("redo").select("path", *(f"job.{name}" for name in BATCH_JOB_FIELDS))
+    part = F.pmod(F.xxhash64("path"), 1 + faulty.count() // jobs_per_file).alias("part")
+    batches = faulty.groupBy(part).agg(json_array(F.struct(*BATCH_JOB_FIELDS), ["path"]).alias("body"))
+    write_files(batches.withColumn("path", F.format_string(f"part=%d/{BATCH_FILE_NAME}", "part")), folder)
+    return replace_table(checked.drop("job"), f"{output_dir}/report"), folder

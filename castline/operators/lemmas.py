@@ -55,6 +55,10 @@ def _lemma_lists(texts: pa.Array, words: pa.RecordBatch) -> pa.ListArray:
     return lists_by_owner(lemmas.dictionary_decode(), text, len(texts))
 
 
+def _paragraph_lists(files: pa.ListArray, words: pa.RecordBatch) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pc.subtract(files.offsets, files.offsets[0]), _lemma_lists(files.flatten(), words))
+
+
 def _postings(files: pa.ListArray, words: pa.RecordBatch) -> pa.ListArray:
     texts = files.flatten()
     paragraph, lemmas = _tokens(texts, words)
@@ -100,6 +104,18 @@ def with_lemmas(paragraphs: DataFrame, words: Measured) -> DataFrame:
     return _look_up(tokens, words).groupBy(*others).agg(finished)
 
 
+def with_lemma_lists(files: DataFrame, words: Measured) -> DataFrame:
+    """Replace each file's ``texts``, one per paragraph, by ``lists`` of their lemmas.
+
+    Files without paragraphs may be left out. The files' other columns must identify them.
+    """
+    others = [name for name in files.columns if name != "texts"]
+    if words.is_small:
+        return files.select(*others, _in_place(_paragraph_lists, "array<array<string>>", words, "texts").alias("lists"))
+    paragraphs = with_lemmas(files.select(*others, F.posexplode("texts").alias("place", "text")), words)
+    return paragraphs.groupBy(*others).agg(collect_in_order(F.col("finished"), "place").alias("lists"))
+
+
 def with_postings(files: DataFrame, words: Measured) -> DataFrame:
     """Replace each file's ``texts``, one per paragraph, by ``postings``. Files without any lemma are left out.
 

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from castline.functions.arrays import computed_once
 from castline.functions.dates import utc_date
-from castline.operators.lemmas import with_postings
+from castline.operators.lemmas import with_lemma_lists, with_postings
 from castline.operators.ordered import top_per_group
 from castline.operators.sizing import Measured, measure
 from castline.operators.transcripts import with_paragraphs
@@ -96,6 +97,46 @@ def index_rows(indexed: DataFrame) -> DataFrame:
     )
 
 
+def _neighbour_counts(files: DataFrame, words: Measured) -> DataFrame:
+    """occurrences and file_count of every two different lemmas that follow each other within a paragraph.
+
+    Each file's pairs are sorted in place, which marks their first use there. So one partial aggregation counts both.
+    """
+
+    def neighbours(lemmas: Column) -> Column:
+        def pair(lemma: Column, place: Column) -> Column:
+            return F.struct(lemma.alias("first_lemma"), F.get(lemmas, place + 1).alias("second_lemma"))
+
+        return F.filter(F.transform(lemmas, pair), lambda found: found["first_lemma"] != found["second_lemma"])
+
+    def marked(pair: Column, place: Column) -> Column:
+        return pair.withField("is_first", ~pair.eqNullSafe(F.get("pairs", place - 1)))
+
+    texts = with_paragraphs(files.select("path", "body")).select("path", F.col("paragraphs.text").alias("texts"))
+    return (
+        with_lemma_lists(texts, words)
+        .select(computed_once(F.sort_array(F.flatten(F.transform("lists", neighbours)))).alias("pairs"))
+        .select(F.inline(F.transform("pairs", marked)))
+        .groupBy("first_lemma", "second_lemma")
+        .agg(F.count("*").alias("occurrences"), F.count_if("is_first").alias("file_count"))
+    )
+
+
+def set_phrases(files: DataFrame, words: Measured, min_files: int = 3, min_lift: int = 10) -> DataFrame:
+    """The neighbouring lemmas of transcript files that occur ``min_lift`` times as often as chance would have them."""
+    totals = Observation()
+    pairs = materialize(_neighbour_counts(files, words).observe(totals, F.sum("occurrences").alias("pairs")))
+    widespread = pairs.where(F.col("file_count") >= min_files)
+    for side in ("first", "second"):
+        uses = pairs.groupBy(f"{side}_lemma").agg(F.sum("occurrences").cast("decimal(17, 0)").alias(f"as_{side}"))
+        widespread = widespread.join(measure(uses).for_join(), f"{side}_lemma")
+    # In decimals, since these products outgrow 64 bits and the boundary must be exact.
+    observed = F.col("occurrences").cast("decimal(17, 0)") * (totals.get["pairs"] or 0)
+    by_chance = F.col("as_first") * F.col("as_second")
+    lift = (observed.cast("double") / by_chance.cast("double")).alias("lift")
+    return widespread.where(observed >= by_chance * min_lift).select(*pairs.columns, lift)
+
+
 def frequent_lemmas(paragraphs: DataFrame, min_share: float = 0.002) -> DataFrame:
     """Each country's most spoken lemmas, from one fixed-size frequent-items sketch per task and country.
 

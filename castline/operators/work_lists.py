@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from castline.functions.dates import epoch_day
+from castline.functions.dates import DAY_SECONDS, epoch_day
 from castline.functions.uris import DEFAULT_CONNECTION, STORAGE_TYPES, playable_audio
 from castline.operators.catalog import EPISODE_FIELDS, EPISODES_PER_SHOW, SHOW_KEY, current_episodes, newest_first
 from castline.operators.ordered import number_rows, top_per_group
@@ -38,21 +38,27 @@ class TranscriptTarget:
         return F.format_string("%s/date=%s/country=%s/%d.txt", F.lit(root), day.cast("string"), country, job_index)
 
 
+def lookback_start(days: int) -> Column:
+    """The first second of the ``days`` that end with chart_date."""
+    return (F.unix_date("chart_date").cast("bigint") + 1 - days) * DAY_SECONDS
+
+
 def attach_episodes(
     resolved: DataFrame,
     responses: DataFrame,
     limit: int = EPISODES_PER_SHOW,
     lookback_days: int = 1,
-    since: int | None = None,
+    since: Column | int | None = None,
 ) -> DataFrame:
     """Each ranked show's newest episodes from the ``lookback_days`` that end with its chart day.
 
-    The index is asked if it knows the show, otherwise the store. ``since``, in epoch seconds, leaves
-    out what an earlier run has covered. Only the lookups of ranked shows are parsed, and each show's
-    days are trimmed to ``limit`` episodes before they meet the ranking.
+    ``since``, in epoch seconds, starts the window there instead, be that earlier or later; as a column it may depend
+    on chart_date. The index is asked if it knows the show, otherwise the store. Only the lookups of ranked shows are
+    parsed, and each show's days are trimmed to ``limit`` episodes before they meet the ranking.
     """
     require_positive_int("lookback_days", lookback_days)
     in_index = F.col("podcasting_index_id") != ""
+    start = lookback_start(lookback_days) if since is None else F.lit(since)
     last_day = F.unix_date("chart_date").cast("bigint")
     shows = measure(
         resolved.select(
@@ -65,18 +71,17 @@ def attach_episodes(
             "borda_score",
             "scraped_at",
             F.when(in_index, INDEX).otherwise(STORE).alias("api"),
-            F.explode(F.sequence(last_day - (lookback_days - 1), last_day)).alias("release_day"),
+            F.explode(F.sequence(F.least(epoch_day(start), last_day), last_day)).alias("release_day"),
         )
     )
     asked = shows.for_join(shows.frame.select("api", F.col("podcast_id").alias("request_key")))
     episodes = current_episodes(responses.join(asked, ["api", "request_key"], "left_semi"))
-    if since is not None:
-        episodes = episodes.where(F.col("release_date") >= since)
     show_day = [*SHOW_KEY, "release_day"]
     by_day = episodes.withColumn("release_day", epoch_day(F.col("release_date")))
     attached = top_per_group(by_day, show_day, newest_first(), limit).join(shows.for_join(), show_day)
-    if lookback_days > 1:
-        attached = top_per_group(attached, [*RANKING_KEY, "podcast_clustered_title"], newest_first(), limit)
+    if lookback_days > 1 or since is not None:
+        in_window = attached.where(F.col("release_date") >= start)
+        attached = top_per_group(in_window, [*RANKING_KEY, "podcast_clustered_title"], newest_first(), limit)
     show_columns = [name for name in shows.frame.columns if name not in ("api", "release_day")]
     return attached.select(*show_columns, "fetched_at", "episode_id", *EPISODE_FIELDS).withColumn(
         "audio_source", playable_audio(F.col("audio_source"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,6 +110,23 @@ def enrich_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*RANKING_KEY, "position", "clustered_title", "borda_score", "podcasting_index_id", kept)
 
 
+def enrich_catch_up_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: the stored episodes after runs from the marker on, with a three-day outage before the last.
+
+    The last run's window reaches back over the outage. job_index is an episode's place in its day's job list, if any.
+    """
+    charts, store = _stores(spark, data_dir)
+    days = sorted(day for (day,) in charts.entries.finished())
+    before_outage = [day for day in days if (date.fromisoformat(days[-1]) - date.fromisoformat(day)).days > 3]
+    responses, settings = table_path(data_dir, "api_responses"), EnrichSettings(since_marker=True)
+    for run_days in filter(None, (before_outage, days[-1:])):
+        run_enrich(spark, charts.path, responses, store.path, settings, run_days)
+    key = [*RANKING_KEY, "podcast_clustered_title", "episode_id"]
+    jobs = store.jobs().withColumn("episode_id", F.col("episode_id").cast("string"))
+    listed = store.episodes.read().join(jobs.select(*key, F.col("position").alias("job_index")), key, "left")
+    return listed.select(*key, "podcast_id", "release_date", "audio_source", "since", "job_index")
+
+
 def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily chain on the landed pages; the 'us' rankings, with each show's episodes and jobs counted."""
     folder = scratch_folder(spark, "daily")

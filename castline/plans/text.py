@@ -115,6 +115,18 @@ def transcript_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.run_indexing(spark, *inputs, scratch_folder(spark, "index"), "packed")
 
 
+def transcript_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved search, answered from the stored index: the transcripts that hold all of its lemmas."""
+    index = scratch_folder(spark, "index")
+    text.run_indexing(spark, table_path(data_dir, "transcript_files"), table_path(data_dir, "lexicon"), index, "packed")
+    return text.search_index(spark, index, read_table(spark, data_dir, "saved_searches"))
+
+
+def spoken_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set phrases: pairs of lemmas in at least three files that follow each other ten times as often as by chance."""
+    return vocabulary.set_phrases(_files(spark, data_dir), word_table(read_table(spark, data_dir, "lexicon")))
+
+
 def show_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where catalog shows are named in transcripts, as a sign of reach beyond the charts."""
     return find_mentions(transcripts.segments(_files(spark, data_dir)), _index_shows(spark, data_dir))

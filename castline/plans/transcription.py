@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from castline.concurrency import concurrently
 from castline.jobs.logs import LogArchive
-from castline.jobs.transcription import run_submit, store_transcripts
+from castline.jobs.recognition import run_recognition
+from castline.jobs.text import run_episode_table
+from castline.jobs.transcription import run_redo_check, run_submit, store_transcripts
 from castline.models import runtime
 from castline.operators import job_lists, run_logs, speech, tasks
 from castline.operators.sizing import measure
@@ -57,6 +59,18 @@ def transcript_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_lists.audio_coverage(read_table(spark, data_dir, "transcript_files"), _submitted(spark, data_dir))
 
 
+def transcript_redo_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored transcripts checked for the traces of crashes and retries; the faulty ones are listed as jobs again."""
+    transcripts = read_table(spark, data_dir, "transcript_files")
+    return run_redo_check(transcripts, _submitted(spark, data_dir), scratch_folder(spark, "redo"))[0]
+
+
+def transcribed_episodes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table that analyses start from: every transcribed episode once, with its chart standing and its lemmas."""
+    transcripts, lexicon = read_table(spark, data_dir, "transcript_files"), table_path(data_dir, "lexicon")
+    return run_episode_table(transcripts, _submitted(spark, data_dir), lexicon, scratch_folder(spark, "episodes"))
+
+
 def queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue's length minute by minute, as the basis for scaling workers."""
     return tasks.backlog_by_minute(read_table(spark, data_dir, "task_events"))
@@ -80,6 +94,12 @@ def task_runtime_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return runtime.predict(lengths.frame.join(examples, "output", "left").fillna(0, ["example_count"]), model_path)
 
 
+def speech_recognition_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transcribe the landed audio of all submitted jobs and store the transcripts; what became of each output."""
+    audio, model = (read_table(spark, data_dir, name) for name in ("audio_files", "speech_model"))
+    return run_recognition(_submitted(spark, data_dir), audio, model, scratch_folder(spark, "recognition"))
+
+
 def transcript_assembly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One timed transcript per completed task, each stored as a text file at its job's output path."""
     segments, events = (read_table(spark, data_dir, name) for name in ("speech_segments", "task_events"))

@@ -2,9 +2,9 @@
 
 import errno
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -15,7 +15,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from castline.functions.arrays import collect_in_order
 from castline.functions.json_text import to_json_with_nulls
 from castline.functions.uris import is_safe_relative_path
+from castline.operators.sizing import measure, on_all_cores
+from castline.operators.unions import union_all
 from castline.sources import filesystem
+from castline.sources.locations import Location
 from castline.validation import require_columns, require_one_of
 
 # 'files' is a folder of plain files; 'packed' is a Parquet table with one file per row.
@@ -28,11 +31,31 @@ WRITTEN, KEPT, UNUSABLE_PATH = "written", "kept", "unusable_path"
 _PATH_ERRORS = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
 
 
-def _empty_files(scanned: DataFrame) -> DataFrame:
-    """A scan skips empty files, but they are in the listing that Spark has already made for it."""
-    listed = scanned.sparkSession.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
-    path = F.url_decode(F.replace(F.regexp_replace("uri", r"^(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
-    return listed.select(path.alias("path"), F.lit("").alias("body")).join(scanned, "path", "left_anti")
+def _is_hidden(name: str) -> bool:
+    """Spark's rule for the files and folders that a scan passes over."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def _empty_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
+    """path and body of the empty files, which a scan skips. Tasks list the folders, one level after another."""
+    location = Location.of(spark, folder)
+
+    def look_into(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = location.open()
+        for below in (below for batch in batches for below in batch["below"].to_pylist()):
+            own = system.get_file_info(root + below)
+            entries = [own] if own.is_file else system.get_file_info(arrow_fs.FileSelector(own.path, True))
+            wanted = (entry for entry in entries if not _is_hidden(entry.base_name) and not entry.size)
+            if found := [entry for entry in wanted if not entry.is_file or fnmatchcase(entry.base_name, name_pattern)]:
+                paths = [entry.path.removeprefix(root) for entry in found]
+                yield pa.record_batch({"below": paths, "is_file": [entry.is_file for entry in found]})
+
+    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("below"))
+    while not levels or levels[-1].rows:
+        levels.append(measure(folders.mapInArrow(look_into, "below string, is_file boolean")))
+        folders = on_all_cores(levels[-1].frame.where("NOT is_file"))
+    empty = union_all(level.frame for level in levels).where("is_file")
+    return empty.select(F.concat(F.lit(location.uri.rstrip("/")), "below").alias("path"), F.lit("").alias("body"))
 
 
 def read_files(
@@ -46,7 +69,7 @@ def read_files(
     scanned = spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
     files = scanned.selectExpr("path", "modificationTime AS written_at", "make_valid_utf8(string(content)) AS body")
     if with_empty:
-        files = files.unionByName(_empty_files(scanned), allowMissingColumns=True)
+        files = files.unionByName(_empty_files(spark, location, name_pattern), allowMissingColumns=True)
     if not relative:
         return files
     below = F.substr("path", F.lit(len(filesystem.qualified(spark, location).rstrip("/")) + 2))
@@ -71,13 +94,6 @@ def json_array(element: Column, order: Sequence[str]) -> Column:
     return F.concat(F.lit("[\n"), F.array_join(elements, ",\n"), F.lit("\n]\n"))
 
 
-def open_location(location: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The file system and path by which a task reaches a fully qualified location."""
-    if location.startswith("file:"):
-        return arrow_fs.LocalFileSystem(), location.removeprefix("file:")
-    return arrow_fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
-
-
 def _publish(system: arrow_fs.FileSystem, target: str, content: bytes) -> None:
     """Object stores publish an upload whole. Elsewhere a hidden draft is renamed into place."""
     needs_draft = system.type_name in ("local", "hdfs")
@@ -112,10 +128,10 @@ def _safe_path() -> Column:
 
 def with_existence(rows: DataFrame, folder: str) -> DataFrame:
     """Add whether a file ``exists`` at each row's ``path`` below ``folder``, without listing the folder."""
-    root = filesystem.qualified(rows.sparkSession, folder)
+    location = Location.of(rows.sparkSession, folder)
 
     def exist(paths: pa.Array) -> pa.Array:
-        system, base = open_location(root)
+        system, base = location.open()
         found = [bool(path) and system.get_file_info(f"{base}/{path}").is_file for path in paths.to_pylist()]
         return pa.array(found, pa.bool_())
 
@@ -128,11 +144,11 @@ def store_files(files: DataFrame, folder: str, overwrite: bool = True) -> DataFr
     No file is ever seen half-written, and a retried task just writes the same files again. Paths must be
     unique. One that would lead out of ``folder``, or that no file can have, is unusable.
     """
-    root = filesystem.qualified(files.sparkSession, folder)
+    location = Location.of(files.sparkSession, folder)
     others = files.drop("body").schema
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = open_location(root)
+        system, base = location.open()
         for batch in batches:
             outcomes = [
                 _put(system, f"{base}/{path}", body, overwrite) if path else UNUSABLE_PATH

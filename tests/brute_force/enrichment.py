@@ -24,14 +24,19 @@ def _resolved(tables, ranking, needs=all):
     return [row for _, rows in groups(kept, "chart_date", "country") for row in numbered(rows, "position")]
 
 
+def _midnight_after(day):
+    return ((day - EPOCH.date()).days + 1) * 86400
+
+
 def _episodes(tables, resolved):
     dated = (row for row in episode_upsert(tables) if row["release_date"] is not None)
-    by_day = [{**row, "day": row["release_date"] // 86400} for row in newest_first(dated)]
-    known = index(by_day, "api", "podcast_id", "day")
+    known = index(newest_first(dated), "api", "podcast_id")
     result = []
     for show in resolved:
         api, id_name = ("index", "podcasting_index_id") if show["podcasting_index_id"] else ("store", "itunes_id")
-        for episode in known[api, show[id_name], (show["chart_date"] - EPOCH.date()).days][:5]:
+        until = _midnight_after(show["chart_date"])
+        since = show.get("since", until - 86400)
+        for episode in [row for row in known[api, show[id_name]] if since <= row["release_date"] < until][:5]:
             names = {"podcast_api_id": id_name, "podcast_clustered_title": show["clustered_title"]}
             result.append({**show, **episode, **names, "audio_source": playable(episode["audio_source"])})
     return result
@@ -131,6 +136,18 @@ def enrich_restart(tables):
     return earlier + [{**row, "kept": False} for row in later]
 
 
+def enrich_catch_up_job(tables):
+    days = sorted(set(column(entries(tables), "chart_date")))
+    starts, marker = {}, None
+    for day in (day for day in days if (days[-1] - day).days not in (1, 2, 3)):
+        starts[day], marker = marker or _midnight_after(day) - 172800, _midnight_after(day)
+    rankings = index(resolved_ranking(tables), "chart_date")
+    shows = [{**row, "since": since} for day, since in starts.items() for row in rankings[day,]]
+    episodes, key = _episodes(tables, shows), by("chart_date", "country", "podcast_clustered_title", "episode_id")
+    places = {key(job): job["job_index"] for job in _jobs(episodes)}
+    return [{**row, "job_index": places.get(key(row))} for row in episodes]
+
+
 def daily_run_job(tables):
     landed = clustered(prepared(chart_ingest_job(tables)))
     resolved = _resolved(tables, ranked([row for row in landed if row["country"] == "us"]))

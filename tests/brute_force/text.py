@@ -160,6 +160,45 @@ def transcript_search_index(tables):
     ]
 
 
+def transcript_search(tables):
+    postings = defaultdict(dict)
+    for row in transcript_search_index(tables):
+        postings[row["path"]][row["lemma"]] = row
+    result = []
+    for search in tables.distinct("saved_searches"):
+        lemmas = set(_lemmatizer(tables)(search["text"] or ""))
+        matches = ([held[lemma] for lemma in lemmas] for held in postings.values() if lemmas and lemmas <= held.keys())
+        hits = [
+            {
+                **search,
+                "path": rows[0]["path"],
+                "occurrences": sum(column(rows, "occurrences")),
+                "segment_ids": sorted(set.intersection(*map(set, column(rows, "segment_ids")))),
+                "first_start_s": min(column(rows, "first_start_s")),
+            }
+            for rows in matches
+        ]
+        result += numbered(sorted(hits, key=lambda hit: (-hit["occurrences"], hit["path"])), "position")
+    return result
+
+
+def spoken_phrases(tables):
+    uses = [(a, b, row["path"]) for row in transcript_text_job(tables) for a, b in pairwise(row["finished"]) if a != b]
+    firsts, seconds = (Counter(use[side] for use in uses) for side in (0, 1))
+    files = Counter(use[:2] for use in set(uses))
+    return [
+        {
+            "first_lemma": a,
+            "second_lemma": b,
+            "occurrences": count,
+            "file_count": files[a, b],
+            "lift": count * len(uses) / (firsts[a] * seconds[b]),
+        }
+        for (a, b), count in Counter(use[:2] for use in uses).items()
+        if files[a, b] >= 3 and count * len(uses) >= 10 * firsts[a] * seconds[b]
+    ]
+
+
 def transcript_keywords(tables):
     postings = transcript_search_index(tables)
     files, holders = len(set(column(postings, "path"))), Counter(column(postings, "lemma"))

@@ -6,7 +6,18 @@ from collections import Counter
 from functools import cache
 
 STOPWORDS = "the a an show episode with and featuring versus by of in on for to at from about as that this it is"
-RULES = "/w>with w/>with &>and feat.>featuring ft.>featuring vs.>versus vs>versus ep.>episode ep>episode"
+# Abbreviations and what they stand for, applied one after another.
+ABBREVIATIONS = [
+    ("/w", "with"),
+    ("w/", "with"),
+    ("&", "and"),
+    ("feat.", "featuring"),
+    ("ft.", "featuring"),
+    ("vs.", "versus"),
+    ("vs", "versus"),
+    ("ep.", "episode"),
+    ("ep", "episode"),
+]
 DELETED = [r"\bs\d{1,2}e\d{1,2}\b", r"\b(?:ep|episode|saison|season)\s*\d{1,2}\b", r"\b\d+\b", r"[^\w\s]"]
 
 
@@ -15,8 +26,8 @@ def normalize(title):
     if title is None:
         return None
     text = title.lower()
-    for rule in RULES.split():
-        text = text.replace(*rule.split(">"))
+    for short, full in ABBREVIATIONS:
+        text = text.replace(short, full)
     text = "".join(filter(str.isascii, unicodedata.normalize("NFKD", text)))
     for pattern in DELETED:
         text = re.sub(pattern, "", text)

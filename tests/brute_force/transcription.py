@@ -3,19 +3,27 @@
 import re
 from datetime import UTC, datetime, timedelta
 from functools import cache
+from itertools import groupby, pairwise
 from statistics import linear_regression
 
+import numpy as np
+
 from tests.brute_force.common import SPACE, by, column, epoch_of, epoch_text, groups, index, load_json, text_of
-from tests.brute_force.text import segments_of
+from tests.brute_force.text import segments_of, transcript_text_job
 
 FAILURES = ("failed", "timed_out")
 ENDINGS = ("complete", *FAILURES)
 JOB_FIELDS = {
-    **dict.fromkeys(("input", "output", "scraped_at", "fetched_at", "episode_title"), str),
+    **dict.fromkeys(("input", "output", "scraped_at", "fetched_at", "episode_title", "podcast_id", "country"), str),
     **dict.fromkeys(("episode_id", "release_date", "duration"), int),
+    "borda_score": float,
 }
 
 
+def _typed(value, kind):
+    return kind(value) if type(value) is kind or (type(value), kind) == (int, float) else None
+
+
 @cache
 def batch_submit_job(tables):
     result = []
@@ -26,7 +34,7 @@ def batch_submit_job(tables):
                 result.append({**file, "position": -1, "input": None, "output": None, "outcome": "bad_file"})
             for position, job in enumerate(jobs or []):
                 job = job if isinstance(job, dict) else {}
-                fields = {name: job[name] if type(job.get(name)) is kind else None for name, kind in JOB_FIELDS.items()}
+                fields = {name: _typed(job.get(name), kind) for name, kind in JOB_FIELDS.items()}
                 outcome = "submitted" if fields["input"] and fields["output"] else "rejected"
                 result.append({**file, **fields, "position": position, "outcome": outcome})
     return result
@@ -160,6 +168,36 @@ def transcript_coverage(tables):
     return result
 
 
+def transcript_redo_job(tables):
+    result = []
+    for file, row in zip(tables.rows("transcript_files"), transcript_coverage(tables)):
+        segments = list(segments_of(file["body"]))
+        restarts = sum(later < earlier for earlier, later in pairwise(column(segments, "start_s")))
+        repeat = max((len(list(run)) for text, run in groupby(column(segments, "text")) if text), default=0)
+        is_short = row["coverage"] is not None and row["coverage"] < 0.5
+        faults = {"empty": not segments, "restarted": restarts, "cut_off": is_short, "stuck": repeat >= 5}
+        verdict = next(filter(faults.get, faults), "ok")
+        redo = verdict != "ok" and all(uri_parts(row[role] or "", role)["valid"] for role in ("input", "output"))
+        result.append({**row, "restarts": restarts, "longest_repeat": repeat, "verdict": verdict, "redo": redo})
+    return result
+
+
+def transcribed_episodes_job(tables):
+    files = zip(tables.rows("transcript_files"), transcript_coverage(tables))
+    known = [{**file, **job} for file, job in files if job["podcast_id"] and job["episode_id"]]
+    paragraphs = index(transcript_text_job(tables), "path")
+    return [
+        {
+            **rows[-1],
+            "countries": sorted(set(column(rows, "country")) - {None}),
+            "best_score": max(set(column(rows, "borda_score")) - {None}, default=None),
+            "transcript_count": len(rows),
+            "finished": [lemma for paragraph in paragraphs[rows[-1]["path"],] for lemma in paragraph["finished"]],
+        }
+        for _, rows in groups(sorted(known, key=by("written_at", "path")), "podcast_id", "episode_id")
+    ]
+
+
 def queue_backlog(tables):
     if not events(tables):
         return []
@@ -220,6 +258,58 @@ def _clock(seconds):
     return "{:02d}:{:02d}:{:02d}".format(*divmod(minutes, 60), second)
 
 
+def _samples(content):
+    """The rate and samples of a WAV file, or why there are none."""
+    place = 12
+    while content and content[:4] == b"RIFF" and place + 8 <= len(content):
+        size = int.from_bytes(content[place + 4 : place + 8], "little")
+        if content[place : place + 4] == b"data":
+            samples = content[place + 8 : place + 8 + size]
+            return (int.from_bytes(content[24:28], "little"), samples) if len(samples) == size else "cut_off"
+        place += 8 + size + size % 2
+    return "not_wav" if content else "no_audio"
+
+
+@cache
+def heard(tables, uri):
+    """What recognising one input gives, with the transcript as body."""
+    audio = next((file for file in tables.rows("audio_files") if file["uri"] == uri), None)
+    sound = _samples(audio and audio["content"])
+    if isinstance(sound, str):
+        counts = dict.fromkeys(("chunk_count", "audio_seconds", "line_count"), audio and 0)
+        return {"status": "failed", "error": sound, **counts}
+    (rate, samples), units = sound, sorted(tables.rows("speech_model"), key=by("unit_id"))
+    typical = np.array(column(units, "samples"))
+    width, lines = typical.shape[1], []
+    frames = [list(samples[start : start + width]) for start in range(0, len(samples) - width + 1, width)]
+    nearest = (units[abs(typical - frame).sum(axis=1).argmin()] for frame in frames)
+    words = [(number * width / rate, unit["word"]) for number, unit in enumerate(nearest)]
+    for (_, is_pause), run in groupby(words, lambda timed: (timed[0] // 10, timed[1] is None)):
+        starts, said = zip(*run)
+        if not is_pause:
+            first, last = (epoch_text(int(second))[-8:] for second in (starts[0], starts[-1] + width / rate))
+            lines.append(f"[{first} --> {last}] {' '.join(said)}\n")
+    lengths = {"chunk_count": -(-len(samples) // (600 * rate)), "audio_seconds": len(samples) / rate}
+    return {"status": "complete", **lengths, "line_count": len(lines), "body": "".join(lines)}
+
+
+def speech_recognition_job(tables):
+    unheard = dict.fromkeys(("chunk_count", "audio_seconds", "line_count", "error"))
+    unheard |= {"status": "invalid_uri", "retries": 0}
+    result = []
+    for job in {job["output"]: job for job in sorted(_submitted(tables), key=by("path", "position"))}.values():
+        is_valid = all(uri_parts(job[role], role)["valid"] for role in ("input", "output"))
+        result.append({**job, **unheard, **(heard(tables, job["input"]) if is_valid else {})})
+    stored = {}
+    for row in sorted(having(result, "complete"), key=by("output")):
+        path = _after_scheme(row["output"])
+        if {"", ".", ".."}.intersection(path.split("/")):
+            row |= {"status": "failed", "error": "unusable_path"}
+        elif stored.setdefault(path, row["input"]) != row["input"]:
+            row |= {"status": "failed", "error": "path_taken"}
+    return result
+
+
 def transcript_assembly_job(tables):
     def line(row):
         start, end = (_clock(row[edge] + 600 * row["chunk_idx"]) for edge in ("start_s", "end_s"))

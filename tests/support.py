@@ -45,8 +45,9 @@ def _same(actual, expected):
     return actual == expected
 
 
-def assert_same_rows(actual, expected):
+def assert_same_rows(actual, expected, may_be_empty=False):
     """Compare in any order, on the columns of the actual rows. Floats may differ in their last digits."""
+    assert expected or may_be_empty, "nothing is expected, so the comparison would prove nothing"
     columns = list(actual[0]) if actual else []
 
     def in_order(rows):

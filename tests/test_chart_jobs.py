@@ -61,6 +61,51 @@ def test_an_overwrite_that_stops_halfway_unfinishes_its_day_and_touches_no_other
     assert untouched.items() <= files_below(tmp_path).items()
 
 
+def test_a_stopped_overwrite_still_shows_a_whole_day_and_a_backfill_leaves_the_marker(spark, awkward, tmp_path):
+    store, pages = ChartStore(spark, str(tmp_path)), read_table(spark, awkward.folder, "chart_pages")
+    day = ChartIngest(pages, store).run().written_days[0]
+    before, marker = tuples_of(store.job_summary()), (tmp_path / "latest.json").read_text()
+    scraped_again = with_chart_date(pages).where(f"chart_date = '{day}' AND source != 'alpha'")
+
+    ChartIngest(scraped_again, store, overwrite=True).write_entries([day])
+    meanwhile = tuples_of(store.job_summary())
+    ChartIngest(scraped_again, store).run()
+    assert before != meanwhile == tuples_of(store.job_summary())
+    assert (tmp_path / "latest.json").read_text() == marker
+
+
+def test_catching_up_starts_at_the_marker_which_a_backfill_never_sets_back(spark, small, tmp_path):
+    entries = read_table(spark, small.folder, "chart_entries")
+    ChartStore(spark, f"{tmp_path}/charts").entries.write(with_chart_date(entries))
+    store, marker = EnrichmentStore(spark, f"{tmp_path}/out"), tmp_path / "out/latest.json"
+
+    def enrich(day, *options):
+        main(["enrich", f"{tmp_path}/charts", responses_of(small), store.path, "--days", f"2024-09-{day}", *options])
+        return json.loads(marker.read_text())["date_str"]
+
+    marker.parent.mkdir()
+    marker.write_text("unreadable")
+    assert enrich("10", "--since-marker", "--fallback-days", "3") == "2024-09-11 00:00:00"
+    earlier = {path: content for path, content in files_below(store.path).items() if "date=" in path}
+    assert enrich("14", "--since-marker") == enrich("12", "--since-marker") == enrich("03") == "2024-09-15 00:00:00"
+    assert earlier.items() <= files_below(store.path).items()
+    episodes = store.episodes.read()
+    windows = episodes.selectExpr("day(chart_date)", "day(timestamp(since))", "day(timestamp(release_date))")
+    assert {row[:2] for row in tuples_of(windows)} == {(3, 3), (10, 8), (14, 11)}
+    assert {released for day, _, released in tuples_of(windows) if day == 14} == {11, 12, 13, 14}
+
+
+def test_settings_choose_whether_word_order_counts(spark, tmp_path):
+    titles = enumerate(("morning quiz", "quiz morning"), 1)
+    rows = [(1, "site", "app", "us", "news", rank, title, NOON, "") for rank, title in titles]
+    entries = spark.createDataFrame(rows, CHART_ENTRIES)
+    for similarity, shows in (("word_sorted", 1), ("plain", 2)):
+        assert rank_shows(entries, RankingSettings(similarity=similarity)).count() == shows
+    registry = TitleRegistry(spark, str(tmp_path), similarity="plain")
+    registry.merge(entries)
+    assert len(set(tuples_of(registry.read(), "show_title"))) == 2
+
+
 def test_the_daily_chain_and_a_stricter_rerun(spark, small, tmp_path):
     main(["daily", pages_of(small), responses_of(small), str(tmp_path), "--job-limit", "2", "--storage-type", "s3"])
     stored = files_below(tmp_path)
@@ -169,6 +214,7 @@ def test_an_absent_chart_column_is_named(spark, awkward, operator):
         (RankingSettings, {"top": 1.5}),
         (RankingSettings, {"cluster_threshold": 101}),
         (RankingSettings, {"countries": " US "}),
+        (RankingSettings, {"similarity": "phonetic"}),
         (EnrichSettings, {"job_limit": True}),
         (EnrichSettings, {"episode_limit": 3001}),
         (EnrichSettings, {"required_ids": "none"}),

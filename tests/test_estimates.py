@@ -2,15 +2,18 @@
 
 import math
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
+from pyspark.ml import PipelineModel
 
+from castline.models import categories, rank_forecast, topics
 from castline.plans import all_queries
 from tests.awkward import write_tables
 from tests.brute_force import catalog, chart_history, ranking, text, transcription
 from tests.brute_force.common import Tables, by, column, index
 from tests.brute_force.titles import normalize
+from tests.query_columns import COLUMNS
 from tests.support import rows_of, tuples_of
 
 QUERIES = all_queries()
@@ -24,7 +27,9 @@ def large(data_root):
 
 
 def run(name, spark, tables):
-    return rows_of(QUERIES[name](spark, tables.folder))
+    result = QUERIES[name](spark, tables.folder)
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+    return rows_of(result)
 
 
 def test_distinct_titles_are_within_five_percent(spark, tables):
@@ -58,7 +63,7 @@ def test_frequent_lemmas_are_reported_and_rare_ones_are_not(spark, tables):
 
 def test_nearly_all_similar_titles_are_found(spark, tables):
     expected = set(map(by("title_a", "title_b", "similarity"), ranking.similar_title_pairs(tables)))
-    found = tuples_of(QUERIES["approx_similar_title_pairs"](spark, tables.folder))
+    found = [tuple(row.values()) for row in run("approx_similar_title_pairs", spark, tables)]
     missed = expected.difference(found)
     assert len(found) == len(expected) - len(missed)
     assert len(missed) <= math.ceil(0.05 * len(expected))
@@ -101,6 +106,28 @@ def test_the_held_out_day_does_not_leak_into_the_forecast(spark, small, tmp_path
     assert after == pytest.approx(before, rel=1e-9)
 
 
+def test_a_long_history_gives_every_example_with_its_true_lags(spark):
+    last_day, ranks = date(2024, 12, 31), {age: age * age + 1 for age in range(48) if age != 20}
+    rows = [(*SERIES, last_day - timedelta(days=age), rank) for age, rank in ranks.items()]
+    history = rank_forecast.rank_history(spark.createDataFrame(rows, [*SERIES, "chart_date", "rank"]), last_day)
+    moves = {age: ranks[age - 1] - rank for age, rank in ranks.items() if age - 1 in ranks}
+    assert sorted(tuples_of(history, "age", "move", "change_1", "change_5")) == [
+        (age, moves.get(age), *(rank - ranks.get(age + lag, rank) for lag in (1, 5))) for age, rank in ranks.items()
+    ]
+
+
+def test_rare_lemmas_reach_both_models_however_large_the_vocabulary(spark, tmp_path):
+    common = spark.range(60).selectExpr("transform(sequence(1, 9000), n -> concat(id % 30, '_', n))", "'common'")
+    rare = spark.range(1).selectExpr("transform(sequence(1, 300), n -> concat('rare', n))", "'rare'")
+    documents = common.union(rare).toDF("finished", "label")
+    categories.train(documents, f"{tmp_path}/categories")
+    assert categories.predict(documents.where("label = 'rare'"), f"{tmp_path}/categories").first().predicted == "rare"
+    topics.train(documents, f"{tmp_path}/topics", steps=1)
+    counter, _ = PipelineModel.load(f"{tmp_path}/topics/mixture").stages
+    assert counter.transform(documents.where("label = 'rare'")).first().features.values.sum() == 300
+    assert spark.read.parquet(f"{tmp_path}/topics/vocabulary").count() == 270_300
+
+
 def test_the_forecast_beats_predicting_no_change(spark, large):
     rows = [row for row in run("next_day_rank_forecast", spark, large) if row["actual_rank"]]
     actual = column(rows, "actual_rank")

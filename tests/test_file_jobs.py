@@ -75,8 +75,30 @@ def test_a_search_finds_the_files_with_all_lemmas(spark, awkward, transcripts, l
     main(["index", transcripts, lexicon, f"{tmp_path}/index"])
     postings = of_text_files(text.transcript_search_index(awkward))
     with_cat, with_run = ({row["path"] for row in postings if row["lemma"] == lemma} for lemma in ("Cat", "run"))
-    found = search_index(spark, f"{tmp_path}/index", ["Cat", "run", "Cat"])
+    found = search_index(spark, f"{tmp_path}/index", "the cats RAN, cats")
     assert {path for (path,) in tuples_of(found, "path")} == with_cat & with_run != set()
+    searches = f"{awkward.folder}/saved_searches.parquet"
+    main(["search", f"{tmp_path}/index", "--searches", searches, "--save", f"{tmp_path}/hits"])
+    hits = spark.read.parquet(f"{tmp_path}/hits").drop("position")
+    assert_same_rows(rows_of(hits), of_text_files(text.transcript_search(awkward)))
+
+
+def test_the_jobs_of_faulty_transcripts_can_be_submitted_again(spark, awkward, tmp_path):
+    inputs = [f"{awkward.folder}/{name}.parquet" for name in ("transcript_files", "control_files")]
+    main(["check-transcripts", *inputs, f"{tmp_path}/out", "--format", "packed"])
+    outcomes = run_submit(spark, f"{tmp_path}/queue", [f"{tmp_path}/out/batches"]).select("input", "output", "outcome")
+    verdicts = transcription.transcript_redo_job(awkward)
+    assert_same_rows(rows_of(outcomes), [{**row, "outcome": "submitted"} for row in verdicts if row["redo"]])
+    assert {row["verdict"] for row in verdicts} >= {"empty", "restarted", "stuck", "ok"}
+
+
+def test_every_transcript_belongs_to_an_episode_or_is_reported(spark, awkward, lexicon, tmp_path):
+    inputs = [f"{awkward.folder}/{name}.parquet" for name in ("transcript_files", "control_files")]
+    main(["episodes", *inputs, lexicon, str(tmp_path), "--format", "packed"])
+    counts = [count for (count,) in tuples_of(spark.read.parquet(f"{tmp_path}/episodes"), "transcript_count")]
+    unassigned = spark.read.parquet(f"{tmp_path}/unassigned")
+    assert sum(counts) + unassigned.count() == len(awkward.rows("transcript_files"))
+    assert set(tuples_of(unassigned, "reason")) == {("no_job",), ("no_ids",)}
 
 
 def test_batch_files_and_single_jobs_are_queued_once(spark, awkward, tmp_path):
@@ -121,6 +143,14 @@ def test_rejected_logs_are_reported_and_accepted_ones_exported(spark, awkward, t
     assert files_below(tmp_path / "export") == logs
 
 
+def test_a_log_of_21_megabytes_is_archived_whole(spark, tmp_path):
+    logs = r"repeat('a line of the log...\n', 1000000 + int(id))"
+    body = f"to_json(named_struct('aciName', 'ranker', 'logs', {logs})) AS body"
+    archive = LogArchive(spark, str(tmp_path))
+    archive.add(spark.range(1).selectExpr("id AS request_id", "now() AS received_at", body))
+    assert tuples_of(archive.logs.read().selectExpr("length(logs)")) == [(21_000_000,)]
+
+
 def test_a_query_is_shown_or_saved(spark, small, tmp_path, capsys):
     main(["query", "title_normalize", small.folder])
     assert "normalized_title" in capsys.readouterr().out

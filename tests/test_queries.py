@@ -8,6 +8,7 @@ import pytest
 
 from castline.plans import all_queries, catalog_sql, ingest_sql, ranking_sql, streams_sql, text_sql, transcription_sql
 from castline.schemas import TABLES
+from tests.query_columns import COLUMNS
 from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, settings
 
 QUERIES = all_queries()
@@ -73,14 +74,28 @@ SIZE_DEPENDENT = [
     "scrape_outages",
     "show_identity_groups",
     "show_mentions",
+    "spoken_phrases",
+    "transcribed_episodes_job",
     "transcript_keywords",
+    "transcript_search",
     "transcript_search_index",
 ]
 
 
 @pytest.fixture(scope="module")
 def result_of(spark, tables):
-    return cache(lambda name: rows_of(QUERIES[name](spark, tables.folder)))
+    @cache
+    def checked_rows(name):
+        result = QUERIES[name](spark, tables.folder)
+        assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+        return rows_of(result)
+
+    return checked_rows
+
+
+@pytest.fixture(scope="module")
+def no_input(request):
+    return request.config.getoption("--tables") == "empty"
 
 
 @pytest.fixture(scope="module")
@@ -96,19 +111,19 @@ def brute_force(name, tables):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in INEXACT])
-def test_query_matches_brute_force(name, result_of, tables):
-    assert_same_rows(result_of(name), brute_force(name, tables))
+def test_query_matches_brute_force(name, result_of, tables, no_input):
+    assert_same_rows(result_of(name), brute_force(name, tables), no_input)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_sql(name, result_of, database):
+def test_query_matches_sql(name, result_of, database, no_input):
     stated = database.sql(SQL[name])
     columns = list(stated.columns)
     assert all(list(row) == columns for row in result_of(name))
-    assert_same_rows(result_of(name), [dict(zip(columns, row)) for row in stated.fetchall()])
+    assert_same_rows(result_of(name), [dict(zip(columns, row)) for row in stated.fetchall()], no_input)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_paths_for_large_data_give_the_same_result(name, spark, tables):
+def test_paths_for_large_data_give_the_same_result(name, spark, tables, no_input):
     with settings(spark, AS_IF_LARGE):
-        assert_same_rows(rows_of(QUERIES[name](spark, tables.folder)), brute_force(name, tables))
+        assert_same_rows(rows_of(QUERIES[name](spark, tables.folder)), brute_force(name, tables), no_input)

@@ -1,92 +1,37 @@
-"""The recognition job. Its audio is made up for the test: the samples are letters, one per second."""
-
-import io
-import time
-import wave
-
-import pytest
+"""The recognition job's files, reruns and retries. The audio and the model are made up for the tests."""
 
+from castline.cli import main
 from castline.jobs.recognition import run_recognition
-from castline.operators.attempts import RetryPolicy
-from castline.sources import audio
-from tests.support import files_below, rows_of
-
-JOBS = "path string, position int, input string, output string"
-
-
-def recording(letters):
-    return audio.as_wav(letters.encode(), rate=1, sample_bytes=1)
-
-
-def spelling_recogniser(log_folder):
-    """Hears the letters of a chunk. It fails once on 'flaky', always hangs on 'stuck', and logs every call."""
-
-    def recognise(chunk):
-        with wave.open(io.BytesIO(chunk)) as sound:
-            letters = sound.readframes(sound.getnframes()).decode()
-        with open(f"{log_folder}/{letters}", "a") as log:
-            is_first_call = log.tell() == 0
-            log.write("x")
-        if letters == "flaky" and is_first_call:
-            raise RuntimeError("out of memory")
-        time.sleep(60 if letters == "stuck" else 0)
-        return [] if letters == "-----" else [(0.5, float(len(letters)), f" {letters} ")]
-
-    return lambda: recognise
-
-
-def test_jobs_are_transcribed_retried_reported_and_not_done_twice(spark, tmp_path):
-    sounds = {"long": "hello-----bye", "retry": "startflaky", "hang": "earlystuck", "silent": "-----", "void": ""}
-    for folder in ("audio/box", "calls"):
-        (tmp_path / folder).mkdir(parents=True)
-    for name, letters in sounds.items():
-        (tmp_path / f"audio/box/{name}.wav").write_bytes(recording(letters))
-    listed = [(f"s3://box/{name}.wav", f"az://out/{name}.txt") for name in (*sounds, "absent")]
-    listed += [("s3://box/long.wav", "az://out/again.txt"), ("s3://box/long.wav", "https://out/web.txt")]
-    jobs = spark.createDataFrame([("batch", position, *job) for position, job in enumerate(listed)], JOBS)
-
-    def run(max_retries):
-        policy = RetryPolicy(time_limit_seconds=2, max_retries=max_retries, base_delay_seconds=0)
-        recogniser, connections = spelling_recogniser(tmp_path / "calls"), {"default": f"{tmp_path}/audio"}
-        report = run_recognition(jobs, recogniser, f"{tmp_path}/result", connections, policy, chunk_seconds=5)
-        return {row["output"].split("/")[-1]: (row["status"], row["retries"]) for row in rows_of(report)}
-
-    assert run(max_retries=1) == {
-        "long.txt": ("complete", 0),
-        "again.txt": ("complete", 0),
-        "retry.txt": ("complete", 1),
-        "silent.txt": ("complete", 0),
-        "hang.txt": ("timed_out", 1),
-        "void.txt": ("failed", 1),
-        "absent.txt": ("failed", 1),
-        "web.txt": ("invalid_uri", None),
-    }
-    long = b"[00:00:00 --> 00:00:05] hello\n[00:00:10 --> 00:00:13] bye\n"
-    assert files_below(tmp_path / "result/files/out") == {
-        "long.txt": long,
-        "again.txt": long,
-        "retry.txt": b"[00:00:00 --> 00:00:05] start\n[00:00:05 --> 00:00:10] flaky\n",
-        "silent.txt": b"",
-    }
-
-    (tmp_path / "audio/box/hang.wav").write_bytes(recording("fixed"))
-    second = run(max_retries=0)
-    assert (second["long.txt"], second["hang.txt"]) == (("skipped", None), ("complete", 0))
-    calls = files_below(tmp_path / "calls")
-    assert [len(calls[letters]) for letters in ("hello", "start", "flaky")] == [1, 1, 2]
-
-
-def address(conn_name, conn_type, key_path):
-    return {"conn_name": conn_name, "conn_type": conn_type, "storage_unit": "host.example", "key_path": key_path}
-
-
-def test_web_addresses_are_downloaded(monkeypatch):
-    monkeypatch.setattr(audio.urllib.request, "urlopen", lambda url: io.BytesIO(url.encode()))
-    assert audio.fetch(address("https", "https", "a.mp3?t=1"), {}) == b"https://host.example/a.mp3?t=1"
-
-
-def test_fetching_stays_within_known_connections():
-    with pytest.raises(ValueError, match="'cold'"):
-        audio.fetch(address("cold", "s3", "a.wav"), {"default": "file:/audio"})
-    with pytest.raises(ValueError, match="below"):
-        audio.fetch(address("default", "s3", "../../a.wav"), {"default": "file:/audio"})
+from castline.schemas import AUDIO_FILES
+from castline.sources.tables import read_table
+from tests.awkward import as_wav
+from tests.brute_force.transcription import heard
+from tests.support import files_below, tuples_of
+
+UP, DOWN, PAUSE = b"\x10\xf0", b"\xf0\x10", b"\x80\x80"
+
+
+def test_a_queued_job_gets_its_timed_transcript_across_chunks(spark, awkward, tmp_path):
+    uri = awkward.rows("audio_files")[0]["uri"]
+    main(["submit", f"{tmp_path}/queue", "--input-uri", uri, "--output-uri", "s3://media/a/1.txt"])
+    tables = [f"{awkward.folder}/{name}.parquet" for name in ("audio_files", "speech_model")]
+    main(["recognise", f"{tmp_path}/queue", *tables, f"{tmp_path}/out"])
+    assert heard(awkward, uri)["chunk_count"] == 3
+    assert files_below(tmp_path / "out/files") == {"media/a/1.txt": heard(awkward, uri)["body"].encode()}
+
+
+def test_later_runs_skip_what_is_stored_and_retry_failures_up_to_the_limit(spark, awkward, tmp_path):
+    rows = [("list", n, f"s3://audio/{name}", f"s3://text/{name}") for n, name in enumerate(("good", "late", "lost"))]
+    jobs = spark.createDataFrame(rows, "path string, position int, input string, output string")
+    sound, model = as_wav(UP + DOWN + PAUSE * 2 + DOWN * 2), read_table(spark, awkward.folder, "speech_model")
+
+    def run(late_content):
+        audio = spark.createDataFrame([("s3://audio/good", sound), ("s3://audio/late", late_content)], AUDIO_FILES)
+        report = run_recognition(jobs, audio, model, str(tmp_path), max_retries=1)
+        return [row[1:] for row in tuples_of(report, "output", "status", "retries", "error")]
+
+    assert run(sound[:-3]) == [("complete", 0, None), ("failed", 0, "cut_off"), ("failed", 0, "no_audio")]
+    assert run(sound) == [("skipped", 0, None), ("complete", 1, None), ("failed", 1, "no_audio")]
+    assert run(sound) == [("skipped", 0, None), ("skipped", 1, None), ("given_up", 2, None)]
+    body = b"[00:00:00 --> 00:00:01] up down\n[00:00:02 --> 00:00:03] down down\n"
+    assert files_below(tmp_path / "files") == {"text/good": body, "text/late": body}
