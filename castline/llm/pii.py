@@ -21,7 +21,7 @@ from castline.operators.sizing import Measured, measure
 from castline.scratch import materialize
 from castline.validation import require_between, require_positive_int
 
-_MENTIONS = "mentions array<struct<kind string, start int, end int, value string, patterns array<string>>>"
+_MENTION = "struct<kind string, start int, end int, is_seed boolean, value string, patterns array<string>>"
 
 
 @dataclass(frozen=True)
@@ -51,11 +51,9 @@ def _mentions(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     def search(texts: pa.Array) -> list[list]:
         return [[mentions_in(value) for value in texts.to_pylist()]]
 
-    found = add_columns(suspects, [F.col("text")], _MENTIONS, lambda: search).select("document", F.inline("mentions"))
-    patterns = F.transform("patterns", lambda pattern: F.xxhash64(pattern)).alias("patterns")
-    return materialize(
-        found.select("document", "kind", "start", "end", F.xxhash64("value").alias("instance"), patterns)
-    )
+    found = add_columns(suspects, [F.col("text")], f"mentions array<{_MENTION}>", lambda: search)
+    hashed = {"instance": F.xxhash64("value"), "patterns": F.transform("patterns", lambda pattern: F.xxhash64(pattern))}
+    return materialize(found.select("document", F.inline("mentions")).withColumns(hashed).drop("value"))
 
 
 def _graph(mentions: DataFrame, min_support: int) -> DataFrame:
@@ -106,21 +104,22 @@ def find_personal_data(
 ) -> DataFrame:
     """Add ``pii_spans``: kind, start, end, is_seed and confidence of each find, ordered by ``KINDS`` and then start.
 
-    Offsets count code points, and ends are exclusive. Every seed is a span, even where seeds of two kinds overlap. A
-    string that patterns discover is a span wherever it occurs; if two kinds tie, it takes the later name. Null and
-    empty texts have no spans, and long ones are searched whole. Every row gives one row, whether its id is null or
-    repeated; other columns are kept, but for one of the same name.
+    Offsets count code points, and ends are exclusive. Every seed is a span, even where seeds of two kinds overlap, and
+    so is a valid number that only a neighbouring one kept from being a seed. A string that patterns discover is a span
+    wherever it occurs; if two kinds tie, it takes the later name. Null and empty texts have no spans, and long ones are
+    searched whole. Every row gives one row, whether its id is null or repeated, and an empty table gives none. Other
+    columns are kept, but for one of the same name.
     """
     mentions = _mentions(docs, id_column, text)
     discovered = _discover(_graph(mentions, settings.min_support), settings)
-    seeds = mentions.where(F.col("kind").isNotNull()).withColumns({"confidence": F.lit(1.0), "is_seed": F.lit(True)})
+    valid = mentions.where(F.col("kind").isNotNull()).withColumn("confidence", F.lit(1.0))
     added = mentions.where(F.col("kind").isNull()).drop("kind").join(discovered.for_join(), "instance")
 
     span = F.struct("kind", "start", "end", "is_seed", "confidence").alias("span")
     ranked = F.array_sort(F.collect_set(F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")), span)))
     key, found = private_name(), private_name()
     spans = (
-        seeds.unionByName(added.withColumn("is_seed", F.lit(False)))
+        valid.unionByName(added)
         .groupBy(F.col("document").alias(key))
         .agg(ranked["span"].alias(found))
     )

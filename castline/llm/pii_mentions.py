@@ -16,6 +16,12 @@ _SEED_FORMS = {
     "phone": regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 
+# Two numbers side by side run together under those forms and fail their checks. These find each by itself.
+_SEPARATE_FORMS = {
+    "card": regex.compile(r"(?<![\w.])[0-9]{13,19}(?!\w)"),
+    "phone": regex.compile(r"\+[0-9](?:[ ().-]{0,2}[0-9]){8,14}(?= [0-9])"),
+}
+
 # Strings that may be identifiers: a spelled-out address, groups of digits, or an unbroken token with a digit or an @.
 _CANDIDATE = regex.compile(
     r"""(?<![\w@%+.-])
@@ -72,26 +78,26 @@ def _patterns(line: str, start: int, end: int) -> list[str]:
     return [context for context in contexts if _TELLING.search(context)]
 
 
-def _spans(line: str) -> Iterator[tuple[str | None, int, int]]:
-    is_seed = bytearray(len(line))
-    for kind in KINDS:
-        for match in _SEED_FORMS[kind].finditer(line):
-            if _is_valid(kind, match[0]):
-                is_seed[match.start() : match.end()] = b"\1" * len(match[0])
-                yield kind, *match.span()
-    for match in _CANDIDATE.finditer(line):
-        if 1 not in is_seed[match.start() : match.end()] and _may_identify(match[0]):
-            yield None, *match.span()
+def _spans(line: str) -> Iterator[tuple[str | None, int, int, bool]]:
+    taken = bytearray(len(line))
+    for forms, is_seed in ((_SEED_FORMS, True), (_SEPARATE_FORMS, False), ({None: _CANDIDATE}, False)):
+        for kind, form in forms.items():
+            for match in form.finditer(line):
+                start, end = match.span()
+                fits = _is_valid(kind, match[0]) if kind else _may_identify(match[0])
+                if fits and (is_seed or 1 not in taken[start:end]):
+                    taken[start:end] = b"\1" * (end - start)
+                    yield kind, start, end, is_seed
 
 
 def mentions_in(text: str) -> list[tuple]:
-    """(kind, start, end, value, patterns) of every seed, and with no kind of every other identifier-like string."""
+    """(kind, start, end, is_seed, value, patterns) of every identifier-like string. Only valid ones have a kind."""
     found, offset = [], 0
     for line in text.split("\n"):
         if _MAY_HAVE_MENTION.search(line):
             found += [
-                (kind, offset + start, offset + end, line[start:end].lower(), _patterns(line, start, end))
-                for kind, start, end in _spans(line)
+                (kind, offset + start, offset + end, is_seed, line[start:end].lower(), _patterns(line, start, end))
+                for kind, start, end, is_seed in _spans(line)
             ]
         offset += len(line) + 1
     return found

@@ -40,7 +40,7 @@ PARTS = [*"a_@.-+ ()\n0é🙂", "b.c", "@x.y", "255", "256", "0007", "1.2.", "41
 @settings(max_examples=3000, deadline=None, database=None)
 @given(st.lists(st.sampled_from(PARTS), max_size=16).map("".join))
 def test_seeds_are_the_valid_matches_of_the_plain_patterns(text):
-    seeds = [mention[:3] for mention in mentions_in(text) if mention[0]]
+    seeds = [mention[:3] for mention in mentions_in(text) if mention[3]]
     assert sorted(seeds, key=lambda seed: (KINDS.index(seed[0]), seed[1])) == plain_seeds(text)
 
 
@@ -94,6 +94,11 @@ def test_redaction_merges_overlaps_and_leaves_clean_texts_alone(spark):
     assert masked == ["é [EMAIL], [IP] and [CARD].", "[EMAIL]!", "v2.0", "", None, "x " * 500_000 + "[EMAIL]"]
 
 
+def test_numbers_that_run_together_are_found_but_are_no_seeds():
+    found = [mention[:4] for mention in mentions_in("+1 (202) 555-0100 4111111111111111 10.0.0.1")]
+    assert found == [("ip", 35, 43, True), ("card", 18, 34, False), ("phone", 0, 17, False)]
+
+
 def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
     rows = [(1, "a@b.cd"), (1, "a@b.cd"), (1, "at 1.1.1.1"), (None, " a@b.cd"), (None, None)]
     schema = f"{TEXTS}, pii_spans string, kind int, document int"
