@@ -193,7 +193,8 @@ def encode(docs: DataFrame, vocabulary: BpeVocabulary, text: str = "text") -> Da
     """Add ``token_ids``, the ids of the whole text. The spellings of special tokens are ordinary text.
 
     Null and empty texts give no ids. Texts and words of any length are encoded whole, and of equal pairs the leftmost
-    merges first. Every row, repeated or not, gives one row; other columns are kept, but for one of the same name.
+    merges first. Every row, repeated or not, gives one row, and an empty table none. Other columns, null or not, are
+    kept, but for one of the same name.
     """
     return add_columns(docs, [text_or_empty(text)], "token_ids array<int>", lambda: _Codec(vocabulary).encode)
 

@@ -5,7 +5,8 @@ axes is longer. Vectors are sorted by their cells in a grid of that width over t
 of this sequence are joined by splitting them and joining the parts, unless their bounding boxes are more than epsilon
 apart. Spark runs that recursion from whole labels down to blocks, and a task continues it inside one pair of blocks.
 
-Copies are merged first, and a task reports counts and a spanning forest, never the pairs of a dense group.
+Copies are merged first, and a task reports counts and a spanning forest, never the pairs of a dense group. Vectors that
+vary equally in all directions can't be ruled out by boxes; all blocks of their label are then compared.
 """
 
 from __future__ import annotations

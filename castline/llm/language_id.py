@@ -86,8 +86,8 @@ class LanguageModel:
         """Add ``lang_pred`` for the whole text, and ``score``: that language's share of the positive outputs.
 
         Null texts, texts without a letter and all texts under a model that learned nothing get ``und`` and 0. Ties go
-        to the first language by name. Every row, repeated or not, gives one row; other columns are kept, but for those
-        of the same names. The model that is broadcast takes 1 MiB per language.
+        to the first language by name. Every row, repeated or not, gives one row, and an empty table none. Other columns
+        are kept, but for those of the same names. The model that is broadcast takes 1 MiB per language.
         """
         model = docs.sparkSession.sparkContext.broadcast((self.languages, self.weights))
         schema = "lang_pred string, score double"

@@ -8,7 +8,8 @@ the best score and that path's number of pieces. The rules are those of Sentence
   without, a run of such characters counts once.
 - Control and byte pieces never match text.
 
-Scores are summed per word in double precision, so a word's count doesn't depend on where it stands.
+Scores are summed per word in double precision, as the tokenizers library does. SentencePiece uses single precision,
+and can choose a worse path where rounding hides the difference.
 """
 
 from __future__ import annotations
@@ -102,7 +103,8 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
 
     Pieces, scores and normalization come from the SentencePiece model at ``model_path``, which is read as a unigram
     vocabulary whatever its type. Null and empty texts count 0, and time is linear in the length of a text or word.
-    Every row, repeated or not, gives one row; other columns are kept, but for one of the same name.
+    Every row, repeated or not, gives one row, and an empty table none. Other columns, null or not, are kept, but for
+    one of the same name.
     """
     model = Path(model_path).read_bytes()
     return add_columns(docs, [text_or_empty(text)], "n_tokens bigint", lambda: _Counter(model).count)

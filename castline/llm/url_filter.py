@@ -106,7 +106,7 @@ def judge_urls(
     The host is all between the first ``://`` and the path, query or fragment. The longest fitting rule decides; on a
     tie the one with the longer host, then the one that blocks. Without a rule the vocabulary decides, on the whole URL
     after percent-decoding. A null URL is an empty one, and without ``://`` host and path are empty. Every row, repeated
-    or not, gives one row; other columns are kept, but for those of the same names. Nothing is shuffled.
+    or not, gives one row, and an empty table none. Other columns are kept, but for those of the same names.
     """
     rules = [Rule(verdict, host.lower(), path) for verdict, host, path in rules]
     for rule in rules:

@@ -39,16 +39,13 @@ def short_texts():
     return ["".join(rng.choices(alphabet, k=rng.randint(0, 12))) for _ in range(3000)]
 
 
-def test_short_texts_count_as_in_sentencepiece(spark, model_path):
-    library = SentencePieceProcessor(model_proto=Path(model_path).read_bytes() + AS_UNIGRAM)
-
-    def sums_exactly(text):
-        """SentencePiece sums in single precision, and this model gives bare spaces and unknown characters -1e9."""
-        return not any(library.is_byte(piece) or library.get_score(piece) < -1e6 for piece in library.encode(text))
-
-    texts = list(filter(sums_exactly, [*short_texts(), "a<s>", "a<0x41>"]))
-    counts = column_by_id(count_tokens(numbered(spark, texts), model_path), "n_tokens")
-    assert len(texts) > 500 and counts == [len(library.encode(text)) for text in texts]
+def test_short_texts_count_as_in_sentencepiece(spark, model_path, tmp_path):
+    # SentencePiece sums in single precision, in which this model's score of -1e9 for spaces drowns all others.
+    model = Path(model_path).read_bytes().replace(struct.pack("<f", -1e9), struct.pack("<f", -40_000)) + AS_UNIGRAM
+    (tmp_path / "unigram.model").write_bytes(model)
+    library, texts = SentencePieceProcessor(model_proto=model), [*short_texts(), "a<s>", "a<0x41>"]
+    counts = column_by_id(count_tokens(numbered(spark, texts), tmp_path / "unigram.model"), "n_tokens")
+    assert counts == [len(library.encode(text)) for text in texts]
 
 
 def test_all_texts_count_as_in_tokenizers(spark, model_path):
