@@ -156,6 +156,7 @@ class _Index:
     parts: DataFrame
     top: KdNode
     space: _Space
+    queries_per_block: int
 
     @classmethod
     def build(cls, rows: DataFrame, dimension: int, settings: SearchSettings) -> _Index:
@@ -172,7 +173,7 @@ class _Index:
         # A cell that the cuts couldn't keep small, such as one full of copies, is split by hash.
         splits = F.greatest(F.round(F.count("*") / settings.rows_per_shard), F.lit(1)).cast("bigint")
         parts = measure(located.groupBy("cell").agg(splits.alias("parts"))).for_join()
-        return cls(_in_own_part(located, parts), parts, top, space)
+        return cls(_in_own_part(located, parts), parts, top, space, settings.queries_per_block)
 
     def home_shards(self, queries: DataFrame) -> DataFrame:
         top, space = self.top, self.space
@@ -198,15 +199,17 @@ class _Index:
         return in_cells.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
 
     def search(self, visits: DataFrame, k: int) -> DataFrame:
-        """Answer queries in the shards they name. A shard is copied once for each block of queries that visits it."""
-        space, keys = self.space, ["cell", "part", "block"]
+        """Answer queries in the shards they name. A shard is copied once for each block of its own visitors."""
+        space, keys, shard = self.space, ["cell", "part", "block"], ["cell", "part"]
 
         def answer(rows: pa.Table, queries: pa.Table) -> pa.Table:
-            shard = _Shard(rows, space)
-            return pa.concat_tables(shard.search(batch, k) for batch in queries.to_batches(_QUERY_BATCH))
+            search = _Shard(rows, space).search
+            return pa.concat_tables(search(batch, k) for batch in queries.to_batches(_QUERY_BATCH))
 
         visits = materialize(visits)
-        copies = self.rows.join(measure(visits.select(keys).distinct()).for_join(), keys[:2])
+        needed = measure(visits.groupBy(shard).agg(F.ceil(F.count("*") / self.queries_per_block).alias("blocks")))
+        visits = visits.join(needed.for_join(), shard).withColumn("block", F.pmod(F.hash("id"), "blocks"))
+        copies = self.rows.join(measure(visits.select(keys).distinct()).for_join(), shard)
         return copies.groupBy(keys).cogroup(visits.toDF(*visits.columns).groupBy(keys)).applyInArrow(answer, _FOUND)
 
 
@@ -241,10 +244,7 @@ def nearest_neighbours(
     if not dimension:
         return no_rows(rows.sparkSession, f"query_id bigint, rank int, `{id_column}` bigint, score double")
     index = _Index.build(_one_per_id(rows, dimension), dimension, settings)
-
     queries = _one_per_id(queries, dimension)
-    blocks = max(1, math.ceil(queries.count() / settings.queries_per_block))
-    queries = queries.withColumn("block", F.pmod(F.hash("id"), blocks))
 
     def best(found: DataFrame) -> DataFrame:
         return top_per_group(found, ["query_id"], [F.desc("score"), "id"], k, "rank")
