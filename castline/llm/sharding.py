@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castline.llm.batches import offsets_of, private_name
+from castline.operators.sizing import measure
 from castline.scratch import materialize
 from castline.validation import require_positive_int
 
@@ -21,37 +22,45 @@ def line_bytes(text: str = "text") -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + 1
 
 
+def _prefix_sums(sizes: DataFrame) -> tuple[DataFrame, int]:
+    """Add each row's ``byte_offset`` and ``index`` in the order of key and row; also returns the total size."""
+    # Range bounds come from sampling. With the checkpoint, totals and retried tasks all see the same partitions.
+    ranged = materialize(sizes.repartitionByRange("key", "row").withColumn("part", F.spark_partition_id()))
+    totals = {part: sums for part, *sums in ranged.groupBy("part").agg(F.sum("size"), F.count("*")).collect()}
+    by_partition = [totals.get(part, (0, 0)) for part in range(max(totals, default=0) + 1)]
+    bytes_before, rows_before = map(offsets_of, zip(*by_partition))
+
+    so_far = Window.partitionBy("part").orderBy("key", "row").rowsBetween(Window.unboundedPreceding, 0)
+    offset = F.lit(bytes_before)[F.col("part")] + F.sum("size").over(so_far) - F.col("size")
+    index = F.lit(rows_before)[F.col("part")] + F.row_number().over(so_far) - 1
+    return ranged.withColumns({"byte_offset": offset, "index": index}), int(bytes_before[-1])
+
+
+def _places(sizes: DataFrame, shards: int) -> DataFrame:
+    """Add byte_offset, shard and slot."""
+    summed, total = _prefix_sums(sizes)
+    twice_middle = (2 * F.col("byte_offset") + F.col("size")).cast("decimal(20, 0)")
+    shard = F.least(F.call_function("div", twice_middle * shards, F.lit(max(1, 2 * total))), F.lit(shards - 1))
+    cut = materialize(summed.select("row", "byte_offset", "index", shard.cast("int").alias("shard")))
+    starts = measure(cut.groupBy("shard").agg(F.min("index").alias("start")))
+    return cut.join(starts.for_join(), "shard").withColumn("slot", F.col("index") - F.col("start"))
+
+
 def assign_shards(rows: DataFrame, shards: int, size: Column, order: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Add ``shard`` from 0, ``slot`` (gapless from 0 in each shard) and ``byte_offset`` in the whole table.
 
     A row goes to the shard that holds its middle byte, so a shard differs from an equal share by at most the largest
     row, and may be empty if a row is larger than a share. Nulls sort first, and null or negative sizes count 0. Rows
     that tie in ``order``, such as repeated ones, take consecutive places in any order. An empty table gives no rows.
-    Other columns are kept, but for those of the same names; they are shuffled too, so pass only those you need.
+    Other columns are kept, but for those of the same names. They aren't sorted, only joined to their places.
     """
     require_positive_int("shards", shards)
-    weight, part, index, tie = (private_name() for _ in range(4))
-    # The tie-breaker lets a huge group of equal keys span partitions. It is no part of the result.
-    sized = rows.withColumn(weight, F.greatest(size.cast("bigint"), F.lit(0)))
-    sized = materialize(sized.withColumn(tie, F.monotonically_increasing_id()))
-    # Range bounds come from sampling. With the checkpoint, totals and retried tasks all see the same partitions.
-    ranged = materialize(sized.repartitionByRange(*order, tie).withColumn(part, F.spark_partition_id()))
-
-    totals = {row[0]: row[1:] for row in ranged.groupBy(part).agg(F.sum(weight), F.count("*")).collect()}
-    by_partition = [totals.get(number, (0, 0)) for number in range(max(totals, default=0) + 1)]
-    bytes_before, rows_before = map(offsets_of, zip(*by_partition))
-
-    in_partition = Window.partitionBy(part).orderBy(*order, tie).rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.lit(bytes_before)[F.col(part)] + F.sum(weight).over(in_partition) - F.col(weight)
-    number = F.lit(rows_before)[F.col(part)] + F.row_number().over(in_partition) - 1
-    twice_middle = (2 * F.col("byte_offset") + F.col(weight)).cast("decimal(20, 0)")
-    shard = F.call_function("div", twice_middle * shards, F.lit(max(1, 2 * int(bytes_before[-1]))))
-    placed = ranged.withColumns({"byte_offset": offset, index: number})
-    placed = placed.withColumn("shard", F.least(shard, F.lit(shards - 1)).cast("int"))
-
-    counts = dict(placed.groupBy("shard").count().collect())
-    first_rows = offsets_of([counts.get(number, 0) for number in range(shards)])
-    return placed.withColumn("slot", F.col(index) - F.lit(first_rows)[F.col("shard")]).drop(weight, part, index, tie)
+    row, place, outputs = private_name(), private_name(), ("byte_offset", "shard", "slot")
+    # Row numbers also let a huge group of equal keys span partitions. The checkpoint keeps them from changing.
+    numbered = materialize(rows.withColumn(row, F.monotonically_increasing_id()))
+    sizes = numbered.select(F.struct(*order), row, F.greatest(size.cast("bigint"), F.lit(0))).toDF("key", "row", "size")
+    placed = numbered.join(_places(sizes, shards).select("row", F.struct(*outputs)).toDF(row, place), row)
+    return placed.withColumns({name: F.col(place)[name] for name in outputs}).drop(row, place)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
