@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 768 * 1024
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
 _ROW_BYTES = 256
 _ELEMENT_BYTES = 4
 
@@ -56,7 +57,11 @@ def add_columns(
     """Add the columns of ``schema``, replacing those of the same name. Only ``inputs`` leave the JVM.
 
     Each task calls ``start`` once and applies the function it returns to slices, which are sized by the first input.
+    By default Spark hands over up to 64 MiB of texts at once, which both sides then hold several times outside the
+    heap. So the session gets a smaller limit, unless it has one of its own.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     outputs = StructType.fromDDL(schema)
     fields = list(to_arrow_type(outputs))
 
@@ -69,6 +74,7 @@ def add_columns(
                 results = function(*(column[stretch] for column in columns))
                 arrays = [pa.array(result, field.type) for result, field in zip(results, fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+            pa.default_memory_pool().release_unused()
 
     # Without this mark the optimizer would run the function once more for a filter on its result.
     once = F.arrow_udf(compute, outputs).asNondeterministic()

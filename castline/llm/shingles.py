@@ -120,6 +120,7 @@ def shared_runs(texts: DataFrame, width: int, postings: int, hot: pa.Table) -> D
                 bounds = np.append(np.flatnonzero(_opens_group(bucket[order])), len(order))
                 packed = [pa.ListArray.from_arrays(bounds, column[order]) for column in (shingles, ids)]
                 yield pa.record_batch([bucket[order[bounds[:-1]]], *packed], names=["bucket", "shingles", "ids"])
+        pa.default_memory_pool().release_unused()
 
     def merge_into_runs(bucket: pa.Table) -> pa.Table:
         shingles, ids = (pc.list_flatten(bucket[name]).to_numpy() for name in ("shingles", "ids"))
