@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from castline.functions.dates import utc_date
 from castline.models.features import lemma_counter
+from castline.operators.sizing import measure
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 TEST_DAYS = 4
@@ -23,8 +24,8 @@ def label_files(files: DataFrame, shows: DataFrame, test_days: int = TEST_DAYS)
     day = utc_date(F.col("written_at"))
     is_recent = day > F.date_sub(files.agg(F.max(day)).scalar(), test_days)
     split = F.when(F.col("label").isNull(), UNLABELLED).when(is_recent, TEST).otherwise(TRAIN)
-    labels = shows.select("podcast_id", F.get("categories", 0).alias("label"))
-    return files.join(labels, "podcast_id", "left").select("path", split.alias("split"), "label")
+    labels = measure(shows.select("podcast_id", F.get("categories", 0).alias("label")))
+    return files.join(labels.for_join(), "podcast_id", "left").select("path", split.alias("split"), "label")
 
 
 def train(documents: DataFrame, model_path: str, smoothing: float = SMOOTHING) -> None:

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from castline.concurrency import concurrently
 from castline.functions.titles import known_id, sort_words
 from castline.operators.charts import title_forms, with_chart_date, with_normalized_title
 from castline.operators.components import connected_components
@@ -55,10 +56,12 @@ class _ClusteredDays(NamedTuple):
 
 def _daily_spellings(entries: DataFrame, extra_keys: Sequence[str], form: TitleForm) -> DataFrame:
     """From one scan of the entries. A title's days are put side by side for a moment, so that it is normalized once."""
+    # The least of a number is found by hashing, while that of a struct would have the entries sorted.
+    place = F.col("job_id").cast("decimal(19, 0)") * 2**32 + F.col("rank")
     return (
         with_chart_date(entries.where("podcast_title IS NOT NULL"))
         .groupBy("podcast_title", *extra_keys, F.col("chart_date").alias("scope"))
-        .agg(F.min(F.struct(*ENTRY_KEY)).alias("seen"), F.count("*").alias("row_count"))
+        .agg(F.struct(F.min(place).alias("place")).alias("seen"), F.count("*").alias("row_count"))
         .repartition(entries.sparkSession.sparkContext.defaultParallelism, "podcast_title", *extra_keys)
         .groupBy("podcast_title", *extra_keys)
         .agg(F.collect_list(F.struct("scope", "seen", "row_count")).alias("days"))
@@ -81,8 +84,12 @@ def _cluster_days(
         return Measured(rows, count, round(count * (16 + (mean_length or 0))))
 
     texts = spellings.frame.where("form != ''").select(F.col("form").alias("text"), period)
-    pairs = pairs_unless_crowded(of_about(texts, form_count), of_about(texts.distinct(), form_periods), min(thresholds))
-    nodes = spellings.part(first_of_form(spellings.frame))
+    forms, by_period = of_about(texts, form_count), of_about(texts.distinct(), form_periods)
+    nodes, pairs = concurrently(
+        entries.sparkSession,
+        lambda: first_of_form(spellings.frame),
+        lambda: pairs_unless_crowded(forms, by_period, min(thresholds)),
+    )
     return _ClusteredDays(spellings, nodes, claims_by_threshold(nodes, pairs, thresholds))
 
 
@@ -213,7 +220,7 @@ def register_titles(
     spans = _title_spans(entries).withColumns(as_node)
 
     def as_new_shows(titles: DataFrame) -> DataFrame:
-        nodes = measure(first_of_form(titles))
+        nodes = first_of_form(titles)
         return _with_leader(titles, nodes, find_claims(nodes, threshold), "show_title").select(columns)
 
     if registry is None:
@@ -222,8 +229,8 @@ def register_titles(
     known = registry.selectExpr("normalized_title", "show_title", "seen AS registered")
     titles = spans.join(known, "normalized_title", "left")
     titles = materialize(titles.withColumn("seen", F.coalesce("registered", "seen")))
-    leaders = measure(first_of_form(registry.where("normalized_title = show_title").withColumns(as_node)))
-    newcomers = measure(first_of_form(titles.where("show_title IS NULL")))
+    leaders = first_of_form(registry.where("normalized_title = show_title").withColumns(as_node))
+    newcomers = first_of_form(titles.where("show_title IS NULL"))
     titles = titles.join(newcomers.for_join(claims_of(leaders, newcomers, threshold)), NODE_KEY, "left")
     titles = materialize(titles.withColumn("show_title", F.coalesce("show_title", "leader")).drop("leader"))
     unclaimed = titles.where("show_title IS NULL").drop("show_title")

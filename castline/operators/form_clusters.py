@@ -31,9 +31,9 @@ NODE_KEY = ["scope", "form"]
 _PAIRS_PER_FORM = 20
 
 
-def first_of_form(titles: DataFrame) -> DataFrame:
+def first_of_form(titles: DataFrame) -> Measured:
     """The nodes for rows of scope, form, normalized_title and a struct ``seen``."""
-    return titles.groupBy("form", "scope").agg(F.min(F.struct("seen.*", "normalized_title")).alias("seen"))
+    return measure(titles.groupBy("form", "scope").agg(F.min(F.struct("seen.*", "normalized_title")).alias("seen")))
 
 
 def _side(nodes: Measured, side: str) -> DataFrame:
@@ -69,7 +69,8 @@ def _crowd_members(forms: Measured, threshold: float) -> DataFrame | None:
         .where(F.col("similarity") >= threshold)
         .select(F.explode(F.array("a", "b")).alias("form"))
     )
-    return members if members.count() * forms.rows > bearable else None
+    too_many = bearable // forms.rows + 1
+    return members if len(members.take(too_many)) == too_many else None
 
 
 def pairs_unless_crowded(forms: Measured, by_period: Measured, threshold: float) -> Measured | None:

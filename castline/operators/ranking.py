@@ -129,7 +129,7 @@ def _add_up(parts: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
 
 
 def roll_up(clustered: DataFrame, prefer_known_id: bool = False, with_charts: bool = True) -> DataFrame:
-    """One row per day, country and clustered_title, from scored entries that carry that label.
+    """One row per day, country and clustered_title, with its ``heat``, from scored entries that carry that label.
 
     ``with_charts`` adds the lists of a show's platforms and genres. Entries are then reduced per chart
     first, so these lists are built from one row per chart, however many entries the show has.
@@ -139,13 +139,15 @@ def roll_up(clustered: DataFrame, prefer_known_id: bool = False, with_charts: bo
             "first": F.struct(*ENTRY_KEY, "podcast_title", "source", "itunes_id"),
             "first_with_id": F.when(known_id(F.col("itunes_id")).isNotNull(), F.struct(*ENTRY_KEY, "itunes_id")),
             "entry_count": F.lit(1),
+            "heat": F.pmod(F.xxhash64("clustered_title"), _HEATS),
         }
     )
     listed = ("platform", "sort_by") if with_charts else ()
     if with_charts:
-        parts = _add_up(parts, CHART_KEY)
-    return _add_up(parts, RANKING_KEY, *map(_names_in_order, listed)).select(
+        parts = _add_up(parts, [*CHART_KEY, "heat"]).repartition(*RANKING_KEY, "heat")
+    return _add_up(parts, [*RANKING_KEY, "heat"], *map(_names_in_order, listed)).select(
         *RANKING_KEY,
+        "heat",
         "clustered_title",
         "first.podcast_title",
         "first.source",
@@ -180,25 +182,25 @@ def show_scores(
     entries: DataFrame, settings: RankingSettings = RankingSettings(), with_charts: bool = True
 ) -> DataFrame:
     """Every show's raw score and mean rank per day and country, without a limit."""
-    return roll_up(clustered_entries(entries, settings), settings.prefer_known_id, with_charts)
+    return roll_up(clustered_entries(entries, settings), settings.prefer_known_id, with_charts).drop("heat")
 
 
 def best_shows(shows: DataFrame, limit: int) -> DataFrame:
     """Each ranking's first ``limit`` shows, with their position and a borda_score from 0 to 1.
 
-    That is raw_score scaled over all the ranking's shows, or 0 if these are equal. The winners of each heat carry its
-    lowest score along, so ``shows`` is read once and no task holds a whole country.
+    That is raw_score scaled over all the ranking's shows, or 0 if these are equal. The winners of each ``heat`` carry
+    its lowest score along, so ``shows`` is read once and no task holds a whole country.
     """
 
-    def winners(rows: DataFrame, lowest: str, *heat: Column) -> DataFrame:
+    def winners(rows: DataFrame, lowest: str, *heat: str) -> DataFrame:
         field = Window.partitionBy(*RANKING_KEY, *heat)
         position = F.row_number().over(field.orderBy(F.desc("raw_score"), "rank", "clustered_title"))
         bounds = {"lowest": F.min(lowest).over(field), "highest": F.max("raw_score").over(field)}
         return rows.withColumns(bounds).withColumn("position", position).where(F.col("position") <= limit)
 
-    best = winners(winners(shows, "raw_score", F.pmod(F.xxhash64("clustered_title"), _HEATS)), "lowest")
+    best = winners(winners(shows, "raw_score", "heat"), "lowest")
     share = F.try_divide(F.col("raw_score") - F.col("lowest"), F.col("highest") - F.col("lowest"))
-    return best.withColumn("borda_score", F.coalesce(share, F.lit(0.0))).drop("lowest", "highest")
+    return best.withColumn("borda_score", F.coalesce(share, F.lit(0.0))).drop("heat", "lowest", "highest")
 
 
 def rank_shows(
@@ -208,7 +210,8 @@ def rank_shows(
 
     Without ``with_charts`` it lacks the lists of platforms and genres, which saves a shuffle.
     """
-    return best_shows(show_scores(entries, settings, with_charts), settings.limit).select(
+    shows = roll_up(clustered_entries(entries, settings), settings.prefer_known_id, with_charts)
+    return best_shows(shows, settings.limit).select(
         *RANKING_KEY,
         "position",
         "clustered_title",

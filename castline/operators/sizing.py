@@ -44,18 +44,15 @@ class Measured:
     def is_small(self) -> bool:
         return self.size_bytes <= broadcast_limit(self.frame.sparkSession)
 
-    def part(self, rows: DataFrame) -> Measured:
-        """Bounds for rows derived from the frame that are no larger. Only a large frame's part is measured anew."""
-        return Measured(rows, self.rows, self.size_bytes) if self.is_small else measure(rows)
-
     def for_join(self, part: DataFrame | None = None) -> DataFrame:
         """The frame, or a ``part`` derived from it that is no larger, as one side of a join.
 
         It is broadcast if it is measured to be small. Otherwise the join shuffles it from a checkpoint. That
         lets adaptive execution split hot keys, which it can't do where a side comes straight from an aggregation.
         """
-        side = self if part is None else self.part(part)
-        return F.broadcast(side.frame) if side.is_small else side.frame
+        if self.is_small:
+            return F.broadcast(self.frame if part is None else part)
+        return self.frame if part is None else measure(part).for_join()
 
 
 def _size_sql(field: StructField, parent: str = "") -> str:

@@ -99,12 +99,13 @@ def choose_jobs(
 
     With ``take_turns`` every show gets one episode in before any gets a second; without, scores alone
     decide. An episode without audio keeps its slot, marked as not submittable, unless ``playable_only``.
-    All windows run over groups that the ranking and episode limits already bound.
+    The ranking and episode limits bound a day's rows, so all windows share one shuffle by day.
     """
     require_positive_int("job_limit", job_limit)
     require_flag("take_turns", take_turns)
     if playable_only:
         episodes = episodes.dropna(subset="audio_source")
+    episodes = episodes.repartition("chart_date")
     by_score = [F.desc("borda_score"), F.asc("rank")]
     show = Window.partitionBy(*RANKING_KEY, "podcast_id").orderBy(*by_score, *newest_first(), "podcast_clustered_title")
     order = ["turn", *by_score, "podcast_id"] if take_turns else [*by_score, "podcast_id", "turn"]

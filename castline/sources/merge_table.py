@@ -119,7 +119,7 @@ class MergeTable:
         Batch ids mean nothing under another checkpoint, so a table that one stream has written refuses any other.
         """
         stored, _, owner = self._state()
-        stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or owner
+        stream = owner if load is None else self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         latest = stored[-1].last if stored else -1
         load = latest + 1 if load is None else load
         if load < latest or (stored and stream != owner):

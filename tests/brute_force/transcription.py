@@ -184,7 +184,8 @@ def transcript_redo_job(tables):
 
 def transcribed_episodes_job(tables):
     files = zip(tables.rows("transcript_files"), transcript_coverage(tables))
-    known = [{**file, **job} for file, job in files if job["podcast_id"] and job["episode_id"]]
+    dated = ({**job, "written_at": file["written_at"]} for file, job in files)
+    known = [row for row in dated if row["podcast_id"] and row["episode_id"]]
     paragraphs = index(transcript_text_job(tables), "path")
     return [
         {

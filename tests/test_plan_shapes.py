@@ -79,7 +79,7 @@ def test_large_data_is_neither_broadcast_nor_cross_joined(spark, plan_of, name):
         assert not re.search("Broadcast|Cartesian", plan_of(name))
 
 
-def test_a_master_ranking_needs_three_scans_and_three_checkpoints(plan_of):
+def test_a_master_ranking_needs_three_scans_and_four_checkpoints(plan_of):
     plans = plan_of("master_ranking")
     assert len(re.findall("Location: .*chart_entries", plans)) == 3
-    assert plans.count("== Physical Plan ==") - 1 == 3
+    assert plans.count("== Physical Plan ==") - 1 == 4
