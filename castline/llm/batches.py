@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 768 * 1024
+SLICE_BYTES = 2560 * 1024
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
 _ROW_BYTES = 256
 _ELEMENT_BYTES = 4

@@ -19,13 +19,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castline.llm.batches import add_columns, bytes_of, offsets_of, text_or_empty
+from castline.llm.batches import add_columns, bytes_of, offsets_of, slices, text_or_empty
 
 # The split pattern that the public 50k rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _MEMO_BYTES = 16 * 1024 * 1024
 _LONG_WORD_BYTES = 64
+# Splitting and decoding take many times their input in memory, so they work on less at once than merging does.
+_STEP_BYTES = 512 * 1024
 
 # A row is a token over the bytes start..stop, and knows the token that follows. A pair's rank is also the id of the
 # token it makes. The pair's right row takes its place, so a step needs joins only and no sort.
@@ -170,19 +172,25 @@ class _Codec:
             self.encodings = pa.concat_arrays([self.encodings, self._merge(new_words)])
         return self.encodings.take(places)
 
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array([self.split(text) for text in texts.to_pylist()], pa.list_(pa.large_string()))
+
     def encode(self, texts: pa.Array) -> list[pa.ListArray]:
-        words = pa.array([self.split(text) for text in texts.to_pylist()], pa.list_(pa.large_string()))
+        words = pa.concat_arrays([self._words(texts[some]) for some in slices(texts, _STEP_BYTES)])
         coded = words.flatten().cast(pa.large_binary()).dictionary_encode()
         ids = self._encode_words(coded.dictionary).take(coded.indices)
         bounds = offsets_of(ids.value_lengths().to_numpy())[words.offsets.to_numpy()]
         return [pa.ListArray.from_arrays(bounds, ids.flatten())]
 
-    def decode(self, ids: pa.ListArray) -> list[list[bytes | None]]:
+    def _concatenate(self, ids: pa.ListArray) -> list[bytes | None]:
         tokens, lengths = ids.flatten(), ids.value_lengths().fill_null(0).to_numpy()
         owner = np.repeat(np.arange(len(ids), dtype=np.int32), lengths)
         rows = pa.table({"owner": owner, "place": np.arange(len(tokens), dtype=np.int32), "token": tokens})
         found = dict(zip(*self._query(CONCATENATE_PIECES, "id_rows", rows).to_pydict().values()))
-        return [[found.get(row, b"") if is_valid else None for row, is_valid in enumerate(ids.is_valid().to_pylist())]]
+        return [found.get(row, b"") if is_valid else None for row, is_valid in enumerate(ids.is_valid().to_pylist())]
+
+    def decode(self, ids: pa.ListArray) -> list[list[bytes | None]]:
+        return [[text for some in slices(ids, _STEP_BYTES) for text in self._concatenate(ids[some])]]
 
     def round_trip(self, texts: pa.Array) -> list:
         (ids,) = self.encode(texts)
