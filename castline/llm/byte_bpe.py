@@ -57,26 +57,40 @@ WITH RECURSIVE state(word, start, stop, token, following, settled) AS (
 SELECT start, token FROM state WHERE settled
 """
 
-# One pair per step would be quadratic in a long word. In a trained vocabulary a merge only makes pairs of higher rank,
-# so the steps after the leftmost pair take its repeats from left to right. This query takes those steps at once.
-CONTRACT_PAIR_AND_REPEATS = """
-WITH RECURSIVE state(word, start, token, settled) AS (
-    SELECT word, start, token, false FROM byte_rows
+# One pair per step would be quadratic in a long word, so this query takes all steps at once that can't affect each
+# other. In a trained vocabulary a merge only makes pairs of higher rank, and no piece of the word is longer than its
+# reach. A pair of least rank within that distance is thus sure to merge. Of a run of overlapping equal pairs every
+# second one does, counted from the left, so the whole run waits as long as its first pair must.
+CONTRACT_INDEPENDENT_PAIRS = """
+WITH RECURSIVE state(word, reach, start, token, settled) AS (
+    SELECT word, reach, start, token, false FROM byte_rows
     UNION ALL (
         WITH neighbours AS (
-            SELECT word, start, token, lead(token) OVER in_word AS following, row_number() OVER in_word AS place
+            SELECT word, reach, start, token, lead(token) OVER in_word AS following, row_number() OVER in_word AS place
             FROM state WHERE NOT settled WINDOW in_word AS (PARTITION BY word ORDER BY start)
         ),
-        pairs AS (
-            SELECT word, start, token, place, rank, min(rank) OVER (PARTITION BY word) AS best
+        pairs AS MATERIALIZED (
+            SELECT word, reach, start, token, place, coalesce(rank, -1) AS rank, start // reach AS block
             FROM neighbours LEFT JOIN merges USING (token, following)
         ),
+        blocks AS (SELECT word, block, min(nullif(rank, -1)) AS best FROM pairs GROUP BY word, block),
+        surroundings AS (
+            SELECT word, block, min(best) AS best, min(min(best)) OVER (PARTITION BY word) IS NULL AS settled
+            FROM (SELECT word, block + unnest([-2, -1, 0, 1]) AS block, best FROM blocks) GROUP BY word, block
+        ),
         runs AS (
-            SELECT *, place - 1 - coalesce(max(if(rank = best, NULL, place)) OVER earlier, 0) AS overlapped
-            FROM pairs
-            WINDOW earlier AS (PARTITION BY word ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            SELECT *, lag(rank) OVER in_word AS rank_before,
+                   coalesce(max(if(rank = best, NULL, (place << 32) + rank + 1)) OVER earlier, 0) AS last_waiting
+            FROM pairs JOIN surroundings USING (word, block)
+            WINDOW in_word AS (PARTITION BY word ORDER BY start),
+                   earlier AS (PARTITION BY word ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        ),
+        placed AS (
+            SELECT *, place - 1 - (last_waiting >> 32) AS overlapped, (last_waiting & 4294967295) - 1 AS waiting_rank
+            FROM runs
         )
-        SELECT word, start, if(rank = best, rank, token), best IS NULL FROM runs WHERE overlapped % 2 = 0
+        SELECT word, reach, start, if(rank = best AND rank <> waiting_rank, rank, token), settled
+        FROM placed WHERE overlapped % 2 = 0 OR rank_before = waiting_rank
     )
 )
 SELECT start, token FROM state WHERE settled
@@ -136,8 +150,10 @@ class _Codec:
         self.byte_tokens = np.zeros(256, np.int32)
         self.byte_tokens[data[offsets[:-1][is_single]]] = tokens[is_single]
         inner = np.setdiff1d(np.arange(len(data)), offsets, assume_unique=True)
-        self.joinable = np.zeros((256, 256), bool)
-        self.joinable[data[inner - 1], data[inner]] = True
+        lengths = np.diff(offsets).astype(np.int32)
+        # For any two bytes, the length of the longest piece in which they are neighbours.
+        self.longest_piece = np.zeros((256, 256), np.int32)
+        np.maximum.at(self.longest_piece, (data[inner - 1], data[inner]), np.repeat(lengths, lengths)[inner])
 
     def _query(self, sql: str, name: str, rows: pa.Table) -> pa.Table:
         return self.database.register(name, rows).sql(sql).to_arrow_table()
@@ -145,16 +161,18 @@ class _Codec:
     def _merge(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. Two bytes that are neighbours in no piece never merge, so words are cut there."""
         data, offsets = bytes_of(words)
-        opens = np.concatenate([[True], ~self.joinable[data[:-1], data[1:]], [True]])
-        opens[offsets] = True
+        spanning = np.pad(self.longest_piece[data[:-1], data[1:]], 1)
+        spanning[offsets] = 0
+        opens = spanning == 0
         word, tokens = np.cumsum(opens[:-1], dtype=np.int32), self.byte_tokens[data]
         following = np.where(opens[1:], -1, np.roll(tokens, -1))
         start = np.arange(len(data), dtype=np.int32)
-        rows = pa.table({"word": word, "start": start, "token": tokens, "following": following})
+        reach = np.maximum.reduceat(spanning, np.flatnonzero(opens))[word - 1]
+        rows = pa.table({"word": word, "reach": reach, "start": start, "token": tokens, "following": following})
         is_long = np.bincount(word)[word] > _LONG_WORD_BYTES
         settled = pa.concat_tables(
             self._query(sql, "byte_rows", rows.filter(chosen))
-            for sql, chosen in ((CONTRACT_LEFTMOST_PAIR, ~is_long), (CONTRACT_PAIR_AND_REPEATS, is_long))
+            for sql, chosen in ((CONTRACT_LEFTMOST_PAIR, ~is_long), (CONTRACT_INDEPENDENT_PAIRS, is_long))
             if chosen.any()
         ).sort_by("start")
         bounds = settled["start"].to_numpy().searchsorted(offsets)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from castline.llm.byte_bpe import BpeVocabulary, decode, encode, encode_and_decode
 from castline.llm.queries import tokenizer_file, training_vocabulary
-from tests.llm.support import TEXTS, library_encoder, numbered, prose
+from tests.llm.support import TEXTS, column_by_id, library_encoder, numbered, prose
 from tests.support import rows_of, tuples_of
 
 
@@ -34,6 +34,14 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, name):
         assert row["decoded"] == text.encode()
 
 
+def test_long_varied_words_with_runs_of_every_length_merge_as_in_tiktoken(spark, vocabulary):
+    rng, lengths = random.Random(1), [1, 1, 1, 1, 2, 3, 7, 33, 70]
+    alphabets = ["01", "0129", "=-", "=-_*#.", "aelt", ["ab", "a", "an", "na"], ["ÃÂ", "Ã"], "\n "]
+    texts = ["".join(rng.choice(units) * rng.choice(lengths) for _ in range(60)) for units in alphabets * 25]
+    texts.append("".join(rng.choices("0123456789", k=50_000)))
+    assert column_by_id(encode(numbered(spark, texts), vocabulary), "token_ids") == list(map(library_encoder(), texts))
+
+
 def test_unknown_ids_decode_to_null_and_partial_characters_to_their_bytes(spark, vocabulary):
     lists = [None, [], [64, 99_999], [64, None], [-1], library_encoder()("🙂")[:1], [65, 64, 65]]
     decoded = decode(spark.createDataFrame(list(enumerate(lists)), "id int, token_ids array<int>"), vocabulary)
