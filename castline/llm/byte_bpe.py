@@ -24,6 +24,16 @@ from castline.llm.batches import add_columns, bytes_of, offsets_of, slices, text
 # The split pattern that the public 50k rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and numbers that the regex module knows but tiktoken's older Unicode tables don't, in hexadecimal.
+_NEWER_CHARACTERS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7
+10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6
+187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81
+1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_CLASS = "[{}]".format("".join(regex.sub(r"\w+", r"\\x{\g<0>}", _NEWER_CHARACTERS).split()))
+
 _MEMO_BYTES = 16 * 1024 * 1024
 _LONG_WORD_BYTES = 64
 # Splitting and decoding take many times their input in memory, so they work on less at once than merging does.
@@ -135,7 +145,7 @@ class _Codec:
     """One task's database, with a bounded memo of the words encoded so far."""
 
     def __init__(self, vocabulary: BpeVocabulary):
-        self.split = regex.compile(vocabulary.pattern).findall
+        self.pattern = regex.compile(vocabulary.pattern)
         self.database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self.database.from_arrow(vocabulary.merges).create("merges")
         self.database.from_arrow(vocabulary.pieces).select("token, hex(bytes) AS digits").create("pieces")
@@ -191,7 +201,15 @@ class _Codec:
         return self.encodings.take(places)
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array([self.split(text) for text in texts.to_pylist()], pa.list_(pa.large_string()))
+        """Characters that tiktoken doesn't know are split like symbols, as it does, so a symbol stands in for them."""
+
+        def split(text: str, stand_in: str) -> list[str]:
+            if text == stand_in:
+                return self.pattern.findall(text)
+            return [text[match.start() : match.end()] for match in self.pattern.finditer(stand_in)]
+
+        stand_ins = pc.replace_substring_regex(texts, _NEWER_CLASS, "\N{REPLACEMENT CHARACTER}")
+        return pa.array(map(split, texts.to_pylist(), stand_ins.to_pylist()), pa.list_(pa.large_string()))
 
     def encode(self, texts: pa.Array) -> list[pa.ListArray]:
         words = pa.concat_arrays([self._words(texts[some]) for some in slices(texts, _STEP_BYTES)])

@@ -1,7 +1,10 @@
 import base64
 import random
+import sys
+import unicodedata
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from castline.llm.byte_bpe import BpeVocabulary, decode, encode, encode_and_decode
@@ -42,6 +45,13 @@ def test_long_varied_words_with_runs_of_every_length_merge_as_in_tiktoken(spark,
     assert column_by_id(encode(numbered(spark, texts), vocabulary), "token_ids") == list(map(library_encoder(), texts))
 
 
+def test_recent_letters_and_numbers_are_split_as_in_tiktoken(spark, vocabulary):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # A contraction stays whole after a letter or number, and loses its apostrophe to any other character.
+    text = "".join(f"{character}'ll" for character in known if unicodedata.category(character) == "Cn")
+    assert column_by_id(encode(numbered(spark, [text]), vocabulary), "token_ids") == [library_encoder()(text)]
+
+
 def test_unknown_ids_decode_to_null_and_partial_characters_to_their_bytes(spark, vocabulary):
     lists = [None, [], [64, 99_999], [64, None], [-1], library_encoder()("🙂")[:1], [65, 64, 65]]
     decoded = decode(spark.createDataFrame(list(enumerate(lists)), "id int, token_ids array<int>"), vocabulary)
