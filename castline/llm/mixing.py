@@ -72,7 +72,7 @@ class Mix:
         copies = self.schedule.frame.groupBy("document").agg(F.count("*").alias("copies"))
         counted = self.documents.join(copies, "document", "left").fillna({"copies": 0})
         taken = (F.col("copies") * F.col("document.size")).alias("taken")
-        return counted.select("document.*", "source_size", "target", "copies", taken)
+        return counted.select("document.*", "source_size", "target", "copies", taken).drop("text_hash")
 
     def rows(self) -> DataFrame:
         """The input's rows once per use, with ``mix_pass`` from 0 and ``mix_offset``, the training order."""
@@ -93,18 +93,21 @@ def plan_mix(
     seed: int = 0,
     id_column: str = "doc_id",
     source: str = "source",
+    text: str | None = "text",
 ) -> Mix:
     """Plan a mix of ``budget_share`` times the summed sizes that uses no document more than ``max_passes`` times.
 
-    Only ids, sources and sizes are shuffled. Documents are taken whole, however long, so a source may fall short of its
-    target by less than one document. Null is a source of its own, and documents of size 0 or null are never taken. Rows
-    that agree in id, source and size are one document. Equal finish times go by hash, so the same input and seed give
-    the same mix, and an empty table gives an empty one. Other columns play no part.
+    No text is shuffled. Documents are taken whole, however long, so a source may fall short of its target by less than
+    one document. Null is a source of its own, and documents of size 0 or null are never taken. Rows that agree in id,
+    source, size and text are one document; different texts are different documents even under a null or repeated id.
+    ``text=None`` suits tables without texts. Equal finish times go by hash, so the same input and seed give the same
+    mix, and an empty table gives an empty one. Other columns play no part.
     """
     require_between("budget_share", budget_share, 0, float("inf"))
     require_positive_int("max_passes", max_passes)
     own_size = F.greatest(size.cast("bigint"), F.lit(0)).alias("size")
-    key = F.struct(F.col(id_column).alias("id"), F.col(source).alias("source"), own_size)
+    text_hash = (F.xxhash64(text) if text else F.lit(0)).alias("text_hash")
+    key = F.struct(F.col(id_column).alias("id"), F.col(source).alias("source"), own_size, text_hash)
     sized = materialize(docs.select(key.alias("document")).distinct())
     words = F.col("document.size")
 

@@ -81,3 +81,12 @@ def test_repeated_rows_ties_a_giant_clashing_columns_and_no_rows(spark):
     nothing = training_mix(docs.limit(0))
     assert rows_of(nothing.usage()) == rows_of(nothing.rows()) == []
     assert tuples_of(training_mix(docs.where("text = ''")).usage(), "id", "target", "taken") == [(3, 0.0, 0)]
+
+
+def test_different_texts_under_one_id_or_none_are_all_mixed(spark):
+    docs = spark.createDataFrame([(own, "a", text) for own in (1, None) for text in ("x y", "y x")], SOURCES)
+    equally = named_weights({}, others=1)
+    mix = plan_mix(docs, equally, word_count())
+    assert tuples_of(mix.rows(), *docs.columns) == tuples_of(docs)
+    assert tuples_of(mix.usage(), "source_size", "taken") == [(8, 2)] * 4
+    assert tuples_of(plan_mix(docs.drop("text"), equally, F.lit(2), text=None).rows(), "doc_id") == [(1,), (None,)]
