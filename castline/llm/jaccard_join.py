@@ -91,7 +91,10 @@ def _as_other(rows: DataFrame, *keys: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class PrefixIndex:
-    """A corpus prepared for the join. ``members`` has id, n_shingles and representative, its text's smallest id."""
+    """A corpus prepared for the join.
+
+    ``members`` has id, n_shingles, n_rows (those with this id) and representative, the smallest id with its text.
+    """
 
     members: DataFrame
     profiles: Measured
@@ -195,8 +198,8 @@ def build_index(
     texts = texts.where(F.col("id").isNotNull()).withColumn("digest", F.unhex(F.sha2("text", 256)))
     profiled = materialize(profile_shingles(texts, settings.width).drop("text"))
 
-    documents = profiled.groupBy("id").agg(F.min(F.struct("digest", "n_shingles")).alias("text")).select("id", "text.*")
-    documents = materialize(documents)
+    by_id = profiled.groupBy("id").agg(F.min(F.struct("digest", "n_shingles")), F.count("*"))
+    documents = materialize(by_id.toDF("id", "text", "n_rows").select("id", "text.*", "n_rows"))
     same_text = documents.where("n_shingles > 0").groupBy("digest")
     copied = same_text.agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
     members = documents.join(measure(copied).for_join(), "digest", "left")
@@ -217,7 +220,18 @@ def build_index(
 def drop_near_duplicates(
     docs: DataFrame, settings: JoinSettings = JoinSettings(), id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Keep the smallest id of each group, with all its rows and columns. Rows without an id or without words stay."""
-    groups = build_index(docs, settings, id_column, text).groups()
-    dropped = measure(groups.where(F.col("id") != F.col("component_id")).select(F.col("id").alias(id_column)))
-    return docs.join(dropped.for_join(), id_column, "left_anti").select(docs["*"])
+    """Keep the smallest id of each group, with all columns. Rows without an id or without words are in no group.
+
+    Of rows that repeat both an id and its text, the one whose other values sort first as JSON stays.
+    """
+    index = build_index(docs, settings, id_column, text)
+    own_id = F.col("id").alias(id_column)
+    dropped = measure(index.groups().where(F.col("id") != F.col("component_id")).select(own_id))
+    kept = docs.join(dropped.for_join(), id_column, "left_anti").select(docs["*"])
+    repeated = measure(index.members.where(F.col("n_rows") > 1).select(own_id))
+    if not repeated.rows:
+        return kept
+    single, copies = (kept.join(repeated.for_join(), id_column, how).select(kept["*"]) for how in ("anti", "semi"))
+    row = F.struct(kept["*"])
+    firsts = copies.groupBy(F.struct(id_column, text).alias("key")).agg(F.min_by(row, F.to_json(row)).alias("row"))
+    return single.union(firsts.select("row.*"))

@@ -30,7 +30,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of exact and near copies, keep the smallest doc_id. Texts without words are in no group."""
+    """Of every group of exact and near copies, keep the smallest doc_id, once. Texts without words are in no group."""
     return drop_near_duplicates(spread(docs.select(DOCUMENT_COLUMNS)), NEAR_DUPLICATES)
 
 

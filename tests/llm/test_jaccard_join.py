@@ -95,5 +95,7 @@ def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
         (4, 1, 4),
         (5, 0, 5),
     ]
-    assert tuples_of(drop_near_duplicates(docs)) == tuples_of(docs.where("NOT doc_id <=> 3"))
+    assert tuples_of(drop_near_duplicates(docs)) == tuples_of(docs.where("NOT doc_id <=> 3").distinct())
+    relabelled = docs.withColumn("id", F.lit("y")).union(docs).where("doc_id = 2")
+    assert tuples_of(drop_near_duplicates(relabelled)) == [("x", 2, "a b", 0)]
     assert rows_of(build_index(docs.limit(0)).groups()) == []

@@ -37,7 +37,7 @@ ODD_ROWS = [
 ]
 IDS_AFTER_ODD_ROWS = {
     "language_id": [1, 1, 2, None],
-    "jaccard_join": [1, 1, 3, 4, None],
+    "jaccard_join": [1, 3, 4, None],
     "pii": [1, 1, 2, 3, 4, None],
     "byte_bpe": [1, 1, 2, 3, 4, None],
 }
