@@ -15,10 +15,11 @@ from castline.operators.job_lists import episode_standings, with_episode
 from castline.operators.lemmas import with_lemmas, word_table
 from castline.operators.paragraph_files import (
     as_paragraph_files,
-    clean_naively,
     stored_paragraphs,
     transcripts_as_paragraph_files,
     unreadable_files,
+    with_cleaned_texts,
+    with_stored_paragraphs,
 )
 from castline.operators.search import answer_searches
 from castline.operators.sizing import Measured, measure
@@ -122,14 +123,10 @@ def run_cleaning(
 ) -> DataFrame:
     """Write paragraph files again to ``cleaned``, with other texts: lemmas with a lexicon, naive words without."""
     _require_savable(spark, output_dir, output_format)
-    stored = stored_paragraphs(load_files(spark, input_path, file_format, "*.json"))
-    if lexicon_path:
-        cleaned = with_lemmas(stored, _words(spark, lexicon_path)).withColumn("text", F.array_join("finished", " "))
-    else:
-        cleaned = clean_naively(stored)
-    cleaned = materialize(cleaned.select(stored.columns))
-    _save(as_paragraph_files(cleaned, "position"), output_dir, "cleaned", output_format)
-    return cleaned
+    stored = with_stored_paragraphs(load_files(spark, input_path, file_format, "*.json"))
+    cleaned = materialize(with_cleaned_texts(stored, _words(spark, lexicon_path) if lexicon_path else None))
+    _save(as_paragraph_files(cleaned), output_dir, "cleaned", output_format)
+    return cleaned.select("path", F.inline("paragraphs"))
 
 
 def run_indexing(

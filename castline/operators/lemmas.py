@@ -107,13 +107,14 @@ def with_lemmas(paragraphs: DataFrame, words: Measured) -> DataFrame:
 def with_lemma_lists(files: DataFrame, words: Measured) -> DataFrame:
     """Replace each file's ``texts``, one per paragraph, by ``lists`` of their lemmas.
 
-    Files without paragraphs may be left out. The files' other columns must identify them.
+    Files without paragraphs may be left out. Their ``path`` must identify them.
     """
     others = [name for name in files.columns if name != "texts"]
     if words.is_small:
         return files.select(*others, _in_place(_paragraph_lists, "array<array<string>>", words, "texts").alias("lists"))
-    paragraphs = with_lemmas(files.select(*others, F.posexplode("texts").alias("place", "text")), words)
-    return paragraphs.groupBy(*others).agg(collect_in_order(F.col("finished"), "place").alias("lists"))
+    paragraphs = with_lemmas(files.select("path", F.posexplode("texts").alias("place", "text")), words)
+    lists = paragraphs.groupBy("path").agg(collect_in_order(F.col("finished"), "place").alias("lists"))
+    return lists if others == ["path"] else files.select(others).join(lists, "path")
 
 
 def with_postings(files: DataFrame, words: Measured) -> DataFrame:

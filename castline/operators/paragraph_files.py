@@ -8,45 +8,69 @@ from pyspark.sql import functions as F
 from castline.functions.arrays import computed_once
 from castline.functions.json_text import is_json_array, parse_array, to_json_with_nulls
 from castline.functions.text import naive_words
-from castline.operators.sizing import spread
+from castline.operators.lemmas import with_lemma_lists
+from castline.operators.sizing import Measured, spread
 from castline.schemas import PARAGRAPH
-from castline.sources.files import json_array
 
 
-def stored_paragraphs(files: DataFrame) -> DataFrame:
-    """One row per paragraph that has a text, with its position from 1 among all of the file's elements.
+def with_stored_paragraphs(files: DataFrame) -> DataFrame:
+    """Each file's path and its ``paragraphs`` that have a text, with their position from 1 among all its elements.
 
     A missing segment_id is that position, and a missing episode_id is the first one in the file.
     """
-    paragraph = F.col("paragraph")
-    position = F.col("place") + 1
-    return (
-        spread(files.select("path", "body"))
-        .select("path", computed_once(parse_array(F.col("body"), PARAGRAPH)).alias("paragraphs"))
-        .withColumn("file_episode_id", F.get(F.array_compact("paragraphs.episode_id"), 0))
-        .select("path", "file_episode_id", F.posexplode("paragraphs").alias("place", "paragraph"))
-        .select(
-            "path",
-            position.alias("position"),
+
+    def completed(paragraph: Column, place: Column) -> Column:
+        return F.struct(
+            (place + 1).alias("position"),
             F.coalesce(paragraph["episode_id"], "file_episode_id").alias("episode_id"),
-            F.coalesce(paragraph["segment_id"], position).alias("segment_id"),
+            F.coalesce(paragraph["segment_id"], place + 1).alias("segment_id"),
             paragraph["start"].alias("start_s"),
             paragraph["end"].alias("end_s"),
             paragraph["text"].alias("text"),
         )
-        .dropna(subset="text")
+
+    with_text = F.filter(F.transform("elements", completed), lambda paragraph: paragraph["text"].isNotNull())
+    return (
+        spread(files.select("path", "body"))
+        .select("path", computed_once(parse_array(F.col("body"), PARAGRAPH)).alias("elements"))
+        .withColumn("file_episode_id", computed_once(F.get(F.array_compact("elements.episode_id"), 0)))
+        .select("path", computed_once(with_text).alias("paragraphs"))
+        .where(F.array_size("paragraphs") > 0)
     )
 
 
+def stored_paragraphs(files: DataFrame) -> DataFrame:
+    """One row per paragraph of ``with_stored_paragraphs``."""
+    return with_stored_paragraphs(files).select("path", F.inline("paragraphs"))
+
+
+def with_cleaned_texts(files: DataFrame, words: Measured | None) -> DataFrame:
+    """Replace the text of each of a file's ``paragraphs`` by its lemmas, or without ``words`` by its naive words."""
+
+    def cleaned(paragraph: Column, own_words: Column) -> Column:
+        return paragraph.withField("text", F.array_join(own_words, " "))
+
+    texts = F.col("paragraphs.text")
+    if words is None:
+        listed = files.withColumn("lists", F.transform(texts, naive_words))
+    else:
+        listed = with_lemma_lists(files.withColumn("texts", texts), words)
+    return listed.select("path", F.zip_with("paragraphs", "lists", cleaned).alias("paragraphs"))
+
+
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The paths of files that aren't a complete JSON array."""
     return files.where(~is_json_array(F.col("body"))).select("path")
 
 
-def as_paragraph_files(paragraphs: DataFrame, order: str) -> DataFrame:
-    """path and body of one JSON array per path, with its paragraphs sorted by the column ``order``."""
-    element = F.struct("start_s", "end_s", "text", "episode_id", "segment_id").cast(PARAGRAPH)
-    return paragraphs.groupBy("path").agg(json_array(element, [order]).alias("body"))
+def as_paragraph_files(files: DataFrame) -> DataFrame:
+    """path and body, one JSON array, of files ``with_stored_paragraphs``."""
+
+    def element(paragraph: Column) -> Column:
+        fields = (paragraph[name] for name in ("start_s", "end_s", "text", "episode_id", "segment_id"))
+        return F.struct(*fields).cast(PARAGRAPH)
+
+    return files.select("path", to_json_with_nulls(F.transform("paragraphs", element)).alias("body"))
 
 
 def transcripts_as_paragraph_files(folded: DataFrame) -> DataFrame:

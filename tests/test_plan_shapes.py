@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from castline.operators.lemmas import word_table
+from castline.operators.paragraph_files import as_paragraph_files, with_cleaned_texts, with_stored_paragraphs
 from castline.plans import all_queries
+from castline.sources.tables import read_table
 from tests.support import AS_IF_LARGE, settings
 
 QUERIES = all_queries()
@@ -62,6 +65,13 @@ def test_work_within_files_needs_no_shuffle_by_key(plan_of, name):
     assert not re.search("hashpartitioning|rangepartitioning|SinglePartition", plan_of(name))
 
 
+def test_paragraph_files_are_cleaned_where_they_lie(spark, small, capsys):
+    files, lexicon = (read_table(spark, small.folder, name) for name in ("paragraph_files", "lexicon"))
+    as_paragraph_files(with_cleaned_texts(with_stored_paragraphs(files), word_table(lexicon))).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "hashpartitioning" not in plan and plan.count("from_json(") == 2
+
+
 @pytest.mark.parametrize(
     "name, steps",
     [("embedded_page_entries", 0), ("scrape_status", 1), ("search_best_match", 1), ("lemma_frequencies", 2)],

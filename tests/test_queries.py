@@ -68,6 +68,7 @@ SIZE_DEPENDENT = [
     "consensus_walk_ranking",
     "daily_rank_movers",
     "fair_backlog_order",
+    "paragraph_rejoin",
     "paragraph_token_job",
     "queue_backlog",
     "release_cadence",
