@@ -10,6 +10,7 @@ most documents have an empty prefix and drop out before any join.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,13 +18,17 @@ from pyspark.sql import functions as F
 
 from castline.llm.batches import text_or_empty
 from castline.llm.linkage import smallest_reachable, translate
-from castline.llm.shingles import hot_shingles, profile_shingles, shared_runs
+from castline.llm.shingles import hot_shingles, profile_shingles, shared_runs, with_overlaps
+from castline.operators.components import connected_components
 from castline.operators.sizing import Measured, measure
+from castline.operators.unions import union_all
 from castline.scratch import materialize
 from castline.validation import require_between, require_positive_int
 
 # Verifying a pair costs about as much as joining this many prefix rows, plus one for each run to compare.
 _VERIFY_COST = 4
+# No further pivots are tried once a pass leaves more than this share of the meetings among unlinked documents.
+_LEFT_AFTER_USEFUL_PASS = 0.75
 _PREFIX_COLUMNS = ("id", "size", "shared", "matches", "start", "weight")
 
 
@@ -74,12 +79,14 @@ def _choose_prefixes(runs: DataFrame, settings: JoinSettings) -> DataFrame:
         return F.struct(estimate.alias("cost"), F.lit(matches).alias("matches"))
 
     cheapest = F.array_min(F.array(*map(cost, range(1, settings.max_matches + 1))))["matches"]
+    # Counted so, a family's original is its most typical member, and a copy gains nothing from common boilerplate.
+    rarity = size - F.col("shared") + F.sum(F.col("weight") / F.col("frequency"))
     return (
         placed.where(F.col("shared") >= least)
         .groupBy("id", "size", "shared")
         .agg(
             F.least(cheapest, least).alias("matches"),
-            (F.sum(F.col("frequency") * F.col("weight")) / size).alias("typicality"),
+            (1 - rarity / size).alias("typicality"),
             F.collect_list(F.struct("run", "frequency", "start", "weight")).alias("runs"),
         )
     )
@@ -122,24 +129,34 @@ class PrefixIndex:
             .agg(F.sum(in_both).alias("found"))
             .where(F.col("found") >= matches)
         )
-        weights = self.profiles.for_join().select("id", F.map_from_arrays("runs.run", "runs.weight").alias("weights"))
-        common = F.map_zip_with("weights", "other_weights", lambda _, a, b: F.when(a == b, a).otherwise(0))
         overlap = F.col("overlap")
         return (
-            candidates.join(weights, "id")
-            .join(weights.toDF("other_id", "other_weights"), "other_id")
-            .withColumn("overlap", F.aggregate(F.map_values(common), F.lit(0).cast("bigint"), lambda a, b: a + b))
+            with_overlaps(measure(candidates.drop("matches", "found")), self.profiles)
             .where(overlap >= needed)
             .select("id", "other_id", (overlap / (F.col("sizes") - overlap)).alias("jaccard"))
         )
 
-    def _links_to_pivots(self) -> DataFrame:
-        """The links between each run's most typical document and its others: one meeting per prefix row."""
+    def _links_to_pivots(self, eligible: DataFrame) -> DataFrame:
+        """The links between each run's most typical ``eligible`` document and all others: a meeting per prefix row."""
         prefixes = self._prefixes()
-        pivots = prefixes.groupBy("run", "tiles").agg(F.max(F.struct("typicality", *_PREFIX_COLUMNS)).alias("pivot"))
+        pivots = eligible.groupBy("run", "tiles").agg(F.max(F.struct("typicality", *_PREFIX_COLUMNS)).alias("pivot"))
         pivots = _as_other(_in_every_tile(pivots.select("run", "tiles", "pivot.*")), "run", "tile")
         return self._verified(prefixes.join(pivots, ["run", "tile"]).where(F.col("id") != F.col("other_id")))
 
+    def _cheap_links(self) -> DataFrame:
+        """Links to pivots. Documents left unlinked supply further pivots as long as that saves meetings."""
+        unlinked, found = self._prefixes(), []
+        cost, before = unlinked.count(), math.inf
+        while True:
+            links = measure(self._links_to_pivots(unlinked).select("id", "other_id"))
+            found.append(links.frame)
+            ends = links.for_join(links.frame.select(F.explode(F.array("id", "other_id")).alias("id")))
+            unlinked = materialize(unlinked.join(ends, "id", "left_anti"))
+            meetings = unlinked.groupBy("run").count().selectExpr("sum(count / 2 * (count - 1))").first()[0] or 0
+            if meetings <= cost or meetings > _LEFT_AFTER_USEFUL_PASS * before:
+                return union_all(found)
+            before = meetings
+
     def _links_between_hubs(self, prefixes: DataFrame) -> DataFrame:
         """Every link whose documents differ in the column hub. A run's documents of one hub meet others as one row."""
         size, matches, hub = F.col("size"), F.col("matches"), F.col("hub").alias("other_hub")
@@ -170,14 +187,13 @@ class PrefixIndex:
     def groups(self) -> DataFrame:
         """``members`` with component_id, the smallest id that a chain of links reaches.
 
-        Documents first link to pivots, and take the most typical one as their hub. Those of one hub are connected
-        already, so the full join skips their pairs, and a group of near copies costs in proportion to its size.
+        Documents first link to pivots, and all that these links connect get one hub. The full join skips the pairs
+        within a hub, so a group of near copies costs in proportion to its size, however many pivots it has.
         """
-        to_pivots = materialize(self._links_to_pivots())
-        rated = to_pivots.join(self.profiles.for_join().selectExpr("id AS other_id", "typicality"), "other_id")
-        hubs = measure(rated.groupBy("id").agg(F.max(F.struct("typicality", "other_id"))["other_id"].alias("hub")))
+        to_pivots = self._cheap_links()
+        hubs = measure(connected_components(to_pivots))
         others = self._links_between_hubs(translate(self._prefixes(), "id", hubs, "hub"))
-        links = to_pivots.unionByName(materialize(others)).select("id", "other_id")
+        links = to_pivots.union(materialize(others.select("id", "other_id")))
         return translate(self.members, "representative", smallest_reachable(links, hubs), "component_id")
 
 

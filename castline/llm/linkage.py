@@ -19,7 +19,7 @@ def translate(rows: DataFrame, column: str, mapping: Measured, into: str | None
 def smallest_reachable(links: DataFrame, hubs: Measured) -> Measured:
     """A mapping from every end of a two-column frame of links to the smallest id that it can reach.
 
-    ``hubs`` maps some ids to one that they are linked with. Merging these first leaves little of a dense group to the
+    ``hubs`` maps some ids to one that they can reach. Merging these first leaves little of a dense group to the
     passes of the general search.
     """
     links = links.toDF("a", "b")

@@ -7,6 +7,7 @@ documents share is then one row for each, and shingles that occur once leave no
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -18,12 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castline.llm.batches import add_columns, offsets_of, slices
+from castline.operators.sizing import Measured
 
 _SLICE_BYTES = 4 * 1024 * 1024
 _POSTINGS_PER_BUCKET = 1_000_000
 _MIN_BUCKETS = 256
 _MIN_REPEATS_IN_SLICE = 4
 _MAX_HOT_SHINGLES = 1 << 20
+_PAIRS_PER_CELL = 1_000_000
+_PROFILE_BYTES_PER_BLOCK = 128 * 1024 * 1024
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
@@ -148,3 +152,43 @@ def shared_runs(texts: DataFrame, width: int, postings: int, hot: pa.Table) -> D
         .groupBy("id", "run", "frequency")
         .agg(F.sum("weight").alias("weight"))
     )
+
+
+def _count_overlaps(pairs: pa.Table, documents: pa.Table) -> pa.Table:
+    """One cell's pairs with their overlap. A document's runs are marked once, and all its partners read the marks."""
+    pairs = pairs.sort_by("id")
+    ours, theirs = (pc.index_in(pairs[end], documents["id"].combine_chunks()).to_numpy() for end in ("id", "other_id"))
+    coded = pc.list_flatten(documents["run"]).combine_chunks().dictionary_encode()
+    runs, weights = coded.indices.to_numpy(), pc.list_flatten(documents["weight"]).to_numpy()
+    lengths = pc.list_value_length(documents["run"]).to_numpy()
+    bounds = offsets_of(lengths)
+    marked, overlaps = np.zeros(len(coded.dictionary), bool), np.zeros(len(pairs), np.int64)
+    for start, stop in pairwise([*np.flatnonzero(_opens_group(ours)).tolist(), len(pairs)]):
+        own, partners = runs[bounds[ours[start]] : bounds[ours[start] + 1]], theirs[start:stop]
+        offsets = offsets_of(lengths[partners])
+        places = np.arange(offsets[-1]) + np.repeat(bounds[partners] - offsets[:-1], lengths[partners])
+        marked[own] = True
+        overlaps[start:stop] = np.add.reduceat(weights[places] * marked[runs[places]], offsets[:-1])
+        marked[own] = False
+    return pairs.drop_columns("cell").append_column("overlap", pa.array(overlaps))
+
+
+def with_overlaps(pairs: Measured, profiles: Measured) -> DataFrame:
+    """Add overlap, the number of shingles that id and other_id share. ``profiles`` has each id's runs.
+
+    Documents are dealt into blocks, and the pairs between two blocks make a cell. A document's runs go once to each
+    cell that needs them, however many partners it has there.
+    """
+    cores = pairs.frame.sparkSession.sparkContext.defaultParallelism
+    cells = max(4 * cores, pairs.rows / _PAIRS_PER_CELL)
+    blocks = math.ceil(max(math.sqrt(cells), profiles.size_bytes / _PROFILE_BYTES_PER_BLOCK))
+    ours, theirs = (F.pmod(F.xxhash64(end), blocks) for end in ("id", "other_id"))
+    cell = ours * blocks + theirs
+    wanted = pairs.frame.select(cell.alias("cell"), F.explode(F.array("id", "other_id")).alias("id")).distinct()
+    documents = wanted.join(profiles.frame.select("id", "runs.run", "runs.weight"), "id")
+    # The cost is in comparisons, not bytes, so the number of tasks is fixed rather than chosen by size.
+    by_cell, needed = (
+        rows.repartition(max(cores, blocks**2 // 4), "cell").groupBy("cell")
+        for rows in (pairs.frame.withColumn("cell", cell), documents)
+    )
+    return by_cell.cogroup(needed).applyInArrow(_count_overlaps, f"{pairs.frame.schema.toDDL()}, overlap bigint")

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import itertools
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castline.operators.sizing import Measured, measure
-from castline.scratch import materialize
+from castline.scratch import materialize, scratch_folder
+from castline.sources.tables import replace_table
+
+# A checkpoint inherits Spark's size estimate, which the joins of a pass cube. After a dozen passes that number has
+# millions of digits and planning takes longer than any work. A Parquet file starts again from its true size.
+_PASSES_PER_FILE = 3
 
 
 def _relabel(rows: DataFrame, column: str, parents: Measured) -> DataFrame:
@@ -44,3 +50,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         else:
             labels = materialize(_relabel(labels, "component", parents).select("node", "component"))
         edges = _undirected(_relabel(_relabel(edges.frame, "a", parents), "b", parents))
+        if edges.rows and (salt + 1) % _PASSES_PER_FILE == 0:
+            edges = replace(edges, frame=replace_table(edges.frame, scratch_folder(links.sparkSession, "edges")))

@@ -86,6 +86,21 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
     assert sum(met) < 10 * len(texts)
 
 
+def test_near_copies_around_several_pivots_are_not_paired_up(spark, monkeypatch):
+    words = [f"w{number}" for number in range(200)]
+    editions = [words[start : start + 120] for start in range(0, 60, 6)]
+    texts = [" ".join([*editions[number % len(editions)], f"own{number}"]) for number in range(1000)]
+    verify, met = PrefixIndex._verified, []
+
+    def counting(index, meetings):
+        met.append(meetings.select("id", "other_id").distinct().count())
+        return verify(index, meetings)
+
+    monkeypatch.setattr(PrefixIndex, "_verified", counting)
+    assert tuples_of(build_index(numbered(spark, texts)).groups().select("component_id").distinct()) == [(0,)]
+    assert sum(met) < 20 * len(texts)
+
+
 def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
     rows = [(2, "a b"), (2, "a b"), (3, "a b"), (None, "a b"), (4, "c"), (4, "d"), (5, None)]
     docs = spark.createDataFrame(rows, TEXTS).select(F.lit("x").alias("id"), "*", F.lit(0).alias("component_id"))

@@ -80,6 +80,12 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert tuples_of(groups, "nodes") == [(sorted(chain),), (sorted(star),)]
 
 
+def test_size_estimates_stay_short_over_many_passes_of_components(spark):
+    components = connected_components(spark.range(60, numPartitions=1).selectExpr("id", "id + 1"))
+    assert components.select("component").distinct().count() == 1
+    assert int(str(components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 10**200
+
+
 def test_only_what_is_measured_to_be_small_is_broadcast(spark):
     side = measure(spark.range(100).selectExpr("id", "struct(repeat('x', 1000)) AS payload"))
     assert side.rows == 100
