@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from castline.functions.batches import in_small_batches
+
 SLICE_BYTES = 2560 * 1024
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
 _ROW_BYTES = 256
 _ELEMENT_BYTES = 4
 
@@ -57,11 +58,7 @@ def add_columns(
     """Add the columns of ``schema``, replacing those of the same name. Only ``inputs`` leave the JVM.
 
     Each task calls ``start`` once and applies the function it returns to slices, which are sized by the first input.
-    By default Spark hands over up to 64 MiB of texts at once, which both sides then hold several times outside the
-    heap. So the session gets a smaller limit, unless it has one of its own.
     """
-    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     outputs = StructType.fromDDL(schema)
     fields = list(to_arrow_type(outputs))
 
@@ -81,7 +78,7 @@ def add_columns(
     packed = private_name()
     arguments = F.struct(*(column.alias(f"input{number}") for number, column in enumerate(inputs)))
     unpacked = {name: F.col(packed)[name] for name in outputs.names}
-    return rows.withColumn(packed, once(arguments)).withColumns(unpacked).drop(packed)
+    return in_small_batches(rows).withColumn(packed, once(arguments)).withColumns(unpacked).drop(packed)
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

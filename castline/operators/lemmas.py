@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castline.functions.arrays import collect_in_order
-from castline.functions.batches import in_slices, lists_by_owner
+from castline.functions.batches import in_slices, in_small_batches, lists_by_owner
 from castline.functions.text import NOT_PLAIN, plain_words
 from castline.operators.sizing import Measured, measure
 
@@ -125,8 +125,8 @@ def with_postings(files: DataFrame, words: Measured) -> DataFrame:
     """
     others = [name for name in files.columns if name != "texts"]
     if words.is_small:
-        indexed = files.select(*others, _in_place(_postings, _POSTINGS, words, "texts").alias("postings"))
-        return indexed.where(F.array_size("postings") > 0)
+        postings = _in_place(_postings, _POSTINGS, words, "texts").alias("postings")
+        return in_small_batches(files).select(*others, postings).where(F.array_size("postings") > 0)
     paragraphs = files.select(*others, F.posexplode("texts").alias("place", "text"))
     tokens = paragraphs.select(*others, "place", F.explode(plain_words(F.col("text"))).alias("word"))
     return (

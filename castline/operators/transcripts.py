@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castline.functions.arrays import computed_once
+from castline.functions.batches import in_small_batches
 from castline.functions.paragraphs import MAX_PARAGRAPH_CHARS, MAX_PAUSE_SECONDS, fold_paragraphs
 from castline.functions.text import count_words, split_lines
 from castline.functions.timecodes import is_segment, looks_timed, parse_segment
@@ -47,7 +48,7 @@ def with_paragraphs(
 ) -> DataFrame:
     """Each file with the array of its ``paragraphs`` in place of its body."""
     folded = fold_paragraphs(F.col("body"), max_pause, max_chars, clock_unit)
-    return spread(files).select(*_file_columns(files), folded.alias("paragraphs"))
+    return spread(in_small_batches(files)).select(*_file_columns(files), folded.alias("paragraphs"))
 
 
 def paragraph_rows(folded: DataFrame) -> DataFrame:
