@@ -98,7 +98,8 @@ def with_lemmas(paragraphs: DataFrame, words: Measured) -> DataFrame:
     """
     others = [name for name in paragraphs.columns if name != "text"]
     if words.is_small:
-        return paragraphs.select(*others, _in_place(_lemma_lists, "array<string>", words, "text").alias("finished"))
+        finished = _in_place(_lemma_lists, "array<string>", words, "text").alias("finished")
+        return in_small_batches(paragraphs).select(*others, finished)
     tokens = paragraphs.select(*others, F.posexplode_outer(plain_words(F.col("text"))).alias("_place", "word"))
     finished = F.array_compact(collect_in_order(F.col("lemma"), "_place")).alias("finished")
     return _look_up(tokens, words).groupBy(*others).agg(finished)
@@ -111,7 +112,8 @@ def with_lemma_lists(files: DataFrame, words: Measured) -> DataFrame:
     """
     others = [name for name in files.columns if name != "texts"]
     if words.is_small:
-        return files.select(*others, _in_place(_paragraph_lists, "array<array<string>>", words, "texts").alias("lists"))
+        lists = _in_place(_paragraph_lists, "array<array<string>>", words, "texts").alias("lists")
+        return in_small_batches(files).select(*others, lists)
     paragraphs = with_lemmas(files.select("path", F.posexplode("texts").alias("place", "text")), words)
     lists = paragraphs.groupBy("path").agg(collect_in_order(F.col("finished"), "place").alias("lists"))
     return lists if others == ["path"] else files.select(others).join(lists, "path")

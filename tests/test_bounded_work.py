@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from castline.functions import paragraphs
 from castline.functions.batches import in_slices
+from castline.operators import lemmas
 from castline.operators.transcripts import with_paragraphs
 from tests.support import settings, tuples_of
 
@@ -33,3 +34,10 @@ def test_transcripts_are_folded_in_small_batches(long_texts, monkeypatch):
     refuse_large_batches(monkeypatch, paragraphs)
     folded = with_paragraphs(long_texts.withColumnRenamed("text", "body"))
     assert tuples_of(folded.selectExpr("sum(length(paragraphs[0].text))")) == [(24_000_000,)]
+
+
+def test_paragraphs_are_lemmatized_in_small_batches(spark, long_texts, monkeypatch):
+    refuse_large_batches(monkeypatch, lemmas)
+    lexicon = spark.createDataFrame([("the", None, True)], "form string, lemma string, is_stopword boolean")
+    finished = lemmas.with_lemmas(long_texts, lemmas.word_table(lexicon))
+    assert tuples_of(finished.selectExpr("count_if(endswith(element_at(finished, -1), 'xxx'))")) == [(600,)]
