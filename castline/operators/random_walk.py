@@ -5,29 +5,53 @@ to the solution of ``visits = 1 + damping * inflow(visits)``. That form needs no
 iterating; it is scaled to 1 per graph at the end.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from castline.operators.sizing import measure
+from castline.operators.sizing import measure, task_count
 from castline.scratch import materialize
 from castline.validation import require_between
 
 _STEPS_PER_CHECKPOINT = 6
+_MOVES_PER_TASK = 4_000_000
+# Changes that fade at least this slowly, compared with the damping itself, come from walkers caught in loops.
+_SLOW_FADING = 0.7
 
 
-def _iterate(moves: DataFrame, start: float, tolerance: float) -> DataFrame:
-    """One join and one partial aggregation per step. The sums arrive partitioned for the next join."""
-    visits = moves.where("id = target_id").select("id", F.lit(start).alias("visits"))
+def _advance(visits: DataFrame, moves: DataFrame, tasks: int) -> tuple[DataFrame, float]:
+    """The visits some steps later, and the largest share by which the last step changed any."""
     inflow = F.expr("1 + sum(visits * chance) AS visits")
     before = F.expr("max(visits) FILTER (WHERE chance = 0) AS before")
+    for _ in range(_STEPS_PER_CHECKPOINT):
+        arriving = moves.join(visits.select("id", "visits").repartition(tasks, "id").hint("shuffle_hash"), "id")
+        visits = arriving.groupBy("target_id").agg(inflow, before).withColumnRenamed("target_id", "id")
+    last_step = Observation()
+    visits = materialize(visits.observe(last_step, F.expr("max(abs(visits - before) / visits) AS change")))
+    return visits.drop("before"), last_step.get["change"] or 0
+
+
+def _extrapolate(earlier: DataFrame, later: DataFrame, fading: float) -> DataFrame:
+    """Remove the part of the error that shrank to exactly the share ``fading`` (Haveliwala et al. 2003)."""
+    both = later.union(earlier.withColumn("visits", -fading * F.col("visits")))
+    return both.groupBy("id").agg(F.greatest(F.sum("visits") / (1 - fading), F.lit(1.0)).alias("visits"))
+
+
+def _iterate(moves: DataFrame, tasks: int, damping: float, tolerance: float) -> DataFrame:
+    """Step until the visits are settled. ``moves`` lies in ``tasks`` partitions by id, and only sums leave them."""
+    visits = moves.where("id = target_id").select("id", F.lit(1 / (1 - damping)).alias("visits"))
+    fading = damping**_STEPS_PER_CHECKPOINT
+    faded, last_change = 1.0, math.inf
     while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            arriving = moves.join(visits.select("id", "visits").hint("shuffle_hash"), "id")
-            visits = arriving.groupBy("target_id").agg(inflow, before).withColumnRenamed("target_id", "id")
-        last_step = Observation()
-        visits = materialize(visits.observe(last_step, F.expr("max(abs(visits - before) / visits) AS change")))
-        if (last_step.get["change"] or 0) <= tolerance:
-            return visits.drop("before")
+        later, change = _advance(visits, moves, tasks)
+        if change <= tolerance:
+            return later
+        faded *= fading
+        # Extrapolating can multiply other errors by 2 / (1 - fading), so it waits until even those end up halved.
+        if 4 * faded < 1 - fading and change > _SLOW_FADING * fading * last_change:
+            later, faded = _extrapolate(visits, later, fading), 1.0
+        visits, last_change = later, change
 
 
 def walk_shares(votes: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -38,16 +62,23 @@ def walk_shares(votes: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
     """
     require_between("damping", damping, 0.01, 0.99)
     require_between("tolerance", tolerance, 1e-12, 0.1)
-    start = 1 / (1 - damping)
     cast = votes.groupBy("graph", "node").agg(F.sum("votes").alias("cast"), F.count("*").alias("edges"))
     # The ids are checkpointed with the nodes, so a retried task can't give them out differently.
     nodes = measure(cast.withColumn("id", F.monotonically_increasing_id()))
-    moves = (
+    moves = measure(
         votes.join(nodes.for_join(), ["graph", "node"])
         .join(nodes.for_join(nodes.frame.selectExpr("graph", "node AS target", "id AS target_id")), ["graph", "target"])
         .select("id", "target_id", (damping * F.col("votes") / F.greatest("cast", F.lit(1))).alias("chance"))
     )
-    visits = _iterate(materialize(moves), start, tolerance)
+    # Every task sends one sum per target that it reaches, so few large tasks shuffle least.
+    tasks = task_count(votes.sparkSession, moves.rows, _MOVES_PER_TASK)
+    placed = moves.frame.repartition(tasks, "id").persist()
+    try:
+        # Spark knows how a cache is partitioned only once it is filled.
+        placed.count()
+        visits = _iterate(placed, tasks, damping, tolerance)
+    finally:
+        placed.unpersist()
     visits = materialize(visits.join(nodes.for_join(), "id").select("graph", "node", "visits"))
     totals = nodes.for_join(visits.groupBy("graph").agg(F.sum("visits").alias("total")))
     return visits.join(totals, "graph").selectExpr("graph", "node", "visits / total AS score")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from castline.functions import paragraphs
 from castline.functions.batches import in_slices
 from castline.operators import lemmas
+from castline.operators.random_walk import walk_shares
 from castline.operators.transcripts import with_paragraphs
 from tests.support import settings, tuples_of
 
@@ -41,3 +42,20 @@ def test_paragraphs_are_lemmatized_in_small_batches(spark, long_texts, monkeypat
     lexicon = spark.createDataFrame([("the", None, True)], "form string, lemma string, is_stopword boolean")
     finished = lemmas.with_lemmas(long_texts, lemmas.word_table(lexicon))
     assert tuples_of(finished.selectExpr("count_if(endswith(element_at(finished, -1), 'xxx'))")) == [(600,)]
+
+
+def test_a_walk_that_ends_in_a_loop_settles_in_few_steps(spark, monkeypatch):
+    edges = [(0, 1), (1, 0), *((node, 0) for node in range(2, 10))]
+    rows = [("us", *edge, 1) for edge in edges] + [("us", node, node, 0) for node in range(10)]
+    votes = spark.createDataFrame(rows, "graph string, node int, target int, votes bigint")
+    checkpoint, checkpointed = type(votes).checkpoint, []
+
+    def counting(frame, eager):
+        checkpointed.append(frame)
+        return checkpoint(frame, eager)
+
+    monkeypatch.setattr(type(votes), "checkpoint", counting)
+    first = 0.015 * (1 + 9 * 0.85) / (1 - 0.85**2)
+    scores = [score for _, score in tuples_of(walk_shares(votes), "node", "score")]
+    assert scores == pytest.approx([first, 0.015 + 0.85 * first, *[0.015] * 8], rel=1e-9)
+    assert len(checkpointed) <= 8
