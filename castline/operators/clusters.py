@@ -19,6 +19,7 @@ from castline.operators.charts import title_forms, with_chart_date, with_normali
 from castline.operators.components import connected_components
 from castline.operators.form_clusters import (
     NODE_KEY,
+    PairFinder,
     claims_by_threshold,
     claims_of,
     find_claims,
@@ -72,9 +73,13 @@ def _daily_spellings(entries: DataFrame, extra_keys: Sequence[str], form: TitleF
 
 
 def _cluster_days(
-    entries: DataFrame, thresholds: Sequence[float], extra_keys: Sequence[str] = (), form: TitleForm = sort_words
+    entries: DataFrame,
+    thresholds: Sequence[float],
+    extra_keys: Sequence[str] = (),
+    form: TitleForm = sort_words,
+    find_pairs: PairFinder = pairs_unless_crowded,
 ) -> _ClusteredDays:
-    period, sizes = F.floor(F.unix_date("scope") / _DAYS_PER_PERIOD).alias("period"), Observation()
+    period, sizes = F.date_sub("scope", F.pmod(F.unix_date("scope"), _DAYS_PER_PERIOD)).alias("period"), Observation()
     counts = F.approx_count_distinct("form"), F.approx_count_distinct(F.xxhash64("form", period))
     spellings = measure(_daily_spellings(entries, extra_keys, form).observe(sizes, *counts, F.avg(F.length("form"))))
     form_count, form_periods, mean_length = sizes.get.values()
@@ -88,7 +93,7 @@ def _cluster_days(
     nodes, pairs = concurrently(
         entries.sparkSession,
         lambda: first_of_form(spellings.frame),
-        lambda: pairs_unless_crowded(forms, by_period, min(thresholds)),
+        lambda: find_pairs(forms, by_period, min(thresholds)),
     )
     return _ClusteredDays(spellings, nodes, claims_by_threshold(nodes, pairs, thresholds))
 
@@ -100,9 +105,14 @@ def _with_leader(titles: DataFrame, nodes: Measured, claims: DataFrame, name: st
     return labelled.withColumn(name, F.coalesce("leader", "first.normalized_title")).drop("first", "leader")
 
 
-def daily_labels(entries: DataFrame, threshold: float = CLUSTER_THRESHOLD, form: TitleForm = sort_words) -> DataFrame:
+def daily_labels(
+    entries: DataFrame,
+    threshold: float = CLUSTER_THRESHOLD,
+    form: TitleForm = sort_words,
+    find_pairs: PairFinder = pairs_unless_crowded,
+) -> DataFrame:
     """chart_date, podcast_title and clustered_title of every spelling, ready to be joined to the entries."""
-    spellings, nodes, claims = _cluster_days(entries, [threshold], form=form)
+    spellings, nodes, claims = _cluster_days(entries, [threshold], form=form, find_pairs=find_pairs)
     labelled = _with_leader(spellings.frame, nodes, claims, "clustered_title")
     return spellings.for_join(labelled.selectExpr("scope AS chart_date", "podcast_title", "clustered_title"))
 

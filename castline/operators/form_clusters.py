@@ -27,6 +27,9 @@ from castline.validation import require_between
 
 NODE_KEY = ["scope", "form"]
 
+# Does the work of ``pairs_unless_crowded``. It may also give similar pairs of other texts.
+PairFinder = Callable[[Measured, Measured, float], Measured | None]
+
 # Ordinary titles have fewer similar pairs than there are titles. With this many times as many, they are crowded.
 _PAIRS_PER_FORM = 20
 
@@ -73,10 +76,15 @@ def _crowd_members(forms: Measured, threshold: float) -> DataFrame | None:
     return members if len(members.take(too_many)) == too_many else None
 
 
-def pairs_unless_crowded(forms: Measured, by_period: Measured, threshold: float) -> Measured | None:
+def pairs_unless_crowded(
+    forms: Measured,
+    by_period: Measured,
+    threshold: float,
+    search: Callable[[Measured, float], DataFrame] = pairs_within,
+) -> Measured | None:
     """The similar pairs of texts that share a period, or None if a crowd among the ``forms`` makes them too many."""
     require_between("threshold", threshold, 0, 100)
-    return measure(pairs_within(by_period, threshold)) if _crowd_members(forms, threshold) is None else None
+    return measure(search(by_period, threshold)) if _crowd_members(forms, threshold) is None else None
 
 
 def _claims_from_pairs(

@@ -20,6 +20,7 @@ from castline.operators.charts import (
     with_normalized_title,
 )
 from castline.operators.clusters import CLUSTER_THRESHOLD, TITLE_FORMS, WORD_SORTED, daily_labels
+from castline.operators.form_clusters import PairFinder, pairs_unless_crowded
 from castline.operators.ordered import top_per_group
 from castline.operators.sizing import measure
 from castline.schemas import ENTRY_COLUMNS, ENTRY_KEY, LIST_KEY
@@ -161,7 +162,10 @@ def roll_up(clustered: DataFrame, prefer_known_id: bool = False, with_charts: bo
 
 
 def clustered_entries(
-    entries: DataFrame, settings: RankingSettings = RankingSettings(), keep_copies: bool = False
+    entries: DataFrame,
+    settings: RankingSettings = RankingSettings(),
+    keep_copies: bool = False,
+    find_pairs: PairFinder = pairs_unless_crowded,
 ) -> DataFrame:
     """The scored entries that have a title, with their clustered_title.
 
@@ -173,7 +177,7 @@ def clustered_entries(
     scored, labels = concurrently(
         entries.sparkSession,
         lambda: scored_entries(selected, settings.top, keep_copies),
-        lambda: daily_labels(entries, settings.cluster_threshold, TITLE_FORMS[settings.similarity]),
+        lambda: daily_labels(entries, settings.cluster_threshold, TITLE_FORMS[settings.similarity], find_pairs),
     )
     return scored.join(labels, ["chart_date", "podcast_title"])
 
@@ -204,13 +208,16 @@ def best_shows(shows: DataFrame, limit: int) -> DataFrame:
 
 
 def rank_shows(
-    entries: DataFrame, settings: RankingSettings = RankingSettings(), with_charts: bool = True
+    entries: DataFrame,
+    settings: RankingSettings = RankingSettings(),
+    with_charts: bool = True,
+    find_pairs: PairFinder = pairs_unless_crowded,
 ) -> DataFrame:
     """The master ranking: the best shows of each day and country, with scores from 0 to 1.
 
     Without ``with_charts`` it lacks the lists of platforms and genres, which saves a shuffle.
     """
-    shows = roll_up(clustered_entries(entries, settings), settings.prefer_known_id, with_charts)
+    shows = roll_up(clustered_entries(entries, settings, find_pairs=find_pairs), settings.prefer_known_id, with_charts)
     return best_shows(shows, settings.limit).select(
         *RANKING_KEY,
         "position",

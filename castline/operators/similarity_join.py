@@ -129,11 +129,14 @@ def _search(postings: DataFrame, load: int, threshold: float) -> DataFrame:
     return similar_in_cells(placed, threshold, _tasks_for(spark, load))
 
 
+def _each_pair_once(found: DataFrame) -> DataFrame:
+    ordered = found.selectExpr("least(text_a, text_b) AS text_a", "greatest(text_a, text_b) AS text_b", "similarity")
+    return ordered.where("text_a != text_b").distinct()
+
+
 def pairs_from_postings(texts: Measured, postings: DataFrame, threshold: float) -> DataFrame:
     """text_a < text_b and similarity of the similar texts that meet in ``postings``."""
-    found = _search(postings.withColumn("side", F.lit(BOTH)), _load(texts), threshold).where("text_a != text_b")
-    ordered = found.selectExpr("least(text_a, text_b) AS text_a", "greatest(text_a, text_b) AS text_b", "similarity")
-    return ordered.distinct()
+    return _each_pair_once(_search(postings.withColumn("side", F.lit(BOTH)), _load(texts), threshold))
 
 
 def pairs_within(texts: Measured, threshold: float) -> DataFrame:
@@ -148,6 +151,11 @@ def matches_between(left: Measured, right: Measured, threshold: float) -> DataFr
     return _search(postings, _load(left, right), threshold).distinct()
 
 
+def pairs_involving(some: Measured, texts: Measured, threshold: float) -> DataFrame:
+    """Those ``pairs_within`` the texts that have one of ``some`` at either end."""
+    return _each_pair_once(matches_between(some, texts, threshold))
+
+
 def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     """Every pair text_a < text_b of non-empty texts with at least this similarity. ``texts`` has one column."""
     require_between("threshold", threshold, 0, 100)

@@ -11,6 +11,7 @@ from castline.scratch import materialize
 from castline.sources.dated_table import DatedTable
 from castline.sources.merge_table import MergeTable, all_rows
 from castline.streaming.base import StreamJob
+from castline.streaming.known_pairs import KnownPairs
 
 _ENTRIES = f"chart_date date, {CHART_ENTRIES}"
 MASTER_RANKING = (
@@ -23,7 +24,8 @@ class LiveRankings(StreamJob):
     """Ranks the days that a batch touches again, from all their entries so far, and replaces only those.
 
     One late row can shorten every list of its country or change which title leads a cluster, so a
-    day's ranking can't be patched. Days are independent of each other, though.
+    day's ranking can't be patched. Days are independent of each other, though, and most titles recur, so
+    the costly search for similar ones is kept from batch to batch.
     """
 
     input_schema = CHART_ENTRIES
@@ -35,6 +37,7 @@ class LiveRankings(StreamJob):
         self._settings = settings
         self._received = MergeTable(spark, f"{self.output_dir}/entries", _ENTRIES, all_rows, by_day="chart_date")
         self._rankings = DatedTable(spark, f"{self.output_dir}/rankings", MASTER_RANKING, bounded=True)
+        self._pairs = KnownPairs(spark, f"{self.output_dir}/title-pairs")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return with_chart_date(arrivals)
@@ -45,7 +48,7 @@ class LiveRankings(StreamJob):
         if not touched:
             return
         entries = self._received.read([day for (day,) in touched])
-        ranking = rank_shows(entries, self._settings, with_charts=False)
+        ranking = rank_shows(entries, self._settings, with_charts=False, find_pairs=self._pairs.find)
         written, _ = self._rankings.write(materialize(ranking))
         self._rankings.write_empty((touched - written) & self._rankings.finished())
 

@@ -1,13 +1,18 @@
 """What one task holds, and what is shuffled or searched again, stays bounded as tables grow."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from castline.functions import paragraphs
 from castline.functions.batches import in_slices
-from castline.operators import lemmas
+from castline.operators import lemmas, similarity_join
 from castline.operators.random_walk import walk_shares
 from castline.operators.transcripts import with_paragraphs
+from castline.schemas import CHART_ENTRIES
+from castline.streaming.rankings import LiveRankings
+from castline.streaming.replay import replay
 from tests.support import settings, tuples_of
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -59,3 +64,25 @@ def test_a_walk_that_ends_in_a_loop_settles_in_few_steps(spark, monkeypatch):
     scores = [score for _, score in tuples_of(walk_shares(votes), "node", "score")]
     assert scores == pytest.approx([first, 0.015 + 0.85 * first, *[0.015] * 8], rel=1e-9)
     assert len(checkpointed) <= 8
+
+
+def chart(spark, day, titles):
+    scraped_at = datetime(2024, 9, day, 6, tzinfo=UTC)
+    rows = [(day, "site", "app", "us", "news", rank, title, scraped_at, "") for rank, title in enumerate(titles, 1)]
+    return spark.createDataFrame(rows, CHART_ENTRIES).coalesce(1)
+
+
+def test_live_rankings_search_only_for_new_titles(spark, tmp_path, monkeypatch):
+    postings, searched = similarity_join.gram_postings, []
+
+    def recording(texts, threshold):
+        searched[-1].append(texts.frame.count())
+        return postings(texts, threshold)
+
+    monkeypatch.setattr(similarity_join, "gram_postings", recording)
+    days = {2: ["morning brief", "garden talk"], 3: ["morning briefs"], 4: ["morning briefs", "morning brief"]}
+    for day, titles in days.items():
+        searched.append([])
+        stored = replay(LiveRankings(spark, f"{tmp_path}/in", f"{tmp_path}/out"), [chart(spark, day, titles)])
+    assert searched == [[2], [1, 3], []]
+    assert tuples_of(stored.where("day(chart_date) = 4"), "clustered_title", "rank") == [("morning briefs", 1.5)]
