@@ -9,7 +9,7 @@ from castline.operators.charts import DEFAULT_TOP, named_entries
 from castline.operators.ordered import consecutive_runs
 from castline.operators.random_walk import walk_shares
 from castline.operators.ranking import CHART_KEY, RankingSettings, clustered_entries
-from castline.operators.sizing import measure
+from castline.operators.sizing import measure, task_count
 from castline.schemas import ENTRY_KEY, LIST_KEY
 from castline.scratch import materialize
 
@@ -18,13 +18,15 @@ SKETCH_PRECISION = 14
 EVERYTHING = "*"
 
 _RANKS_PER_BLOCK = 4096
+_PLACINGS_PER_TASK = 1_000_000
 
 
 def rank_movements(entries: DataFrame) -> DataFrame:
     """Compare each list with its previous scrape: every show is new, dropped, up, down or the same.
 
     Every entry counts twice in one aggregation, on its own day and on its list's next day. The only
-    window runs over a list's days.
+    window runs over a list's days. There are about as many groups as entries, so aggregating before the
+    shuffle would only fill memory. Rows are dealt out first, to more tasks the more there are.
     """
     named = named_entries(entries)
     days = Window.partitionBy(*LIST_KEY).orderBy("chart_date")
@@ -48,9 +50,11 @@ def rank_movements(entries: DataFrame) -> DataFrame:
         .when(rank > previous, "down")
         .otherwise("same")
     )
+    placing = ["later_date", *LIST_KEY, "normalized_title"]
     return (
         named.join(calendar.for_join(), ["chart_date", *LIST_KEY])
-        .groupBy("later_date", *LIST_KEY, "normalized_title", "previous_date")
+        .repartition(task_count(entries.sparkSession, 2 * entries.count(), _PLACINGS_PER_TASK), *placing)
+        .groupBy(*placing, "previous_date")
         .agg(
             F.min(F.when(day == F.col("later_date"), rank)).alias("rank"),
             F.min(F.when(day == F.col("previous_date"), rank)).alias("previous_rank"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from castline.functions import paragraphs
 from castline.functions.batches import in_slices
-from castline.operators import lemmas, similarity_join
+from castline.operators import chart_history, lemmas, similarity_join
 from castline.operators.random_walk import walk_shares
 from castline.operators.transcripts import with_paragraphs
 from castline.schemas import CHART_ENTRIES
@@ -86,3 +86,11 @@ def test_live_rankings_search_only_for_new_titles(spark, tmp_path, monkeypatch):
         stored = replay(LiveRankings(spark, f"{tmp_path}/in", f"{tmp_path}/out"), [chart(spark, day, titles)])
     assert searched == [[2], [1, 3], []]
     assert tuples_of(stored.where("day(chart_date) = 4"), "clustered_title", "rank") == [("morning briefs", 1.5)]
+
+
+def test_rank_movements_take_more_tasks_for_more_entries(spark, monkeypatch):
+    monkeypatch.setattr(chart_history, "_PLACINGS_PER_TASK", 100, raising=False)
+    titles = [f"title{number}x" for number in range(300)]
+    moved = chart_history.rank_movements(chart(spark, 2, titles).union(chart(spark, 3, titles[::-1])))
+    per_task = [rows for _, rows in tuples_of(moved.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 300 and max(per_task) <= 50
