@@ -49,7 +49,7 @@ _DAYS_PER_PERIOD = 32
 class _ClusteredDays(NamedTuple):
     """Every day's clustering, with the day as the scope."""
 
-    # Each day's distinct titles with their form, their row_count and where they were first seen.
+    # Each day's distinct titles with their form, row_count and best_rank, and where they were first seen.
     spellings: Measured
     nodes: Measured
     claims: DataFrame
@@ -62,10 +62,10 @@ def _daily_spellings(entries: DataFrame, extra_keys: Sequence[str], form: TitleF
     return (
         with_chart_date(entries.where("podcast_title IS NOT NULL"))
         .groupBy("podcast_title", *extra_keys, F.col("chart_date").alias("scope"))
-        .agg(F.struct(F.min(place).alias("place")).alias("seen"), F.count("*").alias("row_count"))
+        .agg(F.min(place).alias("place"), F.count("*").alias("row_count"), F.min("rank").alias("best_rank"))
         .repartition(entries.sparkSession.sparkContext.defaultParallelism, "podcast_title", *extra_keys)
         .groupBy("podcast_title", *extra_keys)
-        .agg(F.collect_list(F.struct("scope", "seen", "row_count")).alias("days"))
+        .agg(F.collect_list(F.struct("scope", F.struct("place").alias("seen"), "row_count", "best_rank")).alias("days"))
         .transform(with_normalized_title)
         .withColumn("form", form(F.col("normalized_title")))
         .select("podcast_title", *extra_keys, "normalized_title", "form", F.inline("days"))
@@ -110,10 +110,15 @@ def daily_labels(
     threshold: float = CLUSTER_THRESHOLD,
     form: TitleForm = sort_words,
     find_pairs: PairFinder = pairs_unless_crowded,
+    top: int | None = None,
 ) -> DataFrame:
-    """chart_date, podcast_title and clustered_title of every spelling, ready to be joined to the entries."""
+    """chart_date, podcast_title and clustered_title of every spelling, ready to be joined to the entries.
+
+    With ``top``, all spellings are still clustered, but only those that reach this rank are listed.
+    """
     spellings, nodes, claims = _cluster_days(entries, [threshold], form=form, find_pairs=find_pairs)
-    labelled = _with_leader(spellings.frame, nodes, claims, "clustered_title")
+    listed = spellings.frame if top is None else spellings.frame.where(F.col("best_rank") <= top)
+    labelled = _with_leader(listed, nodes, claims, "clustered_title")
     return spellings.for_join(labelled.selectExpr("scope AS chart_date", "podcast_title", "clustered_title"))
 
 

@@ -40,7 +40,7 @@ def first_of_form(titles: DataFrame) -> Measured:
 
 
 def _side(nodes: Measured, side: str) -> DataFrame:
-    return nodes.for_join(nodes.frame.selectExpr("scope", f"form AS text_{side}", f"seen AS seen_{side}"))
+    return nodes.for_join().selectExpr("scope", f"form AS text_{side}", f"seen AS seen_{side}")
 
 
 def claims_of(leaders: Measured, nodes: Measured, threshold: float) -> DataFrame:

@@ -107,10 +107,10 @@ def scored_entries(entries: DataFrame, top: int = DEFAULT_TOP, keep_copies: bool
     require_positive_int("top", top)
     dated = with_chart_date(entries).select("chart_date", *ENTRY_COLUMNS)
     in_top = dated.where(F.col("rank") <= top)
+    # Copies go last: fewer rows are left by then, and a join that had to shuffle has already brought them together.
+    in_depth = in_top.join(_chart_depths(dated, top), list(CHART_KEY)).where(F.col("rank") <= F.col("top_used"))
     return (
-        (in_top if keep_copies else in_top.distinct())
-        .join(_chart_depths(dated, top), list(CHART_KEY))
-        .where(F.col("rank") <= F.col("top_used"))
+        (in_depth if keep_copies else in_depth.distinct())
         .withColumn("source_weight", 1 / F.col("source_count"))
         .withColumn("borda_score", (top + 1 - F.col("rank")) * F.col("source_weight"))
     )
@@ -174,10 +174,11 @@ def clustered_entries(
     """
     require_columns(entries, ENTRY_COLUMNS)
     selected = allow_lists(entries, countries=settings.countries, genres=settings.genres)
+    form = TITLE_FORMS[settings.similarity]
     scored, labels = concurrently(
         entries.sparkSession,
         lambda: scored_entries(selected, settings.top, keep_copies),
-        lambda: daily_labels(entries, settings.cluster_threshold, TITLE_FORMS[settings.similarity], find_pairs),
+        lambda: daily_labels(entries, settings.cluster_threshold, form, find_pairs, settings.top),
     )
     return scored.join(labels, ["chart_date", "podcast_title"])
 

@@ -9,6 +9,7 @@ from castline.functions import paragraphs
 from castline.functions.batches import in_slices
 from castline.operators import chart_history, lemmas, similarity_join
 from castline.operators.random_walk import walk_shares
+from castline.operators.ranking import RankingSettings, rank_shows
 from castline.operators.transcripts import with_paragraphs
 from castline.schemas import CHART_ENTRIES
 from castline.streaming.rankings import LiveRankings
@@ -94,3 +95,20 @@ def test_rank_movements_take_more_tasks_for_more_entries(spark, monkeypatch):
     moved = chart_history.rank_movements(chart(spark, 2, titles).union(chart(spark, 3, titles[::-1])))
     per_task = [rows for _, rows in tuples_of(moved.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 300 and max(per_task) <= 50
+
+
+def test_a_large_ranking_stores_its_forms_once_and_labels_only_the_top(spark, monkeypatch):
+    first = chart(spark, 2, ["garden talk", "quiz night", "morning brief"])
+    second = chart(spark, 2, ["morning briefs"]).withColumns({"job_id": F.lit(9), "sort_by": F.lit("arts")})
+    checkpoint, stored = type(first).checkpoint, []
+
+    def recording(frame, eager):
+        stored.append(result := checkpoint(frame, eager))
+        return result
+
+    monkeypatch.setattr(type(first), "checkpoint", recording)
+    with settings(spark, {"spark.castline.maxBroadcastBytes": "-1"}):
+        ranking = rank_shows(first.union(second), RankingSettings(top=1))
+        assert tuples_of(ranking, "clustered_title") == [("garden talk",), ("morning brief",)]
+    assert [frame.count() for frame in stored if "clustered_title" in frame.columns] == [2]
+    assert not any({"seen_a", "seen_b"} & set(frame.columns) for frame in stored)
