enrich_catch_up_job: reduce a ranking's rows before they move

Symptom: Catching up shuffled 327 MB for 23 MB of input, 128 MB of it between scoring the entries and picking the best shows.
Evidence: Removing copies scattered every list over all tasks (52 MB), so a show's entries hardly added up before the next shuffle (42 MB), and all shows were then shuffled twice more (35 MB) to keep 50 per ranking.
Fix: Remove copies in sorted slices that keep a ranking's lists together and whose number follows the entries, and let each task pass on only its best shows and lowest scores. Two of the three broadcasts of all title forms give way to smaller ones, since a run that kept them was stopped at 1507 MB of driver memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1279 -> 1445 s, shuffle 4.84 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.46 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 310 -> 306 MB; at 6 GB of input CPU 9360 -> 6804 s, shuffle 42.73 -> 40.84 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 7.14 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 1042 -> 1042 MB; with hot keys, at 1 GB of input CPU 1228 -> 824 s, shuffle 3.48 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.50 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -99,10 +99,14 @@ def _cluster_days(
 
 
 def _with_leader(titles: DataFrame, nodes: Measured, claims: DataFrame, name: str) -> DataFrame:
-    """Add the title of each form's leader, which for a leader is the first title of its own form."""
-    firsts = nodes.for_join().withColumnRenamed("seen", "first")
-    labelled = titles.join(firsts, NODE_KEY).join(nodes.for_join(claims.select(*NODE_KEY, "leader")), NODE_KEY, "left")
-    return labelled.withColumn(name, F.coalesce("leader", "first.normalized_title")).drop("first", "leader")
+    """Add the title of each form's leader, which for a leader is the first title of its own form.
+
+    Most titles are the only one of their form, and so its first. Only the others have to look it up.
+    """
+    firsts = nodes.for_join().where("title_count > 1").selectExpr(*NODE_KEY, "seen.normalized_title AS first")
+    leaders = nodes.for_join(claims.select(*NODE_KEY, "leader"))
+    labelled = titles.dropna(subset=NODE_KEY).join(firsts, NODE_KEY, "left").join(leaders, NODE_KEY, "left")
+    return labelled.withColumn(name, F.coalesce("leader", "first", "normalized_title")).drop("first", "leader")
 
 
 def daily_labels(

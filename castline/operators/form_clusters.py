@@ -35,20 +35,21 @@ _PAIRS_PER_FORM = 20
 
 
 def first_of_form(titles: DataFrame) -> Measured:
-    """The nodes for rows of scope, form, normalized_title and a struct ``seen``."""
-    return measure(titles.groupBy("form", "scope").agg(F.min(F.struct("seen.*", "normalized_title")).alias("seen")))
+    """The nodes for rows of scope, form, normalized_title and a struct ``seen``, each with its title_count."""
+    seen = F.min(F.struct("seen.*", "normalized_title")).alias("seen")
+    return measure(titles.groupBy("form", "scope").agg(seen, F.count("*").alias("title_count")))
 
 
-def _side(nodes: Measured, side: str) -> DataFrame:
-    return nodes.for_join().selectExpr("scope", f"form AS text_{side}", f"seen AS seen_{side}")
+def _side(nodes: DataFrame, side: str) -> DataFrame:
+    return nodes.selectExpr("scope", f"form AS text_{side}", f"seen AS seen_{side}")
 
 
 def claims_of(leaders: Measured, nodes: Measured, threshold: float) -> DataFrame:
     """The claims that settled ``leaders`` have on later ``nodes``."""
     return (
         similar_matches(leaders.frame.select("form"), nodes.frame.select("form"), threshold)
-        .join(_side(leaders, "a"), "text_a")
-        .join(_side(nodes, "b"), ["scope", "text_b"], "left_semi")
+        .join(_side(leaders.for_join(), "a"), "text_a")
+        .join(_side(nodes.for_join(), "b"), ["scope", "text_b"], "left_semi")
         .groupBy(F.col("text_b").alias("form"), "scope")
         .agg(F.min("seen_a")["normalized_title"].alias("leader"))
     )
@@ -88,11 +89,16 @@ def pairs_unless_crowded(
 
 
 def _claims_from_pairs(
-    nodes: Measured, pairs: DataFrame, thresholds: Sequence[float], settle: Callable[[DataFrame], DataFrame]
+    nodes: Measured,
+    pairs: DataFrame,
+    thresholds: Sequence[float],
+    settle: Callable[[DataFrame], DataFrame],
+    broadcast_pairs: bool = False,
 ) -> DataFrame:
+    pairs, nodes_a = (F.broadcast(pairs), nodes.frame) if broadcast_pairs else (pairs, nodes.for_join())
     edges = (
-        pairs.join(_side(nodes, "a"), "text_a")
-        .join(_side(nodes, "b"), ["scope", "text_b"])
+        pairs.join(_side(nodes_a, "a"), "text_a")
+        .join(_side(nodes.for_join(), "b"), ["scope", "text_b"])
         .withColumn("threshold", F.explode(F.lit(list(thresholds))))
         .where("similarity >= threshold")
         .selectExpr(
@@ -143,6 +149,8 @@ def claims_by_threshold(nodes: Measured, pairs: Measured | None, thresholds: Seq
     if pairs is not None:
         # No scope has more edges than there are pairs.
         fits = pairs.rows <= task_edge_limit(nodes.frame.sparkSession)
-        return _claims_from_pairs(nodes, pairs.frame, thresholds, walk_scopes if fits else follow_leaders)
+        # Of two sides that are both small enough to be broadcast, the smaller one is.
+        smaller = nodes.is_small and pairs.size_bytes < nodes.size_bytes
+        return _claims_from_pairs(nodes, pairs.frame, thresholds, walk_scopes if fits else follow_leaders, smaller)
     each = (find_claims(nodes, threshold).withColumn("threshold", F.lit(threshold)) for threshold in thresholds)
     return union_all(each)

@@ -20,6 +20,7 @@ Order = Sequence[Column | str]
 
 _SLICE = "_slice"
 _ONLY_GROUP = "_only_group"
+_COPY = "_copy"
 _TOP_SALTS = 256
 
 
@@ -40,6 +41,17 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
     return first_rows(rows, *keys)
 
 
+def distinct_in_order(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
+    """The rows of ``distinct()``, sorted by the columns of ``order`` and cut into ``slices`` of about equal size.
+
+    Copies fall into the same slice, so one shuffle and one sort both arrange the rows and remove the copies.
+    ``rows`` is evaluated twice, first to find the cuts, so it should cost little more than a scan.
+    """
+    copies = Window.partitionBy(*order, *rows.drop(*order).columns).orderBy(*order)
+    sliced = rows.repartitionByRange(slices, *order)
+    return sliced.withColumn(_COPY, F.row_number().over(copies)).where(F.col(_COPY) == 1).drop(_COPY)
+
+
 @dataclass(frozen=True)
 class Running:
     """An aggregate over the earlier rows of a group, and how two of its partial results combine."""

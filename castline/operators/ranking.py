@@ -21,8 +21,8 @@ from castline.operators.charts import (
 )
 from castline.operators.clusters import CLUSTER_THRESHOLD, TITLE_FORMS, WORD_SORTED, daily_labels
 from castline.operators.form_clusters import PairFinder, pairs_unless_crowded
-from castline.operators.ordered import top_per_group
-from castline.operators.sizing import measure
+from castline.operators.ordered import distinct_in_order, top_per_group
+from castline.operators.sizing import Measured, measure, task_count
 from castline.schemas import ENTRY_COLUMNS, ENTRY_KEY, LIST_KEY
 from castline.validation import (
     Names,
@@ -40,8 +40,8 @@ CHART_KEY = (*RANKING_KEY, "platform", "sort_by")
 RANKING_LIMIT = 50
 SCORE_DECIMALS = 6
 
-# The shows of one ranking are first narrowed down in this many independent heats.
-_HEATS = 256
+# One task scores the top ranks of about this many entries.
+_ENTRIES_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -80,13 +80,17 @@ def _list_sizes(entries: DataFrame) -> DataFrame:
     )
 
 
-def _chart_depths(entries: DataFrame, top: int) -> DataFrame:
-    """Per chart, ready to be joined: top_used, the depth of its country's shortest list, and the sources in it."""
-    charts = measure(
+def _chart_sizes(entries: DataFrame) -> Measured:
+    """Per chart and best rank of its lists: the size of the shortest, and how many sources and entries they have."""
+    return measure(
         _list_sizes(entries)
         .groupBy(*CHART_KEY, "best_rank")
-        .agg(F.min("size").alias("size"), F.count("*").alias("sources"))
+        .agg(F.min("size").alias("size"), F.count("*").alias("sources"), F.sum("size").alias("entries"))
     )
+
+
+def _chart_depths(charts: Measured, top: int) -> DataFrame:
+    """Per chart, ready to be joined: top_used, the depth of its country's shortest list, and the sources in it."""
     depths = charts.frame.groupBy(*RANKING_KEY).agg(F.least(F.min("size"), F.lit(top)).cast("int").alias("top_used"))
     return charts.for_join(
         charts.frame.join(charts.for_join(depths), list(RANKING_KEY))
@@ -96,6 +100,19 @@ def _chart_depths(entries: DataFrame, top: int) -> DataFrame:
     )
 
 
+def _without_copies(joined: DataFrame, charts: Measured) -> DataFrame:
+    """The distinct ones of entries that were joined to their ``charts``.
+
+    A join that had to shuffle has already brought the copies together. Otherwise a shuffle is needed, and this one
+    keeps each ranking's lists side by side: they compress well, and a show's entries add up before the next shuffle.
+    """
+    if not charts.is_small:
+        return joined.distinct()
+    entries = charts.frame.agg(F.sum("entries")).first()[0] or 0
+    tasks = task_count(joined.sparkSession, entries, _ENTRIES_PER_TASK)
+    return distinct_in_order(joined, [*RANKING_KEY, *ENTRY_KEY], tasks)
+
+
 def scored_entries(entries: DataFrame, top: int = DEFAULT_TOP, keep_copies: bool = False) -> DataFrame:
     """The distinct entries down to a depth that all lists of their day and country reach, with scores.
 
@@ -106,11 +123,11 @@ def scored_entries(entries: DataFrame, top: int = DEFAULT_TOP, keep_copies: bool
     require_columns(entries, ENTRY_COLUMNS)
     require_positive_int("top", top)
     dated = with_chart_date(entries).select("chart_date", *ENTRY_COLUMNS)
-    in_top = dated.where(F.col("rank") <= top)
-    # Copies go last: fewer rows are left by then, and a join that had to shuffle has already brought them together.
-    in_depth = in_top.join(_chart_depths(dated, top), list(CHART_KEY)).where(F.col("rank") <= F.col("top_used"))
+    in_top, charts = dated.where(F.col("rank") <= top), _chart_sizes(dated)
+    in_depth = in_top.join(_chart_depths(charts, top), list(CHART_KEY)).where(F.col("rank") <= F.col("top_used"))
+    # Copies go last, since fewer rows are left by then.
     return (
-        (in_depth if keep_copies else in_depth.distinct())
+        (in_depth if keep_copies else _without_copies(in_depth, charts))
         .withColumn("source_weight", 1 / F.col("source_count"))
         .withColumn("borda_score", (top + 1 - F.col("rank")) * F.col("source_weight"))
     )
@@ -130,7 +147,7 @@ def _add_up(parts: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
 
 
 def roll_up(clustered: DataFrame, prefer_known_id: bool = False, with_charts: bool = True) -> DataFrame:
-    """One row per day, country and clustered_title, with its ``heat``, from scored entries that carry that label.
+    """One row per day, country and clustered_title, from scored entries that carry that label.
 
     ``with_charts`` adds the lists of a show's platforms and genres. Entries are then reduced per chart
     first, so these lists are built from one row per chart, however many entries the show has.
@@ -140,15 +157,13 @@ def roll_up(clustered: DataFrame, prefer_known_id: bool = False, with_charts: bo
             "first": F.struct(*ENTRY_KEY, "podcast_title", "source", "itunes_id"),
             "first_with_id": F.when(known_id(F.col("itunes_id")).isNotNull(), F.struct(*ENTRY_KEY, "itunes_id")),
             "entry_count": F.lit(1),
-            "heat": F.pmod(F.xxhash64("clustered_title"), _HEATS),
         }
     )
     listed = ("platform", "sort_by") if with_charts else ()
     if with_charts:
-        parts = _add_up(parts, [*CHART_KEY, "heat"]).repartition(*RANKING_KEY, "heat")
-    return _add_up(parts, [*RANKING_KEY, "heat"], *map(_names_in_order, listed)).select(
+        parts = _add_up(parts, CHART_KEY).repartition(*RANKING_KEY, "clustered_title")
+    return _add_up(parts, RANKING_KEY, *map(_names_in_order, listed)).select(
         *RANKING_KEY,
-        "heat",
         "clustered_title",
         "first.podcast_title",
         "first.source",
@@ -187,25 +202,24 @@ def show_scores(
     entries: DataFrame, settings: RankingSettings = RankingSettings(), with_charts: bool = True
 ) -> DataFrame:
     """Every show's raw score and mean rank per day and country, without a limit."""
-    return roll_up(clustered_entries(entries, settings), settings.prefer_known_id, with_charts).drop("heat")
+    return roll_up(clustered_entries(entries, settings), settings.prefer_known_id, with_charts)
 
 
 def best_shows(shows: DataFrame, limit: int) -> DataFrame:
     """Each ranking's first ``limit`` shows, with their position and a borda_score from 0 to 1.
 
-    That is raw_score scaled over all the ranking's shows, or 0 if these are equal. The winners of each ``heat`` carry
-    its lowest score along, so ``shows`` is read once and no task holds a whole country.
+    That is raw_score scaled over all the ranking's shows, or 0 if these are equal. Only the two ends of a ranking
+    matter for this, so each task passes on just its best shows and its lowest scores. ``shows`` is read once and no
+    task holds a whole country.
     """
-
-    def winners(rows: DataFrame, lowest: str, *heat: str) -> DataFrame:
-        field = Window.partitionBy(*RANKING_KEY, *heat)
-        position = F.row_number().over(field.orderBy(F.desc("raw_score"), "rank", "clustered_title"))
-        bounds = {"lowest": F.min(lowest).over(field), "highest": F.max("raw_score").over(field)}
-        return rows.withColumns(bounds).withColumn("position", position).where(F.col("position") <= limit)
-
-    best = winners(winners(shows, "raw_score", "heat"), "lowest")
-    share = F.try_divide(F.col("raw_score") - F.col("lowest"), F.col("highest") - F.col("lowest"))
-    return best.withColumn("borda_score", F.coalesce(share, F.lit(0.0))).drop("heat", "lowest", "highest")
+    score, from_top = F.col("raw_score"), F.col("from_top")
+    details = {name: F.when(from_top, F.col(name)) for name in shows.drop(*RANKING_KEY, "raw_score").columns}
+    both_ways = shows.withColumn("from_top", F.explode(F.lit([True, False]))).withColumns(details)
+    order = [F.when(from_top, -score).otherwise(score).asc_nulls_last(), "rank", "clustered_title"]
+    ends = top_per_group(both_ways, [*RANKING_KEY, "from_top"], order, limit)
+    lowest, highest = (bound(score).over(Window.partitionBy(*RANKING_KEY)) for bound in (F.min, F.max))
+    share = F.try_divide(score - lowest, highest - lowest)
+    return ends.withColumn("borda_score", F.coalesce(share, F.lit(0.0))).where(from_top).drop("from_top")
 
 
 def rank_shows(
