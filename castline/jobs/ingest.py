chart_day_overwrite: load chart history with one shuffle

Symptom: Replacing scraped days shuffled 280 MB for 22 MB of input.
Evidence: Writing the starting store shuffled every entry twice, first by all columns to remove copies (123 MB) and then by day (111 MB). The first shuffle also tore the lists apart, so both compressed badly.
Fix: One range shuffle by day, job and rank now removes the copies and lays the rows out for writing. The number of writers follows the row counts, which partitions_in now returns, so a large day is shared among them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 429 -> 430 s, shuffle 3.46 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.62 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 369 -> 75 MB; at 6 GB of input CPU 1763 -> 1580 s, shuffle 19.56 -> 6.31 GB, spill 5.69 -> 4.20 GB, read 5.46 -> 3.73 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 885 -> 1174 MB; with hot keys, at 1 GB of input CPU 435 -> 423 s, shuffle 3.47 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.65 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 75 MB.

@@ -13,7 +13,7 @@ from castline.concurrency import concurrently
 from castline.operators.charts import allow_lists, with_chart_date
 from castline.operators.pages import extract_charts, page_entries, page_status
 from castline.operators.unions import union_all
-from castline.schemas import CHART_ENTRIES, CHART_PAGES, SCRAPE_JOBS
+from castline.schemas import CHART_ENTRIES, CHART_PAGES, ENTRY_KEY, SCRAPE_JOBS
 from castline.scratch import materialize
 from castline.sources import filesystem
 from castline.sources.dated_table import DatedTable, Partition
@@ -73,8 +73,8 @@ class ChartStore:
         """Store charts that are already tables, such as history from before this store."""
         concurrently(
             self.spark,
-            lambda: self.entries.write(with_chart_date(entries).distinct()),
-            lambda: self.status.write(with_chart_date(jobs).distinct()),
+            lambda: self.entries.write(with_chart_date(entries), distinct_along=ENTRY_KEY),
+            lambda: self.status.write(with_chart_date(jobs), distinct_along=["job_id"]),
         )
 
     def job_summary(self) -> DataFrame:

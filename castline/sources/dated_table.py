@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from castline.operators.ordered import distinct_in_order
+from castline.operators.sizing import task_count
 from castline.sources import filesystem
 from castline.sources.tables import no_rows
 from castline.validation import require_columns
@@ -20,6 +22,8 @@ Partition = tuple[str, ...]
 _FINISHED = "_SUCCESS"
 _BLANK_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _SEPARATOR = "\x00"
+# A writer sorts its rows, so this bounds its memory.
+_ROWS_PER_WRITER = 200_000
 
 
 def _partition_of(folder: str) -> Partition:
@@ -58,9 +62,9 @@ class DatedTable:
     def finished(self) -> set[Partition]:
         return set(self._folders(finished_only=True))
 
-    def partitions_in(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that ``rows`` belong to."""
-        return {tuple(row) for row in rows.select(*self._values()).distinct().collect()}
+    def partitions_in(self, rows: DataFrame) -> dict[Partition, int]:
+        """The partitions that ``rows`` belong to, each with its number of rows."""
+        return {tuple(values): size for *values, size in rows.groupBy(*self._values()).count().collect()}
 
     def belongs_to(self, partitions: Collection[Partition]) -> Column:
         return F.concat_ws(_SEPARATOR, *self._values()).isin([_SEPARATOR.join(values) for values in partitions])
@@ -85,13 +89,24 @@ class DatedTable:
             rows = no_rows(self.spark, declared.toDDL())
         return rows.select(declared.names).fillna("", list(self.split_by)).withColumnRenamed("date", "chart_date")
 
-    def write_unfinished(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` belong to, and leave all others untouched."""
+    def arrange_distinct(self, rows: DataFrame, order: Sequence[str], rows_to_store: int) -> DataFrame:
+        """The distinct ``rows``, by partition and then by ``order``, shared evenly among enough writers.
+
+        One shuffle does both. A large partition spans several writers, and small ones share one.
+        """
+        writers = task_count(self.spark, rows_to_store, _ROWS_PER_WRITER)
+        return distinct_in_order(rows, ["chart_date", *self.split_by, *order], writers)
+
+    def write_unfinished(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Replace the partitions that ``rows`` belong to, and leave all others untouched.
+
+        Rows that are already ``arranged`` by ``arrange_distinct`` aren't balanced again.
+        """
         layout = ["date", *self.split_by]
         stored = rows.withColumnRenamed("chart_date", "date").select(self._stored_schema().names)
         if self.bounded:
             stored = stored.repartition(self.spark.sparkContext.defaultParallelism, *layout)
-        else:
+        elif not arranged:
             stored = stored.hint("rebalance", *layout)
         writer = stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*layout).parquet(self.path)
@@ -100,16 +115,23 @@ class DatedTable:
         folders = self._folders(finished_only=False)
         filesystem.touch(self.spark, self.path, [f"{folders[partition]}/{_FINISHED}" for partition in partitions])
 
-    def write(self, rows: DataFrame, overwrite: bool = True) -> tuple[set[Partition], set[Partition]]:
+    def write(
+        self, rows: DataFrame, overwrite: bool = True, distinct_along: Sequence[str] = ()
+    ) -> tuple[set[Partition], set[Partition]]:
         """Store ``rows``; returns the partitions written and the finished ones that were kept instead.
 
-        ``rows`` is evaluated twice, so it should be a scan or a checkpoint.
+        With ``distinct_along``, rows are sorted by these columns, and those that agree in all columns are stored once.
+        ``rows`` is evaluated more than once, so it should be a scan or a checkpoint.
         """
-        offered = self.partitions_in(rows)
+        sizes = self.partitions_in(rows)
+        offered = set(sizes)
         kept = set() if overwrite else offered & self.finished()
         written = offered - kept
         if written:
-            self.write_unfinished(rows.where(self.belongs_to(written)) if kept else rows)
+            rows = rows.where(self.belongs_to(written)) if kept else rows
+            if distinct_along:
+                rows = self.arrange_distinct(rows, distinct_along, sum(sizes[partition] for partition in written))
+            self.write_unfinished(rows, arranged=bool(distinct_along))
             self.mark_finished(written)
         return written, kept
 

@@ -44,7 +44,7 @@ class LiveRankings(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._received.upsert(batch, batch_id)
-        touched = self._rankings.partitions_in(batch)
+        touched = set(self._rankings.partitions_in(batch))
         if not touched:
             return
         entries = self._received.read([day for (day,) in touched])
