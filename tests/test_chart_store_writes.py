@@ -1,13 +1,14 @@
 """How often the chart store shuffles what it writes, and how it treats copies, odd rows and large days."""
 
+import json
 from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from castline.jobs.ingest import ChartStore
-from castline.schemas import CHART_ENTRIES, ENTRY_COLUMNS, SCRAPE_JOBS
+from castline.jobs.ingest import ChartIngest, ChartStore, IngestReport
+from castline.schemas import CHART_ENTRIES, CHART_PAGES, ENTRY_COLUMNS, SCRAPE_JOBS
 from tests.support import files_below, tuples_of
 
 NOON, NEXT_NOON = (datetime(2024, 9, day, 12, tzinfo=UTC) for day in (5, 6))
@@ -15,16 +16,24 @@ LIST = ("site", "app", "us", "news")
 
 
 @pytest.fixture
-def shuffles(monkeypatch):
-    """For each Parquet write, the table's name and the number of shuffles that lead to it."""
-    write, counts = DataFrameWriter.parquet, []
+def shuffles(spark, monkeypatch):
+    """For each checkpoint and Parquet write, what is written and the number of shuffles that lead to it."""
+    frame_type = type(spark.range(0))
+    write, checkpoint, counts = DataFrameWriter.parquet, frame_type.checkpoint, []
 
-    def recording(writer, path):
-        plan = writer._df._jdf.queryExecution().executedPlan().toString()
-        counts.append((path.rsplit("/", 1)[1], plan.count("Exchange")))
+    def record(name, rows):
+        counts.append((name, rows._jdf.queryExecution().executedPlan().toString().count("Exchange")))
+
+    def record_and_write(writer, path):
+        record(path.rsplit("/", 1)[1], writer._df)
         write(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    def record_and_checkpoint(rows, eager):
+        record("checkpoint", rows)
+        return checkpoint(rows, eager)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    monkeypatch.setattr(frame_type, "checkpoint", record_and_checkpoint)
     return counts
 
 
@@ -73,3 +82,40 @@ def test_a_large_day_is_shared_among_writers_and_small_days_stay_in_few_files(sp
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("entries/*/*.parquet")]
     assert sum(sizes) == 300_000 and max(sizes) < 120_000
     assert len(sizes) < 21 + spark.sparkContext.defaultParallelism
+
+
+def page(job_id, titles, scraped_at=NOON):
+    """A page made up for the test. Without a list of titles it has no HTML, as after a failed scrape."""
+    chart = json.dumps({"props": {"pageProps": {"podcasts": [{"name": title} for title in titles or []]}}})
+    html = f'<div role="list"></div><script id="__NEXT_DATA__">{chart}</script>'
+    url = "https://charts.example/news"
+    return (job_id, "site", "embedded", "app", "us", "news", scraped_at, url, None if titles is None else html)
+
+
+def test_an_ingest_shuffles_once_per_write_and_not_before(spark, tmp_path, shuffles):
+    store, pages = ChartStore(spark, str(tmp_path)), spark.createDataFrame([page(1, ["quiz night"])], CHART_PAGES)
+    ChartIngest(pages, store).run()
+    ChartIngest(pages, store, overwrite=True).run()
+    both = [("entries", 1), ("status", 1)]
+    assert shuffles == [("checkpoint", 0), *both, ("checkpoint", 0), *both, *both]
+
+
+def test_a_restart_stores_copied_pages_once_and_keeps_different_pages_of_one_job(spark, tmp_path):
+    landed = [
+        page(1, ["quiz", "talk"]),
+        page(1, ["quiz", "news"]),
+        page(None, ["brief"]),
+        page(2, []),
+        page(3, None),
+        page(4, None, NEXT_NOON),
+    ]
+    store, pages = ChartStore(spark, str(tmp_path)), spark.createDataFrame(landed * 3, CHART_PAGES)
+    stopped = ChartIngest(pages, store)
+    stopped.write_entries([])
+    stopped.write_entries(stopped.report.written_days)
+    assert ChartIngest(pages, store).run() == IngestReport(["2024-09-05"], [], ["2024-09-06"])
+
+    entries = [(1, 1, "quiz"), (1, 1, "quiz"), (1, 2, "news"), (1, 2, "talk"), (None, 1, "brief")]
+    status = [(1, "success"), (1, "success"), (2, "success"), (3, "failed"), (None, "success")]
+    assert tuples_of(store.entries.read(), "job_id", "rank", "podcast_title") == entries
+    assert tuples_of(store.status.read(), "job_id", "status") == status
